@@ -1,0 +1,6 @@
+SELECT * FROM $heavy(player_stats, player_id)
+UNION ALL $heavy(player_stats, match_id)
+UNION ALL $heavy(players, team_id)
+UNION ALL $heavy(transfer_history, player_id)
+UNION ALL $heavy(transfer_history, from_team_id)
+UNION ALL $heavy(transfer_history, to_team_id)

@@ -1,0 +1,5 @@
+SELECT '$1' AS table_name, '$2' AS column_name, $2 AS id_value, count(*) AS estimated_rows
+FROM $1
+WHERE $2 IS NOT NULL
+GROUP BY ALL
+HAVING 100 * count(*) >= (SELECT count($2) FROM $1)

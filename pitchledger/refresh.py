@@ -1,0 +1,279 @@
+"""The refresh: apply complete deliveries to a store, and publish the cleaned tables from it.
+
+The *store* holds the raw tables and the audit trail, and is the record of what has been applied.
+The *output* holds the cleaned tables and ``final_view``, which follow from the raw tables alone.
+Each is committed atomically, the store first, so a refresh can stop anywhere and be run again.
+"""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future
+from contextlib import ExitStack
+from dataclasses import dataclass
+from datetime import date
+from enum import Flag, auto
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from pitchledger.functions.literals import literal
+from pitchledger.operators.joins import union_all
+from pitchledger.plans import runs
+from pitchledger.plans.cleaning import repaired
+from pitchledger.plans.rules import DEFAULT_AS_OF, SQUAD_LIMIT
+from pitchledger.plans.runs import Run
+from pitchledger.plans.summary import player_summary
+from pitchledger.schema import (
+    CSV_LINES_SCHEMA,
+    MATCHES,
+    PLAYERS,
+    STATS,
+    TABLES,
+    TEAMS,
+    TRANSFERS,
+    Table,
+)
+from pitchledger.sources.deliveries import DeliverySource, Extracts
+from pitchledger.sources.feeds import unreadable_fields
+from pitchledger.sources.store import Rows, TableStore, Transaction
+
+logger = logging.getLogger(__name__)
+
+# The tables that have an error table. All their checks need the players.
+CHECKED_TABLES = (TEAMS, STATS, TRANSFERS)
+SUMMARY_INPUTS = (PLAYERS, STATS, TRANSFERS, TEAMS)
+
+
+class Audit(Flag):
+    """The parts of the audit trail."""
+
+    NONE = 0
+    HISTORY = auto()
+    ERRORS = auto()
+    LOG = auto()
+    COUNTS = auto()
+    UNREADABLE = auto()
+    BROKEN_LINES = auto()
+    ALL = HISTORY | ERRORS | LOG | COUNTS | UNREADABLE | BROKEN_LINES
+
+
+# The tables that every run appends to: name and schema.
+AUDIT_TABLES = {
+    Audit.HISTORY: ("players_history", runs.HISTORY_SCHEMA),
+    Audit.LOG: ("cleaning_log", runs.CLEANING_LOG_SCHEMA),
+    Audit.COUNTS: ("record_counts", runs.RECORD_COUNTS_SCHEMA),
+    Audit.UNREADABLE: (
+        "unreadable_fields",
+        "delivery_id bigint, feed string, folder string, line_id bigint,"
+        " column_name string, raw_text string",
+    ),
+    Audit.BROKEN_LINES: ("broken_lines", f"delivery_id bigint, {CSV_LINES_SCHEMA}"),
+}
+
+
+@dataclass(frozen=True)
+class Refresh:
+    """Carries the deliveries of ``source`` into ``store``, and publishes to ``output`` if given.
+
+    ``tables`` and ``audit`` narrow the work to some tables and some parts of the audit trail.
+    ``as_of`` is the day on which ages are measured; None means the day of each run. Up to
+    ``deliveries_per_run`` waiting deliveries share a run, which changes no result.
+    """
+
+    source: DeliverySource
+    store: TableStore
+    output: TableStore | None = None
+    as_of: date | None = DEFAULT_AS_OF
+    tables: Sequence[Table] = TABLES
+    audit: Audit = Audit.ALL
+    squad_limit: int = SQUAD_LIMIT
+    deliveries_per_run: int = 64
+
+    def __post_init__(self):
+        if self._checked_tables and PLAYERS not in self.tables:
+            raise ValueError("Teams, stats and transfers can only be refreshed with the players")
+        if self.output and self.output.folder.location == self.store.folder.location:
+            raise ValueError("The store and the output need separate locations")
+
+    def catch_up(self, markers: DataFrame | None = None) -> list[int]:
+        """Apply every marked delivery that the store lacks, in order, and return their ids."""
+        markers = self.source.markers() if markers is None else markers
+        applied: list[int] = []
+        for run in Run.waiting(markers, self.store.latest().position, self.deliveries_per_run):
+            self.apply(run)
+            applied += run.delivery_ids
+        self._complete_tables()
+        return applied
+
+    def apply(self, run: Run) -> None:
+        """Apply deliveries that the store does not include yet."""
+        extracts = self.source.extracts(run.delivery_ids, self.tables)
+        self._commit(run, partial(self._stage, extracts=extracts, run=run))
+
+    def _commit(self, run: Run, stage: Callable[[Transaction], None]) -> None:
+        with ExitStack() as commits:
+            published = self.output and commits.enter_context(self.output.transaction(run.last))
+            changes = commits.enter_context(self.store.transaction(run.last))
+            self._declare_tables(changes)
+            stage(changes)
+            if published:
+                self._publish(published, changes.read)
+        logger.info("Refreshed through delivery %s", run.last)
+
+    def _complete_tables(self) -> None:
+        """Create the tables if nothing has been delivered yet; publish if a stop prevented it."""
+        if not self.store.latest().version:
+            with self.store.transaction() as changes:
+                self._declare_tables(changes)
+        if self.output:
+            position, published = self.store.latest().position, self.output.latest()
+            if not published.version or published.position != position:
+                with self.output.transaction(position) as changes:
+                    self._publish(changes, self.store.read)
+
+    def _declare_tables(self, changes: Transaction) -> None:
+        for table in self.tables:
+            changes.declare(table.name, table.schema, self.source.opening_table(table))
+        if Audit.ERRORS in self.audit:
+            for table in self._checked_tables:
+                changes.declare(table.errors_name, table.errors_schema)
+        for part, (name, schema) in AUDIT_TABLES.items():
+            if part in self._applicable_audit:
+                changes.declare(name, schema)
+
+    def _stage(self, changes: Transaction, extracts: Extracts, run: Run) -> None:
+        """Start the run's writes. Each timeline is computed once, and the audit reads its files."""
+        stored = {table: changes.read(table.name) for table in self.tables}
+
+        def timeline_in_parts(table: Table) -> DataFrame:
+            part = f"if({runs.IS_CURRENT}, '{table.name}', 'retired') AS part"
+            return runs.table_timeline(table, stored, extracts.lines, run).selectExpr("*", part)
+
+        timelines = {
+            table: changes.split(
+                partial(timeline_in_parts, table), "part", {table.name: table.schema}
+            )
+            for table in self.tables
+        }
+        errors = {t: self._stage_errors(changes, t, timelines, run) for t in self._checked_tables}
+        trail: dict[Audit, Rows | None] = {
+            Audit.UNREADABLE: lambda: unreadable_report(extracts),
+            Audit.BROKEN_LINES: extracts.broken_lines,
+            Audit.HISTORY: lambda: runs.players_history(timelines[PLAYERS].result(), run),
+            Audit.COUNTS: lambda: runs.record_counts(_results(timelines), extracts.lines, run),
+            Audit.LOG: lambda: runs.cleaning_log({table: rows() for table, rows in errors.items()}),
+        }
+        for part, rows in trail.items():
+            if part in self._applicable_audit and rows is not None:
+                changes.append(AUDIT_TABLES[part][0], rows)
+
+    def _stage_errors(
+        self, changes: Transaction, table: Table, timelines: Mapping[Table, Future], run: Run
+    ) -> Callable[[], DataFrame]:
+        """Write each delivery's errors to a folder; the last one becomes the error table."""
+
+        def errors_in_parts() -> DataFrame:
+            timeline = timelines[table].result()
+            if table is TEAMS:
+                rows = runs.team_errors(timeline, timelines[PLAYERS].result(), run, self.squad_limit)
+            else:
+                rows = runs.row_errors(table, timeline, run)
+            is_last = f"delivery_id = {literal(run.last)}"
+            part = f"if({is_last}, '{table.errors_name}', 'delivery_' || delivery_id) AS part"
+            return rows.selectExpr("*", part)
+
+        if Audit.ERRORS not in self.audit:
+            return errors_in_parts
+        return changes.split(errors_in_parts, "part", {table.errors_name: table.errors_schema}).result
+
+    def _publish(self, changes: Transaction, read_raw: Callable[[str], DataFrame]) -> None:
+        def cleaned(table: Table) -> DataFrame:
+            return repaired(read_raw(table.name), table)
+
+        def summary() -> DataFrame:
+            inputs = (read_raw(table.name) for table in SUMMARY_INPUTS)
+            return player_summary(*inputs, self.as_of or date.today())
+
+        for table in self.tables:
+            changes.replace(table.cleaned_name, partial(cleaned, table))
+        if set(SUMMARY_INPUTS) <= set(self.tables):
+            publish_summary(changes, summary)
+
+    @property
+    def _applicable_audit(self) -> Audit:
+        audit = self.audit if PLAYERS in self.tables else self.audit & ~Audit.HISTORY
+        return audit if self._checked_tables else audit & ~Audit.LOG
+
+    @property
+    def _checked_tables(self) -> list[Table]:
+        return [table for table in self.tables if table in CHECKED_TABLES]
+
+
+class StrictRefresh(Refresh):
+    """A refresh that turns down, as a whole, any delivery with an unreadable number or date.
+
+    Such a delivery changes no league table, and later ones still run. Its faults are appended to
+    ``unreadable_fields``, and every delivery gets a row in ``delivery_verdicts``.
+    """
+
+    VERDICTS = "delivery_verdicts"
+    _SIZE_COLUMNS = {
+        TEAMS: "team_rows",
+        PLAYERS: "player_rows",
+        MATCHES: "match_rows",
+        STATS: "stat_rows",
+        TRANSFERS: "transfer_rows",
+    }
+
+    def apply(self, run: Run) -> None:
+        extracts = self.source.extracts(run.delivery_ids, self.tables)
+        report = unreadable_report(extracts)
+        faults = dict(report.groupBy("delivery_id").count().collect())
+
+        def stage(changes: Transaction, delivery: Run) -> None:
+            if delivery.last in faults:
+                own_faults = report.where(f"delivery_id = {literal(delivery.last)}")
+                changes.append(AUDIT_TABLES[Audit.UNREADABLE][0], own_faults)
+            else:
+                self._stage(changes, extracts.of_delivery(delivery.last), delivery)
+            verdict = partial(self._verdict, changes, delivery.last, faults.get(delivery.last, 0))
+            changes.append(self.VERDICTS, verdict)
+
+        for delivery in run.one_by_one():
+            self._commit(delivery, partial(stage, delivery=delivery))
+
+    def _declare_tables(self, changes: Transaction) -> None:
+        super()._declare_tables(changes)
+        sizes = ", ".join(f"{self._SIZE_COLUMNS[table]} bigint" for table in self.tables)
+        changes.declare(*AUDIT_TABLES[Audit.UNREADABLE])
+        changes.declare(
+            self.VERDICTS, f"delivery_id bigint, unreadable_fields bigint, applied int, {sizes}"
+        )
+
+    def _verdict(self, changes: Transaction, delivery_id: int, faults: int) -> DataFrame:
+        rows = union_all(
+            changes.read(table.name).selectExpr(f"'{table.name}' AS name") for table in self.tables
+        )
+        return rows.selectExpr(
+            f"{literal(delivery_id)} AS delivery_id",
+            f"{literal(faults)} AS unreadable_fields",
+            f"{int(faults == 0)} AS applied",
+            *(f"count_if(name = '{t.name}') AS {self._SIZE_COLUMNS[t]}" for t in self.tables),
+        )
+
+
+def unreadable_report(extracts: Extracts) -> DataFrame:
+    """The feed, line, column and text of every unreadable field in the extracts."""
+    return union_all(unreadable_fields(lines, table) for table, lines in extracts.lines.items())
+
+
+def publish_summary(changes: Transaction, summary: Rows) -> None:
+    """Replace ``final_view``, and its copy as headed CSV, ``final_view_csv``."""
+    changes.replace("final_view", summary)
+    changes.export_csv("final_view_csv", lambda: changes.read("final_view"))
+
+
+def _results(futures: Mapping[Table, Future]) -> dict[Table, DataFrame]:
+    return {table: future.result() for table, future in futures.items()}
