@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchledger.functions.literals import literal
 from pitchledger.operators.joins import union_all
+from pitchledger.plans.cleaning import cleaned_tables
 from pitchledger.plans.rules import DEFAULT_AS_OF
 from pitchledger.refresh import Refresh
-from pitchledger.schema import TABLES
+from pitchledger.schema import MATCHES, TABLES
 from pitchledger.sources.deliveries import DataFolder
 from pitchledger.sources.store import TableStore
 from pitchledger.sources.views import register_age_function, register_views
@@ -63,6 +64,23 @@ def adhoc_sql_report(
     return run_statements(statements, store, output, TableStore(spark, results_dir), as_of)
 
 
+def query_cleaned_tables(
+    spark: SparkSession,
+    data_dir: str,
+    statement: str = STARTER_STATEMENTS["squads_by_country"],
+    as_of: date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Run one statement over the stored tables, cleaned on the fly. Nothing is written."""
+    register_views(cleaned_tables(DataFolder(spark, data_dir).all_stored()))
+    register_age_function(spark, as_of)
+    return spark.sql(statement)
+
+
+def read_stored_table(spark: SparkSession, data_dir: str, name: str = MATCHES.name) -> DataFrame:
+    """One whole stored table, under its declared schema."""
+    return DataFolder(spark, data_dir).stored({table.name: table for table in TABLES}[name])
+
+
 def run_statements(
     statements: Mapping[str, str],
     store: TableStore,

@@ -1,4 +1,4 @@
-"""Jobs that inspect feeds and stored tables, and change nothing."""
+"""Jobs that inspect feeds and stored tables, and change neither."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pitchledger.operators.joins import union_all
 from pitchledger.plans import feed_audits, table_audits
 from pitchledger.schema import PLAYERS, STATS, TABLES
 from pitchledger.sources.deliveries import DataFolder
+from pitchledger.sources.store import TableStore
 
 
 def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +16,20 @@ def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audits.field_profile(DataFolder(spark, data_dir).all_feeds())
 
 
+def unreadable_feed_fields(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Replace and return the list of unreadable fields, for the offices to correct and resend."""
+    report = feed_audits.unreadable_report(DataFolder(spark, data_dir).all_feeds())
+    return TableStore(spark, out_dir).replace(unreadable_fields=report).read("unreadable_fields")
+
+
+def delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery, whether it is complete and how many lines each of its extracts has so far."""
+    data = DataFolder(spark, data_dir)
+    return feed_audits.delivery_status(data.all_feeds(), data.markers())
+
+
 def parse_feed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a date in the feeds, with the form it has and the day it means."""
     return feed_audits.date_spellings(DataFolder(spark, data_dir).all_feeds())
@@ -37,7 +52,16 @@ def upsert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_player_readmission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stat lines that came before their player, and the delivery from which each could enter."""
     data = DataFolder(spark, data_dir)
-    return feed_audits.early_stat_lines(data.typed_feed(STATS), data.players, data.typed_feed(PLAYERS))
+    stat_lines, player_lines = data.typed_feed(STATS), data.typed_feed(PLAYERS)
+    return feed_audits.early_stat_lines(stat_lines, data.players, player_lines)
+
+
+def stored_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows in each stored table."""
+    return union_all(
+        rows.selectExpr(f"'{table.name}' AS table_name", "count(*) AS row_count")
+        for table, rows in DataFolder(spark, data_dir).all_stored().items()
+    )
 
 
 def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:

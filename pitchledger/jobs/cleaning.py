@@ -8,7 +8,7 @@ from pitchledger.functions.literals import literal
 from pitchledger.operators.quality import mark_orphans
 from pitchledger.plans import cleaning
 from pitchledger.plans.rules import ORPHAN_REASON, SQUAD_LIMIT
-from pitchledger.schema import STATS, TEAMS, TRANSFERS
+from pitchledger.schema import PLAYER_CHILDREN, STATS, TEAMS, TRANSFERS
 from pitchledger.sources.deliveries import DataFolder
 from pitchledger.sources.store import TableStore
 
@@ -16,10 +16,11 @@ from pitchledger.sources.store import TableStore
 def quarantine_orphan_transfers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Split the transfers, in one pass, into a valid table and an error table; return the errors."""
+    """Split the transfers, in one pass, into a valid and an error table; return the errors."""
     data, output = DataFolder(spark, data_dir), TableStore(spark, out_dir)
     valid, errors = TRANSFERS.cleaned_name, TRANSFERS.errors_name
-    routed = mark_orphans(data.transfers, data.players, "player_id", spread_by="trans_id").selectExpr(
+    marked = mark_orphans(data.transfers, data.players, "player_id", spread_by="trans_id")
+    routed = marked.selectExpr(
         *TRANSFERS.columns,
         f"if(is_orphan, {literal(ORPHAN_REASON)}, NULL) AS reason",
         f"if(is_orphan, '{errors}', '{valid}') AS part",
@@ -29,10 +30,12 @@ def quarantine_orphan_transfers(
     return output.read(errors)
 
 
-def player_stats_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def player_stats_errors(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Replace and return the stats' error table: orphans and broken card rules, unrepaired."""
     data = DataFolder(spark, data_dir)
-    errors = cleaning.stat_errors(data.stats, data.players)
+    errors = cleaning.row_errors(data.stats, data.players, STATS)
     return TableStore(spark, out_dir).replace(player_stats_errors=errors).read(STATS.errors_name)
 
 
@@ -48,3 +51,26 @@ def oversized_teams(
 def repair_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stats, with impossible card counts repaired."""
     return cleaning.repair_cards(DataFolder(spark, data_dir).stats)
+
+
+def stored_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key, table and reason of every fault that cleaning the stored tables would log."""
+    data = DataFolder(spark, data_dir)
+    errors = {t: cleaning.row_errors(data.stored(t), data.players, t) for t in PLAYER_CHILDREN}
+    errors[TEAMS] = cleaning.oversized_teams(data.teams, data.players)
+    return cleaning.cleaning_log(errors)
+
+
+def cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run: each table's rows as stored, and as they would be once cleaned."""
+    stored = DataFolder(spark, data_dir).all_stored()
+    return cleaning.row_counts(stored, cleaning.cleaned_tables(stored))
+
+
+def publish_cleaned_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Replace all five cleaned tables in one commit; return each one's rows before and after."""
+    stored = DataFolder(spark, data_dir).all_stored()
+    output = TableStore(spark, out_dir).replace(**cleaning.cleaned_tables(stored))
+    return cleaning.row_counts(stored, output.read_all())

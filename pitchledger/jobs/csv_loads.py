@@ -14,7 +14,7 @@ from pitchledger.functions.literals import literal, literals
 from pitchledger.operators.joins import union_all
 from pitchledger.plans.rules import DEFAULT_AS_OF, ORPHAN_REASON
 from pitchledger.refresh import Refresh
-from pitchledger.schema import PLAYERS, TABLES, TEAMS
+from pitchledger.schema import PLAYERS, STATS, TABLES, TEAMS, Table
 from pitchledger.sources.csv_export import from_extract, to_extract
 from pitchledger.sources.csv_records import CsvScan
 from pitchledger.sources.deliveries import CsvDelivery, DataFolder
@@ -27,9 +27,19 @@ def csv_scan_players(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     Lines that cannot be split are kept in the table ``broken_lines``.
     """
-    scan = CsvScan.of(DataFolder(spark, data_dir).csv_lines(), [PLAYERS])
+    return scan_csv(spark, data_dir, PLAYERS, out_dir)
+
+
+def csv_scan_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The records of every ``player_stats.csv`` as typed rows, before any check or repair."""
+    return scan_csv(spark, data_dir, STATS, out_dir)
+
+
+def scan_csv(spark: SparkSession, data_dir: str, table: Table, out_dir: str | None) -> DataFrame:
+    """The ``folder`` and typed fields of each record in the files of any declared table."""
+    scan = CsvScan.of(DataFolder(spark, data_dir).csv_lines(), [table])
     TableStore(spark, out_dir).replace(broken_lines=scan.broken_lines())
-    return typed_lines(scan.records(PLAYERS), PLAYERS).drop("line_id")
+    return typed_lines(scan.records(table), table).drop("line_id")
 
 
 def csv_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +55,26 @@ def csv_export_teams(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return from_extract(output.read("teams_csv"), TEAMS)
 
 
+def refresh_from_csv(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    out_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Apply the CSV files as the store's next delivery, publish, and return ``final_view``.
+
+    This suits extracts that are overwritten in place and come without markers. A new store starts
+    from the stored tables in ``data_dir``, if it has any.
+    """
+    data = DataFolder(spark, data_dir)
+    store, output = TableStore(spark, store_dir), TableStore(spark, out_dir)
+    delivery_id = (store.latest().position or 0) + 1
+    delivery = CsvDelivery(data.csv_lines(), delivery_id, datetime.now(), opening=data)
+    Refresh(delivery, store, output, as_of).catch_up()
+    return output.read("final_view")
+
+
 def first_load_from_csv(
     spark: SparkSession,
     data_dir: str,
@@ -64,11 +94,11 @@ def first_load_from_csv(
     audit = store.read_all(["record_counts", "broken_lines", "cleaning_log"])
     counts, broken, log = (rows.where("delivery_id = 1") for rows in audit.values())
     labels = literals(name for table in TABLES for name in (table.file_name, table.label))
-    faulty_rows = log.selectExpr("table_name", "row_id", f"reason = {literal(ORPHAN_REASON)} AS gone")
+    is_orphan = f"reason = {literal(ORPHAN_REASON)} AS is_orphan"
     facts = [
         counts,
         broken.selectExpr(f"map({labels})[file_name] AS table_name", "true AS is_broken"),
-        faulty_rows.distinct(),
+        log.selectExpr("table_name", "row_id", is_orphan).distinct(),
     ]
     return (
         union_all(facts)
@@ -78,8 +108,8 @@ def first_load_from_csv(
                 old_count=total("old_count"),
                 new_count=total("new_count"),
                 broken_lines="count_if(is_broken)",
-                quarantined="count_if(gone)",
-                flagged="count_if(NOT gone)",
+                quarantined="count_if(is_orphan)",
+                flagged="count_if(NOT is_orphan)",
             )
         )
     )

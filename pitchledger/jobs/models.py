@@ -23,7 +23,9 @@ def player_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return scouting.style_clusters(data.stats, data.players)
 
 
-def market_value_model(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def market_value_model(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """An estimate beside each market value, to fill missing ones and to spot doubtful ones."""
     data = DataFolder(spark, data_dir)
     return scouting.estimated_values(data.players, data.stats, as_of)

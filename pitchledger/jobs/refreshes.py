@@ -71,12 +71,12 @@ def refresh_strict_types(
 def refresh_restart(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """A recovery drill, which shows that a store on this file system survives a failed run.
 
-    The refresh is stopped in the last delivery, once the players are written and before their
-    history is. It is then started again, and finally sent that delivery's marker once more. The
-    result, each player's rows in the store, must equal that of a refresh that never stopped.
+    The refresh is stopped in the last delivery, after the players are written and before the
+    other tables are. It is then started again, and finally sent that delivery's marker once more.
+    The result, each player's rows in the store, must equal that of a refresh that never stopped.
     """
     data, store = DataFolder(spark, data_dir), TableStore(spark, store_dir)
-    refresh = Refresh(data, store, audit=Audit.HISTORY, deliveries_per_run=1)
+    refresh = Refresh(data, store, audit=Audit.HISTORY)
     last_id = literal(data.markers().selectExpr("nvl(max(delivery_id), 0)").first()[0])
     refresh.catch_up(data.markers().where(f"delivery_id < {last_id}"))
 
@@ -85,7 +85,9 @@ def refresh_restart(spark: SparkSession, data_dir: str, store_dir: str | None =
             raise DrillStop
 
     before_stop = store.latest()
-    failing_store = TableStore(spark, store.folder.location, after_write=stop_after_players)
+    failing_store = TableStore(
+        spark, store.folder.location, concurrent_writes=1, after_write=stop_after_players
+    )
     with suppress(DrillStop):
         replace(refresh, store=failing_store).catch_up()
     if store.latest() != before_stop:

@@ -1,10 +1 @@
-SELECT folder, $as_id(id) AS player_id, $as_id(team) AS team_id, $as_text(called) AS player_name,
-    $as_text(plays) AS "position", $as_date(born) AS birthdate, $as_text(nation) AS nationality,
-    $as_date(until) AS contract_until, $as_money(worth) AS market_value
-FROM (
-    SELECT folder, $field(PlayerID) AS id, $field(TeamID) AS team, $field(Name) AS called,
-        $field(Position) AS plays, $field(DateOfBirth) AS born, $field(Nationality) AS nation,
-        $field(ContractUntil) AS until, $field(MarketValue) AS worth
-    FROM $split_lines
-    WHERE file_name = 'players.csv' AND kind = 'record'
-)
+SELECT * EXCLUDE (line_id) FROM $csv_players

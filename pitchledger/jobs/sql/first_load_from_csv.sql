@@ -16,7 +16,8 @@ judged AS (
         table_name IN ('Player Stats', 'Player Transfers')
             AND (player_id IN (SELECT id FROM loaded_players)) IS NOT TRUE AS is_orphan,
         CASE table_name
-            WHEN 'Teams' THEN id IN (SELECT team_id FROM loaded_players GROUP BY 1 HAVING count(*) > 11)
+            WHEN 'Teams'
+                THEN id IN (SELECT team_id FROM loaded_players GROUP BY 1 HAVING count(*) > 11)
             WHEN 'Player Stats' THEN red_cards > 1 OR yellow_cards > 2
                 OR (yellow_cards = 2 AND coalesce(red_cards, 0) <> 1)
         END AS is_flagged

@@ -1,4 +1,5 @@
-SELECT *, (TotalMinutesPlayed - rest) // 90 || ' match ' || rest || ' mins' AS EstimatedMatchesPlayed
+SELECT *,
+    (TotalMinutesPlayed - rest) // 90 || ' match ' || rest || ' mins' AS EstimatedMatchesPlayed
 FROM (
     SELECT player_id,
         coalesce(sum(goals), 0)::BIGINT AS TotalGoals,

@@ -13,7 +13,7 @@ steps AS (
 )
 SELECT run AS delivery_id, unnest(earlier),
     CASE WHEN is_delivered THEN 'Updated' ELSE 'Deleted' END AS operation,
-    strftime(received_at, '%Y-%m-%d %H:%M:%S') AS "Time"
+    received AS "Time"
 FROM steps
-JOIN (SELECT DISTINCT * FROM deliveries) ON delivery_id = run
+JOIN $receipts ON delivery_id = run
 WHERE earlier IS NOT NULL AND (NOT is_delivered OR earlier IS DISTINCT FROM state)

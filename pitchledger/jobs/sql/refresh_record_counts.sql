@@ -5,7 +5,8 @@ WITH lines AS (
     UNION ALL SELECT delivery_id, 'Player Stats' FROM stats_feed
     UNION ALL SELECT delivery_id, 'Player Transfers' FROM transfers_feed
 )
-SELECT run AS delivery_id, table_name, coalesce(sent, 0) AS old_count, coalesce(kept, 0) AS new_count
+SELECT run AS delivery_id, table_name,
+    coalesce(sent, 0) AS old_count, coalesce(kept, 0) AS new_count
 FROM (
     SELECT run,
         unnest(['Teams', 'Players', 'Matches', 'Player Stats', 'Player Transfers']) AS table_name

@@ -1,5 +1,6 @@
 SELECT *, (rank() OVER (
-    PARTITION BY season, country ORDER BY points DESC, goals_for - goals_against DESC, goals_for DESC
+    PARTITION BY season, country
+    ORDER BY points DESC, goals_for - goals_against DESC, goals_for DESC
 ))::INTEGER AS place
 FROM (
     SELECT year(match_date - INTERVAL 6 MONTH)::INTEGER AS season, team_id, country,

@@ -23,7 +23,7 @@ from pitchledger.streaming.landing import replay
 from pitchledger.streaming.markers import refresh_on_markers
 from pitchledger.streaming.runner import LiveTable, keep_current
 from pitchledger.streaming.stat_lines import StatErrors, StatsWithMatches
-from pitchledger.streaming.totals import OversizedTeams, ScorerTotals, TeamResults
+from pitchledger.streaming.totals import OversizedTeams, PlayerTotals, TeamResults
 from pitchledger.streaming.upserts import LatestRows
 
 FEED_WAVES = 3
@@ -37,14 +37,15 @@ def stream_refresh(
     out_dir: str | None = None,
     as_of: date = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Refresh every output once per delivery as its marker arrives; return the core of the summary."""
+    """Refresh every output once per delivery as its marker arrives; return players' totals."""
     data, output = DataFolder(spark, data_dir), TableStore(spark, out_dir)
     refresh = Refresh(data, TableStore(spark, store_dir), output, as_of)
 
     def start(markers: DataFrame) -> StreamingQuery:
         return refresh_on_markers(refresh, markers, poll_seconds=None)
 
-    replay([data.markers()], "delivery_id", MARKER_WAVES, refresh.store.folder.path("landing"), start)
+    landing = refresh.store.folder.path("landing")
+    replay([data.markers()], "delivery_id", MARKER_WAVES, landing, start)
     return output.read("final_view").selectExpr(
         "player_id",
         "player_name",
@@ -65,6 +66,15 @@ def stream_upsert_stats(
     return _backfill(stats, [data.feed(STATS)], store_dir).selectExpr(*STATS.columns)
 
 
+def stream_upsert_matches(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """The keyed matches table, kept current as results and corrections arrive."""
+    data = DataFolder(spark, data_dir)
+    matches = LatestRows(MATCHES, data.opening_table(MATCHES))
+    return _backfill(matches, [data.feed(MATCHES)], store_dir).selectExpr(*MATCHES.columns)
+
+
 def stream_stat_errors(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
@@ -77,7 +87,7 @@ def stream_player_totals(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Live totals over arriving stat lines, in which a correction replaces what it corrects."""
-    totals = _backfill(ScorerTotals(), [DataFolder(spark, data_dir).feed(STATS)], store_dir)
+    totals = _backfill(PlayerTotals(), [DataFolder(spark, data_dir).feed(STATS)], store_dir)
     return totals.selectExpr(
         "player_id",
         "row_count AS stat_rows",

@@ -50,3 +50,13 @@ def player_summary(
     with output.transaction() as changes:
         publish_summary(changes, rows)
     return output.read("final_view")
+
+
+def export_player_totals(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Export the player totals as headed CSV for spreadsheets; return them as read from it."""
+    output = TableStore(spark, out_dir)
+    with output.transaction() as changes:
+        changes.export_csv("player_totals_csv", player_totals(spark, data_dir))
+    return output.read("player_totals_csv")

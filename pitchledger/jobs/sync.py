@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchledger.functions.literals import literal
 from pitchledger.operators.keyed import upsert
-from pitchledger.plans import player_changes
+from pitchledger.plans import incremental, player_changes
 from pitchledger.plans.runs import Run
 from pitchledger.refresh import Audit, Refresh
 from pitchledger.schema import MATCHES, PLAYERS, STATS, TEAMS, TRANSFERS, Table
 from pitchledger.sources.deliveries import DataFolder
-from pitchledger.sources.feeds import ARRIVAL_ORDER
+from pitchledger.sources.feeds import ARRIVAL_ORDER, typed_lines
 from pitchledger.sources.store import TableStore
-from pitchledger.streaming.totals import PlayerTotals
+from pitchledger.workspace import materialize
 
 
 def upsert_players(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -23,7 +23,8 @@ def upsert_players(spark: SparkSession, data_dir: str, store_dir: str | None = N
     data, store = DataFolder(spark, data_dir), TableStore(spark, store_dir)
     with store.transaction() as changes:
         changes.declare(PLAYERS.name, PLAYERS.schema, data.opening_table(PLAYERS))
-    merged = upsert(store.read(PLAYERS.name), data.typed_feed(PLAYERS), [PLAYERS.key], ARRIVAL_ORDER)
+    lines = data.typed_feed(PLAYERS)
+    merged = upsert(store.read(PLAYERS.name), lines, [PLAYERS.key], ARRIVAL_ORDER)
     return store.replace(players=merged).read(PLAYERS.name)
 
 
@@ -70,6 +71,22 @@ def players_history(spark: SparkSession, data_dir: str, store_dir: str | None =
     return store.read("players_history")
 
 
+def archive_transfer_lines(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Append the typed transfer lines of new complete deliveries to an archive, and return it.
+
+    The raw table keeps only a deal's last version; the archive keeps every one that was sent.
+    """
+    data, store = DataFolder(spark, data_dir), TableStore(spark, store_dir)
+    with store.transaction() as changes:
+        changes.declare("transfer_lines", f"line_id bigint, delivery_id bigint, {TRANSFERS.schema}")
+    for run in Run.waiting(data.markers(), store.latest().position, Refresh.deliveries_per_run):
+        with store.transaction(run.last) as changes:
+            changes.append("transfer_lines", _typed_lines_of(data, run, TRANSFERS).drop("folder"))
+    return store.read("transfer_lines")
+
+
 def player_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every player, for looking up a player as of any delivery."""
     data = DataFolder(spark, data_dir)
@@ -87,19 +104,32 @@ def incremental_player_totals(
 ) -> DataFrame:
     """Merge each new delivery into ``player_totals``; return the totals that each one changed."""
     data, store = DataFolder(spark, data_dir), TableStore(spark, store_dir)
-    totals, log = PlayerTotals(data.opening_table(STATS)), "player_total_changes"
     if not store.latest().version:
         with store.transaction() as changes:
-            totals.prepare(changes)
-            columns = ("delivery_id", "player_id", "stat_rows", *totals.measures)
-            changes.declare(log, ", ".join(f"{name} bigint" for name in columns))
+            changes.declare(STATS.name, STATS.schema, data.opening_table(STATS))
+            changes.declare("player_total_changes", incremental.CHANGED_TOTALS_SCHEMA)
+            changes.replace("player_totals", incremental.opening_totals(changes.read(STATS.name)))
+    for run in Run.waiting(data.markers(), store.latest().position, Refresh.deliveries_per_run):
+        _merge_totals(store, _typed_lines_of(data, run, STATS), run)
+    return store.read("player_total_changes")
 
-    for run in Run.waiting(data.markers(), store.latest().position, size=1):
-        with store.transaction(run.last) as changes:
-            lines = data.extracts(run.delivery_ids, [STATS]).lines[STATS]
-            changed = totals.apply(changes, lines).result().withColumnRenamed("row_count", "stat_rows")
-            changes.append(log, changed.selectExpr(f"{literal(run.last)} AS delivery_id", "*"))
-    return store.read(log)
+
+def _typed_lines_of(data: DataFolder, run: Run, table: Table) -> DataFrame:
+    return typed_lines(data.extracts(run.delivery_ids, [table]).lines[table], table)
+
+
+def _merge_totals(store: TableStore, lines: DataFrame, run: Run) -> None:
+    """Work out the whole run's changes in one pass, then commit them delivery by delivery."""
+    touched = store.read(STATS.name, only=lines.select(STATS.key))
+    stats = materialize(incremental.stat_changes(touched, lines), "stat-changes", ["delivery_id"])
+    totals = incremental.changed_totals(store.read("player_totals"), stats)
+    totals = materialize(totals, "changed-totals", ["delivery_id"])
+    for delivery_id in run.delivery_ids:
+        own = f"delivery_id = {literal(delivery_id)}"
+        with store.transaction(delivery_id) as changes:
+            changes.merge(STATS.name, stats.where(own).drop("previous"), [STATS.key])
+            changes.merge("player_totals", totals.where(own), ["player_id"])
+            changes.append("player_total_changes", totals.where(own))
 
 
 def _sync(
@@ -109,6 +139,7 @@ def _sync(
     out_dir: str | None,
     tables: Sequence[Table],
 ) -> tuple[TableStore, TableStore]:
+    data = DataFolder(spark, data_dir)
     store, output = TableStore(spark, store_dir), TableStore(spark, out_dir)
-    Refresh(DataFolder(spark, data_dir), store, output, tables=tables, audit=Audit.ERRORS).catch_up()
+    Refresh(data, store, output, tables=tables, audit=Audit.ERRORS).catch_up()
     return store, output

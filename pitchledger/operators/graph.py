@@ -9,6 +9,12 @@ from pitchledger.functions.aggregates import named
 from pitchledger.operators.skew import find_hot_keys, lookup
 from pitchledger.workspace import LoopState, materialize
 
+ITERATIONS_PER_JOB = 5
+
+_SOURCE = ("source", "from_pool")
+_TARGET = ("target", "to_pool")
+_POOL = ("0L", "true")
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Per ``node``: ``component``, the lowest node that it is connected to, and ``size``.
@@ -31,7 +37,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     # Compose the contractions from the last and smallest one backwards.
     *earlier, labels = [nodes.selectExpr("node", "node AS leader"), *contractions]
     for leaders in reversed(earlier):
-        followed = lookup(leaders, labels.toDF("leader", "final"), "leader", "left", spread_by="node")
+        finals = labels.toDF("leader", "final")
+        followed = lookup(leaders, finals, "leader", "left", spread_by="node")
         labels = materialize(followed.selectExpr("node", "nvl(final, leader) AS leader"), "labels")
     components = labels.groupBy("leader").agg(*named(component="min(node)", size="count(*)"))
     return lookup(labels, components, "leader", spread_by="node").drop("leader")
@@ -42,36 +49,50 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
     Both ends of every edge must be in ``nodes``, and repeated edges add weight. A node without
     outgoing edges passes its score to all nodes alike.
+
+    What all nodes get alike is held once, by an extra *pool* node, and a node's score is its own
+    mass plus the pool's. An iteration is then one join and one aggregate with no total to take
+    first, so several iterations make one Spark job and share one shuffle of the links.
     """
+    node_count = max(nodes.count(), 1)
+    links = _rank_links(nodes, edges, damping, node_count)
+    hot = find_hot_keys(links, _SOURCE)
+    start = nodes.sparkSession.sql(f"SELECT {', '.join(_POOL)}, 1 / {node_count}D")
+    mass = start.toDF(*_SOURCE, "mass")
+    state = LoopState("page-rank", every=ITERATIONS_PER_JOB)
+    for _ in range(iterations):
+        passed = lookup(links, mass.hint("shuffle_hash"), _SOURCE, spread_by="target", hot=hot)
+        received = passed.groupBy(*_TARGET).agg(F.expr("sum(mass * share)"))
+        mass = state.advance(received.toDF(*_SOURCE, "mass"))
+
+    pooled = mass.where("from_pool").selectExpr("sum(mass)").scalar()
+    own = mass.where("NOT from_pool").selectExpr("source AS node", "mass")
+    score = pooled + F.expr("nvl(mass, 0)")
+    return nodes.join(own, "node", "left").select("node", score.alias("score"))
+
+
+def _rank_links(nodes: DataFrame, edges: DataFrame, damping: float, node_count: int) -> DataFrame:
+    """The ``share`` of its mass that each node, or the pool, passes to each node or the pool."""
     weighted = edges.groupBy("source", "target").agg(*named(weight="count(*)"))
     weighted = materialize(weighted, "weighted-edges")
-    hot_sources = find_hot_keys(weighted, ["source"])
-    outgoing = weighted.selectExpr("source AS node", "weight")
-    out_weights = (
-        outgoing.unionByName(nodes.selectExpr("node", "0L AS weight"))
-        .groupBy("node")
-        .agg(*named(out_weight="sum(weight)"))
+    outgoing = weighted.groupBy("source").agg(*named(out_weight="sum(weight)"))
+    along_edges = lookup(weighted, outgoing, "source", spread_by="target").selectExpr(
+        "source", "false", "target", "false", f"{damping}D * weight / out_weight"
     )
-    state = LoopState("page-rank")
-    received = state.advance(out_weights.selectExpr("*", "0D AS received"))
-    for _ in range(iterations):
-        shares = _scores(received, damping).selectExpr(
-            "node AS source", "try_divide(score, out_weight) AS share"
-        )
-        passed = lookup(weighted, shares, "source", spread_by="target", hot=hot_sources)
-        received = state.advance(
-            passed.selectExpr("target AS node", "0L AS out_weight", "share * weight AS received")
-            .unionByName(received.selectExpr("node", "out_weight", "0D AS received"))
-            .groupBy("node")
-            .agg(*named(out_weight="max(out_weight)", received="sum(received)"))
-        )
-    return _scores(received, damping).select("node", "score")
-
-
-def _scores(received: DataFrame, damping: float) -> DataFrame:
-    """Whatever did not travel along an edge, by damping or for lack of one, is shared by all."""
-    even_share = received.selectExpr(f"try_divide(1 - {damping}D * sum(received), count(*))")
-    return received.withColumn("score", even_share.scalar() + F.expr(f"{damping}D * received"))
+    kept_back = f"if(out_weight IS NULL, 1, 1 - {damping}D) / {node_count}"
+    to_pool = (
+        nodes.selectExpr("node AS source")
+        .join(outgoing, "source", "left")
+        .selectExpr("source", "false", *_POOL, kept_back)
+    )
+    from_nodes = along_edges.union(to_pool).toDF(*_SOURCE, *_TARGET, "share")
+    # Every node holds the pool's mass, so the pool passes it on as all nodes together would.
+    from_pool = (
+        from_nodes.groupBy(*_TARGET)
+        .agg(*named(share="sum(share)"))
+        .selectExpr(*_POOL, "*")
+    )
+    return materialize(from_nodes.union(from_pool), "rank-links")
 
 
 def _undirected(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:

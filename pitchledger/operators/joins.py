@@ -17,7 +17,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def exists_flag(rows: DataFrame, other: DataFrame, on: str, name: str, *, spread_by: str):
+def exists_flag(
+    rows: DataFrame, other: DataFrame, on: str, name: str, *, spread_by: str
+) -> DataFrame:
     """Add the column ``name``: 1 if the row's key occurs in ``other``, else 0."""
     found = other.select(on).distinct().withColumn(name, F.lit(1))
     flagged = lookup(rows, found, on, "left", spread_by=spread_by)
@@ -41,8 +43,8 @@ def role_join(
 
 def explode_keys(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
     """One copy of each row per distinct non-null value in ``columns``, held in ``key``."""
-    values = ", ".join(map(identifier, columns))
-    exploded = rows.selectExpr("*", f"explode(array_distinct(array({values}))) AS {identifier(key)}")
+    values = f"array_distinct(array({', '.join(map(identifier, columns))}))"
+    exploded = rows.selectExpr("*", f"explode({values}) AS {identifier(key)}")
     return exploded.where(f"{identifier(key)} IS NOT NULL")
 
 

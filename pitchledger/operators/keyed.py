@@ -6,7 +6,6 @@ Null is a key like any other here: rows with a null key replace one another.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +19,13 @@ DELETED = "Deleted"
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that sorts last by ``order``.
 
-    This is an aggregate, so a key that comes very often is thinned out before the shuffle.
+    Spark also applies a limit on the row number within each task before the shuffle, so a key
+    that comes very often reaches its reducer as one row per task.
     """
-    values = struct_of(name for name in rows.columns if name not in keys)
-    last = rows.groupBy(*keys).agg(F.expr(f"max_by({values}, {struct_of(order)}) AS _last"))
-    return last.selectExpr(
-        *(identifier(name) if name in keys else f"_last.{identifier(name)}" for name in rows.columns)
-    )
+    last_first = ", ".join(f"{identifier(name)} DESC NULLS LAST" for name in order)
+    window = f"PARTITION BY {', '.join(map(identifier, keys))} ORDER BY {last_first}"
+    numbered = rows.selectExpr("*", f"row_number() OVER ({window}) AS _recency")
+    return numbered.where("_recency = 1").drop("_recency")
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -68,7 +67,7 @@ def changed_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def change_history(
-    stored: DataFrame, snapshot: DataFrame, keys: Sequence[str], run_time: datetime
+    stored: DataFrame, snapshot: DataFrame, keys: Sequence[str], stamp: str
 ) -> DataFrame:
     """The stored rows that one full snapshot changes or leaves out, labelled and time-stamped."""
     differing = compare_versions(stored, snapshot, keys).where(
@@ -77,7 +76,7 @@ def change_history(
     return differing.selectExpr(
         "old.*",
         f"if(new IS NULL, '{DELETED}', '{UPDATED}') AS operation",
-        f"{literal(run_time.strftime('%Y-%m-%d %H:%M:%S'))} AS Time",
+        f"{literal(stamp)} AS Time",
     )
 
 

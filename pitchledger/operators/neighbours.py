@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from pitchledger.functions.literals import identifier, struct_of
 from pitchledger.operators.ordered import OrderedGroups
-from pitchledger.operators.skew import lookup
+from pitchledger.operators.skew import lookup, partition_count
 from pitchledger.workspace import materialize
 
 MAX_DIMENSIONS = 5
@@ -52,20 +52,19 @@ def nearest_neighbours(
 
 
 def _nearest_on_curve(points: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
-    """Add the ``nearest`` k among a point's neighbours on the curve, and the farthest's distance."""
+    """Add the ``nearest`` k of a point's neighbours on the curve, and the ``radius`` they span."""
     words = _z_order_words(axes)
     on_curve = points.selectExpr(
         "*", f"{struct_of(['id', *axes])} AS point", *(f"{sql} AS {w}" for w, sql in words.items())
     )
     reach = 2 * k
 
-    def around(window: WindowSpec) -> dict:
-        offsets = (offset for offset in range(-reach, reach + 1) if offset)
-        return {"around": F.array(*(F.expr(f"lead(point, {n})").over(window) for n in offsets))}
+    def around(window: WindowSpec) -> dict[str, Column]:
+        return {"around": F.collect_list("point").over(window.rowsBetween(-reach, reach))}
 
     curve = OrderedGroups.of(on_curve, ["grp"], [*words, "id"]).with_nearby(reach, around).rows
     measured = f"struct({_distance(axes, 'other.')} AS distance, other.id AS neighbour_id)"
-    ranked = f"sort_array(transform(array_compact(around), other -> {measured}))"
+    ranked = f"sort_array(transform(filter(around, other -> other.id != id), other -> {measured}))"
     nearest = curve.selectExpr("id", "grp", *axes, f"slice({ranked}, 1, {k:d}) AS nearest")
     return nearest.selectExpr("*", "array_max(nearest.distance) AS radius")
 
@@ -102,7 +101,9 @@ def _within_radius(queries: DataFrame, points: DataFrame, axes: Sequence[str]) -
         low, high = (f"floor(({axis} {sign} {reach}) / pow(2, level))" for sign in "-+")
         probes = probes.selectExpr("*", f"explode(sequence({low}, {high})) AS cell_{axis}")
 
-    placed = points.withColumn("level", F.explode(levels)).selectExpr(
+    # Each point becomes a row per level, so the points are spread out before they multiply.
+    spread = points.repartition(partition_count(points.sparkSession), "id")
+    placed = spread.withColumn("level", F.explode(levels)).selectExpr(
         "id AS neighbour_id",
         "grp",
         "level",

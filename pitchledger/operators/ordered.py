@@ -21,6 +21,8 @@ from pitchledger.operators.skew import SAMPLE_SEED, HotKeys, find_hot_keys
 from pitchledger.workspace import materialize
 
 MAX_BROADCAST_SLICES = 500_000
+# Cuts are sampled at one per wanted piece; this bounds them if the size estimate was too low.
+MAX_CUTS_PER_PIECE = 4
 
 # 0 for the rows of a whole group, and from 1 upwards along a hot group.
 _SLICE = "_slice"
@@ -33,7 +35,7 @@ class OrderedGroups:
     sliced_rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    max_slices: int
+    hot: HotKeys
 
     @classmethod
     def of(
@@ -47,11 +49,10 @@ class OrderedGroups:
         if hot is None:
             hot = find_hot_keys(rows, keys)
         if not hot:
-            return cls(rows.withColumn(_SLICE, F.lit(0)), keys, order, max_slices=0)
+            return cls(rows.withColumn(_SLICE, F.lit(0)), keys, order, hot)
         rows = materialize(rows, "ordered-groups")
-        cuts, cut_count = _sample_cuts(rows, order, hot)
-        sliced = _assign_slices(rows, order, hot, cuts, cut_count)
-        return cls(sliced, keys, order, max_slices=len(hot.hashes) * (cut_count + 1))
+        sliced = _assign_slices(rows, order, hot, *_sample_cuts(rows, order, hot))
+        return cls(sliced, keys, order, hot)
 
     @property
     def rows(self) -> DataFrame:
@@ -62,7 +63,7 @@ class OrderedGroups:
         so_far = self._within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         sums = {name: F.expr(f"sum(nvl({sql}, 0))").over(so_far) for name, sql in values.items()}
         summed = self.sliced_rows.withColumns(sums)
-        if not self.max_slices:
+        if not self.hot:
             return replace(self, sliced_rows=summed)
 
         carried = {f"_carried_{name}": sql for name, sql in values.items()}
@@ -79,18 +80,18 @@ class OrderedGroups:
         """
         window = self._within_slice
         inside = dict(columns(window))
-        if not self.max_slices:
+        if not self.hot:
             return replace(self, sliced_rows=self.sliced_rows.withColumns(inside))
 
         def near_a_cut(distance: int) -> Column:
             behind = F.lag(_SLICE, distance).over(window)
             ahead = F.lead(_SLICE, distance).over(window)
-            return (F.col(_SLICE) > 0) & (behind.isNull() | ahead.isNull())
+            return F.expr(self.hot.condition) & (behind.isNull() | ahead.isNull())
 
         seam = {"_is_seam": near_a_cut(reach)}
         interior = self.sliced_rows.withColumns(inside | seam).where("NOT _is_seam")
         borders = (
-            self.sliced_rows.where(f"{_SLICE} > 0")
+            self.sliced_rows.where(self.hot.condition)
             .withColumns(seam | {"_is_border": near_a_cut(2 * reach)})
             .where("_is_border")
             .drop("_is_border")
@@ -101,17 +102,18 @@ class OrderedGroups:
 
     @property
     def _within_slice(self) -> WindowSpec:
-        slices = [_SLICE] if self.max_slices else []
+        slices = [_SLICE] if self.hot else []
         return Window.partitionBy(*self.keys, *slices).orderBy(*self.order)
 
     def _carry(self, values: Mapping[str, str]) -> DataFrame:
         """For each slice of a hot group, the totals of the slices before it."""
-        hot_slices = self.sliced_rows.where(f"{_SLICE} > 0").groupBy(*self.keys, _SLICE)
+        hot_slices = self.sliced_rows.where(self.hot.condition).groupBy(*self.keys, _SLICE)
         totals = hot_slices.agg(*named(**{name: total(sql) for name, sql in values.items()}))
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
         carry = totals.withColumns({name: F.sum(name).over(earlier) for name in values})
-        return F.broadcast(carry) if self.max_slices <= MAX_BROADCAST_SLICES else carry
+        max_slices = len(self.hot.hashes) * (MAX_CUTS_PER_PIECE * self.hot.pieces + 1)
+        return F.broadcast(carry) if max_slices <= MAX_BROADCAST_SLICES else carry
 
 
 def _sample_cuts(rows: DataFrame, order: Sequence[str], hot: HotKeys) -> tuple[Column, int]:
@@ -122,14 +124,18 @@ def _sample_cuts(rows: DataFrame, order: Sequence[str], hot: HotKeys) -> tuple[C
     positions = rows.where(hot.condition).select(*order)
     sample = positions.sample(min(1.0, hot.pieces / hot.estimated_rows), SAMPLE_SEED)
     as_json = f"to_json(sort_array(collect_list({struct_of(order)})))"
-    cuts, count = sample.limit(4 * hot.pieces).selectExpr(as_json, "count(*)").first()
+    bounded = sample.limit(MAX_CUTS_PER_PIECE * hot.pieces)
+    cuts, count = bounded.selectExpr(as_json, "count(*)").first()
     return F.from_json(F.lit(cuts), ArrayType(positions.schema)), count
 
 
 def _assign_slices(
     rows: DataFrame, order: Sequence[str], hot: HotKeys, cuts: Column, cut_count: int
 ) -> DataFrame:
-    """Number each hot row by the cuts at or before it, with an unrolled binary search."""
+    """Number each hot row by the cuts at or before it, with an unrolled binary search.
+
+    Do not filter on the number: Spark would inline every step of the search into the filter.
+    """
     rows = rows.withColumns({_SLICE: F.expr(f"int({hot.condition})"), "_cuts": cuts})
     for bit in reversed(range(cut_count.bit_length())):
         step = 1 << bit

@@ -43,7 +43,7 @@ class HotKeys:
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     """Estimate the hot keys from a sample. There are fewer of them than shuffle partitions."""
-    partitions = _partition_count(rows.sparkSession)
+    partitions = partition_count(rows.sparkSession)
     sample = rows.selectExpr(f"{_key_hash(columns)} AS key").sample(SAMPLE_FRACTION, SAMPLE_SEED)
     largest = sample.rollup("key").count().orderBy(F.desc("count"), "key").limit(partitions)
     counts = dict(largest.collect())
@@ -83,13 +83,11 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
-        return rows.join(table, keys, how)
-    if hot is None:
+    if hot is None and not fits_broadcast(table):
         hot = find_hot_keys(rows, keys)
-    if not hot:
+    if not hot or fits_broadcast(table):
         return rows.join(table, keys, how)
-    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
+    if any(dict(rows.dtypes)[key] != dict(table.dtypes)[key] for key in keys):
         raise TypeError(f"The columns {keys} must have the same types on both sides")
 
     salt = f"if({hot.condition}, pmod(hash({identifier(spread_by)}), {hot.pieces}), 0)"
@@ -106,7 +104,8 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimate <= settings.autoBroadcastJoinThreshold()
 
 
-def _partition_count(spark: SparkSession) -> int:
+def partition_count(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle is meant to keep busy."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 

@@ -1,11 +1,12 @@
 """The successive states of a keyed table under a series of deliveries.
 
 Applying deliveries one after the other reads and writes the stored table once per delivery. A
-timeline instead gives every row the interval in which it held, in a single pass, and the state
-after any delivery is a filter on it.
+timeline instead gives every row the span in which it held, in a single pass, and the state after
+any delivery is a filter on it.
 
 ``valid_from`` is the delivery that brought a row, null for a row that was stored before.
-``valid_to`` is the delivery that replaced it, null if none did.
+``valid_to`` is the delivery that replaced it, null if none did. ``lines`` have the stored columns,
+``delivery_id``, and the ``order`` columns, which decide among the lines of one key and delivery.
 """
 
 from __future__ import annotations
@@ -21,39 +22,47 @@ from pitchledger.operators.keyed import join_on_keys, keep_last
 _NO_DELIVERY = "CAST(NULL AS bigint)"
 
 
-def by_key_in_time(key: str) -> str:
-    """The window over a key's states. It holds at most one row per delivery, plus one."""
-    return f"(PARTITION BY {identifier(key)} ORDER BY valid_from NULLS FIRST)"
-
-
-def row_timeline(
+def incremental_timeline(
     stored: DataFrame,
     lines: DataFrame,
     key: str,
     order: Sequence[str],
     *,
     single_delivery: bool = False,
-) -> DataFrame:
-    """Every stored row and every winning line, with ``valid_from`` and ``valid_to``.
+) -> tuple[DataFrame, DataFrame]:
+    """The spans of the stored rows and those of the winning lines, for deliveries of a few keys.
 
-    ``lines`` has the stored columns, ``delivery_id`` and the ``order`` columns, which decide
-    among the lines of one key and delivery. The stored table only meets the delivered keys, so
-    it is neither sorted nor, for small deliveries, shuffled.
+    The stored table only meets the delivered keys, so it is not shuffled if they are few enough
+    to broadcast.
     """
     first_deliveries = lines.groupBy(key).agg(F.expr("min(delivery_id) AS valid_to"))
     before = join_on_keys(_stored_states(stored), first_deliveries, [key], "left")
-    successor = _NO_DELIVERY if single_delivery else f"lead(valid_from) OVER {by_key_in_time(key)}"
+    successor = _NO_DELIVERY if single_delivery else f"lead(valid_from) {_over_states(key)}"
     delivered = _delivered_states(lines, stored.columns, key, order)
-    return before.unionByName(delivered.selectExpr("*", f"{successor} AS valid_to"))
+    return before, delivered.selectExpr("*", f"{successor} AS valid_to")
+
+
+def snapshot_timeline(
+    stored: DataFrame, lines: DataFrame, key: str, order: Sequence[str]
+) -> DataFrame:
+    """The spans of all rows, for deliveries that bring most keys again.
+
+    ``is_repeated`` is true where the row that follows is equal to this one.
+    """
+    row = struct_of(stored.columns)
+    return _all_states(stored, lines, key, order).selectExpr(
+        "*",
+        f"lead(valid_from) {_over_states(key)} AS valid_to",
+        f"lead({row}) {_over_states(key)} <=> {row} AS is_repeated",
+    )
 
 
 def row_transitions(
     stored: DataFrame, lines: DataFrame, key: str, order: Sequence[str]
 ) -> DataFrame:
     """Every state with ``valid_from`` and, as the struct ``previous``, the state before it."""
-    delivered = _delivered_states(lines, stored.columns, key, order)
-    previous = f"lag({struct_of(stored.columns)}) OVER {by_key_in_time(key)} AS previous"
-    return _stored_states(stored).unionByName(delivered).selectExpr("*", previous)
+    previous = f"lag({struct_of(stored.columns)}) {_over_states(key)} AS previous"
+    return _all_states(stored, lines, key, order).selectExpr("*", previous)
 
 
 def row_versions(stored: DataFrame, lines: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -63,12 +72,21 @@ def row_versions(stored: DataFrame, lines: DataFrame, key: str, order: Sequence[
     )
     return changes.selectExpr(
         *map(identifier, stored.columns),
-        f"row_number() OVER {by_key_in_time(key)} AS version_no",
+        f"row_number() {_over_states(key)} AS version_no",
         "valid_from",
-        f"lead(valid_from) OVER {by_key_in_time(key)} AS valid_to",
+        f"lead(valid_from) {_over_states(key)} AS valid_to",
     )
 
 
+def _over_states(key: str) -> str:
+    """The window over a key's states. It holds at most one row per delivery, plus one."""
+    return f"OVER (PARTITION BY {identifier(key)} ORDER BY valid_from NULLS FIRST)"
+
+
+def _all_states(stored: DataFrame, lines: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    return _stored_states(stored).unionByName(_delivered_states(lines, stored.columns, key, order))
+
+
 def _stored_states(stored: DataFrame) -> DataFrame:
     return stored.selectExpr("*", f"{_NO_DELIVERY} AS valid_from")
 

@@ -134,7 +134,8 @@ def totals_by_club_at_match(
     )
     career = "PARTITION BY player_id ORDER BY day, appearances NULLS FIRST ROWS BETWEEN"
     last_buyer = f"last(buyer, true) OVER ({career} UNBOUNDED PRECEDING AND CURRENT ROW)"
-    first_seller = f"first(seller, true) OVER ({career} UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    whole_career = f"{career} UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    first_seller = f"first(seller, true) OVER ({whole_career})"
     return (
         union_all([match_days, transfer_days])
         .selectExpr("player_id", *measures, f"coalesce({last_buyer}, {first_seller}) AS club")

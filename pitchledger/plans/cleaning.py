@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from pitchledger.functions.literals import literal
+from pitchledger.operators.joins import union_all
 from pitchledger.operators.quality import (
     Rule,
     mark_orphans,
@@ -49,10 +51,10 @@ def repair_cards(stats: DataFrame) -> DataFrame:
     return repair_values(stats, CARD_REPAIRS)
 
 
-def stat_errors(stats: DataFrame, players: DataFrame) -> DataFrame:
-    """One row per orphan and per broken card rule, with the values before repair."""
-    marked = mark_orphans(stats, players, "player_id", spread_by=STATS.key)
-    return rule_violations(marked, ROW_RULES[STATS]).drop("is_orphan")
+def row_errors(rows: DataFrame, players: DataFrame, table: Table) -> DataFrame:
+    """The stats or transfers once per fault, with the reason and the values before repair."""
+    marked = mark_orphans(rows, players, "player_id", spread_by=table.key)
+    return rule_violations(marked, ROW_RULES[table]).drop("is_orphan")
 
 
 def oversized_teams(teams: DataFrame, players: DataFrame, limit: int = SQUAD_LIMIT) -> DataFrame:
@@ -60,6 +62,33 @@ def oversized_teams(teams: DataFrame, players: DataFrame, limit: int = SQUAD_LIM
     return oversized_groups(teams, players, ["team_id"], limit, SQUAD_REASON.format(limit=limit))
 
 
+def cleaning_log(errors: Mapping[Table, DataFrame], *leading_columns: str) -> DataFrame:
+    """The key, table and reason of every row in the error frames."""
+    return union_all(
+        rows.selectExpr(
+            *leading_columns,
+            f"{table.key} AS row_id",
+            f"{literal(table.label)} AS table_name",
+            "reason",
+        )
+        for table, rows in errors.items()
+    )
+
+
+def row_counts(stored: Mapping[Table, DataFrame], cleaned: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table, its rows before and after cleaning."""
+    return union_all(
+        rows.selectExpr("false AS is_cleaned")
+        .union(cleaned[table.cleaned_name].selectExpr("true"))
+        .selectExpr(
+            f"{literal(table.label)} AS table_name",
+            "count_if(NOT is_cleaned) AS old_count",
+            "count_if(is_cleaned) AS new_count",
+        )
+        for table, rows in stored.items()
+    )
+
+
 def repaired(rows: DataFrame, table: Table) -> DataFrame:
     """The cleaned form of a raw table that has no orphans. Only stats need repairs."""
     return repair_cards(rows) if table is STATS else rows

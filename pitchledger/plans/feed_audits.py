@@ -7,43 +7,76 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from pitchledger.functions.aggregates import named, total
+from pitchledger.functions.dates import run_stamp
 from pitchledger.functions.fields import date_form, is_missing, parse_date, typed_value
-from pitchledger.functions.literals import literal, struct_of
+from pitchledger.functions.literals import literal, literals, struct_of
 from pitchledger.operators.joins import union_all
 from pitchledger.operators.keyed import join_on_keys, keep_last
 from pitchledger.operators.skew import lookup
-from pitchledger.schema import Field, Table
-from pitchledger.sources.feeds import ARRIVAL_ORDER, text_fields, typed_lines
+from pitchledger.schema import Table
+from pitchledger.sources.feeds import ARRIVAL_ORDER, text_fields, typed_lines, unreadable_fields
 from pitchledger.workspace import materialize
 
 
+def delivery_status(feeds: Mapping[Table, DataFrame], markers: DataFrame) -> DataFrame:
+    """One row per delivery that has a marker or a line, with its number of lines in each feed."""
+    marked = markers.selectExpr("delivery_id", f"{run_stamp('received_at')} AS received")
+    sent = union_all(
+        lines.selectExpr("delivery_id", f"{literal(table.feed_name)} AS feed")
+        for table, lines in feeds.items()
+    )
+    sizes = {f"{t.feed_name}_lines": total(f"if(feed = '{t.feed_name}', count, 0)") for t in feeds}
+    return (
+        union_all([marked, sent.groupBy("delivery_id", "feed").count()])
+        .groupBy("delivery_id")
+        .agg(*named(is_complete="int(count(received) > 0)", received="max(received)", **sizes))
+    )
+
+
+def unreadable_report(feeds: Mapping[Table, DataFrame]) -> DataFrame:
+    """The feed, line, column and text of every unreadable field."""
+    return union_all(unreadable_fields(lines, table) for table, lines in feeds.items())
+
+
 def field_profile(feeds: Mapping[Table, DataFrame]) -> DataFrame:
-    """Per feed, delivery and column: the lines, and its missing, unreadable and distinct values."""
+    """Per feed, delivery and column: the lines, and its missing, unreadable and distinct values.
 
-    def cell(field: Field, is_text: bool) -> str:
-        raw = field.feed_name
-        value = typed_value(raw, field.type) if is_text else raw
-        missing = is_missing(raw) if is_text else f"{raw} IS NULL"
-        return f"{literal(raw)}, string({value}), {missing}"
+    Texts are counted first, so each distinct one is typed once.
+    """
 
-    def cells(table: Table, lines: DataFrame) -> DataFrame:
+    def texts(table: Table, lines: DataFrame) -> DataFrame:
         as_text = text_fields(lines, table)
-        stacked = ", ".join(cell(field, field in as_text) for field in table.fields)
-        return lines.selectExpr(
+        cells = ", ".join(
+            f"{slot}, {field.feed_name}, bigint(NULL)"
+            if field in as_text
+            else f"{slot}, string(NULL), {field.feed_name}"
+            for slot, field in enumerate(table.fields)
+        )
+        stacked = f"stack({len(table.fields)}, {cells}) AS (slot, text, id)"
+        by_text = lines.selectExpr("delivery_id", stacked)
+        return by_text.groupBy(*by_text.columns).count().selectExpr(
             f"{literal(table.feed_name)} AS feed",
             "delivery_id",
-            f"stack({len(table.fields)}, {stacked}) AS (column_name, value, is_missing)",
+            f"array({literals(field.feed_name for field in table.fields)})[slot] AS column_name",
+            f"array({literals(field.type for field in table.fields)})[slot] AS type",
+            "text",
+            "id",
+            "count",
         )
 
-    column = ["feed", "delivery_id", "column_name"]
-    all_cells = union_all(cells(table, lines) for table, lines in feeds.items())
-    values = all_cells.groupBy(*column, "value", "is_missing").count()
-    return values.groupBy(*column).agg(
+    types = sorted({field.type for table in feeds for field in table.fields})
+    by_type = " ".join(f"WHEN '{each}' THEN string({typed_value('text', each)})" for each in types)
+    values = union_all(texts(table, lines) for table, lines in feeds.items()).selectExpr(
+        "*",
+        f"CASE type {by_type} END AS value",
+        f"id IS NULL AND {is_missing('text')} AS is_missing",
+    )
+    return values.groupBy("feed", "delivery_id", "column_name").agg(
         *named(
             lines="sum(count)",
-            missing=total("if(is_missing, count, 0)"),
-            unreadable=total("if(value IS NULL AND NOT is_missing, count, 0)"),
-            distinct_values="count(value)",
+            missing="sum(if(is_missing, count, 0))",
+            unreadable="sum(if(id IS NULL AND value IS NULL AND NOT is_missing, count, 0))",
+            distinct_values="count(id) + count(DISTINCT value)",
         )
     )
 
@@ -81,7 +114,8 @@ def repeated_keys(feeds: Mapping[Table, DataFrame]) -> DataFrame:
 
     def repeated_lines(table: Table, lines: DataFrame) -> DataFrame:
         keyed = lines.selectExpr("*", slot(table))
-        typed = typed_lines(lookup(keyed, repeated, "slot", "left_semi", spread_by="line_id"), table)
+        repeats = lookup(keyed, repeated, "slot", "left_semi", spread_by="line_id")
+        typed = typed_lines(repeats, table)
         return typed.selectExpr("slot.*", "line_id", f"to_json({struct_of(table.columns)}) AS row")
 
     key = ["feed", "delivery_id", "row_id"]
@@ -110,7 +144,9 @@ def upsert_preview(table: Table, stored: DataFrame, lines: DataFrame) -> DataFra
     )
 
 
-def early_stat_lines(stat_lines: DataFrame, players: DataFrame, player_lines: DataFrame):
+def early_stat_lines(
+    stat_lines: DataFrame, players: DataFrame, player_lines: DataFrame
+) -> DataFrame:
     """Stat lines that came before their player, and the delivery that brought the player."""
     arrivals = (
         union_all([players.select("player_id"), player_lines.select("player_id", "delivery_id")])

@@ -26,8 +26,9 @@ PRIOR_MATCHES = 4
 # Every outcome keeps at least this chance.
 MIN_CHANCE = 0.001
 
+_MARGIN = "bigint(home_team_score) - away_team_score"
 # The class of a match: 0 for a home win, 1 for a draw, 2 for an away win.
-_LABEL = "1 - signum(bigint(home_team_score) - away_team_score)"
+_LABEL = f"1 - signum({_MARGIN})"
 
 
 def outcome_chances(matches: DataFrame, season_start: date = CURRENT_SEASON_START) -> DataFrame:
@@ -38,7 +39,7 @@ def outcome_chances(matches: DataFrame, season_start: date = CURRENT_SEASON_STAR
     from strengths that leave the match in question out, so it is not overconfident.
     """
     start = literal(season_start)
-    margin = f"least(greatest(bigint(home_team_score) - away_team_score, -{MAX_MARGIN}), {MAX_MARGIN})"
+    margin = f"least(greatest({_MARGIN}, -{MAX_MARGIN}), {MAX_MARGIN})"
     weight = f"pow(0.5, datediff({start}, match_date) / {HALF_LIFE_DAYS})"
     past = matches.where(f"{IS_PLAYED} AND match_date < {start}").selectExpr(
         "*", f"{weight} AS own_weight", f"{weight} * {margin} AS own_margin"

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from pitchledger.functions.aggregates import named, total
 from pitchledger.functions.dates import run_stamp
-from pitchledger.functions.literals import literal, literals, struct_of
+from pitchledger.functions.literals import literal, literals
 from pitchledger.operators.joins import union_all
 from pitchledger.operators.keyed import DELETED, UPDATED
 from pitchledger.operators.quality import oversized_groups, rule_violations
 from pitchledger.operators.skew import lookup
-from pitchledger.operators.timeline import by_key_in_time, row_timeline
+from pitchledger.operators.timeline import incremental_timeline, snapshot_timeline
 from pitchledger.plans.cleaning import ROW_RULES
 from pitchledger.plans.rules import SQUAD_REASON
 from pitchledger.schema import PLAYER_CHILDREN, PLAYERS, TEAMS, Table
@@ -78,50 +78,57 @@ class Run:
 
 
 def table_timeline(
-    table: Table, stored: Mapping[Table, DataFrame], lines: Mapping[Table, DataFrame], run: Run
+    table: Table,
+    stored: Mapping[Table, DataFrame],
+    lines: Mapping[Table, DataFrame],
+    run: Run,
+    *,
+    stored_is_checked: bool = False,
 ) -> DataFrame:
     """The table's timeline over the run, with ``is_orphan`` on the rows that are turned away.
 
     Players are never removed. A stat or transfer is therefore an orphan exactly if its player is
-    still unknown at the first delivery that sees the row, counting that delivery's players.
+    still unknown at the first delivery that sees the row, counting that delivery's players. For
+    the same reason, stored rows that an earlier run has checked need no second check.
     """
-    timeline = row_timeline(
-        stored[table],
-        typed_lines(lines[table], table),
-        table.key,
-        LINE_ORDER,
-        single_delivery=len(run.delivery_ids) == 1,
+    typed = typed_lines(lines[table], table)
+    if table.is_snapshot:
+        return _admitted(snapshot_timeline(stored[table], typed, table.key, LINE_ORDER))
+
+    before, delivered = incremental_timeline(
+        stored[table], typed, table.key, LINE_ORDER, single_delivery=len(run.delivery_ids) == 1
     )
     if table not in PLAYER_CHILDREN:
-        return timeline.selectExpr("*", "false AS is_orphan")
+        return _admitted(before.union(delivered))
 
     first_delivery = literal(run.delivery_ids[0])
     arrivals = (
         stored[PLAYERS]
         .selectExpr("player_id", f"{first_delivery} AS delivery_id")
-        .unionByName(typed_lines(lines[PLAYERS], PLAYERS).select("player_id", "delivery_id"))
+        .union(typed_lines(lines[PLAYERS], PLAYERS).selectExpr("player_id", "delivery_id"))
         .groupBy("player_id")
         .agg(*named(known_from="min(delivery_id)"))
     )
-    return lookup(timeline, arrivals, "player_id", "left", spread_by=table.key).selectExpr(
-        *timeline.columns,
-        f"(known_from <= nvl(valid_from, {first_delivery})) IS NOT TRUE AS is_orphan",
-    )
+
+    def checked(rows: DataFrame) -> DataFrame:
+        is_orphan = f"(known_from <= nvl(valid_from, {first_delivery})) IS NOT TRUE AS is_orphan"
+        joined = lookup(rows, arrivals, "player_id", "left", spread_by=table.key)
+        return joined.selectExpr(*rows.columns, is_orphan)
+
+    if stored_is_checked:
+        return _admitted(before).union(checked(delivered))
+    return checked(before.union(delivered))
 
 
 def players_history(timeline: DataFrame, run: Run) -> DataFrame:
     """Per delivery, the old row of each stored player that it changes or leaves out."""
-    row = struct_of(PLAYERS.columns)
-    compared = timeline.selectExpr(
-        "*", f"lead({row}) OVER {by_key_in_time(PLAYERS.key)} <=> {row} AS comes_again_unchanged"
-    )
     later_deliveries = run.deliveries_between(
         f"{run.step('valid_from', if_null=0)} + 1",
         run.step("valid_to", if_null=len(run.delivery_ids)),
     )
     return (
-        compared.selectExpr("*", f"explode({later_deliveries}) AS delivery_id")
-        .where("NOT (delivery_id <=> valid_to AND comes_again_unchanged)")
+        timeline.selectExpr("*", f"explode({later_deliveries}) AS delivery_id")
+        .where("NOT (delivery_id <=> valid_to AND is_repeated)")
         .selectExpr(
             "delivery_id",
             *PLAYERS.columns,
@@ -149,19 +156,6 @@ def team_errors(teams: DataFrame, players: DataFrame, run: Run, limit: int) -> D
     return oversized.selectExpr("delivery_id", *TEAMS.columns, "reason")
 
 
-def cleaning_log(errors: Mapping[Table, DataFrame]) -> DataFrame:
-    """The key, table and reason of every row in the per-delivery error frames."""
-    return union_all(
-        rows.selectExpr(
-            "delivery_id",
-            f"{table.key} AS row_id",
-            f"{literal(table.label)} AS table_name",
-            "reason",
-        )
-        for table, rows in errors.items()
-    )
-
-
 def record_counts(
     timelines: Mapping[Table, DataFrame], lines: Mapping[Table, DataFrame], run: Run
 ) -> DataFrame:
@@ -187,6 +181,10 @@ def record_counts(
     )
 
 
+def _admitted(timeline: DataFrame) -> DataFrame:
+    return timeline.selectExpr("*", "false AS is_orphan")
+
+
 def _per_delivery(timeline: DataFrame, run: Run) -> DataFrame:
     """Repeat each row for every delivery whose checks see it. An orphan is seen at most once."""
     first = run.step("valid_from", if_null=1)

@@ -20,8 +20,10 @@ from pitchledger.plans.rules import REGULAR_PLAYER_MINUTES
 from pitchledger.workspace import materialize
 
 STYLE_RATES = ("goals_per90", "assists_per90", "yellows_per90")
-# k-means can settle in a poor optimum, so it starts several times and the best fit is kept.
-STYLE_SEEDS = (1, 2, 3)
+# k-means can settle in a poor optimum. It starts again from the next seed for as long as the
+# styles leave more than this share of the variance unexplained, and the best fit is kept.
+STYLE_SEEDS = (1, 2, 3, 4, 5)
+STYLE_RESIDUAL_SHARE = 0.45
 
 # Ages outside this range come from placeholder birthdates, and count as unknown.
 PLAUSIBLE_AGES = (14, 50)
@@ -68,14 +70,20 @@ def style_clusters(stats: DataFrame, players: DataFrame, styles: int = 5) -> Dat
     players_found, *spreads = rates.selectExpr(
         "count(*)", *(f"stddev_pop({rate})" for rate in STYLE_RATES)
     ).first()
-    if not players_found:
+    if not any(spreads):
         return rates.selectExpr("*", "0 AS cluster_id")
 
     scaled = (f"{rate} / {spread or 1}D" for rate, spread in zip(STYLE_RATES, spreads))
     points = rates.withColumn("features", _vector(*scaled))
-    k_means = KMeans(k=styles, maxIter=50, tol=0.005, predictionCol="cluster_id")
-    fits = (k_means.setSeed(seed).fit(points) for seed in STYLE_SEEDS)
-    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")
+    k_means = KMeans(k=styles, maxIter=100, tol=0.01, predictionCol="cluster_id")
+    good_cost = STYLE_RESIDUAL_SHARE * players_found * sum(map(bool, spreads))
+    fits = {}
+    for seed in STYLE_SEEDS:
+        model = k_means.setSeed(seed).fit(points)
+        fits[model.summary.trainingCost] = model
+        if min(fits) <= good_cost:
+            break
+    return fits[min(fits)].transform(points).drop("features")
 
 
 def estimated_values(players: DataFrame, stats: DataFrame, as_of: date) -> DataFrame:

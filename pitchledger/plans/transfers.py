@@ -79,7 +79,8 @@ def fee_quantiles(transfers: DataFrame, teams: DataFrame) -> DataFrame:
 
     Fees are sketched as whole cents, so every estimate is a fee that was paid, to the cent.
     """
-    paid = _with_countries(transfers.where("trans_date IS NOT NULL AND trans_fee > 0"), teams, ["to"])
+    dated = transfers.where("trans_date IS NOT NULL AND trans_fee > 0")
+    paid = _with_countries(dated, teams, ["to"])
     sketch = f"kll_sketch_agg_bigint(bigint(trans_fee * 100), {FEE_SKETCH_SIZE})"
     groups = paid.groupBy(*named(transfer_year="year(trans_date)", country="to_country"))
     return groups.agg(*named(transfers="count(*)", cents=sketch)).selectExpr(

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pitchledger.functions.literals import literal
 from pitchledger.operators.joins import union_all
 from pitchledger.plans import runs
-from pitchledger.plans.cleaning import repaired
+from pitchledger.plans.cleaning import cleaning_log, repaired
+from pitchledger.plans.feed_audits import unreadable_report
 from pitchledger.plans.rules import DEFAULT_AS_OF, SQUAD_LIMIT
 from pitchledger.plans.runs import Run
 from pitchledger.plans.summary import player_summary
@@ -36,7 +37,6 @@ from pitchledger.schema import (
     Table,
 )
 from pitchledger.sources.deliveries import DeliverySource, Extracts
-from pitchledger.sources.feeds import unreadable_fields
 from pitchledger.sources.store import Rows, TableStore, Transaction
 
 logger = logging.getLogger(__name__)
@@ -100,8 +100,12 @@ class Refresh:
     def catch_up(self, markers: DataFrame | None = None) -> list[int]:
         """Apply every marked delivery that the store lacks, in order, and return their ids."""
         markers = self.source.markers() if markers is None else markers
+        latest = self.store.latest()
+        kept = {table for table in TABLES if table.name in latest.tables}
+        if latest.position is not None and kept != set(self.tables):
+            raise ValueError("A store must always be refreshed with the same tables")
         applied: list[int] = []
-        for run in Run.waiting(markers, self.store.latest().position, self.deliveries_per_run):
+        for run in Run.waiting(markers, latest.position, self.deliveries_per_run):
             self.apply(run)
             applied += run.delivery_ids
         self._complete_tables()
@@ -148,8 +152,12 @@ class Refresh:
         stored = {table: changes.read(table.name) for table in self.tables}
 
         def timeline_in_parts(table: Table) -> DataFrame:
+            is_checked = all(map(changes.base.was_written_by_run, (table.name, PLAYERS.name)))
+            timeline = runs.table_timeline(
+                table, stored, extracts.lines, run, stored_is_checked=is_checked
+            )
             part = f"if({runs.IS_CURRENT}, '{table.name}', 'retired') AS part"
-            return runs.table_timeline(table, stored, extracts.lines, run).selectExpr("*", part)
+            return timeline.selectExpr("*", part)
 
         timelines = {
             table: changes.split(
@@ -159,11 +167,11 @@ class Refresh:
         }
         errors = {t: self._stage_errors(changes, t, timelines, run) for t in self._checked_tables}
         trail: dict[Audit, Rows | None] = {
-            Audit.UNREADABLE: lambda: unreadable_report(extracts),
+            Audit.UNREADABLE: lambda: unreadable_report(extracts.lines),
             Audit.BROKEN_LINES: extracts.broken_lines,
             Audit.HISTORY: lambda: runs.players_history(timelines[PLAYERS].result(), run),
             Audit.COUNTS: lambda: runs.record_counts(_results(timelines), extracts.lines, run),
-            Audit.LOG: lambda: runs.cleaning_log({table: rows() for table, rows in errors.items()}),
+            Audit.LOG: lambda: cleaning_log({t: get() for t, get in errors.items()}, "delivery_id"),
         }
         for part, rows in trail.items():
             if part in self._applicable_audit and rows is not None:
@@ -177,7 +185,8 @@ class Refresh:
         def errors_in_parts() -> DataFrame:
             timeline = timelines[table].result()
             if table is TEAMS:
-                rows = runs.team_errors(timeline, timelines[PLAYERS].result(), run, self.squad_limit)
+                players = timelines[PLAYERS].result()
+                rows = runs.team_errors(timeline, players, run, self.squad_limit)
             else:
                 rows = runs.row_errors(table, timeline, run)
             is_last = f"delivery_id = {literal(run.last)}"
@@ -186,7 +195,8 @@ class Refresh:
 
         if Audit.ERRORS not in self.audit:
             return errors_in_parts
-        return changes.split(errors_in_parts, "part", {table.errors_name: table.errors_schema}).result
+        written = changes.split(errors_in_parts, "part", {table.errors_name: table.errors_schema})
+        return written.result
 
     def _publish(self, changes: Transaction, read_raw: Callable[[str], DataFrame]) -> None:
         def cleaned(table: Table) -> DataFrame:
@@ -229,7 +239,7 @@ class StrictRefresh(Refresh):
 
     def apply(self, run: Run) -> None:
         extracts = self.source.extracts(run.delivery_ids, self.tables)
-        report = unreadable_report(extracts)
+        report = unreadable_report(extracts.lines)
         faults = dict(report.groupBy("delivery_id").count().collect())
 
         def stage(changes: Transaction, delivery: Run) -> None:
@@ -264,11 +274,6 @@ class StrictRefresh(Refresh):
         )
 
 
-def unreadable_report(extracts: Extracts) -> DataFrame:
-    """The feed, line, column and text of every unreadable field in the extracts."""
-    return union_all(unreadable_fields(lines, table) for table, lines in extracts.lines.items())
-
-
 def publish_summary(changes: Transaction, summary: Rows) -> None:
     """Replace ``final_view``, and its copy as headed CSV, ``final_view_csv``."""
     changes.replace("final_view", summary)

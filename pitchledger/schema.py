@@ -28,7 +28,10 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A keyed league table. The first field is the key."""
+    """A keyed league table. The first field is the key.
+
+    A snapshot table comes in full with each delivery; the others bring only new and changed rows.
+    """
 
     name: str
     label: str
@@ -36,6 +39,7 @@ class Table:
     feed_name: str
     file_name: str
     fields: tuple[Field, ...]
+    is_snapshot: bool = False
 
     @property
     def key(self) -> str:
@@ -83,6 +87,7 @@ TEAMS = Table(
         Field("StadiumCapacity", "stadium_capacity", "int"),
         Field("Country", "country", "string"),
     ),
+    is_snapshot=True,
 )
 
 PLAYERS = Table(
@@ -101,6 +106,7 @@ PLAYERS = Table(
         Field("ContractUntil", "contract_until", "date"),
         Field("MarketValue", "market_value", MONEY),
     ),
+    is_snapshot=True,
 )
 
 MATCHES = Table(

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchledger.schema import Table
 from pitchledger.sources.feeds import typed_lines
 
-# By default Spark trims values on writing, escapes quotes with a backslash, and turns a quoted
-# CR LF into LF on reading. Each of these would change text.
+# By default Spark trims values and escapes quotes with a backslash on writing. On reading, it
+# guesses the line ending and drops a NUL next to a quote. Each of these would change text.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -98,7 +98,8 @@ def _quoted_spans(lines: DataFrame) -> DataFrame:
     not the rest of the file. A line like ``",x`` reads as both; along a chain of links, every
     other link is therefore a record.
     """
-    odd = lines.where("(octet_length(text) - octet_length(replace(text, '\"'))) % 2 = 1").selectExpr(
+    quotes = "octet_length(text) - octet_length(replace(text, '\"'))"
+    odd = lines.where(f"({quotes}) % 2 = 1").selectExpr(
         "file",
         "line_id",
         f"{opens_quoted_field('text')} AS opens",

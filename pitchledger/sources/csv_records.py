@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.functions.aggregates import named, total
+from pitchledger.functions.aggregates import named
 from pitchledger.functions.csv_syntax import split_fields, unquote
 from pitchledger.functions.fields import is_unreadable
 from pitchledger.functions.literals import literal, literals
@@ -54,24 +54,27 @@ class CsvScan:
 
     def file_check(self) -> DataFrame:
         """Per file: how its header differs from the schema, and how its lines and fields fare."""
-
-        def unreadable_in_record(table: Table) -> str:
-            checks = (is_unreadable(f"field_{n}", f.type) for n, f in enumerate(table.fields))
-            return " + ".join(f"int({check})" for check in checks)
-
         counts = {
             "records": "count_if(kind = 'record')",
             "empty_lines": "count_if(kind = 'empty')",
             "broken_lines": "count_if(kind = 'broken')",
             "short_records": "count_if(is_short)",
-            "unreadable_fields": total(_by_file_name(self.tables, unreadable_in_record)),
         }
-        per_file = self.lines.groupBy(*_FILE).agg(*named(**counts))
+        # One aggregate per field keeps the generated methods small enough for the JIT compiler.
+        faults = {
+            f"{table.name}_{slot}": f"count_if(file_name = {literal(table.file_name)}"
+            f" AND {is_unreadable(f'field_{slot}', field.type)})"
+            for table in self.tables
+            for slot, field in enumerate(table.fields)
+            if field.type != "string"
+        }
+        per_file = self.lines.groupBy(*_FILE).agg(*named(**counts, **faults))
         return self.headers.join(per_file, _FILE, "left").selectExpr(
             *_FILE,
             "array_join(array_except(expected, names), ',') AS missing_columns",
             "size(names) - size(array_intersect(expected, names)) AS extra_columns",
-            *(f"coalesce({name}, 0) AS {name}" for name in counts),
+            *(f"nvl({name}, 0) AS {name}" for name in counts),
+            f"nvl({' + '.join(faults)}, 0) AS unreadable_fields",
         )
 
 

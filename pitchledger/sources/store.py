@@ -29,7 +29,6 @@ from pitchledger.sources.csv_export import write_csv
 from pitchledger.sources.table_files import IS_DELETED, PATCH_NO, TableFiles, empty_frame
 from pitchledger.workspace import scratch_folder
 
-CONCURRENT_WRITES = 16
 # With this many patches, a merge folds them into one.
 MAX_PATCHES = 16
 # Folded patches above this share of the table's size are folded into the table itself.
@@ -56,6 +55,10 @@ class Commit:
     def includes(self, position: int) -> bool:
         return self.position is not None and position <= self.position
 
+    def was_written_by_run(self, name: str) -> bool:
+        """Whether the table is as a delivery or batch left it, and not seeded or edited by hand."""
+        return name in self.tables and self.tables[name].position is not None
+
     def uses(self, location: str) -> bool:
         """Whether any table has files in the folder or below it."""
         folders = (path for t in self.tables.values() for path in (*t.folders, *t.patches))
@@ -76,11 +79,13 @@ class TableStore:
         location: str | None = None,
         *,
         retained_commits: int = 10,
+        concurrent_writes: int = 16,
         after_write: Callable[[str], None] | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, location or scratch_folder(spark, "store").location)
         self.after_write = after_write
+        self._concurrent_writes = concurrent_writes
         self._retained: deque[Commit] = deque(maxlen=retained_commits)
         self._written: list[OwnedFolder] = []
 
@@ -96,13 +101,18 @@ class TableStore:
         return self.commit_at(bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_absent) - 1)
 
     def commit_at(self, version: int) -> Commit:
-        return Commit.from_json(self.folder.read_text(_commit_name(version))) if version else Commit()
-
-    def read(self, name: str, version: int | None = None) -> DataFrame:
+        if not version:
+            return Commit()
+        return Commit.from_json(self.folder.read_text(_commit_name(version)))
+
+    def read(
+        self, name: str, only: DataFrame | None = None, version: int | None = None
+    ) -> DataFrame:
+        """A table, or ``only`` its rows with some keys; as it is now, or at an earlier version."""
         commit = self.latest() if version is None else self.commit_at(version)
         if name not in commit.tables:
             raise KeyError(f"{self.folder.location} has no table {name!r}")
-        return commit.tables[name].read(self.spark)
+        return commit.tables[name].read(self.spark, only)
 
     def read_all(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
         """Several tables, or all of them, as of one and the same commit."""
@@ -122,10 +132,10 @@ class TableStore:
         base = self.latest()
         if position is not None and base.includes(position):
             raise ValueError(f"{self.folder.location} already includes position {position}")
-        with ThreadPoolExecutor(CONCURRENT_WRITES, "table-write") as pool:
+        with ThreadPoolExecutor(self._concurrent_writes, "table-write") as pool:
             changes = Transaction(self, base, pool)
             yield changes
-            tables = changes.finish()
+            tables = changes.finish(position)
         commit = Commit(base.version + 1, base.position if position is None else position, tables)
         self.folder.create_text(_commit_name(commit.version), json.dumps(asdict(commit), indent=1))
         self._retained.append(commit)
@@ -155,6 +165,7 @@ class Transaction:
     """
 
     def __init__(self, store: TableStore, base: Commit, pool: ThreadPoolExecutor):
+        self.base = base
         self.written_folders: list[OwnedFolder] = []
         self._store = store
         self._spark = store.spark
@@ -236,10 +247,11 @@ class Transaction:
 
         return self._start([name], rows, write)
 
-    def finish(self) -> dict[str, TableFiles]:
+    def finish(self, position: int | None) -> dict[str, TableFiles]:
         """Wait for all writes, and return the tables as they will be committed."""
-        for write in self._writes.values():
+        for name, write in self._writes.items():
             write.result()
+            self._tables[name] = replace(self._tables[name], position=position)
         return self._tables
 
     def _fold(self, name: str, files: TableFiles) -> TableFiles:
@@ -254,7 +266,12 @@ class Transaction:
         if repeated := self._writes.keys() & set(names):
             raise ValueError(f"Already written in this transaction: {sorted(repeated)}")
 
-        def run():
+        earlier = list(self._writes.values())
+
+        def run() -> DataFrame | None:
+            # No write begins once an earlier one has failed.
+            for finished in filter(Future.done, earlier):
+                finished.result()
             result = write(rows() if callable(rows) else rows)
             if self._store.after_write:
                 for name in names:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchledger.operators.keyed import join_on_keys, upsert
+from pitchledger.operators.keyed import join_on_keys, keep_last, upsert
 from pitchledger.sources.csv_export import read_csv
 
 IS_DELETED = "_is_deleted"
@@ -17,23 +17,32 @@ PATCH_FIELDS = f"{IS_DELETED} boolean, {PATCH_NO} bigint"
 
 @dataclass(frozen=True)
 class TableFiles:
-    """Folders of rows and, for a table that is merged into, patches that replace rows by key."""
+    """Folders of rows and, for a table that is merged into, patches that replace rows by key.
+
+    ``position`` is the delivery or batch that last wrote the table; None if none did.
+    """
 
     schema: str
     folders: Sequence[str] = ()
     format: str = "parquet"
     keys: Sequence[str] = ()
     patches: Sequence[str] = ()
+    position: int | None = None
 
     def read(self, spark: SparkSession, only: DataFrame | None = None) -> DataFrame:
-        """The table's rows; with ``only``, those that agree with one of its rows on its columns."""
+        """The table's rows; with ``only``, a frame of key columns, just the rows of those keys."""
         if self.format == "csv":
             return _narrow(read_csv(spark, self.folders, self.schema), only)
         if not self.patches:
             return _narrow(_scan(spark, self.schema, self.folders), only)
-        base = _narrow(_scan(spark, f"{self.schema}, {PATCH_FIELDS}", self.folders), only)
-        patch_order = [PATCH_NO] if len(self.patches) > 1 else []
-        merged = upsert(base, _narrow(self.read_patches(spark), only), self.keys, patch_order)
+
+        patch_schema = f"{self.schema}, {PATCH_FIELDS}"
+        if only is None:
+            base = _scan(spark, patch_schema, self.folders)
+            merged = upsert(base, self.read_patches(spark), self.keys, [PATCH_NO])
+        else:
+            versions = _narrow(_scan(spark, patch_schema, [*self.folders, *self.patches]), only)
+            merged = keep_last(versions, self.keys, [PATCH_NO])
         return merged.where(f"{IS_DELETED} IS NOT TRUE").drop(IS_DELETED, PATCH_NO)
 
     def read_patches(self, spark: SparkSession) -> DataFrame:

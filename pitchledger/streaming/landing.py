@@ -63,8 +63,8 @@ def replay(
 
 def _cut_into_waves(rows: DataFrame, order: str, waves: int) -> list[DataFrame]:
     """Consecutive ranges of about equal size that together hold every row."""
-    quantiles = rows.approxQuantile(order, [wave / waves for wave in range(1, waves)], 0.01)
-    cuts = [literal(min(int(cut), 2**63 - 1)) for cut in quantiles] or ["0"] * (waves - 1)
+    quantiles = rows.approxQuantile(order, [wave / waves for wave in range(waves)], 0.01)
+    cuts = [literal(min(int(cut), 2**63 - 1)) for cut in quantiles[1:]] or ["0"] * (waves - 1)
     above = ["true", *(f"{order} > {cut}" for cut in cuts)]
     up_to = [*(f"{order} <= {cut}" for cut in cuts), "true"]
     return [rows.where(f"{low} AND {high}") for low, high in zip(above, up_to)]

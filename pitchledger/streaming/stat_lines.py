@@ -34,7 +34,8 @@ class StatErrors:
         marked = mark_orphans(typed, self.players, "player_id", spread_by="line_id")
         violations = rule_violations(marked, ROW_RULES[STATS])
         changes.append(self.name, violations.select("line_id", "delivery_id", "stat_id", "reason"))
-        changes.append(self.clean_name, repair_cards(marked.where("NOT is_orphan").drop("is_orphan")))
+        admitted = marked.where("NOT is_orphan").drop("is_orphan")
+        changes.append(self.clean_name, repair_cards(admitted))
 
 
 class StatsWithMatches:
@@ -82,8 +83,8 @@ class StatsWithMatches:
             changes.append(name, new)
 
         # A literal range lets Parquet skip the files of all other deliveries.
-        first, last = lines.selectExpr("nvl(min(delivery_id), 0)", "nvl(max(delivery_id), 0)").first()
-        in_reach = f"delivery_id BETWEEN {first}L AND {last}L"
+        first, last = lines.selectExpr("min(delivery_id)", "max(delivery_id)").first()
+        in_reach = f"delivery_id BETWEEN {first or 0}L AND {last or 0}L"
         pairings = (
             (new_stats, seen_matches.where(in_reach).union(new_matches)),
             (seen_stats.where(in_reach), new_matches),

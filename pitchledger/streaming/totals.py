@@ -48,7 +48,7 @@ class LiveTotals:
     def apply(self, changes: Transaction, lines: DataFrame) -> Future[DataFrame]:
         """The future gives the new totals of the groups that changed; zeros for removed ones."""
         merged = self._rows.apply(changes, lines).result()
-        added = merged.selectExpr(*self._rows.table.columns, "1L AS sign")
+        added = merged.selectExpr("* EXCEPT (replaced)", "1L AS sign")
         taken_back = merged.where("replaced IS NOT NULL").selectExpr("replaced.*", "-1L AS sign")
         moves = self._signed_totals(added.unionByName(taken_back))
         sums = moves.columns[1:]
@@ -64,26 +64,26 @@ class LiveTotals:
     def _signed_totals(self, rows: DataFrame) -> DataFrame:
         sums = {name: total(f"sign * {sql}") for name, sql in self.measures.items()}
         assigned = self.assign(rows).where(f"{self.group} IS NOT NULL")
-        return self.restrict(assigned.groupBy(self.group).agg(*named(row_count="sum(sign)", **sums)))
+        totals = assigned.groupBy(self.group).agg(*named(row_count="sum(sign)", **sums))
+        return self.restrict(totals)
 
 
 class PlayerTotals(LiveTotals):
-    """Goals, assists and minutes per player."""
+    """Totals per player. Hat-tricks are counted, because a flag could not be taken back."""
 
     name = "player_totals"
     group = "player_id"
-    measures = {"goals": "goals", "assists": "assists", "minutes": "mins_played"}
+    measures = {
+        "goals": "goals",
+        "assists": "assists",
+        "minutes": "mins_played",
+        "hat_tricks": flag(f"goals >= {HAT_TRICK_GOALS}"),
+    }
 
     def __init__(self, opening_stats: str | None = None):
         super().__init__(STATS, opening_stats)
 
 
-class ScorerTotals(PlayerTotals):
-    """Player totals with a count of hat-tricks, which unlike a flag can be taken back."""
-
-    measures = PlayerTotals.measures | {"hat_tricks": flag(f"goals >= {HAT_TRICK_GOALS}")}
-
-
 class TeamResults(LiveTotals):
     """Home wins, away wins and clean sheets per known team."""
 

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from pitchledger.functions.aggregates import named
 from pitchledger.functions.literals import struct_of
-from pitchledger.operators.keyed import join_on_keys, keep_last
 from pitchledger.schema import Table
 from pitchledger.sources.feeds import ARRIVAL_ORDER, typed_lines
 from pitchledger.sources.store import Transaction
@@ -35,14 +35,19 @@ class LatestRows:
 
     def apply(self, changes: Transaction, lines: DataFrame) -> Future[DataFrame]:
         """The future gives the rows that were merged, each with the row it ``replaced``, if any."""
-        keys = [self.table.key]
-        typed = typed_lines(lines, self.table).select(*self.table.columns, *ARRIVAL_ORDER)
-        held = changes.read(self.name, only=typed.select(*keys)).selectExpr(
-            *keys,
-            f"{struct_of(self.table.columns)} AS replaced",
-            f"{struct_of(ARRIVAL_ORDER)} AS held_since",
+        key, columns = self.table.key, [*self.table.columns, *ARRIVAL_ORDER]
+        typed = typed_lines(lines, self.table)
+        held = changes.read(self.name, only=typed.select(key)).selectExpr("*", "true AS is_held")
+        row = struct_of(columns)
+        contest = (
+            held.union(typed.selectExpr(*columns, "false"))
+            .groupBy(key)
+            .agg(
+                *named(
+                    winner=f"max_by({row}, {struct_of(ARRIVAL_ORDER)})",
+                    replaced=f"any_value({row}) FILTER (WHERE is_held)",
+                )
+            )
         )
-        newer = join_on_keys(keep_last(typed, keys, ARRIVAL_ORDER), held, keys, "left").where(
-            f"held_since IS NULL OR held_since < {struct_of(ARRIVAL_ORDER)}"
-        )
-        return changes.merge(self.name, newer.drop("held_since"), keys)
+        newer = contest.where("NOT winner <=> replaced").selectExpr("winner.*", "replaced")
+        return changes.merge(self.name, newer, [key])

@@ -19,8 +19,7 @@ _workspaces_lock = Lock()
 def scratch_folder(spark: SparkSession, label: str) -> OwnedFolder:
     """A new folder under ``spark.checkpoint.dir`` that lasts until the application exits."""
     context = spark.sparkContext
-    shared = context.getConf().get(SHARED_FOLDER_SETTING) or context.getCheckpointDir()
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, shared)
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared and not context.master.startswith("local"):
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     application = (context.applicationId, shared)
@@ -42,14 +41,23 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
 
 
 class LoopState:
-    """Materializes the successive states of a loop, and keeps only the newest one on disk."""
+    """Cuts a loop's lineage by materializing one in ``every`` of its states.
 
-    def __init__(self, label: str):
+    Only the newest stays on disk. A step that reads its state more than once needs ``every=1``,
+    or its plan would grow exponentially.
+    """
+
+    def __init__(self, label: str, every: int = 1):
         self._label = label
+        self._every = every
+        self._steps = 0
         self._folder: OwnedFolder | None = None
 
     def advance(self, rows: DataFrame) -> DataFrame:
-        """Store the next state. Frames returned by earlier calls can no longer be read."""
+        """Move on to the next state. Frames returned by earlier calls must not be read again."""
+        self._steps += 1
+        if self._steps % self._every:
+            return rows
         previous, self._folder = self._folder, scratch_folder(rows.sparkSession, self._label)
         stored = _write_and_read(rows, self._folder)
         if previous:
@@ -60,5 +68,6 @@ class LoopState:
 def _write_and_read(
     rows: DataFrame, folder: OwnedFolder, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    rows.write.parquet(folder.location, partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.location)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(folder.location, partitionBy=list(partition_by) or None)
+    return rows.sparkSession.read.schema(rows.schema.toDDL()).parquet(folder.location)
