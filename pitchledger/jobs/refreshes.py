@@ -12,11 +12,14 @@ from pitchledger.functions.aggregates import named
 from pitchledger.functions.literals import literal
 from pitchledger.operators.joins import union_all
 from pitchledger.operators.keyed import DELETED, UPDATED, join_on_keys
-from pitchledger.plans.rules import DEFAULT_AS_OF
-from pitchledger.refresh import CHECKED_TABLES, Audit, Refresh, StrictRefresh
-from pitchledger.schema import PLAYERS, STATS, TRANSFERS
+from pitchledger.plans import runs
+from pitchledger.plans.cleaning import cleaning_log
+from pitchledger.plans.rules import DEFAULT_AS_OF, SQUAD_LIMIT
+from pitchledger.refresh import AUDIT_TABLES, CHECKED_TABLES, Audit, Refresh, StrictRefresh
+from pitchledger.schema import PLAYERS, STATS, TABLES, TRANSFERS
 from pitchledger.sources.deliveries import DataFolder
 from pitchledger.sources.store import TableStore
+from pitchledger.sources.table_files import empty_frame
 
 
 class DrillStop(Exception):
@@ -42,21 +45,31 @@ def league_refresh(
 
 
 def refresh_record_counts(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Refresh the raw tables; return the lines delivered and rows stored per delivery and table."""
-    store = TableStore(spark, store_dir)
-    Refresh(DataFolder(spark, data_dir), store, audit=Audit.COUNTS).catch_up()
-    return store.read("record_counts")
+    """Rebuild ``record_counts``: per delivery and table, the lines delivered and the rows stored.
+
+    The deliveries are replayed on their keys alone, and no raw table is written.
+    """
+    counts = [
+        runs.record_counts(timelines, lines, run)
+        for run, lines, timelines in runs.replayed_timelines(DataFolder(spark, data_dir), TABLES)
+    ]
+    return _save_audit(TableStore(spark, out_dir), Audit.COUNTS, counts)
 
 
 def refresh_cleaning_log(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Refresh the checked tables; return each delivery's rows that broke a rule, and why."""
-    store, tables = TableStore(spark, store_dir), [PLAYERS, *CHECKED_TABLES]
-    Refresh(DataFolder(spark, data_dir), store, tables=tables, audit=Audit.LOG).catch_up()
-    return store.read("cleaning_log")
+    """Rebuild ``cleaning_log``: per delivery, each row that broke a rule, and why.
+
+    The deliveries are replayed on the columns that the rules need, and no raw table is written.
+    """
+    data, logs = DataFolder(spark, data_dir), []
+    for run, _, timelines in runs.replayed_timelines(data, [PLAYERS, *CHECKED_TABLES]):
+        errors = {t: runs.errors(t, timelines.get, run, SQUAD_LIMIT) for t in CHECKED_TABLES}
+        logs.append(cleaning_log(errors, "delivery_id"))
+    return _save_audit(TableStore(spark, out_dir), Audit.LOG, logs)
 
 
 def refresh_strict_types(
@@ -100,6 +113,12 @@ def refresh_restart(spark: SparkSession, data_dir: str, store_dir: str | None =
     return _rows_per_player(store)
 
 
+def _save_audit(output: TableStore, part: Audit, rows_per_run: list[DataFrame]) -> DataFrame:
+    name, schema = AUDIT_TABLES[part]
+    rows = union_all([empty_frame(output.spark, schema), *rows_per_run])
+    return output.replace(**{name: rows}).read(name)
+
+
 def _rows_per_player(store: TableStore) -> DataFrame:
     names = [PLAYERS.name, STATS.name, TRANSFERS.name, "players_history"]
     players, stats, transfers, history = store.read_all(names).values()

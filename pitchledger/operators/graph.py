@@ -30,9 +30,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         leaders = materialize(_choose_leaders(edges, seed=len(contractions)), "leaders")
         contractions.append(leaders)
+        led = edges
         for end, other_end in (("source", "target"), ("target", "source")):
-            edges = lookup(edges, leaders.toDF(end, f"{end}_leader"), end, spread_by=other_end)
-        edges = graph.advance(_undirected(edges, "source_leader", "target_leader"))
+            led = lookup(led, leaders.toDF(end, f"new_{end}"), end, spread_by=other_end, hot=edges)
+        edges = graph.advance(_undirected(led, "new_source", "new_target"))
 
     # Compose the contractions from the last and smallest one backwards.
     *earlier, labels = [nodes.selectExpr("node", "node AS leader"), *contractions]

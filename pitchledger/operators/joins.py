@@ -37,7 +37,7 @@ def role_join(
     joined = facts
     for role in roles:
         in_role = dimension.toDF(*(f"{role}_{name}" for name in dimension.columns))
-        joined = lookup(joined, in_role, f"{role}_{key}", "left", spread_by=spread_by)
+        joined = lookup(joined, in_role, f"{role}_{key}", "left", spread_by=spread_by, hot=facts)
     return joined
 
 

@@ -21,8 +21,8 @@ from pitchledger.operators.skew import SAMPLE_SEED, HotKeys, find_hot_keys
 from pitchledger.workspace import materialize
 
 MAX_BROADCAST_SLICES = 500_000
-# Cuts are sampled at one per wanted piece; this bounds them if the size estimate was too low.
-MAX_CUTS_PER_PIECE = 4
+# Every so many sampled rows make a cut, which evens out the sizes of the slices.
+SAMPLES_PER_CUT = 16
 
 # 0 for the rows of a whole group, and from 1 upwards along a hot group.
 _SLICE = "_slice"
@@ -112,20 +112,26 @@ class OrderedGroups:
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
         carry = totals.withColumns({name: F.sum(name).over(earlier) for name in values})
-        max_slices = len(self.hot.hashes) * (MAX_CUTS_PER_PIECE * self.hot.pieces + 1)
+        max_slices = len(self.hot.hashes) * (self.hot.pieces + 1)
         return F.broadcast(carry) if max_slices <= MAX_BROADCAST_SLICES else carry
 
 
 def _sample_cuts(rows: DataFrame, order: Sequence[str], hot: HotKeys) -> tuple[Column, int]:
-    """A sorted literal array of positions at which to cut the hot groups, and its length.
+    """A sorted literal array of at most ``hot.pieces`` positions to cut at, and its length.
 
     Any cuts give the same result, as long as every use sees the same ones; hence the literal.
     """
     positions = rows.where(hot.condition).select(*order)
-    sample = positions.sample(min(1.0, hot.pieces / hot.estimated_rows), SAMPLE_SEED)
-    as_json = f"to_json(sort_array(collect_list({struct_of(order)})))"
-    bounded = sample.limit(MAX_CUTS_PER_PIECE * hot.pieces)
-    cuts, count = bounded.selectExpr(as_json, "count(*)").first()
+    wanted = SAMPLES_PER_CUT * hot.pieces
+    sample = positions.sample(min(1.0, wanted / hot.estimated_rows), SAMPLE_SEED)
+    in_order = f"sort_array(collect_list({struct_of(order)}))"
+    cuts, count = (
+        sample.limit(2 * wanted)
+        .selectExpr(f"{in_order} AS sample", f"ceil(count(*) / {hot.pieces}) AS stride")
+        .selectExpr("filter(sample, (position, n) -> n % stride = 0) AS cuts")
+        .selectExpr("to_json(cuts)", "size(cuts)")
+        .first()
+    )
     return F.from_json(F.lit(cuts), ArrayType(positions.schema)), count
 
 

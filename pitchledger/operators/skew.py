@@ -68,7 +68,7 @@ def lookup(
     how: str = "inner",
     *,
     spread_by: str,
-    hot: HotKeys | None = None,
+    hot: HotKeys | DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be very frequent, to a table in which it is not.
 
@@ -77,15 +77,18 @@ def lookup(
     a key, and the table's rows for these keys are repeated once per salt. The salt is a function
     of the row, so a task that is run again sends its rows to the same places.
 
-    ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. Pass ``hot`` to reuse keys found
-    earlier, or found on a frame that is cheaper to scan than ``rows``.
+    ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. ``hot`` gives hot keys found earlier, or
+    a frame to find them in that has the same keys as ``rows`` and is cheaper to compute.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
-    if hot is None and not fits_broadcast(table):
-        hot = find_hot_keys(rows, keys)
-    if not hot or fits_broadcast(table):
+    known_to_be_even = isinstance(hot, HotKeys) and not hot
+    if known_to_be_even or fits_broadcast(table):
+        return rows.join(table, keys, how)
+    if not isinstance(hot, HotKeys):
+        hot = find_hot_keys(rows if hot is None else hot, keys)
+    if not hot:
         return rows.join(table, keys, how)
     if any(dict(rows.dtypes)[key] != dict(table.dtypes)[key] for key in keys):
         raise TypeError(f"The columns {keys} must have the same types on both sides")

@@ -7,7 +7,7 @@ one per delivery.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,7 +24,7 @@ from pitchledger.operators.timeline import incremental_timeline, snapshot_timeli
 from pitchledger.plans.cleaning import ROW_RULES
 from pitchledger.plans.rules import SQUAD_REASON
 from pitchledger.schema import PLAYER_CHILDREN, PLAYERS, TEAMS, Table
-from pitchledger.sources.deliveries import LINE_ORDER
+from pitchledger.sources.deliveries import LINE_ORDER, DataFolder
 from pitchledger.sources.feeds import typed_lines
 
 HISTORY_SCHEMA = f"delivery_id bigint, {PLAYERS.schema}, operation string, Time string"
@@ -110,14 +110,30 @@ def table_timeline(
         .agg(*named(known_from="min(delivery_id)"))
     )
 
-    def checked(rows: DataFrame) -> DataFrame:
+    def checked(rows: DataFrame, *sources: DataFrame) -> DataFrame:
+        player_ids = union_all(source.selectExpr("player_id") for source in sources)
+        joined = lookup(rows, arrivals, "player_id", "left", spread_by=table.key, hot=player_ids)
         is_orphan = f"(known_from <= nvl(valid_from, {first_delivery})) IS NOT TRUE AS is_orphan"
-        joined = lookup(rows, arrivals, "player_id", "left", spread_by=table.key)
         return joined.selectExpr(*rows.columns, is_orphan)
 
     if stored_is_checked:
-        return _admitted(before).union(checked(delivered))
-    return checked(before.union(delivered))
+        return _admitted(before).union(checked(delivered, typed))
+    return checked(before.union(delivered), stored[table], typed)
+
+
+def replayed_timelines(
+    data: DataFolder, tables: Sequence[Table]
+) -> Iterator[tuple[Run, Mapping[Table, DataFrame], Mapping[Table, DataFrame]]]:
+    """Each run of a folder's deliveries, with its lines and timelines, without storing any.
+
+    Spark then reads only the columns that the caller goes on to use.
+    """
+    stored = {table: data.stored(table) for table in tables}
+    for run in Run.waiting(data.markers(), None, MARKERS_PER_PAGE):
+        lines = data.extracts(run.delivery_ids, tables).lines
+        timelines = {table: table_timeline(table, stored, lines, run) for table in tables}
+        yield run, lines, timelines
+        stored = {t: rows.where(IS_CURRENT).selectExpr(*t.columns) for t, rows in timelines.items()}
 
 
 def players_history(timeline: DataFrame, run: Run) -> DataFrame:
@@ -138,22 +154,17 @@ def players_history(timeline: DataFrame, run: Run) -> DataFrame:
     )
 
 
-def row_errors(table: Table, timeline: DataFrame, run: Run) -> DataFrame:
-    """Per delivery, the stats or transfers that it quarantines or finds breaking a rule."""
-    violations = _per_delivery(rule_violations(timeline, ROW_RULES[table]), run)
-    return violations.selectExpr("delivery_id", *table.columns, "reason")
-
-
-def team_errors(teams: DataFrame, players: DataFrame, run: Run, limit: int) -> DataFrame:
-    """Per delivery, the teams that then have more than ``limit`` players. Takes two timelines."""
-    oversized = oversized_groups(
-        _per_delivery(teams, run),
-        _per_delivery(players, run),
-        ["team_id", "delivery_id"],
-        limit,
-        SQUAD_REASON.format(limit=limit),
-    )
-    return oversized.selectExpr("delivery_id", *TEAMS.columns, "reason")
+def errors(
+    table: Table, timeline_of: Callable[[Table], DataFrame], run: Run, squad_limit: int
+) -> DataFrame:
+    """Per delivery, a checked table's rows that it quarantines or finds breaking a rule."""
+    if table is TEAMS:
+        teams, players = (_per_delivery(timeline_of(each), run) for each in (TEAMS, PLAYERS))
+        reason = SQUAD_REASON.format(limit=squad_limit)
+        faulty = oversized_groups(teams, players, ["team_id", "delivery_id"], squad_limit, reason)
+    else:
+        faulty = _per_delivery(rule_violations(timeline_of(table), ROW_RULES[table]), run)
+    return faulty.selectExpr("delivery_id", *table.columns, "reason")
 
 
 def record_counts(

@@ -69,7 +69,7 @@ def record_progression(transfers: DataFrame, players: DataFrame) -> DataFrame:
     )
     deals = priced.join(F.broadcast(record_days), ["trans_date", "trans_fee"])
     names = players.select("player_id", "player_name")
-    return lookup(deals, names, "player_id", spread_by="trans_id").select(
+    return lookup(deals, names, "player_id", spread_by="trans_id", hot=priced).select(
         "trans_id", "trans_date", "player_name", "trans_fee", "previous_record"
     )
 
@@ -118,5 +118,5 @@ def _club_edges(transfers: DataFrame, teams: DataFrame) -> DataFrame:
     moves = transfers.where("from_team_id != to_team_id")
     for end in ("from_team_id", "to_team_id"):
         known = teams.selectExpr(f"team_id AS {end}")
-        moves = lookup(moves, known, end, "left_semi", spread_by="trans_id")
+        moves = lookup(moves, known, end, "left_semi", spread_by="trans_id", hot=transfers)
     return moves.selectExpr("from_team_id AS source", "to_team_id AS target")

@@ -92,7 +92,7 @@ class Refresh:
     deliveries_per_run: int = 64
 
     def __post_init__(self):
-        if self._checked_tables and PLAYERS not in self.tables:
+        if set(CHECKED_TABLES) & set(self.tables) and PLAYERS not in self.tables:
             raise ValueError("Teams, stats and transfers can only be refreshed with the players")
         if self.output and self.output.folder.location == self.store.folder.location:
             raise ValueError("The store and the output need separate locations")
@@ -140,9 +140,8 @@ class Refresh:
     def _declare_tables(self, changes: Transaction) -> None:
         for table in self.tables:
             changes.declare(table.name, table.schema, self.source.opening_table(table))
-        if Audit.ERRORS in self.audit:
-            for table in self._checked_tables:
-                changes.declare(table.errors_name, table.errors_schema)
+        for table in self._error_tables:
+            changes.declare(table.errors_name, table.errors_schema)
         for part, (name, schema) in AUDIT_TABLES.items():
             if part in self._applicable_audit:
                 changes.declare(name, schema)
@@ -165,13 +164,13 @@ class Refresh:
             )
             for table in self.tables
         }
-        errors = {t: self._stage_errors(changes, t, timelines, run) for t in self._checked_tables}
+        errors = {t: self._stage_errors(changes, t, timelines, run) for t in self._error_tables}
         trail: dict[Audit, Rows | None] = {
             Audit.UNREADABLE: lambda: unreadable_report(extracts.lines),
             Audit.BROKEN_LINES: extracts.broken_lines,
             Audit.HISTORY: lambda: runs.players_history(timelines[PLAYERS].result(), run),
             Audit.COUNTS: lambda: runs.record_counts(_results(timelines), extracts.lines, run),
-            Audit.LOG: lambda: cleaning_log({t: get() for t, get in errors.items()}, "delivery_id"),
+            Audit.LOG: lambda: cleaning_log(_results(errors), "delivery_id"),
         }
         for part, rows in trail.items():
             if part in self._applicable_audit and rows is not None:
@@ -179,24 +178,16 @@ class Refresh:
 
     def _stage_errors(
         self, changes: Transaction, table: Table, timelines: Mapping[Table, Future], run: Run
-    ) -> Callable[[], DataFrame]:
+    ) -> Future[DataFrame]:
         """Write each delivery's errors to a folder; the last one becomes the error table."""
 
         def errors_in_parts() -> DataFrame:
-            timeline = timelines[table].result()
-            if table is TEAMS:
-                players = timelines[PLAYERS].result()
-                rows = runs.team_errors(timeline, players, run, self.squad_limit)
-            else:
-                rows = runs.row_errors(table, timeline, run)
+            rows = runs.errors(table, lambda each: timelines[each].result(), run, self.squad_limit)
             is_last = f"delivery_id = {literal(run.last)}"
             part = f"if({is_last}, '{table.errors_name}', 'delivery_' || delivery_id) AS part"
             return rows.selectExpr("*", part)
 
-        if Audit.ERRORS not in self.audit:
-            return errors_in_parts
-        written = changes.split(errors_in_parts, "part", {table.errors_name: table.errors_schema})
-        return written.result
+        return changes.split(errors_in_parts, "part", {table.errors_name: table.errors_schema})
 
     def _publish(self, changes: Transaction, read_raw: Callable[[str], DataFrame]) -> None:
         def cleaned(table: Table) -> DataFrame:
@@ -214,11 +205,13 @@ class Refresh:
     @property
     def _applicable_audit(self) -> Audit:
         audit = self.audit if PLAYERS in self.tables else self.audit & ~Audit.HISTORY
-        return audit if self._checked_tables else audit & ~Audit.LOG
+        return audit if self._error_tables else audit & ~Audit.LOG
 
     @property
-    def _checked_tables(self) -> list[Table]:
-        return [table for table in self.tables if table in CHECKED_TABLES]
+    def _error_tables(self) -> list[Table]:
+        """The cleaning log is drawn from the error tables, so it brings them with it."""
+        is_wanted = self.audit & (Audit.ERRORS | Audit.LOG)
+        return [table for table in self.tables if table in CHECKED_TABLES and is_wanted]
 
 
 class StrictRefresh(Refresh):
