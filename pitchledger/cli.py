@@ -41,7 +41,7 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
         raise SystemExit("Give --inbox or --data; --watch needs --inbox")
     kind = StrictRefresh if options.strict else Refresh
     store, output = TableStore(spark, options.store), TableStore(spark, options.output)
-    job = kind(source, store, output, options.as_of)
+    job = kind(source, store, output, options.as_of, patch_output=options.patch_output)
     if options.watch:
         refresh_on_markers(job, source.marker_stream(), options.watch).awaitTermination()
     else:
@@ -119,6 +119,9 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = add(refresh, ["store", "output"], ["inbox", "data", "as-of"])
     sub.add_argument("--strict", action="store_true", help="turn down unreadable deliveries")
+    sub.add_argument(
+        "--patch-output", action="store_true", help="patch the cleaned tables, do not rewrite them"
+    )
     sub.add_argument(
         "--watch",
         nargs="?",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from contextlib import suppress
 from dataclasses import replace
 from datetime import date
@@ -12,14 +13,17 @@ from pitchledger.functions.aggregates import named
 from pitchledger.functions.literals import literal
 from pitchledger.operators.joins import union_all
 from pitchledger.operators.keyed import DELETED, UPDATED, join_on_keys
-from pitchledger.plans import runs
+from pitchledger.plans import audit_trail
 from pitchledger.plans.cleaning import cleaning_log
 from pitchledger.plans.rules import DEFAULT_AS_OF, SQUAD_LIMIT
-from pitchledger.refresh import AUDIT_TABLES, CHECKED_TABLES, Audit, Refresh, StrictRefresh
-from pitchledger.schema import PLAYERS, STATS, TABLES, TRANSFERS
+from pitchledger.plans.runs import MARKERS_PER_PAGE, Run
+from pitchledger.plans.timelines import RunTimelines
+from pitchledger.refresh import AUDIT_TABLES, Audit, Refresh, StrictRefresh
+from pitchledger.schema import CHECKED_TABLES, PLAYERS, STATS, TABLES, TRANSFERS, Table
 from pitchledger.sources.deliveries import DataFolder
 from pitchledger.sources.store import TableStore
 from pitchledger.sources.table_files import empty_frame
+from pitchledger.workspace import materialize
 
 
 class DrillStop(Exception):
@@ -52,8 +56,8 @@ def refresh_record_counts(
     The deliveries are replayed on their keys alone, and no raw table is written.
     """
     counts = [
-        runs.record_counts(timelines, lines, run)
-        for run, lines, timelines in runs.replayed_timelines(DataFolder(spark, data_dir), TABLES)
+        audit_trail.record_counts(timelines.whole, timelines.lines, timelines.run)
+        for timelines in _replay(DataFolder(spark, data_dir), TABLES)
     ]
     return _save_audit(TableStore(spark, out_dir), Audit.COUNTS, counts)
 
@@ -65,9 +69,12 @@ def refresh_cleaning_log(
 
     The deliveries are replayed on the columns that the rules need, and no raw table is written.
     """
-    data, logs = DataFolder(spark, data_dir), []
-    for run, _, timelines in runs.replayed_timelines(data, [PLAYERS, *CHECKED_TABLES]):
-        errors = {t: runs.errors(t, timelines.get, run, SQUAD_LIMIT) for t in CHECKED_TABLES}
+    logs = []
+    for timelines in _replay(DataFolder(spark, data_dir), [PLAYERS, *CHECKED_TABLES]):
+        errors = {
+            table: audit_trail.errors(table, timelines.whole, timelines.run, SQUAD_LIMIT)
+            for table in CHECKED_TABLES
+        }
         logs.append(cleaning_log(errors, "delivery_id"))
     return _save_audit(TableStore(spark, out_dir), Audit.LOG, logs)
 
@@ -113,6 +120,16 @@ def refresh_restart(spark: SparkSession, data_dir: str, store_dir: str | None =
     return _rows_per_player(store)
 
 
+def _replay(data: DataFolder, tables: Sequence[Table]) -> Iterator[RunTimelines]:
+    """The timelines of all complete deliveries, run after run, from the opening tables."""
+    stored = {table: data.stored(table) for table in tables}
+    for run in Run.waiting(data.markers(), None, MARKERS_PER_PAGE):
+        timelines = RunTimelines(run, stored, data.extracts(run.delivery_ids, tables).lines)
+        yield timelines
+        if len(run.delivery_ids) == MARKERS_PER_PAGE:
+            stored = {table: materialize(timelines.result(table), "replay") for table in tables}
+
+
 def _save_audit(output: TableStore, part: Audit, rows_per_run: list[DataFrame]) -> DataFrame:
     name, schema = AUDIT_TABLES[part]
     rows = union_all([empty_frame(output.spark, schema), *rows_per_run])

@@ -15,11 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pitchledger.functions.numbers import flag
 from pitchledger.plans.rules import DEFAULT_AS_OF
 from pitchledger.refresh import Refresh
-from pitchledger.schema import MATCHES, PLAYERS, STATS
+from pitchledger.schema import MARKERS_SCHEMA, MATCHES, PLAYERS, STATS, Table
 from pitchledger.sources.deliveries import DataFolder
 from pitchledger.sources.store import TableStore
 from pitchledger.streaming.club_changes import ClubChanges
-from pitchledger.streaming.landing import replay
+from pitchledger.streaming.landing import Landing, replay
 from pitchledger.streaming.markers import refresh_on_markers
 from pitchledger.streaming.runner import LiveTable, keep_current
 from pitchledger.streaming.stat_lines import StatErrors, StatsWithMatches
@@ -39,13 +39,13 @@ def stream_refresh(
 ) -> DataFrame:
     """Refresh every output once per delivery as its marker arrives; return players' totals."""
     data, output = DataFolder(spark, data_dir), TableStore(spark, out_dir)
-    refresh = Refresh(data, TableStore(spark, store_dir), output, as_of)
+    refresh = Refresh(data, TableStore(spark, store_dir), output, as_of, patch_output=True)
 
     def start(markers: DataFrame) -> StreamingQuery:
         return refresh_on_markers(refresh, markers, poll_seconds=None)
 
-    landing = refresh.store.folder.path("landing")
-    replay([data.markers()], "delivery_id", MARKER_WAVES, landing, start)
+    landing = Landing(spark, refresh.store.folder.path("landing"), MARKERS_SCHEMA)
+    replay({landing: data.markers()}, "delivery_id", MARKER_WAVES, start)
     return output.read("final_view").selectExpr(
         "player_id",
         "player_name",
@@ -63,16 +63,17 @@ def stream_upsert_stats(
     """The keyed stats table, kept current as stat lines arrive."""
     data = DataFolder(spark, data_dir)
     stats = LatestRows(STATS, data.opening_table(STATS))
-    return _backfill(stats, [data.feed(STATS)], store_dir).selectExpr(*STATS.columns)
+    return _backfill(stats, data, [STATS], store_dir).selectExpr(*STATS.columns)
 
 
 def stream_upsert_matches(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """The keyed matches table, kept current as results and corrections arrive."""
+    """The keyed matches table, kept current as CSV files of results and corrections arrive."""
     data = DataFolder(spark, data_dir)
     matches = LatestRows(MATCHES, data.opening_table(MATCHES))
-    return _backfill(matches, [data.feed(MATCHES)], store_dir).selectExpr(*MATCHES.columns)
+    current = _backfill(matches, data, [MATCHES], store_dir, file_format="csv")
+    return current.selectExpr(*MATCHES.columns)
 
 
 def stream_stat_errors(
@@ -80,14 +81,14 @@ def stream_stat_errors(
 ) -> DataFrame:
     """The orphans and card violations among arriving stat lines. Clean lines are kept beside."""
     data = DataFolder(spark, data_dir)
-    return _backfill(StatErrors(data.players), [data.feed(STATS)], store_dir)
+    return _backfill(StatErrors(data.players), data, [STATS], store_dir)
 
 
 def stream_player_totals(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Live totals over arriving stat lines, in which a correction replaces what it corrects."""
-    totals = _backfill(PlayerTotals(), [DataFolder(spark, data_dir).feed(STATS)], store_dir)
+    totals = _backfill(PlayerTotals(), DataFolder(spark, data_dir), [STATS], store_dir)
     return totals.selectExpr(
         "player_id",
         "row_count AS stat_rows",
@@ -104,7 +105,7 @@ def stream_team_results(
     """Live wins and clean sheets per team, as results and corrections arrive."""
     data = DataFolder(spark, data_dir)
     results = TeamResults(data.teams, data.opening_table(MATCHES))
-    return _backfill(results, [data.feed(MATCHES)], store_dir).drop("row_count")
+    return _backfill(results, data, [MATCHES], store_dir).drop("row_count")
 
 
 def stream_oversized_teams(
@@ -113,14 +114,14 @@ def stream_oversized_teams(
     """The list of teams with more than 11 players, kept current as player lines arrive."""
     data = DataFolder(spark, data_dir)
     oversized = OversizedTeams(data.teams, data.opening_table(PLAYERS))
-    return _backfill(oversized, [data.feed(PLAYERS)], store_dir)
+    return _backfill(oversized, data, [PLAYERS], store_dir)
 
 
 def stream_club_changes(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Players changing club, detected from snapshots that may arrive out of order."""
-    return _backfill(ClubChanges(), [DataFolder(spark, data_dir).feed(PLAYERS)], store_dir)
+    return _backfill(ClubChanges(), DataFolder(spark, data_dir), [PLAYERS], store_dir)
 
 
 def stream_stats_with_matches(
@@ -128,20 +129,26 @@ def stream_stats_with_matches(
 ) -> DataFrame:
     """Stat lines paired with the match lines of their delivery, whichever arrive first."""
     data = DataFolder(spark, data_dir)
-    feeds = [data.feed(STATS), data.feed(MATCHES)]
-    return _backfill(StatsWithMatches(), feeds, store_dir, StatsWithMatches.combine)
+    pairs = StatsWithMatches()
+    return _backfill(pairs, data, [STATS, MATCHES], store_dir, pairs.combine)
 
 
 def _backfill(
-    table: LiveTable,
-    feeds: Sequence[DataFrame],
+    live: LiveTable,
+    data: DataFolder,
+    feeds: Sequence[Table],
     store_dir: str | None,
     combine: Callable[..., DataFrame] = lambda stream: stream,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    store = TableStore(feeds[0].sparkSession, store_dir)
+    store = TableStore(data.spark, store_dir)
+
+    def landing(table: Table) -> Landing:
+        location = store.folder.path(f"landing/{table.feed_name}")
+        return Landing(data.spark, location, table.feed_schema, file_format)
 
     def start(*streams: DataFrame) -> StreamingQuery:
-        return keep_current(table, combine(*streams), store, poll_seconds=None)
+        return keep_current(live, combine(*streams), store, poll_seconds=None)
 
-    replay(feeds, "line_id", FEED_WAVES, store.folder.path("landing"), start)
-    return store.read(table.name)
+    replay({landing(table): data.feed(table) for table in feeds}, "line_id", FEED_WAVES, start)
+    return store.read(live.name)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchledger.plans import summary
 from pitchledger.plans.rules import DEFAULT_AS_OF
-from pitchledger.refresh import publish_summary
+from pitchledger.refresh.publish import publish_summary
 from pitchledger.sources.deliveries import DataFolder
 from pitchledger.sources.store import TableStore
 

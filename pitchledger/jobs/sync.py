@@ -81,7 +81,7 @@ def archive_transfer_lines(
     data, store = DataFolder(spark, data_dir), TableStore(spark, store_dir)
     with store.transaction() as changes:
         changes.declare("transfer_lines", f"line_id bigint, delivery_id bigint, {TRANSFERS.schema}")
-    for run in Run.waiting(data.markers(), store.latest().position, Refresh.deliveries_per_run):
+    for run in Run.waiting(data.markers(), store.latest().position):
         with store.transaction(run.last) as changes:
             changes.append("transfer_lines", _typed_lines_of(data, run, TRANSFERS).drop("folder"))
     return store.read("transfer_lines")
@@ -109,7 +109,7 @@ def incremental_player_totals(
             changes.declare(STATS.name, STATS.schema, data.opening_table(STATS))
             changes.declare("player_total_changes", incremental.CHANGED_TOTALS_SCHEMA)
             changes.replace("player_totals", incremental.opening_totals(changes.read(STATS.name)))
-    for run in Run.waiting(data.markers(), store.latest().position, Refresh.deliveries_per_run):
+    for run in Run.waiting(data.markers(), store.latest().position):
         _merge_totals(store, _typed_lines_of(data, run, STATS), run)
     return store.read("player_total_changes")
 

@@ -22,27 +22,30 @@ from pitchledger.operators.keyed import join_on_keys, keep_last
 _NO_DELIVERY = "CAST(NULL AS bigint)"
 
 
-def incremental_timeline(
-    stored: DataFrame,
-    lines: DataFrame,
-    key: str,
-    order: Sequence[str],
-    *,
-    single_delivery: bool = False,
-) -> tuple[DataFrame, DataFrame]:
-    """The spans of the stored rows and those of the winning lines, for deliveries of a few keys.
+def stored_spans(stored: DataFrame, lines: DataFrame, key: str) -> DataFrame:
+    """The spans of the stored rows, which end with the first delivery of their key.
 
     The stored table only meets the delivered keys, so it is not shuffled if they are few enough
     to broadcast.
     """
     first_deliveries = lines.groupBy(key).agg(F.expr("min(delivery_id) AS valid_to"))
-    before = join_on_keys(_stored_states(stored), first_deliveries, [key], "left")
+    return join_on_keys(_stored_states(stored), first_deliveries, [key], "left")
+
+
+def delivered_spans(
+    lines: DataFrame,
+    columns: Sequence[str],
+    key: str,
+    order: Sequence[str],
+    *,
+    single_delivery: bool = False,
+) -> DataFrame:
+    """The spans of the winning lines, which end with the next delivery of their key."""
     successor = _NO_DELIVERY if single_delivery else f"lead(valid_from) {_over_states(key)}"
-    delivered = _delivered_states(lines, stored.columns, key, order)
-    return before, delivered.selectExpr("*", f"{successor} AS valid_to")
+    return _delivered_states(lines, columns, key, order).selectExpr("*", f"{successor} AS valid_to")
 
 
-def snapshot_timeline(
+def snapshot_spans(
     stored: DataFrame, lines: DataFrame, key: str, order: Sequence[str]
 ) -> DataFrame:
     """The spans of all rows, for deliveries that bring most keys again.

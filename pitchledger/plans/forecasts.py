@@ -57,10 +57,12 @@ def outcome_chances(matches: DataFrame, season_start: date = CURRENT_SEASON_STAR
 
     # One even match of each class, so that the model has three classes whatever the past holds.
     prior = matches.sparkSession.sql("SELECT 0D AS edge, explode(array(0D, 1D, 2D)) AS label")
-    examples = _with_edge(past, records).select("edge", "label").union(prior)
+    # With edges rounded, any number of matches comes down to a few thousand weighted examples.
+    examples = _with_edge(past, records).selectExpr("round(edge, 2) AS edge", "label").union(prior)
+    examples = materialize(examples.groupBy("edge", "label").count(), "examples")
     assembler = VectorAssembler(inputCols=["edge"], outputCol="features")
-    regression = LogisticRegression(family="multinomial", regParam=1e-4, tol=1e-5, maxIter=30)
-    model = regression.fit(assembler.transform(materialize(examples, "past-matches")))
+    regression = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-5)
+    model = regression.fit(assembler.transform(examples))
 
     scored = model.transform(assembler.transform(_with_edge(coming, records)))
     return scored.withColumn("chances", vector_to_array("probability")).selectExpr(

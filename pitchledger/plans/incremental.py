@@ -8,7 +8,7 @@ from pitchledger.functions.aggregates import named, total
 from pitchledger.functions.literals import struct_of
 from pitchledger.operators.timeline import row_transitions
 from pitchledger.schema import STATS
-from pitchledger.sources.deliveries import LINE_ORDER
+from pitchledger.sources.feeds import LINE_ORDER
 
 # Each total, and what one stat row adds to it.
 TOTALS = {"stat_rows": "1", "goals": "goals", "assists": "assists", "minutes": "mins_played"}

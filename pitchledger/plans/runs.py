@@ -1,41 +1,19 @@
-"""What a run of deliveries does to the raw tables, and the audit trail that it leaves.
-
-A run applies one or more deliveries in a single pass. Every result here is, delivery by delivery,
-what applying them one at a time would give, so a backlog costs one rewrite of the tables and not
-one per delivery.
-"""
+"""A run: the deliveries that are applied together."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.functions.aggregates import named, total
 from pitchledger.functions.dates import run_stamp
 from pitchledger.functions.literals import literal, literals
-from pitchledger.operators.joins import union_all
-from pitchledger.operators.keyed import DELETED, UPDATED
-from pitchledger.operators.quality import oversized_groups, rule_violations
-from pitchledger.operators.skew import lookup
-from pitchledger.operators.timeline import incremental_timeline, snapshot_timeline
-from pitchledger.plans.cleaning import ROW_RULES
-from pitchledger.plans.rules import SQUAD_REASON
-from pitchledger.schema import PLAYER_CHILDREN, PLAYERS, TEAMS, Table
-from pitchledger.sources.deliveries import LINE_ORDER, DataFolder
-from pitchledger.sources.feeds import typed_lines
-
-HISTORY_SCHEMA = f"delivery_id bigint, {PLAYERS.schema}, operation string, Time string"
-CLEANING_LOG_SCHEMA = "delivery_id bigint, row_id bigint, table_name string, reason string"
-RECORD_COUNTS_SCHEMA = "delivery_id bigint, table_name string, old_count bigint, new_count bigint"
 
+DELIVERIES_PER_RUN = 64
 MARKERS_PER_PAGE = 1024
 
-# True for the rows of a timeline that make up the raw table once the run is over.
-IS_CURRENT = "valid_to IS NULL AND NOT is_orphan"
-
 
 @dataclass(frozen=True)
 class Run:
@@ -45,7 +23,9 @@ class Run:
     stamps: tuple[str, ...]
 
     @classmethod
-    def waiting(cls, markers: DataFrame, position: int | None, size: int) -> Iterator[Run]:
+    def waiting(
+        cls, markers: DataFrame, position: int | None, size: int = DELIVERIES_PER_RUN
+    ) -> Iterator[Run]:
         """The marked deliveries above ``position``, in runs of at most ``size``."""
         deliveries = markers.groupBy("delivery_id").agg(F.expr(run_stamp("min(received_at)")))
         while True:
@@ -61,6 +41,14 @@ class Run:
     def last(self) -> int:
         return self.delivery_ids[-1]
 
+    @property
+    def is_single(self) -> bool:
+        return len(self.delivery_ids) == 1
+
+    @property
+    def ids_array(self) -> str:
+        return f"array({literals(self.delivery_ids)})"
+
     def one_by_one(self) -> list[Run]:
         return [Run((each,), (stamp,)) for each, stamp in zip(self.delivery_ids, self.stamps)]
 
@@ -71,134 +59,3 @@ class Run:
     def deliveries_between(self, first_step: str, last_step: str) -> str:
         """SQL for the array of the deliveries from one step through another."""
         return f"slice({self.ids_array}, {first_step}, ({last_step}) - ({first_step}) + 1)"
-
-    @property
-    def ids_array(self) -> str:
-        return f"array({literals(self.delivery_ids)})"
-
-
-def table_timeline(
-    table: Table,
-    stored: Mapping[Table, DataFrame],
-    lines: Mapping[Table, DataFrame],
-    run: Run,
-    *,
-    stored_is_checked: bool = False,
-) -> DataFrame:
-    """The table's timeline over the run, with ``is_orphan`` on the rows that are turned away.
-
-    Players are never removed. A stat or transfer is therefore an orphan exactly if its player is
-    still unknown at the first delivery that sees the row, counting that delivery's players. For
-    the same reason, stored rows that an earlier run has checked need no second check.
-    """
-    typed = typed_lines(lines[table], table)
-    if table.is_snapshot:
-        return _admitted(snapshot_timeline(stored[table], typed, table.key, LINE_ORDER))
-
-    before, delivered = incremental_timeline(
-        stored[table], typed, table.key, LINE_ORDER, single_delivery=len(run.delivery_ids) == 1
-    )
-    if table not in PLAYER_CHILDREN:
-        return _admitted(before.union(delivered))
-
-    first_delivery = literal(run.delivery_ids[0])
-    arrivals = (
-        stored[PLAYERS]
-        .selectExpr("player_id", f"{first_delivery} AS delivery_id")
-        .union(typed_lines(lines[PLAYERS], PLAYERS).selectExpr("player_id", "delivery_id"))
-        .groupBy("player_id")
-        .agg(*named(known_from="min(delivery_id)"))
-    )
-
-    def checked(rows: DataFrame, *sources: DataFrame) -> DataFrame:
-        player_ids = union_all(source.selectExpr("player_id") for source in sources)
-        joined = lookup(rows, arrivals, "player_id", "left", spread_by=table.key, hot=player_ids)
-        is_orphan = f"(known_from <= nvl(valid_from, {first_delivery})) IS NOT TRUE AS is_orphan"
-        return joined.selectExpr(*rows.columns, is_orphan)
-
-    if stored_is_checked:
-        return _admitted(before).union(checked(delivered, typed))
-    return checked(before.union(delivered), stored[table], typed)
-
-
-def replayed_timelines(
-    data: DataFolder, tables: Sequence[Table]
-) -> Iterator[tuple[Run, Mapping[Table, DataFrame], Mapping[Table, DataFrame]]]:
-    """Each run of a folder's deliveries, with its lines and timelines, without storing any.
-
-    Spark then reads only the columns that the caller goes on to use.
-    """
-    stored = {table: data.stored(table) for table in tables}
-    for run in Run.waiting(data.markers(), None, MARKERS_PER_PAGE):
-        lines = data.extracts(run.delivery_ids, tables).lines
-        timelines = {table: table_timeline(table, stored, lines, run) for table in tables}
-        yield run, lines, timelines
-        stored = {t: rows.where(IS_CURRENT).selectExpr(*t.columns) for t, rows in timelines.items()}
-
-
-def players_history(timeline: DataFrame, run: Run) -> DataFrame:
-    """Per delivery, the old row of each stored player that it changes or leaves out."""
-    later_deliveries = run.deliveries_between(
-        f"{run.step('valid_from', if_null=0)} + 1",
-        run.step("valid_to", if_null=len(run.delivery_ids)),
-    )
-    return (
-        timeline.selectExpr("*", f"explode({later_deliveries}) AS delivery_id")
-        .where("NOT (delivery_id <=> valid_to AND is_repeated)")
-        .selectExpr(
-            "delivery_id",
-            *PLAYERS.columns,
-            f"if(delivery_id = valid_to, '{UPDATED}', '{DELETED}') AS operation",
-            f"element_at(array({literals(run.stamps)}), {run.step('delivery_id', 1)}) AS Time",
-        )
-    )
-
-
-def errors(
-    table: Table, timeline_of: Callable[[Table], DataFrame], run: Run, squad_limit: int
-) -> DataFrame:
-    """Per delivery, a checked table's rows that it quarantines or finds breaking a rule."""
-    if table is TEAMS:
-        teams, players = (_per_delivery(timeline_of(each), run) for each in (TEAMS, PLAYERS))
-        reason = SQUAD_REASON.format(limit=squad_limit)
-        faulty = oversized_groups(teams, players, ["team_id", "delivery_id"], squad_limit, reason)
-    else:
-        faulty = _per_delivery(rule_violations(timeline_of(table), ROW_RULES[table]), run)
-    return faulty.selectExpr("delivery_id", *table.columns, "reason")
-
-
-def record_counts(
-    timelines: Mapping[Table, DataFrame], lines: Mapping[Table, DataFrame], run: Run
-) -> DataFrame:
-    """Per delivery and table, the lines delivered and the rows stored afterwards."""
-
-    def labelled(frames: Mapping[Table, DataFrame], *columns: str) -> DataFrame:
-        stacked = union_all(
-            frames[table].selectExpr(f"{literal(table.label)} AS table_name", *columns)
-            for table in timelines
-        )
-        return stacked.groupBy("table_name", *columns).count()
-
-    delivered = labelled(lines, "delivery_id").withColumnRenamed("count", "old_count")
-    intervals = labelled(timelines, "valid_from", "valid_to", "is_orphan").where("NOT is_orphan")
-    kept = _per_delivery(intervals, run).withColumnRenamed("count", "new_count")
-    every_pair = delivered.sparkSession.sql(
-        f"SELECT explode(array({literals(table.label for table in timelines)})) AS table_name"
-    ).selectExpr("table_name", f"explode({run.ids_array}) AS delivery_id")
-    return (
-        union_all([every_pair, delivered, kept])
-        .groupBy("delivery_id", "table_name")
-        .agg(*named(old_count=total("old_count"), new_count=total("new_count")))
-    )
-
-
-def _admitted(timeline: DataFrame) -> DataFrame:
-    return timeline.selectExpr("*", "false AS is_orphan")
-
-
-def _per_delivery(timeline: DataFrame, run: Run) -> DataFrame:
-    """Repeat each row for every delivery whose checks see it. An orphan is seen at most once."""
-    first = run.step("valid_from", if_null=1)
-    last = f"{run.step('valid_to', if_null=len(run.delivery_ids) + 1)} - 1"
-    seen_by = run.deliveries_between(first, f"if(is_orphan, least({first}, {last}), {last})")
-    return timeline.selectExpr("*", f"explode({seen_by}) AS delivery_id")

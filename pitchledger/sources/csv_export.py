@@ -11,7 +11,7 @@ from pitchledger.sources.feeds import typed_lines
 
 # By default Spark trims values and escapes quotes with a backslash on writing. On reading, it
 # guesses the line ending and drops a NUL next to a quote. Each of these would change text.
-_DIALECT = {
+WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
@@ -19,6 +19,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+READ_OPTIONS = WRITE_OPTIONS | {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+
 # A file with quoted line breaks is read by one task, so files are kept moderate.
 MAX_RECORDS_PER_FILE = 2_000_000
 
@@ -32,13 +34,12 @@ def write_csv(rows: DataFrame, location: str, *, single_file: bool = False) -> N
         writer = rows.coalesce(1).write
     else:
         writer = rows.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-    writer.options(**_DIALECT).csv(location)
+    writer.options(**WRITE_OPTIONS).csv(location)
 
 
 def read_csv(spark: SparkSession, locations: Sequence[str], schema: str) -> DataFrame:
     """Read well-formed files whose headers are those of ``schema``, and fail on any others."""
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(list(locations), schema)
+    return spark.read.options(**READ_OPTIONS).csv(list(locations), schema)
 
 
 def to_extract(rows: DataFrame, table: Table) -> DataFrame:

@@ -33,9 +33,6 @@ from pitchledger.sources.csv_records import CsvScan
 from pitchledger.sources.feeds import typed_lines
 from pitchledger.sources.table_files import empty_frame
 
-# Among the lines of one key in one delivery, the one that sorts last by these columns wins.
-LINE_ORDER = ("folder", "line_id")
-
 
 @dataclass(frozen=True)
 class Extracts:

@@ -10,6 +10,8 @@ from pitchledger.schema import Field, Table
 
 # Among the lines of one key, the one that sorts last by these columns wins.
 ARRIVAL_ORDER = ("delivery_id", "line_id")
+# The same within one delivery, whose files may come from several folders.
+LINE_ORDER = ("folder", "line_id")
 
 
 def text_fields(lines: DataFrame, table: Table) -> list[Field]:

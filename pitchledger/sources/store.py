@@ -29,10 +29,11 @@ from pitchledger.sources.csv_export import write_csv
 from pitchledger.sources.table_files import IS_DELETED, PATCH_NO, TableFiles, empty_frame
 from pitchledger.workspace import scratch_folder
 
-# With this many patches, a merge folds them into one.
-MAX_PATCHES = 16
-# Folded patches above this share of the table's size are folded into the table itself.
+# A table with this many patches, or appended folders, has some of them folded into one.
+MAX_FOLDERS = 16
+# Patches above this share of a table's size are folded into the table, unless they are small.
 MAX_PATCH_SHARE = 0.25
+SMALL_BYTES = 64 * 2**20
 
 # The rows to write, or a function that builds them and may wait for earlier writes.
 Rows = DataFrame | Callable[[], DataFrame]
@@ -191,11 +192,12 @@ class Transaction:
         self._start([name], rows, write)
 
     def append(self, name: str, rows: Rows) -> None:
-        """Add rows, creating the table if it is absent. Earlier files are not touched."""
+        """Add rows, creating the table if it is absent."""
 
         def write(frame: DataFrame) -> None:
             files = self._tables.get(name) or TableFiles(frame.schema.toDDL())
-            self._tables[name] = replace(files, folders=[*files.folders, self._save(name, frame)])
+            files = replace(files, folders=[*files.folders, self._save(name, frame)])
+            self._tables[name] = self._fold_folders(name, files)
 
         self._start([name], rows, write)
 
@@ -242,7 +244,7 @@ class Transaction:
             patch = self._save(name, frame.selectExpr("*", *marks))
             files = self._tables[name]
             files = replace(files, keys=list(keys), patches=[*files.patches, patch])
-            self._tables[name] = self._fold(name, files)
+            self._tables[name] = self._fold_patches(name, files)
             return self._spark.read.schema(frame.schema).parquet(patch)
 
         return self._start([name], rows, write)
@@ -254,11 +256,21 @@ class Transaction:
             self._tables[name] = replace(self._tables[name], position=position)
         return self._tables
 
-    def _fold(self, name: str, files: TableFiles) -> TableFiles:
-        if len(files.patches) < MAX_PATCHES:
+    def _fold_folders(self, name: str, files: TableFiles) -> TableFiles:
+        """Fold the smaller half of the folders, so that a large one is seldom copied."""
+        if len(files.folders) < MAX_FOLDERS:
             return files
-        if self._size(files.patches) > MAX_PATCH_SHARE * self._size(files.folders):
+        by_size = sorted(files.folders, key=lambda folder: self._size([folder]))
+        small, large = by_size[: MAX_FOLDERS // 2], by_size[MAX_FOLDERS // 2 :]
+        folded = self._save(name, TableFiles(files.schema, small).read(self._spark))
+        return replace(files, folders=[*large, folded])
+
+    def _fold_patches(self, name: str, files: TableFiles) -> TableFiles:
+        patch_bytes = self._size(files.patches)
+        if patch_bytes > SMALL_BYTES and patch_bytes > MAX_PATCH_SHARE * self._size(files.folders):
             return TableFiles(files.schema, [self._save(name, files.read(self._spark))])
+        if len(files.patches) < MAX_FOLDERS:
+            return files
         newest = keep_last(files.read_patches(self._spark), files.keys, [PATCH_NO])
         return replace(files, patches=[self._save(name, newest)])
 

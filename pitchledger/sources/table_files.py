@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchledger.operators.keyed import join_on_keys, keep_last, upsert
+from pitchledger.operators.keyed import join_on_keys, keep_last
 from pitchledger.sources.csv_export import read_csv
 
 IS_DELETED = "_is_deleted"
@@ -38,8 +38,9 @@ class TableFiles:
 
         patch_schema = f"{self.schema}, {PATCH_FIELDS}"
         if only is None:
-            base = _scan(spark, patch_schema, self.folders)
-            merged = upsert(base, self.read_patches(spark), self.keys, [PATCH_NO])
+            base, patches = _scan(spark, patch_schema, self.folders), self.read_patches(spark)
+            newest = keep_last(patches, self.keys, [PATCH_NO]) if self.patches[1:] else patches
+            merged = join_on_keys(base, patches, self.keys, "left_anti").union(newest)
         else:
             versions = _narrow(_scan(spark, patch_schema, [*self.folders, *self.patches]), only)
             merged = keep_last(versions, self.keys, [PATCH_NO])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,61 +10,64 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitchledger.filesystem import Folder
 from pitchledger.functions.literals import literal
+from pitchledger.sources import csv_export
 
 MAX_BATCH_BYTES = 256 * 2**30
 
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder in which Parquet files of a declared schema arrive."""
+    """A folder in which files of a declared schema arrive, as 'parquet' or as headed 'csv'."""
 
     spark: SparkSession
     location: str
     schema: str
+    format: str = "parquet"
 
     def stream(self, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-        reader = self.spark.readStream.schema(self.schema)
-        return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(self.location)
+        reader = self.spark.readStream.options(**self._options, maxBytesPerTrigger=max_batch_bytes)
+        return reader.load(self.location, self.format, self.schema)
 
     def add(self, rows: DataFrame) -> None:
-        rows.write.parquet(self.location, mode="append")
+        rows.write.options(**self._options).save(self.location, self.format, mode="append")
 
     def lacking(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose ``key`` is not in the files that have landed so far."""
         if not Folder(self.spark, self.location).exists("."):
             return rows
-        landed = self.spark.read.schema(self.schema).parquet(self.location)
-        return rows.join(landed, key, "left_anti")
+        reader = self.spark.read.options(**self._options)
+        landed = reader.load(self.location, self.format, self.schema)
+        return rows.join(landed, key, "left_anti").select(*rows.columns)
+
+    @property
+    def _options(self) -> dict:
+        return csv_export.READ_OPTIONS if self.format == "csv" else {}
 
 
 def replay(
-    tables: Sequence[DataFrame],
+    tables: Mapping[Landing, DataFrame],
     order: str,
     waves: int,
-    location: str,
     start: Callable[..., StreamingQuery],
 ) -> None:
     """Backfill a streaming query from stored tables, in ascending waves of the column ``order``.
 
-    The waves land below ``location``; rows that an earlier replay put there are not sent again.
-    ``start`` is given one stream per table, and must return a query that stops by itself. It is
-    started anew for each wave, and so resumes from its checkpoint as it would after an outage.
+    Rows that an earlier replay has put into their landing are not sent again. ``start`` is given
+    the stream of each landing, and must return a query that stops by itself. It is started anew
+    for each wave, and so resumes from its checkpoint as it would after an outage.
     """
-    landings = [
-        Landing(rows.sparkSession, f"{location}/{number}", rows.schema.toDDL())
-        for number, rows in enumerate(tables)
-    ]
-    unsent = (landing.lacking(rows, order) for landing, rows in zip(landings, tables))
+    unsent = (landing.lacking(rows, order) for landing, rows in tables.items())
     for wave in zip(*(_cut_into_waves(rows, order, waves) for rows in unsent)):
-        for landing, rows in zip(landings, wave):
+        for landing, rows in zip(tables, wave):
             landing.add(rows)
-        start(*(landing.stream() for landing in landings)).awaitTermination()
+        start(*(landing.stream() for landing in tables)).awaitTermination()
 
 
 def _cut_into_waves(rows: DataFrame, order: str, waves: int) -> list[DataFrame]:
     """Consecutive ranges of about equal size that together hold every row."""
-    quantiles = rows.approxQuantile(order, [wave / waves for wave in range(waves)], 0.01)
-    cuts = [literal(min(int(cut), 2**63 - 1)) for cut in quantiles[1:]] or ["0"] * (waves - 1)
+    ranks = ", ".join(f"{wave / waves}D" for wave in range(waves))
+    quantiles = rows.selectExpr(f"approx_percentile({order}, array({ranks}), 100)").first()[0]
+    cuts = [literal(cut) for cut in quantiles or [0] * waves][1:]
     above = ["true", *(f"{order} > {cut}" for cut in cuts)]
     up_to = [*(f"{order} <= {cut}" for cut in cuts), "true"]
     return [rows.where(f"{low} AND {high}") for low, high in zip(above, up_to)]

@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from pitchledger.operators import skew
 from pitchledger.session import build_session
 from tests.support.dirty_league import dirty_league
-from tests.support.frames import settings, write_folder
+from tests.support.frames import large_table_paths, write_folder
 
 # Small inputs are dominated by the JIT compiler, so only its quick tier is used.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
@@ -17,6 +16,7 @@ QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     os.environ.setdefault("SPARK_SUBMIT_OPTS", QUICK_JVM)
+    os.environ.setdefault("SPARK_DRIVER_MEMORY", "4g")
     session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
@@ -42,9 +42,6 @@ def dirty_folder(tmp_path_factory, dirty_tables) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Small tables take the paths of large ones: no broadcasts, and frequent keys count as hot."""
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_large(spark):
+    with large_table_paths(spark):
         yield

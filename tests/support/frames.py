@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from pitchledger.operators import skew
 from pitchledger.schema import CSV_LINES_SCHEMA, MARKERS_SCHEMA, MONEY, TABLES
 
 FOLDER_SCHEMAS = {
@@ -34,7 +35,7 @@ _ARROW_TYPES = {
 
 def arrow_table(schema: str, values) -> pa.Table:
     """Rows shorter than the schema are filled up with nulls."""
-    fields = [field.split(" ") for field in re.split(r", ", schema)]
+    fields = [field.split(" ") for field in schema.split(", ")]
     names = [name for name, _ in fields]
     arrow_schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields])
     return pa.Table.from_pylist([dict(zip(names, row)) for row in values], arrow_schema)
@@ -86,3 +87,11 @@ def settings(spark, values: dict[str, str]):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def large_table_paths(spark):
+    """Small tables take the paths of large ones: no broadcasts, and frequent keys count as hot."""
+    no_broadcasts = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcasts, patch.multiple(skew, SAMPLE_FRACTION=1.0, MIN_HOT_ROWS=2):
+        yield

@@ -6,8 +6,9 @@ from dataclasses import replace
 
 import pytest
 
-from pitchledger.jobs import sync
+from pitchledger.jobs import refreshes, sync
 from pitchledger.jobs.cross_checks import cross_check_sql
+from pitchledger.plans import runs
 from pitchledger.refresh import Audit, Refresh, StrictRefresh
 from pitchledger.schema import MATCHES, PLAYERS, STATS, TABLES
 from pitchledger.sources.deliveries import DataFolder
@@ -49,6 +50,22 @@ def test_the_grouping_of_deliveries_changes_no_table(refresh, dirty_tables, deli
     assert_store_equals(refresh.store, League.after_all_deliveries(dirty_tables))
 
 
+def test_patched_cleaned_tables_equal_rewritten_ones(spark, refresh):
+    tables, output = [PLAYERS, STATS], TableStore(spark)
+    job = replace(refresh, output=output, tables=tables, audit=Audit.NONE, deliveries_per_run=1)
+    replace(job, patch_output=True).catch_up()
+    expected = duckdb_query(job.source.location, cross_check_sql("sync_cleaned_stats")).fetchall()
+    assert len(output.latest().tables[STATS.cleaned_name].patches) == 3
+    assert bag(output.read(STATS.cleaned_name)) == bag(expected)
+
+
+def test_more_deliveries_than_one_page_of_markers(spark, dirty_folder, dirty_tables, monkeypatch):
+    for module in (runs, refreshes):
+        monkeypatch.setattr(module, "MARKERS_PER_PAGE", 3)
+    counts = refreshes.refresh_record_counts(spark, dirty_folder)
+    assert bag(counts) == bag(League.after_all_deliveries(dirty_tables).counts)
+
+
 def test_a_crash_after_the_history_is_written_does_not_double_it(refresh, dirty_tables):
     refresh.catch_up(refresh.source.markers().where("delivery_id < 0"))
     before = refresh.store.latest()

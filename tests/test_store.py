@@ -68,7 +68,8 @@ def test_a_split_writes_a_part_without_rows_too(spark, store):
 
 @pytest.mark.parametrize("table_rows", [3, 50_000])
 def test_merges_survive_the_folding_of_their_patches(spark, store, monkeypatch, table_rows):
-    monkeypatch.setattr(store_module, "MAX_PATCHES", 3)
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
+    monkeypatch.setattr(store_module, "SMALL_BYTES", 0)
     store.replace(totals=spark.range(table_rows).selectExpr("id", "1L AS value"))
     first_folders = store.latest().tables["totals"].folders
     for patch in ([(0, 5), (None, 5)], [(1, 0), (2, 0)], [(0, 6), (2, 7)], [(None, 8), (-1, 9)]):
@@ -85,6 +86,15 @@ def test_merges_survive_the_folding_of_their_patches(spark, store, monkeypatch,
     assert bag(store.read("totals", only=wanted)) == bag([(2, 7), (None, 8)])
 
 
+def test_many_appends_leave_few_folders(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 4)
+    for number in range(7):
+        with store.transaction() as changes:
+            changes.append("log", spark.range(number, number + 1, numPartitions=1))
+    assert len(store.latest().tables["log"].folders) < 4
+    assert ids(store.read("log")) == list(range(7))
+
+
 def test_a_store_removes_only_what_it_wrote_itself(spark, store, tmp_path):
     spark.range(1).write.parquet(str(tmp_path / "opening"))
     with store.transaction() as changes:
