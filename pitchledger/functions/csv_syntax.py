@@ -16,7 +16,8 @@ _FIELD = rf'(?>"{_INSIDE_QUOTES}"|[^",\r\n]*+)'
 _WHOLE_LINE = literal(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 _OPENING_LINE = literal(rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z')
 _CLOSING_LINE = literal(rf'\A{_INSIDE_QUOTES}"(?:,{_FIELD})*+\r?\z')
-_FIELD_AND_COMMA = literal(rf"\G({_FIELD}),")
+# Group 2 is a field without its outer quotes.
+_FIELD_AND_COMMA = literal(rf'\G("?+)((?<="){_INSIDE_QUOTES}|[^",]*+)\1,')
 
 
 def is_well_formed(line: str) -> str:
@@ -24,17 +25,16 @@ def is_well_formed(line: str) -> str:
 
 
 def split_fields(line: str) -> str:
-    """The line's fields, still in their quotes, or null if the line is not well formed."""
+    """The line's fields, inner quotes still doubled, or null if the line is not well formed."""
     needs_care = " OR ".join(f"contains({line}, chr({ord(mark)}))" for mark in '"\r\n')
     return f"""CASE
         WHEN NOT ({needs_care}) THEN split({line}, ',')
-        WHEN {is_well_formed(line)} THEN regexp_extract_all({line} || ',', {_FIELD_AND_COMMA}, 1)
+        WHEN {is_well_formed(line)} THEN regexp_extract_all({line} || ',', {_FIELD_AND_COMMA}, 2)
     END"""
 
 
-def unquote(field: str) -> str:
-    inner = f"substr({field}, 2, length({field}) - 2)"
-    return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
+def undouble_quotes(field: str) -> str:
+    return f"""replace({field}, '""', '"')"""
 
 
 def opens_quoted_field(line: str) -> str:

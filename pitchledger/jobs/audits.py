@@ -86,5 +86,5 @@ def duplicate_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch-all ids: those that fill at least 1% of a column that refers to another table."""
+    """Catch-all ids: those that fill about 1% or more of a column that refers to another table."""
     return table_audits.catch_all_ids(DataFolder(spark, data_dir).all_stored())

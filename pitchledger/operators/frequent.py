@@ -1,26 +1,30 @@
-"""Frequent values of a column, without shuffling its distinct values."""
+"""Frequent values of several columns, in one scan and without shuffling their distinct values."""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from pitchledger.functions.literals import identifier
+from pitchledger.functions.literals import identifier, literal
 
 
-def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
-    """Each ``value`` that makes up at least ``share`` of the non-null ones, with its ``count``.
+def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
+    """The values that fill ``share`` of a column's non-null rows: (column_name, value, count).
 
-    A Misra-Gries sketch of fixed size names candidates, among them every frequent value. A second
-    scan counts only those, so the result is exact and a task sends on a few hundred rows at most.
+    Each column goes into a Misra-Gries sketch of fixed size, which never underestimates. Every
+    frequent value is thus returned, and ``count`` is too high by at most a fifth of the threshold.
     """
-    values = rows.selectExpr(f"{identifier(column)} AS value").where("value IS NOT NULL")
-    candidates = values.freqItems(["value"], support=share / 2).scalar()
-    tracked = F.when(F.array_contains(candidates, F.col("value")), F.col("value"))
-    counts = values.groupBy(tracked.alias("value")).count()
+    most, tracked = math.ceil(2 / share), math.ceil(20 / share)
+    sketches = ", ".join(
+        f"struct({literal(name)} AS column_name, count({identifier(name)}) AS total,"
+        f" approx_top_k({identifier(name)}, {most}, {tracked}) AS top)"
+        for name in columns
+    )
     return (
-        counts.selectExpr("sum(count) AS total", "collect_list(struct(value, count)) AS counts")
-        .selectExpr("total", "inline(counts)")
+        rows.selectExpr(f"inline(array({sketches}))")
+        .selectExpr("column_name", "total", "inline(top) AS (value, count)")
         .where(f"value IS NOT NULL AND count >= total * {share:f}BD")
         .drop("total")
     )

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from pitchledger.functions.aggregates import named
 from pitchledger.functions.literals import identifier, struct_of
 from pitchledger.operators.skew import lookup
 from pitchledger.workspace import materialize
@@ -45,21 +46,17 @@ def one_edit_pairs(rows: DataFrame, key: str, text: str, *, within: Sequence[str
 
 def _linked_spellings(members: DataFrame) -> DataFrame:
     """(spelling, other), both ways, for texts that share a variant or are held by several rows."""
-    without_one = "xxhash64(block, overlay(text, '', position, 1))"
-    variants = (
-        members.groupBy("spelling", "block", "text")
-        .count()
-        .selectExpr(
-            "spelling",
-            "count > 1 AS is_shared",
-            "explode(array_distinct("
-            f"transform(sequence(1, length(text) + 1), position -> {without_one}))) AS variant",
-        )
+    spellings = members.groupBy("spelling", "block", "text").count()
+    variants = spellings.selectExpr("*", "explode(sequence(1, length(text) + 1)) AS at").selectExpr(
+        "spelling", "xxhash64(block, overlay(text, '', at, 1)) AS variant"
     )
-    others = variants.toDF("other", "other_is_shared", "variant")
-    return (
-        variants.join(others.hint("merge"), "variant")
-        .where("spelling != other OR (is_shared AND other_is_shared)")
-        .select("spelling", "other")
-        .distinct()
+    # Almost all variants belong to one text, and are dropped by this aggregate without a sort.
+    shared = (
+        variants.groupBy("variant")
+        .agg(*named(is_shared="min(spelling) != max(spelling)"))
+        .where("is_shared")
     )
+    met = variants.join(materialize(shared, "shared-variants"), "variant", "left_semi").distinct()
+    near = met.join(met.toDF("variant", "other"), "variant").where("spelling != other")
+    copies = spellings.where("count > 1").select("spelling", "spelling")
+    return near.select("spelling", "other").distinct().union(copies)

@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType
 
 from pitchledger.functions.aggregates import named, total
 from pitchledger.functions.literals import struct_of
+from pitchledger.operators.as_of import count_up_to
 from pitchledger.operators.keyed import join_on_keys
 from pitchledger.operators.skew import SAMPLE_SEED, HotKeys, find_hot_keys
 from pitchledger.workspace import materialize
@@ -24,7 +25,7 @@ MAX_BROADCAST_SLICES = 500_000
 # Every so many sampled rows make a cut, which evens out the sizes of the slices.
 SAMPLES_PER_CUT = 16
 
-# 0 for the rows of a whole group, and from 1 upwards along a hot group.
+# Counts upwards along a hot group, and is 0 throughout any other.
 _SLICE = "_slice"
 
 
@@ -51,8 +52,10 @@ class OrderedGroups:
         if not hot:
             return cls(rows.withColumn(_SLICE, F.lit(0)), keys, order, hot)
         rows = materialize(rows, "ordered-groups")
-        sliced = _assign_slices(rows, order, hot, *_sample_cuts(rows, order, hot))
-        return cls(sliced, keys, order, hot)
+        cuts, cut_count = _sample_cuts(rows, order, hot)
+        with_cuts = rows.withColumn("_cuts", F.when(F.expr(hot.condition), cuts))
+        sliced = count_up_to(with_cuts, _SLICE, "_cuts", struct_of(order), cut_count)
+        return cls(sliced.drop("_cuts"), keys, order, hot)
 
     @property
     def rows(self) -> DataFrame:
@@ -133,18 +136,3 @@ def _sample_cuts(rows: DataFrame, order: Sequence[str], hot: HotKeys) -> tuple[C
         .first()
     )
     return F.from_json(F.lit(cuts), ArrayType(positions.schema)), count
-
-
-def _assign_slices(
-    rows: DataFrame, order: Sequence[str], hot: HotKeys, cuts: Column, cut_count: int
-) -> DataFrame:
-    """Number each hot row by the cuts at or before it, with an unrolled binary search.
-
-    Do not filter on the number: Spark would inline every step of the search into the filter.
-    """
-    rows = rows.withColumns({_SLICE: F.expr(f"int({hot.condition})"), "_cuts": cuts})
-    for bit in reversed(range(cut_count.bit_length())):
-        step = 1 << bit
-        is_past = f"{_SLICE} > 0 AND get(_cuts, {_SLICE} + {step - 2}) <= {struct_of(order)}"
-        rows = rows.withColumn(_SLICE, F.expr(f"{_SLICE} + if({is_past}, {step}, 0)"))
-    return rows.drop("_cuts")

@@ -11,15 +11,15 @@ from pitchledger.functions.aggregates import named, total
 from pitchledger.functions.dates import season_of
 from pitchledger.functions.literals import literal
 from pitchledger.functions.numbers import flag
-from pitchledger.operators.joins import union_all
+from pitchledger.operators.as_of import as_of_join
 from pitchledger.operators.ordered import OrderedGroups
 from pitchledger.operators.skew import find_hot_keys, lookup
 from pitchledger.plans.cleaning import of_known_players
 from pitchledger.schema import STATS, TRANSFERS
 
 FORM_APPEARANCES = 5
-# 2^15 registers: a standard error of 0.6% in 32 KiB per sketch.
-SKETCH_PRECISION = 15
+# 2^14 registers: a standard error of 0.8% in 16 KiB per sketch.
+SKETCH_PRECISION = 14
 
 
 def dated_stats(stats: DataFrame, matches: DataFrame) -> DataFrame:
@@ -105,44 +105,29 @@ def totals_by_club_at_match(
     """Totals per player and the club that the player belonged to on the day of the match.
 
     That club is the last buyer up to that day; before the first transfer, its seller; and without
-    any dated transfer, the current club. This as-of join first reduces both sides to one row per
-    player and day, so the calendar bounds a player's window, whatever the number of rows.
+    any dated transfer, the current club.
     """
-    measures = ("appearances", "goals", "assists", "minutes")
-    match_days = (
-        dated_stats(stats, matches)
-        .groupBy("player_id", F.expr("match_date AS day"))
-        .agg(
-            *named(
-                appearances="count(*)",
-                goals="sum(goals)",
-                assists="sum(assists)",
-                minutes="sum(mins_played)",
-            )
-        )
+    transfer_days = transfers.groupBy("player_id", "trans_date").agg(
+        *named(seller="min_by(from_team_id, trans_id)", buyer="max_by(to_team_id, trans_id)")
     )
-    # Clubs are wrapped in structs, so that a null club differs from no transfer.
-    transfer_days = (
-        transfers.where("trans_date IS NOT NULL")
-        .groupBy("player_id", F.expr("trans_date AS day"))
-        .agg(
-            *named(
-                seller="struct(min_by(from_team_id, trans_id) AS team_id)",
-                buyer="struct(max_by(to_team_id, trans_id) AS team_id)",
-            )
-        )
+    appearances = as_of_join(
+        dated_stats(stats, matches),
+        transfer_days,
+        "player_id",
+        row_day="match_date",
+        event_day="trans_date",
+        spread_by="stat_id",
+    )
+    club = named(
+        has_moved="nvl(latest, next) IS NOT NULL",
+        club="if(latest IS NULL, next.seller, latest.buyer)",
     )
-    career = "PARTITION BY player_id ORDER BY day, appearances NULLS FIRST ROWS BETWEEN"
-    last_buyer = f"last(buyer, true) OVER ({career} UNBOUNDED PRECEDING AND CURRENT ROW)"
-    whole_career = f"{career} UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    first_seller = f"first(seller, true) OVER ({whole_career})"
+    sums = {"goals": total("goals"), "assists": total("assists"), "minutes": total("mins_played")}
     return (
-        union_all([match_days, transfer_days])
-        .selectExpr("player_id", *measures, f"coalesce({last_buyer}, {first_seller}) AS club")
-        .where("appearances IS NOT NULL")
-        .join(players.selectExpr("player_id", "team_id AS current_team_id"), "player_id")
-        .groupBy("player_id", F.expr("if(club IS NULL, current_team_id, club.team_id) AS team_id"))
-        .agg(*named(**{measure: total(measure) for measure in measures}))
+        appearances.groupBy("player_id", *club)
+        .agg(*named(appearances="count(*)", **sums))
+        .join(players.select("player_id", "team_id"), "player_id")
+        .selectExpr("player_id", "if(has_moved, club, team_id) AS team_id", "appearances", *sums)
     )
 
 

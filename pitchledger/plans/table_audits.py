@@ -106,14 +106,13 @@ def duplicate_players(players: DataFrame) -> DataFrame:
 
 
 def catch_all_ids(tables: Mapping[Table, DataFrame], share: float = 0.01) -> DataFrame:
-    """The ids that fill at least ``share`` of the non-null values of a referring column."""
+    """The ids that fill about ``share``, or more, of the non-null values of a referring column."""
     return union_all(
-        frequent_values(tables[table], column, share).selectExpr(
+        frequent_values(tables[table], columns, share).selectExpr(
             f"{literal(table.name)} AS table_name",
-            f"{literal(column)} AS column_name",
+            "column_name",
             "value AS id_value",
             "count AS estimated_rows",
         )
         for table, columns in CATCH_ALL_CANDIDATES.items()
-        for column in columns
     )

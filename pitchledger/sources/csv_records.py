@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.functions.aggregates import named
-from pitchledger.functions.csv_syntax import split_fields, unquote
+from pitchledger.functions.csv_syntax import split_fields, undouble_quotes
 from pitchledger.functions.fields import is_unreadable
 from pitchledger.functions.literals import literal, literals
 from pitchledger.operators.skew import lookup
@@ -17,6 +17,7 @@ from pitchledger.schema import TABLES, Table
 from pitchledger.workspace import materialize
 
 _FILE = ["folder", "file_name"]
+_IS_RECORD = "kind = 'record'"
 
 
 @dataclass(frozen=True)
@@ -44,8 +45,11 @@ class CsvScan:
 
     def records(self, table: Table) -> DataFrame:
         """The table's records as feed lines, with ``folder`` and ``line_id``."""
-        rows = self.lines.where(f"file_name = {literal(table.file_name)} AND kind = 'record'")
-        fields = (f"field_{slot} AS {field.feed_name}" for slot, field in enumerate(table.fields))
+        rows = self.lines.where(f"file_name = {literal(table.file_name)} AND {_IS_RECORD}")
+        fields = (
+            f"{undouble_quotes(f'field_{slot}')} AS {field.feed_name}"
+            for slot, field in enumerate(table.fields)
+        )
         return rows.selectExpr("folder", "line_id", *fields)
 
     def broken_lines(self) -> DataFrame:
@@ -55,37 +59,29 @@ class CsvScan:
     def file_check(self) -> DataFrame:
         """Per file: how its header differs from the schema, and how its lines and fields fare."""
         counts = {
-            "records": "count_if(kind = 'record')",
+            "records": f"count_if({_IS_RECORD})",
             "empty_lines": "count_if(kind = 'empty')",
             "broken_lines": "count_if(kind = 'broken')",
             "short_records": "count_if(is_short)",
+            "unreadable_fields": "sum(faults)",
         }
-        # One aggregate per field keeps the generated methods small enough for the JIT compiler.
-        faults = {
-            f"{table.name}_{slot}": f"count_if(file_name = {literal(table.file_name)}"
-            f" AND {is_unreadable(f'field_{slot}', field.type)})"
-            for table in self.tables
-            for slot, field in enumerate(table.fields)
-            if field.type != "string"
-        }
-        per_file = self.lines.groupBy(*_FILE).agg(*named(**counts, **faults))
+        faults = f"if({_IS_RECORD}, {_count_unreadable(self.tables)}, 0) AS faults"
+        per_file = self.lines.selectExpr("*", faults).groupBy(*_FILE).agg(*named(**counts))
         return self.headers.join(per_file, _FILE, "left").selectExpr(
             *_FILE,
             "array_join(array_except(expected, names), ',') AS missing_columns",
             "size(names) - size(array_intersect(expected, names)) AS extra_columns",
             *(f"nvl({name}, 0) AS {name}" for name in counts),
-            f"nvl({' + '.join(faults)}, 0) AS unreadable_fields",
         )
 
 
 def _read_headers(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """Each file's first line: its ``names``, and the position of every expected name or -1."""
     first_ids = lines.groupBy(*_FILE).agg(F.expr("min(line_id) AS line_id"))
-    names = f"transform({split_fields('line_text')}, name -> {unquote('name')})"
     headers = lines.join(first_ids, [*_FILE, "line_id"], "left_semi").selectExpr(
         *_FILE,
         "line_id AS header_id",
-        f"coalesce({names}, array()) AS names",
+        f"coalesce({split_fields('line_text')}, array()) AS names",
         f"{_by_file_name(tables, lambda table: f'array({literals(table.headers)})')} AS expected",
     )
     return headers.selectExpr(
@@ -107,21 +103,30 @@ def _bind_lines(lines: DataFrame, headers: DataFrame, tables: Sequence[Table]) -
                 WHEN array_size(fields) <= width THEN 'record'
                 ELSE 'broken' END AS kind""",
     )
-    slots = range(max(len(table.fields) for table in tables))
     return classified.selectExpr(
         *_FILE,
         "line_id",
         "kind",
-        "kind = 'record' AND array_size(fields) < width AS is_short",
+        f"{_IS_RECORD} AND array_size(fields) < width AS is_short",
         "if(kind = 'broken', line_text, NULL) AS broken_text",
-        *(
-            f"if(kind = 'record', {unquote(f'get(fields, get(positions, {slot}))')}, NULL)"
-            f" AS field_{slot}"
-            for slot in slots
-        ),
+        *(f"get(fields, get(positions, {slot})) AS field_{slot}" for slot in _slots(tables)),
     )
 
 
+def _count_unreadable(tables: Sequence[Table]) -> str:
+    """A loop over the fields: written out singly, the checks are too long to be JIT-compiled."""
+    types = sorted({field.type for table in tables for field in table.fields})
+    checks = " ".join(f"WHEN '{each}' THEN {is_unreadable('text', each)}" for each in types)
+    texts = ", ".join(f"field_{slot}" for slot in _slots(tables))
+    declared = _by_file_name(tables, lambda t: f"array({literals(f.type for f in t.fields)})")
+    faults = f"zip_with(array({texts}), {declared}, (text, type) -> CASE type {checks} END)"
+    return f"size(filter({faults}, is_fault -> is_fault))"
+
+
+def _slots(tables: Sequence[Table]) -> range:
+    return range(max(len(table.fields) for table in tables))
+
+
 def _by_file_name(tables: Sequence[Table], expression: Callable[[Table], str]) -> str:
     branches = " ".join(f"WHEN {literal(t.file_name)} THEN {expression(t)}" for t in tables)
     return f"CASE file_name {branches} END"

@@ -30,7 +30,7 @@ class LiveTotals:
     measures: dict[str, str]
 
     def __init__(self, table: Table, opening: str | None):
-        self._rows = LatestRows(table, opening)
+        self._rows = LatestRows(table, opening, returns_replaced=True)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Each row once for every group that it counts for, with that ``group`` column."""

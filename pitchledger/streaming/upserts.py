@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from pitchledger.functions.aggregates import named
 from pitchledger.functions.literals import struct_of
+from pitchledger.operators.joins import union_all
 from pitchledger.schema import Table
 from pitchledger.sources.feeds import ARRIVAL_ORDER, typed_lines
 from pitchledger.sources.store import Transaction
@@ -20,10 +21,12 @@ class LatestRows:
 
     Both are stored with the row, so a late line of an older delivery replaces nothing. The table
     starts as the Parquet table at ``opening``, whose rows are older than any line, or else empty.
+    A batch reads only the stored keys and their arrival, unless ``returns_replaced`` is set.
     """
 
     table: Table
     opening: str | None = None
+    returns_replaced: bool = False
 
     @property
     def name(self) -> str:
@@ -37,10 +40,12 @@ class LatestRows:
         """The future gives the rows that were merged, each with the row it ``replaced``, if any."""
         key, columns = self.table.key, [*self.table.columns, *ARRIVAL_ORDER]
         typed = typed_lines(lines, self.table)
-        held = changes.read(self.name, only=typed.select(key)).selectExpr("*", "true AS is_held")
+        held = changes.read(self.name, only=typed.select(key))
+        if not self.returns_replaced:
+            held = held.select(key, *ARRIVAL_ORDER).where("line_id IS NOT NULL")
         row = struct_of(columns)
         contest = (
-            held.union(typed.selectExpr(*columns, "false"))
+            union_all([typed, held.selectExpr("*", "true AS is_held")])
             .groupBy(key)
             .agg(
                 *named(

@@ -9,8 +9,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from pitchledger.jobs import analytics, models
+from pitchledger.jobs import analytics, audits, models
 from pitchledger.plans import careers, forecasts, scouting, transfers
+from pitchledger.plans.table_audits import CATCH_ALL_CANDIDATES
 from pitchledger.sources.deliveries import DataFolder
 from tests.support.frames import bag, duckdb_query, ordered, write_folder
 
@@ -85,6 +86,18 @@ def test_fee_quantiles_of_small_groups_are_exact(spark, sample):
     assert bag(analytics.approx_fee_quantiles(spark, sample.location)) == bag(expected)
 
 
+def test_catch_all_ids_are_found_and_counted_closely(spark, sample):
+    found = {row[:3]: row[3] for row in ordered(audits.approx_heavy_keys(spark, sample.location))}
+    for table, columns in CATCH_ALL_CANDIDATES.items():
+        for column in columns:
+            counts = sample.stored(table).toPandas()[column].value_counts()
+            for value, count in counts[counts >= 0.005 * counts.sum()].items():
+                estimate = found.pop((table.name, column, value), None)
+                if estimate or count >= 0.01 * counts.sum():
+                    assert estimate == pytest.approx(count, abs=0.005 * counts.sum())
+    assert not found
+
+
 def test_similar_players_are_the_nearest_of_their_position(spark, sample, figures):
     found = models.similar_players(spark, sample.location).toPandas()
     distances = found.sort_values("distance").groupby("player_id").distance.agg(list).to_dict()

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pitchledger.operators.as_of import as_of_join
 from pitchledger.operators.frequent import frequent_values
 from pitchledger.operators.ordered import OrderedGroups
 from pitchledger.operators.ranking import rank_descending, top_with_ties
@@ -106,7 +107,21 @@ def test_the_top_keeps_all_ties_and_no_nulls(spark):
     assert top_with_ties(rows.where("value IS NULL"), "value").isEmpty()
 
 
-def test_frequent_values_are_exact_at_the_threshold(spark):
-    value = "CASE WHEN id < 100 THEN -1 WHEN id < 199 THEN -2 WHEN id < 10000 THEN id END AS value"
-    rows = spark.range(50_000).repartition(5).selectExpr(value)
-    assert bag(frequent_values(rows, "value", 0.01)) == bag([(-1, 100)])
+def test_a_value_at_the_threshold_is_frequent_however_many_nulls_there_are(spark):
+    value = "CASE WHEN id < 1000 THEN -1 WHEN id < 1499 THEN -2 WHEN id < 100000 THEN id END AS x"
+    rows = spark.range(500_000).repartition(5).selectExpr("id", value)
+    [(column, found, count)] = frequent_values(rows, ["id", "x"], 0.01).collect()
+    assert (column, found) == ("x", -1) and 1000 <= count <= 1200
+
+
+@pytest.mark.usefixtures("shuffled_joins")
+def test_an_as_of_join_finds_the_events_around_each_day(spark):
+    rows = skewed(spark).selectExpr("id", "key", "int(id div 3) AS day")
+    events = spark.range(5, 3000, 5).selectExpr("7L AS key", "int(id) AS since")
+    joined = as_of_join(rows, events, "key", row_day="day", event_day="since", spread_by="id")
+    expected = rows.selectExpr(
+        "id",
+        "if(key = 7 AND day >= 5, least(day - day % 5, 2995), NULL)",
+        "if(key = 7 AND day < 2995, day - day % 5 + 5, NULL)",
+    )
+    assert bag(joined.selectExpr("id", "latest.since AS a", "next.since AS b")) == bag(expected)
