@@ -7,12 +7,12 @@ import json
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime
-from importlib import import_module
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from pitchledger.jobs.adhoc import run_statements
+from pitchledger.jobs.catalog import all_jobs
 from pitchledger.jobs.database import mirror_refresh
 from pitchledger.jobs.reports import save_reports
 from pitchledger.plans.reports import REPORTS
@@ -86,8 +86,7 @@ def tables(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one job over a data folder, and show or save its result."""
-    module, _, name = options.job.rpartition(".")
-    job = getattr(import_module(f"{__package__}.jobs.{module}"), name)
+    name, job = options.job, all_jobs()[options.job]
     given = {"store_dir": options.store, "out_dir": options.output, "as_of": options.as_of}
     result = job(spark, options.data, **{key: value for key, value in given.items() if value})
     if options.results:
@@ -138,5 +137,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--properties", type=Path, help="JSON file of connection properties")
     add(tables, ["store"]).add_argument("--unused", action="store_true")
     sub = add(run, ["data"], ["store", "output", "results", "as-of"])
-    sub.add_argument("job", help="module and function, such as audits.dangling_references")
+    jobs = all_jobs()
+    sub.add_argument("job", choices=jobs, metavar="job")
+    sub.formatter_class = argparse.RawDescriptionHelpFormatter
+    sub.epilog = "\n".join(f"{name}: {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
     return parser

@@ -12,55 +12,89 @@ from pitchledger.sources.deliveries import DataFolder
 
 
 def player_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Career goals and minutes after each appearance, with recent form."""
+    """Each player's career so far at every appearance, for progress charts and milestones.
+
+    Appearances of known players in dated matches are taken by date, then stat id. ``last5_goals``
+    covers the appearance and the four before it.
+    """
     data = DataFolder(spark, data_dir)
     return careers.running_totals(data.stats, data.players, data.matches)
 
 
 def season_top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best scorers of each season, with ties."""
+    """Each season's scoring chart, down to tenth place.
+
+    Seasons start on 1 July. Players with equal totals share a place, so a chart can have more than
+    ten rows.
+    """
     data = DataFolder(spark, data_dir)
     return careers.season_top_scorers(data.stats, data.players, data.matches)
 
 
 def club_spells(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Each player's spells at clubs, with breaks in the chain of transfers flagged."""
+    """The time that each transfer keeps a player at the buying club.
+
+    The latest spell is still open, and is measured up to ``as_of``. ``chain_break`` points to a
+    missing transfer: the next one names a different club as the seller.
+    """
     data = DataFolder(spark, data_dir)
     return careers.club_spells(data.transfers, data.players, as_of)
 
 
 def totals_by_club_at_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Players' totals credited to their club on the match day, rather than to today's club."""
+    """What each player did for each club.
+
+    The summary credits a whole career to the current club. Here the transfers decide, for every
+    match day, which club an appearance belongs to.
+    """
     data = DataFolder(spark, data_dir)
     return careers.totals_by_club_at_match(data.stats, data.players, data.matches, data.transfers)
 
 
 def approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated different players in each month, and in the twelve months up to it."""
+    """The size of the playing population, per month and per rolling year.
+
+    The player counts are estimates, typically within 1%; ``stat_rows`` is exact. Unknown player
+    ids count too.
+    """
     data = DataFolder(spark, data_dir)
     return careers.active_players(data.stats, data.matches)
 
 
 def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """League tables for each season and country."""
+    """The table of every country and season, with three points for a win and one for a draw.
+
+    Only matches with a date and both scores count. Teams level on points, goal difference and
+    goals scored share a place.
+    """
     data = DataFolder(spark, data_dir)
     return matches.season_standings(data.matches, data.teams)
 
 
 def team_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's longest runs of wins, unbeaten matches and clean sheets, and its latest form."""
+    """Per team, the record runs of wins, of matches unbeaten and of clean sheets.
+
+    Runs carry on across seasons. ``recent_form`` spells the last five results, oldest first, as in
+    'WDLWW'.
+    """
     data = DataFolder(spark, data_dir)
     return matches.team_streaks(data.matches, data.teams)
 
 
 def team_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Teams rated by their results and the strength of their opponents, month by month."""
+    """A strength for every team that, unlike points, allows for whom it has played.
+
+    Teams start at 1500, and a team without a counted match stays there.
+    """
     data = DataFolder(spark, data_dir)
     return matches.elo_ratings(data.matches, data.teams)
 
 
 def referee_discipline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cards per referee, from the cleaned stats."""
+    """How strict each referee is: matches, cards shown and cards per match.
+
+    Cards are those of known players, after repair. Matches without stats still count.
+    """
     data = DataFolder(spark, data_dir)
     return matches.referee_discipline(data.matches, data.stats, data.players)
 
@@ -68,42 +102,65 @@ def referee_discipline(spark: SparkSession, data_dir: str) -> DataFrame:
 def squad_value_subtotals(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Squad size, market value and expiring contracts by team, by country and overall."""
+    """The squad planner's overview, at the levels 'team', 'country' and 'all'.
+
+    ``expiring`` counts the players whose term ends within a year of ``as_of``.
+    """
     data = DataFolder(spark, data_dir)
     return squads.value_subtotals(data.players, data.teams, as_of)
 
 
 def team_transfer_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each club spent and received, as buyer and as seller."""
+    """Every club's transfer account: signings, departures, fees paid and fees received.
+
+    Undisclosed fees count as a deal but add no money. Transfers of unknown players are left out.
+    """
     data = DataFolder(spark, data_dir)
     return transfers.team_balance(data.transfers, data.players, data.teams)
 
 
 def country_transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Players and money moving between countries in each year."""
+    """The trade in players between each pair of countries, year by year.
+
+    Domestic moves are included. An unknown club's country, like an undated deal's year, is null.
+    """
     data = DataFolder(spark, data_dir)
     return transfers.country_flows(data.transfers, data.players, data.teams)
 
 
 def record_fee_progression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history of the transfer record: each deal that beat all earlier fees."""
+    """The deals that broke the transfer record, each with the record that it broke.
+
+    Matching an earlier record does not count, but deals tied on the same day all do.
+    """
     data = DataFolder(spark, data_dir)
     return transfers.record_progression(data.transfers, data.players)
 
 
 def approx_fee_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated typical and extreme fees for each year and buying country."""
+    """What clubs of each country pay in a year: the median, 90th and 99th percentile fee.
+
+    Free, undisclosed and undated deals are left out. In a large group the percentiles are
+    estimates, within about 0.1% in rank.
+    """
     data = DataFolder(spark, data_dir)
     return transfers.fee_quantiles(data.transfers, data.teams)
 
 
 def transfer_markets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clubs grouped into markets that paid transfers link, directly or through other clubs."""
+    """The separate trading circles among the clubs.
+
+    A paid transfer links its two clubs, and a market is everything that links can reach. It is
+    named by its lowest team id.
+    """
     data = DataFolder(spark, data_dir)
     return transfers.transfer_markets(data.transfers, data.teams)
 
 
 def club_transfer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clubs scored by how strongly they draw players from other sought-after clubs."""
+    """Every club's pull in the transfer market, as a PageRank score.
+
+    Signing from a club that is itself in demand counts for more. The scores add up to 1.
+    """
     data = DataFolder(spark, data_dir)
     return transfers.club_rank(data.transfers, data.teams)

@@ -12,7 +12,11 @@ from pitchledger.sources.store import TableStore
 
 
 def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing, unreadable and distinct values for every column of every delivered extract."""
+    """The state of each column in each delivery, which shows when an office's export has changed.
+
+    It counts lines, missing and unreadable fields, and distinct typed values. Incomplete
+    deliveries are included.
+    """
     return feed_audits.field_profile(DataFolder(spark, data_dir).all_feeds())
 
 
@@ -31,17 +35,27 @@ def delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_feed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every spelling of a date in the feeds, with the form it has and the day it means."""
+    """How each distinct date text in the feeds is read, and how many lines use it.
+
+    This shows which spellings are in use, and which texts are lost as 'missing' or 'unreadable'.
+    """
     return feed_audits.date_spellings(DataFolder(spark, data_dir).all_feeds())
 
 
 def repeated_delivery_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys that come more than once in one extract, and whether their lines disagree."""
+    """The keys for which one extract has several lines, of which the upsert keeps only the last.
+
+    ``versions`` is 1 for harmless repeats. A higher number means that the lines conflict.
+    """
     return feed_audits.repeated_keys(DataFolder(spark, data_dir).all_feeds())
 
 
 def upsert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run: the keys that the complete deliveries would add, change or leave, per table."""
+    """What a refresh would do to each table, before anything is written.
+
+    Keys count as new, changed, unchanged or undelivered by their last complete line. Orphans are
+    not set aside here.
+    """
     data = DataFolder(spark, data_dir)
     return union_all(
         feed_audits.upsert_preview(table, data.stored(table), data.delivered(table))
@@ -50,7 +64,11 @@ def upsert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_player_readmission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stat lines that came before their player, and the delivery from which each could enter."""
+    """The stat lines that were sent too early, and are worth asking for again.
+
+    Their player was not known at the time. ``admitted_delivery_id`` is the delivery that brought
+    the player, or null if none has.
+    """
     data = DataFolder(spark, data_dir)
     stat_lines, player_lines = data.typed_feed(STATS), data.typed_feed(PLAYERS)
     return feed_audits.early_stat_lines(stat_lines, data.players, player_lines)
@@ -65,26 +83,46 @@ def stored_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Team and match ids that point to nothing. The refresh only checks player ids."""
+    """Every team or match id in the stored tables that points to nothing.
+
+    The refresh checks player ids only, so such rows stay, and drop out of reports unnoticed. A
+    null id is no fault.
+    """
     return table_audits.dangling_references(DataFolder(spark, data_dir).all_stored())
 
 
 def duplicate_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Players entered twice for one match under different stat ids, which no upsert can see."""
+    """The players who have more than one stat row for a match.
+
+    The rows have different ids, so the upsert keeps them all. The surplus is what all but the last
+    add to the player's totals.
+    """
     return table_audits.duplicate_appearances(DataFolder(spark, data_dir).stats)
 
 
 def score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Matches whose score disagrees with the goals in the cleaned stats."""
+    """The matches in which the players' goals do not add up to the score.
+
+    A positive ``difference`` means that too many goals are credited. Only known players' stats
+    count.
+    """
     data = DataFolder(spark, data_dir)
     return table_audits.score_reconciliation(data.matches, data.stats, data.players)
 
 
 def duplicate_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of player ids that are probably one person registered twice."""
+    """Likely double registrations, as pairs of player ids for someone to review.
+
+    The two share a birthdate and a nationality, and their names differ by at most one character,
+    apart from case and surrounding spaces.
+    """
     return table_audits.duplicate_players(DataFolder(spark, data_dir).players)
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch-all ids: those that fill about 1% or more of a column that refers to another table."""
+    """The ids that fill about 1% or more of a column that refers to another table.
+
+    They are usually stand-ins, such as one player for every unidentified appearance, and they
+    distort totals. Row counts are close estimates.
+    """
     return table_audits.catch_all_ids(DataFolder(spark, data_dir).all_stored())

@@ -49,7 +49,11 @@ def oversized_teams(
 
 
 def repair_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stats, with impossible card counts repaired."""
+    """All stats, orphans included, with card counts that a match allows.
+
+    Red cards are capped at 1 and yellow ones at 2, and two yellow cards imply a red one. Nulls
+    otherwise stay null.
+    """
     return cleaning.repair_cards(DataFolder(spark, data_dir).stats)
 
 

@@ -43,12 +43,20 @@ def scan_csv(spark: SparkSession, data_dir: str, table: Table, out_dir: str | No
 
 
 def csv_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per CSV file, the faults of its header, lines and fields, so it can be sent back unloaded."""
+    """A verdict on each CSV file, so that a bad one can be sent back before it is loaded.
+
+    It names the missing headers, and counts surplus headers, records, short records, empty and
+    broken lines, and unreadable fields.
+    """
     return CsvScan.of(DataFolder(spark, data_dir).csv_lines()).file_check()
 
 
 def csv_export_teams(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the teams as an extract, ``teams_csv``, and return them as read back from it."""
+    """Export the teams under their delivery headers, and return them as read back.
+
+    The table ``teams_csv`` replaces any earlier export. Text survives unchanged, unless it is
+    empty or a token for a missing value.
+    """
     output = TableStore(spark, out_dir)
     with output.transaction() as changes:
         changes.export_csv("teams_csv", to_extract(DataFolder(spark, data_dir).teams, TEAMS))

@@ -59,7 +59,9 @@ def players_ever_transferred(spark: SparkSession, data_dir: str) -> DataFrame:
 def players_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """All players from the most valuable down. Those still to be valued come first."""
     players = DataFolder(spark, data_dir).players.select("player_id", "player_name", "market_value")
-    return players.orderBy(F.desc_nulls_first("market_value"), F.asc_nulls_last("player_name"))
+    return players.orderBy(
+        F.desc_nulls_first("market_value"), F.asc_nulls_last("player_name"), "player_id"
+    )
 
 
 def most_valuable_players(spark: SparkSession, data_dir: str) -> DataFrame:

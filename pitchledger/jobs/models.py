@@ -12,13 +12,21 @@ from pitchledger.sources.deliveries import DataFolder
 
 
 def similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each regular player, the five of the same position with the most similar record."""
+    """Possible replacements for each regular: the five most alike in the same position.
+
+    A regular has played more than 300 minutes. Likeness is the distance in goals and assists per
+    90 minutes and in the share of a match usually played.
+    """
     data = DataFolder(spark, data_dir)
     return scouting.similar_players(data.stats, data.players)
 
 
 def player_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regular players in five playing styles, by their rates of goals, assists and cards."""
+    """A style, numbered 0 to 4, for each player with more than 300 minutes.
+
+    Styles group players whose goals, assists and yellow cards per 90 minutes are alike. The
+    numbers carry no meaning, and can change when the data does.
+    """
     data = DataFolder(spark, data_dir)
     return scouting.style_clusters(data.stats, data.players)
 
@@ -26,7 +34,11 @@ def player_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_value_model(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """An estimate beside each market value, to fill missing ones and to spot doubtful ones."""
+    """What each player should be worth, given position, age and record.
+
+    The estimate stands beside the recorded value. It can stand in for a missing one, and a wide
+    gap marks a value worth checking.
+    """
     data = DataFolder(spark, data_dir)
     return scouting.estimated_values(data.players, data.stats, as_of)
 
@@ -34,5 +46,8 @@ def market_value_model(
 def match_outcome_model(
     spark: SparkSession, data_dir: str, season_start: date = forecasts.CURRENT_SEASON_START
 ) -> DataFrame:
-    """Win, draw and loss chances for the current season, learnt from the seasons before it."""
+    """The chances of a home win, a draw and an away win in each match from ``season_start`` on.
+
+    Only earlier matches are learnt from, so the ``outcome`` column is a fair test of the chances.
+    """
     return forecasts.outcome_chances(DataFolder(spark, data_dir).matches, season_start)

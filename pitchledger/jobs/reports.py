@@ -17,42 +17,67 @@ from pitchledger.sources.views import register_views
 
 
 def top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All players tied for the most goals."""
+    """The league's leading scorer, or all who share the lead.
+
+    Only known players count, and one whose goals are all unknown has no total.
+    """
     return run_report_over(DataFolder(spark, data_dir).stored, "top_scorers")
 
 
 def top_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All players tied for the most goals plus assists."""
+    """The player with the most goals and assists together, or all who share the lead.
+
+    A player needs at least one known value of each to have a total.
+    """
     return run_report_over(DataFolder(spark, data_dir).stored, "top_contributors")
 
 
 def most_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All players tied for the most minutes played."""
+    """The player who has been on the pitch longest, or all who share the lead.
+
+    The report has no id column, so tied namesakes give equal rows.
+    """
     return run_report_over(DataFolder(spark, data_dir).stored, "most_minutes")
 
 
 def minutes_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many players, and what share, played over 300 minutes or not."""
+    """One row that divides the players into those above 300 minutes and the rest.
+
+    Players without stats are among the rest. The percentages are null if there are no players.
+    """
     return run_report_over(DataFolder(spark, data_dir).stored, "minutes_split")
 
 
 def team_average_age(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """The mean age of the squad for each team name, oldest first."""
+    """The squads from the oldest to the youngest, by mean completed years on ``as_of``.
+
+    Teams that share a name count as one. A squad without any birthdate has no mean, and comes
+    first.
+    """
     return run_report_over(DataFolder(spark, data_dir).stored, "team_average_age", as_of)
 
 
 def team_wins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Home and away wins of each team, most home wins first."""
+    """The teams by their home wins and then their away wins.
+
+    Teams that share a name stay apart, and teams without a match are left out.
+    """
     return run_report_over(DataFolder(spark, data_dir).stored, "team_wins")
 
 
 def record_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All transfers at the highest fee, with the player and both clubs."""
+    """The most expensive transfer, or all that share the fee, in order of the player's name.
+
+    Deals of unknown players do not count. An unknown club has neither id nor name.
+    """
     return run_report_over(DataFolder(spark, data_dir).stored, "record_transfers")
 
 
 def team_clean_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Matches without a goal conceded for each team name, most first."""
+    """The teams by the number of matches in which the opponent did not score.
+
+    Teams that share a name count as one, and a goalless draw credits both sides.
+    """
     return run_report_over(DataFolder(spark, data_dir).stored, "team_clean_sheets")
 
 

@@ -21,6 +21,7 @@ from pitchledger.sources.store import TableStore
 from pitchledger.streaming.club_changes import ClubChanges
 from pitchledger.streaming.landing import Landing, replay
 from pitchledger.streaming.markers import refresh_on_markers
+from pitchledger.streaming.progress import DeliveryProgress
 from pitchledger.streaming.runner import LiveTable, keep_current
 from pitchledger.streaming.stat_lines import StatErrors, StatsWithMatches
 from pitchledger.streaming.totals import OversizedTeams, PlayerTotals, TeamResults
@@ -60,7 +61,11 @@ def stream_refresh(
 def stream_upsert_stats(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """The keyed stats table, kept current as stat lines arrive."""
+    """The stats table, following the stat lines as they land.
+
+    A line of a later delivery always beats one of an earlier delivery, in whatever order they
+    come. Nothing is checked or repaired.
+    """
     data = DataFolder(spark, data_dir)
     stats = LatestRows(STATS, data.opening_table(STATS))
     return _backfill(stats, data, [STATS], store_dir).selectExpr(*STATS.columns)
@@ -87,7 +92,11 @@ def stream_stat_errors(
 def stream_player_totals(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Live totals over arriving stat lines, in which a correction replaces what it corrects."""
+    """Running totals per player, over the stat lines alone.
+
+    Each stat counts in its latest version, so a correction can lower a total, withdraw a hat-trick
+    or move the stat to another player.
+    """
     totals = _backfill(PlayerTotals(), DataFolder(spark, data_dir), [STATS], store_dir)
     return totals.selectExpr(
         "player_id",
@@ -102,7 +111,10 @@ def stream_player_totals(
 def stream_team_results(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Live wins and clean sheets per team, as results and corrections arrive."""
+    """Running wins and clean sheets per known team, from the stored matches on.
+
+    A corrected result takes back what the earlier one counted.
+    """
     data = DataFolder(spark, data_dir)
     results = TeamResults(data.teams, data.opening_table(MATCHES))
     return _backfill(results, data, [MATCHES], store_dir).drop("row_count")
@@ -111,7 +123,10 @@ def stream_team_results(
 def stream_oversized_teams(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """The list of teams with more than 11 players, kept current as player lines arrive."""
+    """The known teams that have more than 11 players, following the player lines as they land.
+
+    A team leaves the list again when its squad shrinks.
+    """
     data = DataFolder(spark, data_dir)
     oversized = OversizedTeams(data.teams, data.opening_table(PLAYERS))
     return _backfill(oversized, data, [PLAYERS], store_dir)
@@ -120,7 +135,11 @@ def stream_oversized_teams(
 def stream_club_changes(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Players changing club, detected from snapshots that may arrive out of order."""
+    """Each move of a player from one club to another between two snapshots.
+
+    Snapshots are compared in delivery order, even if they land in another. A player's first
+    snapshot is no move.
+    """
     return _backfill(ClubChanges(), DataFolder(spark, data_dir), [PLAYERS], store_dir)
 
 
@@ -133,6 +152,18 @@ def stream_stats_with_matches(
     return _backfill(pairs, data, [STATS, MATCHES], store_dir, pairs.combine)
 
 
+def stream_delivery_progress(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Per feed and delivery, the lines that have landed and how many of them are faulty.
+
+    An office can thus be told of a bad extract while its delivery is still coming in.
+    """
+    progress = DeliveryProgress()
+    data = DataFolder(spark, data_dir)
+    return _backfill(progress, data, progress.tables, store_dir, progress.combine)
+
+
 def _backfill(
     live: LiveTable,
     data: DataFolder,

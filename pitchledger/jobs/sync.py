@@ -9,17 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchledger.functions.literals import literal
 from pitchledger.operators.keyed import upsert
 from pitchledger.plans import incremental, player_changes
+from pitchledger.plans.cleaning import oversized_teams
 from pitchledger.plans.runs import Run
 from pitchledger.refresh import Audit, Refresh
 from pitchledger.schema import MATCHES, PLAYERS, STATS, TEAMS, TRANSFERS, Table
 from pitchledger.sources.deliveries import DataFolder
 from pitchledger.sources.feeds import ARRIVAL_ORDER, typed_lines
 from pitchledger.sources.store import TableStore
-from pitchledger.workspace import materialize
+from pitchledger.workspace import materialize, scratch_scope
 
 
 def upsert_players(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Merge all player lines, marked or not, into the stored players. Nobody is removed."""
+    """Merge all player lines, marked or not, into the stored players, and return them.
+
+    A player's last line gives the whole row, and nobody is removed. The old table stays readable
+    until the new one is committed.
+    """
     data, store = DataFolder(spark, data_dir), TableStore(spark, store_dir)
     with store.transaction() as changes:
         changes.declare(PLAYERS.name, PLAYERS.schema, data.opening_table(PLAYERS))
@@ -41,6 +46,10 @@ def sync_cleaned_teams(
 ) -> DataFrame:
     """Upsert teams and players; return the teams, with a reason where the squad is too large."""
     store, output = _sync(spark, data_dir, store_dir, out_dir, [TEAMS, PLAYERS])
+    if store.latest().position is None:
+        # No delivery is complete yet, so no run has checked the squads.
+        teams, players = store.read(TEAMS.name), store.read(PLAYERS.name)
+        store.replace(teams_errors=oversized_teams(teams, players))
     reasons = store.read(TEAMS.errors_name).select("team_id", "reason")
     return output.read(TEAMS.cleaned_name).join(reasons, "team_id", "left")
 
@@ -88,13 +97,20 @@ def archive_transfer_lines(
 
 
 def player_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every player, for looking up a player as of any delivery."""
+    """Each distinct state that a player has had, for looking the player up as of any delivery.
+
+    A version holds from ``valid_from`` (null for the stored row) until ``valid_to`` (null for the
+    current one). Being left out of a delivery ends no version.
+    """
     data = DataFolder(spark, data_dir)
     return player_changes.player_versions(data.players, data.delivered(PLAYERS))
 
 
 def player_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per delivery and player column, how many values it fills, clears or alters."""
+    """Per delivery and player column, how many values it fills in, blanks out or overwrites.
+
+    A sudden rise in ``cleared`` is the usual sign of a damaged snapshot.
+    """
     data = DataFolder(spark, data_dir)
     return player_changes.field_changes(data.players, data.delivered(PLAYERS), data.markers())
 
@@ -118,6 +134,7 @@ def _typed_lines_of(data: DataFolder, run: Run, table: Table) -> DataFrame:
     return typed_lines(data.extracts(run.delivery_ids, [table]).lines[table], table)
 
 
+@scratch_scope()
 def _merge_totals(store: TableStore, lines: DataFrame, run: Run) -> None:
     """Work out the whole run's changes in one pass, then commit them delivery by delivery."""
     touched = store.read(STATS.name, only=lines.select(STATS.key))

@@ -2,7 +2,8 @@
 
 Every report aggregates its large table by id before it joins names, so a hot id costs no more
 than any other. Every report on stats or transfers also joins the players itself, and none looks
-at cards, so the results are the same over raw tables.
+at cards, so the results are the same over raw tables. Sorts end in a unique column, which makes
+them repeatable and lets Spark spread a large tie over several tasks.
 """
 
 from __future__ import annotations

@@ -10,7 +10,7 @@ WITH record AS (
     SEMI JOIN cleaned_players USING (player_id)
 ),
 deals AS (
-    SELECT player_id, from_team_id AS seller_id, to_team_id AS buyer_id, trans_fee
+    SELECT trans_id, player_id, from_team_id AS seller_id, to_team_id AS buyer_id, trans_fee
     FROM cleaned_transfer_history
     WHERE trans_fee = (SELECT fee FROM record)
 )
@@ -25,4 +25,4 @@ FROM deals
 JOIN cleaned_players USING (player_id)
 LEFT JOIN cleaned_teams AS seller ON seller.team_id = seller_id
 LEFT JOIN cleaned_teams AS buyer ON buyer.team_id = buyer_id
-ORDER BY player_name NULLS LAST
+ORDER BY player_name NULLS LAST, trans_id

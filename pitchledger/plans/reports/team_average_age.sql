@@ -17,4 +17,4 @@ SELECT
 FROM squads
 JOIN cleaned_teams USING (team_id)
 GROUP BY team_name
-ORDER BY average_age DESC NULLS FIRST
+ORDER BY average_age DESC NULLS FIRST, team_name

@@ -17,4 +17,4 @@ SELECT team_name, sum(clean_sheets) AS clean_sheets
 FROM per_team
 JOIN cleaned_teams USING (team_id)
 GROUP BY team_name
-ORDER BY clean_sheets DESC
+ORDER BY clean_sheets DESC, team_name

@@ -16,4 +16,4 @@ wins AS (
 SELECT team_name, totalhomewins, totalawaywins
 FROM wins
 JOIN cleaned_teams USING (team_id)
-ORDER BY totalhomewins DESC, totalawaywins DESC
+ORDER BY totalhomewins DESC, totalawaywins DESC, team_id

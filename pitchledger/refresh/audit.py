@@ -79,7 +79,7 @@ class AuditTrail:
             Audit.HISTORY: lambda: audit_trail.players_history(raw.timeline(PLAYERS), run),
             Audit.LOG: log,
             Audit.COUNTS: lambda: audit_trail.record_counts(raw.timeline, extracts.lines, run),
-            Audit.UNREADABLE: lambda: unreadable_report(extracts.lines),
+            Audit.UNREADABLE: lambda: _in_few_files(unreadable_report(extracts.lines)),
             Audit.BROKEN_LINES: extracts.broken_lines,
         }
         for part, (name, _) in self._appended.items():
@@ -95,6 +95,11 @@ class AuditTrail:
             rows = audit_trail.errors(table, raw.timeline, run, self._squad_limit)
             is_last = f"delivery_id = {literal(run.last)}"
             part = f"if({is_last}, '{table.errors_name}', 'delivery_' || delivery_id) AS part"
-            return rows.selectExpr("*", part)
+            return _in_few_files(rows.selectExpr("*", part))
 
         return changes.split(in_parts, "part", {table.errors_name: table.errors_schema})
+
+
+def _in_few_files(faults: DataFrame) -> DataFrame:
+    """Faults are sparse, and would otherwise leave one tiny file for every task of the scan."""
+    return faults.hint("rebalance")

@@ -157,7 +157,12 @@ class CsvInbox:
         return f"{self.location}/markers"
 
     def mark_complete(self, delivery_id: int, received_at: datetime) -> None:
-        """Announce a delivery. Call this after its last file is in place."""
+        """Announce a delivery, once its last file is in place.
+
+        Deliveries apply in ascending order, so one below a marked delivery would never be taken.
+        """
+        if not self.markers().where(f"delivery_id > {literal(delivery_id)}").isEmpty():
+            raise ValueError(f"A later delivery is marked; send {delivery_id} under a new number")
         wall_clock = received_at.replace(tzinfo=None).isoformat(timespec="milliseconds")
         marker = json.dumps({"delivery_id": delivery_id, "received_at": wall_clock})
         Folder(self.spark, self.markers_location).create_text(f"{delivery_id}.json", marker)

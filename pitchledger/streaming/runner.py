@@ -22,7 +22,7 @@ class LiveTable(Protocol):
         """Create the tables as they are before the first batch."""
 
     def apply(self, changes: Transaction, lines: DataFrame) -> None:
-        """Bring the tables up to date with one batch of feed lines."""
+        """Bring the tables up to date with one batch of the stream."""
 
 
 def keep_current(
@@ -62,5 +62,5 @@ def start_batches(
         trigger = {"availableNow": True}
     else:
         trigger = {"processingTime": f"{round(poll_seconds * 1000)} milliseconds"}
-    writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
     return writer.start(checkpointLocation=store.folder.path("stream_checkpoint"))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _workspaces: dict[tuple[str, str | None], Folder] = {}
 _workspaces_lock = Lock()
+_scoped_folders: ContextVar[list[OwnedFolder]] = ContextVar("scoped_folders")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnedFolder:
@@ -37,7 +40,22 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     The table survives the loss of executors. Unlike a checkpoint it also has a true size, which
     later joins are planned on, and it can be read column by column.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, label), partition_by)
+    folder = scratch_folder(rows.sparkSession, label)
+    _scoped_folders.get([]).append(folder)
+    return _write_and_read(rows, folder, partition_by)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what this thread materializes in the block, so a recurring job does not pile it up."""
+    folders: list[OwnedFolder] = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 class LoopState:

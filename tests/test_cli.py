@@ -34,7 +34,7 @@ def test_from_the_inbox_to_reports_own_sql_and_a_database(spark, tmp_path, capsy
 
 def test_any_job_can_be_run_by_name(spark, dirty_folder, tmp_path):
     locations = ["--data", dirty_folder, "--results", str(tmp_path)]
-    main(["run", "audits.stored_table_sizes", *locations], spark)
+    main(["run", "stored_table_sizes", *locations], spark)
     assert ("teams", 8) in bag(TableStore(spark, str(tmp_path)).read("stored_table_sizes"))
 
 

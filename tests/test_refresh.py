@@ -114,6 +114,13 @@ def test_a_table_cannot_join_a_store_that_has_passed_its_deliveries(refresh):
         refresh.catch_up()
 
 
+@pytest.mark.parametrize("job", [sync.sync_cleaned_teams, sync.sync_cleaned_stats])
+def test_lines_wait_until_a_delivery_is_marked(spark, tmp_path, dirty_tables, job):
+    folder = write_folder(tmp_path, **dirty_tables | {"deliveries": []})
+    expected = duckdb_query(folder, cross_check_sql(job.__name__)).fetchall()
+    assert bag(job(spark, folder)) == bag(expected)
+
+
 @pytest.mark.parametrize(
     "job",
     [sync.incremental_player_totals, sync.archive_transfer_lines, sync.upsert_players],

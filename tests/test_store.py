@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 
 from pitchledger.sources import store as store_module
 from pitchledger.sources.store import TableStore
-from pitchledger.workspace import LoopState, materialize
+from pitchledger.workspace import LoopState, materialize, scratch_scope
 from tests.support.frames import bag, frame
 
 
@@ -120,6 +120,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_a_scope_removes_its_own_scratch_tables_only(spark):
+    outside = materialize(spark.range(1), "numbers")
+    with scratch_scope():
+        inside = materialize(outside, "numbers")
+    assert ids(outside) == [0]
+    assert not any(Path(file.removeprefix("file:")).exists() for file in inside.inputFiles())
+
+
 def test_a_loop_keeps_only_its_newest_state(spark):
     state = LoopState("numbers")
     first = state.advance(spark.range(1))
