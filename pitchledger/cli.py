@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
 
@@ -109,7 +109,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, if spark-submit has not set one")
     commands = parser.add_subparsers(required=True)
 
-    def add(command, required: Sequence[str], optional: Sequence[str] = ()):
+    def add(
+        command: Callable, required: Sequence[str], optional: Sequence[str] = ()
+    ) -> argparse.ArgumentParser:
         sub = commands.add_parser(command.__name__, help=command.__doc__)
         sub.set_defaults(command=command)
         for name in (*required, *optional):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -55,14 +56,14 @@ class Folder:
         """Reserve a subfolder under a name that nothing else uses."""
         return OwnedFolder(self._files, self._resolve(f"{prefix}-{uuid4().hex[:16]}"))
 
-    def _resolve(self, name: str):
+    def _resolve(self, name: str) -> JavaObject:
         return self._new_path(self.path(name))
 
 
 class OwnedFolder:
     """A folder that this process named and fills. It is the only kind the library removes."""
 
-    def __init__(self, files, path):
+    def __init__(self, files: JavaObject, path: JavaObject):
         self._files = files
         self._path = path
         self.location: str = path.toString()

@@ -131,9 +131,12 @@ def _replay(data: DataFolder, tables: Sequence[Table]) -> Iterator[RunTimelines]
 
 
 def _save_audit(output: TableStore, part: Audit, rows_per_run: list[DataFrame]) -> DataFrame:
+    """Replace an audit table, with one folder per delivery, and return it."""
     name, schema = AUDIT_TABLES[part]
     rows = union_all([empty_frame(output.spark, schema), *rows_per_run])
-    return output.replace(**{name: rows}).read(name)
+    with output.transaction() as changes:
+        changes.replace(name, rows, partition_by="delivery_id")
+    return output.read(name).selectExpr(*rows.columns)
 
 
 def _rows_per_player(store: TableStore) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.functions.aggregates import named
-from pitchledger.operators.skew import find_hot_keys, lookup
+from pitchledger.operators.skew import find_hot_keys, fits_broadcast, lookup
 from pitchledger.workspace import LoopState, materialize
 
 ITERATIONS_PER_JOB = 5
 
+# An end of a link is an id and a flag, so that the pool cannot be mistaken for a node.
 _SOURCE = ("source", "from_pool")
 _TARGET = ("target", "to_pool")
 _POOL = ("0L", "true")
@@ -53,16 +54,21 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
     What all nodes get alike is held once, by an extra *pool* node, and a node's score is its own
     mass plus the pool's. An iteration is then one join and one aggregate with no total to take
-    first, so several iterations make one Spark job and share one shuffle of the links.
+    first, so several iterations can share one plan, and with it any shuffle of the links.
     """
     node_count = max(nodes.count(), 1)
     links = _rank_links(nodes, edges, damping, node_count)
-    hot = find_hot_keys(links, _SOURCE)
+    # Spark cannot see through the chain of joins that the masses stay one row per node.
+    are_few = fits_broadcast(nodes.selectExpr("node", "false", "0D"))
+    hot = None if are_few else find_hot_keys(links, _SOURCE)
     start = nodes.sparkSession.sql(f"SELECT {', '.join(_POOL)}, 1 / {node_count}D")
     mass = start.toDF(*_SOURCE, "mass")
     state = LoopState("page-rank", every=ITERATIONS_PER_JOB)
     for _ in range(iterations):
-        passed = lookup(links, mass.hint("shuffle_hash"), _SOURCE, spread_by="target", hot=hot)
+        if are_few:
+            passed = links.join(F.broadcast(mass), list(_SOURCE))
+        else:
+            passed = lookup(links, mass, _SOURCE, spread_by="target", hot=hot)
         received = passed.groupBy(*_TARGET).agg(F.expr("sum(mass * share)"))
         mass = state.advance(received.toDF(*_SOURCE, "mass"))
 
@@ -88,11 +94,8 @@ def _rank_links(nodes: DataFrame, edges: DataFrame, damping: float, node_count:
     )
     from_nodes = along_edges.union(to_pool).toDF(*_SOURCE, *_TARGET, "share")
     # Every node holds the pool's mass, so the pool passes it on as all nodes together would.
-    from_pool = (
-        from_nodes.groupBy(*_TARGET)
-        .agg(*named(share="sum(share)"))
-        .selectExpr(*_POOL, "*")
-    )
+    summed = from_nodes.groupBy(*_TARGET).agg(*named(share="sum(share)"))
+    from_pool = summed.selectExpr(*_POOL, "*")
     return materialize(from_nodes.union(from_pool), "rank-links")
 
 

@@ -11,6 +11,9 @@ from pitchledger.functions.literals import identifier, struct_of
 from pitchledger.operators.skew import lookup
 from pitchledger.workspace import materialize
 
+# Longer texts lose a segment at a time and not a code point, which keeps their cost linear.
+MAX_VARIANTS = 1024
+
 
 def one_edit_pairs(rows: DataFrame, key: str, text: str, *, within: Sequence[str]) -> DataFrame:
     """The pairs (id_a, id_b, distance) of rows whose ``text`` differs by at most one edit.
@@ -39,17 +42,26 @@ def one_edit_pairs(rows: DataFrame, key: str, text: str, *, within: Sequence[str
     return (
         lookup(left, right, "spelling", spread_by="id_a")
         .where("id_a < id_b AND block_a = block_b")
-        .selectExpr("id_a", "id_b", "levenshtein(text_a, text_b, 1) AS distance")
-        .where("distance >= 0")
+        .where(f"text_a = text_b OR {_is_one_edit('text_a', 'text_b')}")
+        .selectExpr("id_a", "id_b", "int(text_a != text_b) AS distance")
     )
 
 
+def _is_one_edit(a: str, b: str) -> str:
+    """Whether two different texts agree after one edit at their first difference.
+
+    ``levenshtein`` takes quadratic time on long texts, even with a threshold.
+    """
+    at = f"array_position(zip_with(split({a}, ''), split({b}, ''), (x, y) -> x <=> y), false)"
+    rests = ((1, 1), (1, 0), (0, 1))
+    agree = " OR ".join(f"substr({a}, at + {i}) = substr({b}, at + {j})" for i, j in rests)
+    return f"exists(array(int({at})), at -> {agree})"
+
+
 def _linked_spellings(members: DataFrame) -> DataFrame:
     """(spelling, other), both ways, for texts that share a variant or are held by several rows."""
     spellings = members.groupBy("spelling", "block", "text").count()
-    variants = spellings.selectExpr("*", "explode(sequence(1, length(text) + 1)) AS at").selectExpr(
-        "spelling", "xxhash64(block, overlay(text, '', at, 1)) AS variant"
-    )
+    variants = _deletion_variants(spellings).union(_segment_variants(spellings))
     # Almost all variants belong to one text, and are dropped by this aggregate without a sort.
     shared = (
         variants.groupBy("variant")
@@ -60,3 +72,27 @@ def _linked_spellings(members: DataFrame) -> DataFrame:
     near = met.join(met.toDF("variant", "other"), "variant").where("spelling != other")
     copies = spellings.where("count > 1").select("spelling", "spelling")
     return near.select("spelling", "other").distinct().union(copies)
+
+
+def _deletion_variants(spellings: DataFrame) -> DataFrame:
+    """Each short text whole, and without each of its code points."""
+    return (
+        spellings.where(f"length(text) <= {MAX_VARIANTS}")
+        .selectExpr("*", "explode(sequence(1, length(text) + 1)) AS at")
+        .selectExpr("spelling", "xxhash64(block, overlay(text, '', at, 1)) AS variant")
+    )
+
+
+def _segment_variants(spellings: DataFrame) -> DataFrame:
+    """What lies before and after each segment of a long text; one edit changes only one segment.
+
+    The shorter text of a pair sets the segments, so a text is cut for its length and for one less.
+    """
+    around = "left(text, at), right(text, span - at - width)"
+    return (
+        spellings.where(f"length(text) >= {MAX_VARIANTS}")
+        .selectExpr("*", "explode(array(length(text) - 1, length(text))) AS span")
+        .selectExpr("*", f"int(ceil(span / {MAX_VARIANTS})) AS width")
+        .selectExpr("*", "explode(sequence(0, span - 1, width)) AS at")
+        .selectExpr("spelling", f"xxhash64(block, span, at, {around}) AS variant")
+    )

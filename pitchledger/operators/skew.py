@@ -29,9 +29,9 @@ class HotKeys:
     """
 
     columns: tuple[str, ...]
-    hashes: tuple[int, ...] = ()
-    estimated_rows: int = 0
-    pieces: int = 1
+    hashes: tuple[int, ...]
+    estimated_rows: int
+    pieces: int
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -45,19 +45,19 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     """Estimate the hot keys from a sample. There are fewer of them than shuffle partitions."""
     partitions = partition_count(rows.sparkSession)
     sample = rows.selectExpr(f"{_key_hash(columns)} AS key").sample(SAMPLE_FRACTION, SAMPLE_SEED)
-    largest = sample.rollup("key").count().orderBy(F.desc("count"), "key").limit(partitions)
-    counts = dict(largest.collect())
-    sampled = counts.pop(None, 0)
-    floor = max(sampled / partitions, MIN_HOT_ROWS * SAMPLE_FRACTION)
-    hot = {key: count for key, count in counts.items() if count > floor}
-    if not hot:
-        return HotKeys(tuple(columns))
-    sampled_hot = sum(hot.values())
+    counts = sample.groupBy("key").count()
+    share = F.col("count") / counts.selectExpr("sum(count)").scalar()
+    hot = (
+        counts.where(f"count > {MIN_HOT_ROWS * SAMPLE_FRACTION}D")
+        .withColumn("share", share)
+        .where(f"share * {partitions} > 1")
+        .collect()
+    )
     return HotKeys(
         columns=tuple(columns),
-        hashes=tuple(hot),
-        estimated_rows=round(sampled_hot / SAMPLE_FRACTION),
-        pieces=math.ceil(sampled_hot / sampled * partitions * PIECES_PER_PARTITION),
+        hashes=tuple(sorted(row.key for row in hot)),
+        estimated_rows=round(sum(row["count"] for row in hot) / SAMPLE_FRACTION),
+        pieces=math.ceil(sum(row.share for row in hot) * partitions * PIECES_PER_PARTITION),
     )
 
 

@@ -54,7 +54,8 @@ def field_profile(feeds: Mapping[Table, DataFrame]) -> DataFrame:
         )
         stacked = f"stack({len(table.fields)}, {cells}) AS (slot, text, id)"
         by_text = lines.selectExpr("delivery_id", stacked)
-        return by_text.groupBy(*by_text.columns).count().selectExpr(
+        counted = by_text.groupBy(*by_text.columns).count()
+        return counted.selectExpr(
             f"{literal(table.feed_name)} AS feed",
             "delivery_id",
             f"array({literals(field.feed_name for field in table.fields)})[slot] AS column_name",

@@ -9,13 +9,16 @@ from pitchledger.operators.quality import Repair, Rule
 # The day on which ages and open spells are measured, unless a caller names another.
 DEFAULT_AS_OF = date(2025, 1, 1)
 
+# A squad above the limit is reported; a player above the minutes counts as a regular.
 SQUAD_LIMIT = 11
 REGULAR_PLAYER_MINUTES = 300
 HAT_TRICK_GOALS = 3
 
+# The reasons, word for word as readers of the error tables and the log expect them.
 ORPHAN_REASON = "ForeignKeyViolation: player_id not present in players table"
 SQUAD_REASON = "Team has more than {limit} players"
 
+# The card rules and their reasons. They see the values before any repair.
 CARD_RULES = (
     Rule("red_cards > 1", "Red Cards greater than 1, should be 1"),
     Rule("yellow_cards > 2", "Yellow Cards greater than 2, should be maximum 2"),
@@ -25,6 +28,7 @@ CARD_RULES = (
     ),
 )
 
+# The card repairs, in the order in which they apply.
 CARD_REPAIRS = (
     Repair("red_cards", "1", where="red_cards > 1"),
     Repair("yellow_cards", "2", where="yellow_cards > 2"),

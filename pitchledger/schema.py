@@ -71,6 +71,7 @@ class Table:
         return f"{self.schema}, reason string"
 
 
+# The five tables: their names, and per column the delivered header, stored name and type.
 TEAMS = Table(
     name="teams",
     label="Teams",

@@ -6,7 +6,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pitchledger.functions.aggregates import named
 from pitchledger.functions.csv_syntax import split_fields, undouble_quotes
@@ -77,10 +76,12 @@ class CsvScan:
 
 def _read_headers(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """Each file's first line: its ``names``, and the position of every expected name or -1."""
-    first_ids = lines.groupBy(*_FILE).agg(F.expr("min(line_id) AS line_id"))
-    headers = lines.join(first_ids, [*_FILE, "line_id"], "left_semi").selectExpr(
+    first_lines = lines.groupBy(*_FILE).agg(
+        *named(header_id="min(line_id)", line_text="min_by(line_text, line_id)")
+    )
+    headers = first_lines.selectExpr(
         *_FILE,
-        "line_id AS header_id",
+        "header_id",
         f"coalesce({split_fields('line_text')}, array()) AS names",
         f"{_by_file_name(tables, lambda table: f'array({literals(table.headers)})')} AS expected",
     )

@@ -7,7 +7,8 @@ every table. Readers follow the newest commit, so they never see half of a run.
     <store>/commits/000000000007.json
     <store>/tables/<table>/000000000007-<random>/part-*.parquet
 
-A store has one writer at a time, and any number of readers.
+A store has one writer at a time, and any number of readers. Spark does all reading, writing and
+merging; the store only keeps the list of folders, so that no table format has to be installed.
 """
 
 from __future__ import annotations
@@ -185,9 +186,12 @@ class Transaction:
         folders = [Folder(self._spark, starting_from).location] if starting_from else []
         self._tables.setdefault(name, TableFiles(schema, folders))
 
-    def replace(self, name: str, rows: Rows) -> None:
+    def replace(self, name: str, rows: Rows, partition_by: str | None = None) -> None:
+        """Replace or create the table. A ``partition_by`` column is read back as the last one."""
+
         def write(frame: DataFrame) -> None:
-            self._tables[name] = TableFiles(frame.schema.toDDL(), [self._save(name, frame)])
+            location = self._save(name, frame, partition_by)
+            self._tables[name] = TableFiles(frame.schema.toDDL(), [location])
 
         self._start([name], rows, write)
 
@@ -294,9 +298,9 @@ class Transaction:
         self._writes.update(dict.fromkeys(names, future))
         return future
 
-    def _save(self, name: str, rows: DataFrame) -> str:
+    def _save(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
         location = self._new_location(name)
-        rows.write.parquet(location)
+        rows.write.parquet(location, partitionBy=partition_by)
         return location
 
     def _new_location(self, name: str) -> str:

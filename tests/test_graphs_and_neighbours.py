@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from contextlib import nullcontext
 from itertools import combinations
 from math import dist
 from random import Random
@@ -11,10 +12,11 @@ import numpy as np
 import pytest
 
 from pitchledger.jobs import analytics
+from pitchledger.operators import near_duplicates
 from pitchledger.operators.graph import connected_components
 from pitchledger.operators.near_duplicates import one_edit_pairs
 from pitchledger.operators.neighbours import nearest_neighbours
-from tests.support.frames import bag, frame, ordered, write_folder
+from tests.support.frames import bag, frame, large_table_paths, ordered, write_folder
 
 
 def test_components_of_a_long_chain_a_star_and_a_loner(spark):
@@ -27,8 +29,8 @@ def test_components_of_a_long_chain_a_star_and_a_loner(spark):
     )
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_club_rank_follows_the_definition(spark, tmp_path, dirty_tables):
+@pytest.mark.parametrize("paths", [nullcontext, large_table_paths], ids=["few clubs", "many"])
+def test_club_rank_follows_the_definition(spark, tmp_path, dirty_tables, paths):
     teams = [*dirty_tables["teams"], (50,), (51,)]
     transfers = [*dirty_tables["transfer_history"], (900, 1, 1, 50)]
     clubs = [team[0] for team in teams]
@@ -43,7 +45,8 @@ def test_club_rank_follows_the_definition(spark, tmp_path, dirty_tables):
         scores = {club: 0.15 / len(clubs) + 0.85 * received[club] for club in clubs}
 
     folder = write_folder(tmp_path, teams=teams, transfer_history=transfers)
-    found = dict(ordered(analytics.club_transfer_rank(spark, folder)))
+    with paths(spark):
+        found = dict(ordered(analytics.club_transfer_rank(spark, folder)))
     assert found == pytest.approx(scores, 1e-12)
 
 
@@ -75,7 +78,9 @@ def edit_distance(a: str, b: str) -> int:
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_one_edit_pairs_are_all_found(spark):
+@pytest.mark.parametrize("max_variants", [3, near_duplicates.MAX_VARIANTS])
+def test_one_edit_pairs_are_all_found(spark, monkeypatch, max_variants):
+    monkeypatch.setattr(near_duplicates, "MAX_VARIANTS", max_variants)
     random = Random(2)
     texts = ["".join(random.choices("aé😀 ", k=random.randrange(7))) for _ in range(250)]
     texts += [*("x" * 150 + end for end in ("", "y", "z", "yz", "zy")), "w" + "x" * 150, None]

@@ -91,8 +91,10 @@ def test_a_watched_inbox_is_refreshed_as_markers_arrive(spark, tmp_path):
             query.processAllAvailable()
             assert not store.latest().includes(delivery_id)
             inbox.mark_complete(delivery_id, datetime(2025, 1, 1))
-            while not store.latest().includes(delivery_id):
-                query.processAllAvailable()
+            # The first wait may end with a look at the folder that began before the marker came.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert store.latest().includes(delivery_id)
     finally:
         query.stop()
     assert store.read("players_history").count() == 2
