@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pitchledger.functions.aggregates import named
 from pitchledger.llm.columns import document_text, packed, uniform, unpacked, word_count
 from pitchledger.llm.numbering import number_rows
-from pitchledger.operators.ordered import OrderedGroups
 from pitchledger.operators.skew import lookup
 from pitchledger.workspace import materialize
 
@@ -28,7 +27,7 @@ from pitchledger.workspace import materialize
 _SIZE_CLASS = "int(floor(2 * log2(size + 1)))"
 # ``origin`` is the source in a struct, so that null joins like any other source.
 _STRATUM = ["origin", "size_class"]
-_PARETO_RANK = "(draw / (1 - draw)) / (inclusion / (1 - inclusion))"
+_PARETO_RANK = "try_divide(draw / (1 - draw), try_divide(inclusion, 1 - inclusion))"
 _IS_DRAWN = "inclusion > 0 AND inclusion < 1"
 
 
@@ -195,12 +194,23 @@ def _strata(histogram: DataFrame) -> DataFrame:
 
 
 def _cutoffs(candidates: DataFrame) -> DataFrame:
-    """Per stratum, the Pareto rank of the last document in its sample."""
-    ranks = (
+    """Per stratum, the Pareto rank of the last document in its sample.
+
+    A stratum is not sorted. Its ranks are counted in bands, and only the band in which the sample
+    ends is opened. Both steps order about as many rows as the square root of the sample's size.
+    """
+    ranked = (
         candidates.where(f"{_IS_DRAWN} AND sample_size > 0")
-        .groupBy(*_STRATUM, "sample_size", F.expr(f"{_PARETO_RANK} AS rank"))
-        .count()
+        .selectExpr(*_STRATUM, "sample_size", f"{_PARETO_RANK} AS rank")
+        .withColumn("band", F.expr("floor(ln(rank) * sqrt(sample_size) / 2)"))
     )
-    in_order = OrderedGroups.of(ranks, _STRATUM, ["rank"]).with_running_sums(so_far="count")
-    sampled = in_order.rows.where("so_far - count < sample_size")
-    return sampled.groupBy(*_STRATUM).agg(*named(cutoff="max(rank)"))
+    last_band = ranked.drop("sample_size").join(_end_of_sample(ranked, "band"), [*_STRATUM, "band"])
+    return _end_of_sample(last_band, "rank").selectExpr(*_STRATUM, "rank AS cutoff")
+
+
+def _end_of_sample(rows: DataFrame, order: str) -> DataFrame:
+    """Per stratum, the value of ``order`` at which it ends, and the ``sample_size`` left there."""
+    counts = rows.groupBy(*_STRATUM, "sample_size", order).count()
+    before = F.sum("count").over(Window.partitionBy(*_STRATUM).orderBy(order)) - F.col("count")
+    remaining = counts.withColumn("sample_size", F.col("sample_size") - before)
+    return remaining.where("sample_size BETWEEN 1 AND count").drop("count")
