@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from pitchledger.functions.aggregates import named, total
 from pitchledger.functions.dates import age_years
-from pitchledger.functions.literals import literal
 from pitchledger.functions.numbers import MATCH_MINUTES, flag
 from pitchledger.operators.neighbours import nearest_neighbours
+from pitchledger.operators.skew import lookup
 from pitchledger.plans.cleaning import repair_cards
 from pitchledger.plans.rules import REGULAR_PLAYER_MINUTES
 from pitchledger.workspace import materialize
@@ -27,8 +27,8 @@ STYLE_RESIDUAL_SHARE = 0.45
 
 # Ages outside this range come from placeholder birthdates, and count as unknown.
 PLAUSIBLE_AGES = (14, 50)
-# The most common positions get a term of their own in the value model; the rest share one.
-MODELLED_POSITIONS = 16
+# A position's term is drawn towards zero as if by this many more players of average value.
+POSITION_PRIOR_PLAYERS = 1
 # Just enough ridge penalty to keep collinear terms solvable.
 VALUE_RIDGE = 1e-8
 
@@ -89,6 +89,9 @@ def style_clusters(stats: DataFrame, players: DataFrame, styles: int = 5) -> Dat
 def estimated_values(players: DataFrame, stats: DataFrame, as_of: date) -> DataFrame:
     """Every player's ``estimated_value``, from a least-squares fit to the logarithm of value.
 
+    Age and performance are fitted first. Every position, null included, then adds the mean of what
+    they leave unexplained among its players.
+
     Estimates are held within the range of the known values, so that a freak stat cannot produce
     an absurd one. If no player has a value, every estimate is 1.
     """
@@ -109,21 +112,24 @@ def estimated_values(players: DataFrame, stats: DataFrame, as_of: date) -> DataF
     if lowest == highest:
         return inputs.selectExpr("player_id", "market_value", f"exp({lowest}D) AS estimated_value")
 
-    positions = known.where("position IS NOT NULL").groupBy("position").count()
-    common = positions.orderBy(F.desc("count"), "position").limit(MODELLED_POSITIONS).collect()
     features = _vector(
         *sums,
         *(f"log1p(greatest({name}, 0))" for name in sums),
         flag("age IS NULL"),
         *(f"nvl(pow(age - {(youngest + oldest) // 2}, {power}), 0)" for power in (1, 2, 3)),
-        *(flag(f"position = {literal(row.position)}") for row in common),
     )
     regression = LinearRegression(solver="normal", regParam=VALUE_RIDGE)
     model = regression.fit(known.withColumn("features", features))
-    return model.transform(inputs.withColumn("features", features)).selectExpr(
+    fitted = model.transform(inputs.withColumn("features", features)).selectExpr(
+        "player_id", "market_value", "label", "prediction", "struct(position) AS position"
+    )
+    fitted = materialize(fitted, "fitted-values")
+    term = f"sum(label - prediction) / (count(label) + {POSITION_PRIOR_PLAYERS})"
+    terms = fitted.groupBy("position").agg(*named(term=f"nvl({term}, 0)"))
+    return lookup(fitted, terms, "position", spread_by="player_id").selectExpr(
         "player_id",
         "market_value",
-        f"exp(least(greatest(prediction, {lowest}D), {highest}D)) AS estimated_value",
+        f"exp(least(greatest(prediction + term, {lowest}D), {highest}D)) AS estimated_value",
     )
 
 

@@ -12,8 +12,9 @@ import pytest
 from pitchledger.jobs import analytics, audits, models
 from pitchledger.plans import careers, forecasts, scouting, transfers
 from pitchledger.plans.table_audits import CATCH_ALL_CANDIDATES
+from pitchledger.schema import PLAYERS, STATS
 from pitchledger.sources.deliveries import DataFolder
-from tests.support.frames import bag, duckdb_query, ordered, write_folder
+from tests.support.frames import bag, duckdb_query, frame, ordered, write_folder
 
 PLAYER_FIGURES = """
     SELECT player_id, position, ln(market_value::DOUBLE) AS log_value,
@@ -140,6 +141,16 @@ def test_values_beat_a_linear_fit_on_seen_and_on_held_out_players(sample, figure
         assert ((estimate[part] - truth) ** 2).mean() < ((baseline[part] - truth) ** 2).mean()
 
 
+def test_each_of_forty_positions_gets_its_own_value(spark):
+    values = {f"position {n}": 1000 * 1.2**n for n in range(40)}
+    holders = [name for n, name in enumerate(values) for _ in range(60 - n)]
+    players = [(n, None, None, p, None, None, None, round(values[p])) for n, p in enumerate(holders)]
+    tables = frame(spark, PLAYERS.schema, players), frame(spark, STATS.schema, [])
+    estimates = scouting.estimated_values(*tables, date(2025, 1, 1)).drop("player_id").distinct()
+    known, estimated = zip(*sorted(estimates.collect()))
+    assert sorted(set(estimated)) == list(estimated) == pytest.approx(list(map(float, known)), 0.2)
+
+
 def test_chances_beat_the_base_rates_on_the_new_season(sample):
     chances = forecasts.outcome_chances(sample.matches).toPandas().dropna()
     past = sample.matches.where("match_date < '2024-07-01'").toPandas()
