@@ -53,7 +53,7 @@ def players_ever_transferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player, with 1 in ``has_transfers`` if the transfer history knows of a move."""
     data = DataFolder(spark, data_dir)
     names = data.players.select("player_id", "player_name")
-    return exists_flag(names, data.transfers, "player_id", "has_transfers", spread_by="player_id")
+    return exists_flag(names, data.transfers, "player_id", "has_transfers")
 
 
 def players_by_value(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,10 @@ def booked_fees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_fee(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: the highest fee paid for a known player."""
-    return valid_transfers(spark, data_dir).selectExpr("max(trans_fee) AS record_fee")
+    data = DataFolder(spark, data_dir)
+    per_player = data.transfers.groupBy("player_id").agg(*named(top_fee="max(trans_fee)"))
+    known = per_player.join(data.players, "player_id")
+    return known.selectExpr("max(top_fee) AS record_fee")
 
 
 def first_signings(spark: SparkSession, data_dir: str) -> DataFrame:

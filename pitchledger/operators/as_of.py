@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchledger.functions.aggregates import named
 from pitchledger.functions.literals import identifier, struct_of
-from pitchledger.operators.skew import lookup
+from pitchledger.operators.skew import HotKeys, lookup
 from pitchledger.workspace import materialize
 
 
@@ -26,7 +26,14 @@ def count_up_to(rows: DataFrame, name: str, array: str, value: str, max_length:
 
 
 def as_of_join(
-    rows: DataFrame, events: DataFrame, key: str, *, row_day: str, event_day: str, spread_by: str
+    rows: DataFrame,
+    events: DataFrame,
+    key: str,
+    *,
+    row_day: str,
+    event_day: str,
+    spread_by: str,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add the structs ``latest`` and ``next``: the key's events up to and after the row's day.
 
@@ -42,7 +49,7 @@ def as_of_join(
     )
     histories = materialize(histories, "histories")
     longest = histories.selectExpr("nvl(max(size(_days)), 0)").first()[0]
-    joined = lookup(rows, histories, key, "left", spread_by=spread_by)
+    joined = lookup(rows, histories, key, "left", spread_by=spread_by, hot=hot)
     return count_up_to(joined, "_passed", "_days", identifier(row_day), longest).selectExpr(
         *map(identifier, rows.columns),
         "get(_events, _passed - 1) AS latest",

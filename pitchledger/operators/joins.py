@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.functions.literals import identifier
-from pitchledger.operators.skew import lookup
+from pitchledger.operators.skew import HotKeys, find_hot_ids, fits_broadcast, lookup
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -17,28 +17,34 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def exists_flag(
-    rows: DataFrame, other: DataFrame, on: str, name: str, *, spread_by: str
-) -> DataFrame:
-    """Add the column ``name``: 1 if the row's key occurs in ``other``, else 0."""
+def exists_flag(rows: DataFrame, other: DataFrame, on: str, name: str) -> DataFrame:
+    """Add the column ``name``: 1 if the row's key, which is unique, occurs in ``other``, else 0."""
     found = other.select(on).distinct().withColumn(name, F.lit(1))
-    flagged = lookup(rows, found, on, "left", spread_by=spread_by)
+    flagged = rows.join(found, on, "left")
     return flagged.select(*rows.columns, F.coalesce(name, F.lit(0)).alias(name))
 
 
 def role_join(
-    facts: DataFrame, dimension: DataFrame, key: str, roles: Sequence[str], *, spread_by: str
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    roles: Sequence[str],
+    *,
+    spread_by: str,
+    hot: Mapping[str, HotKeys] | None = None,
 ) -> DataFrame:
     """Left-join one dimension once per role, such as a team as seller and as buyer.
 
     For the role 'from' and the key 'team_id', ``facts`` must have ``from_team_id``, and gains the
-    dimension's other columns with the prefix ``from_``.
+    dimension's other columns with the prefix ``from_``. Unless the ``hot`` keys of these columns
+    are given or not needed, the facts are sampled once for all roles.
     """
-    joined = facts
-    for role in roles:
+    columns = [f"{role}_{key}" for role in roles]
+    hot = hot or ({} if fits_broadcast(dimension) else find_hot_ids(facts, *columns))
+    for role, column in zip(roles, columns):
         in_role = dimension.toDF(*(f"{role}_{name}" for name in dimension.columns))
-        joined = lookup(joined, in_role, f"{role}_{key}", "left", spread_by=spread_by, hot=facts)
-    return joined
+        facts = lookup(facts, in_role, column, "left", spread_by=spread_by, hot=hot.get(column))
+    return facts
 
 
 def explode_keys(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame:

@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame
 
 from pitchledger.functions.aggregates import named
 from pitchledger.functions.literals import identifier, struct_of
+from pitchledger.operators.graph import connected_components
+from pitchledger.operators.pairs import all_matches
 from pitchledger.operators.skew import lookup
 from pitchledger.workspace import materialize
 
 # Longer texts lose a segment at a time and not a code point, which keeps their cost linear.
 MAX_VARIANTS = 1024
 
+_LINK = ("spelling", "other")
+
 
 def one_edit_pairs(rows: DataFrame, key: str, text: str, *, within: Sequence[str]) -> DataFrame:
     """The pairs (id_a, id_b, distance) of rows whose ``text`` differs by at most one edit.
@@ -35,18 +39,36 @@ def one_edit_pairs(rows: DataFrame, key: str, text: str, *, within: Sequence[str
     members = materialize(members, "spellings")
     links = materialize(_linked_spellings(members), "spelling-links")
 
-    left = lookup(members, links, "spelling", spread_by="id").selectExpr(
+    left = all_matches(members, links, ["spelling"], spread_by=("id", "other")).selectExpr(
         "id AS id_a", "block AS block_a", "text AS text_a", "other AS spelling"
     )
     right = members.selectExpr("id AS id_b", "block AS block_b", "text AS text_b", "spelling")
     return (
-        lookup(left, right, "spelling", spread_by="id_a")
+        all_matches(left, right, ["spelling"], spread_by=("id_a", "id_b"))
         .where("id_a < id_b AND block_a = block_b")
         .where(f"text_a = text_b OR {_is_one_edit('text_a', 'text_b')}")
         .selectExpr("id_a", "id_b", "int(text_a != text_b) AS distance")
     )
 
 
+def one_edit_groups(rows: DataFrame, key: str, text: str, *, within: Sequence[str]) -> DataFrame:
+    """(id, lowest_id): the lowest key that chains of ``one_edit_pairs`` link each row to.
+
+    Equal texts are reduced to one row first, so they are never paired with one another.
+    """
+    same = [text, *within]
+    members = rows.dropna(subset=same)
+    firsts = members.groupBy(*same).agg(*named(node=f"min({identifier(key)})"))
+    firsts = materialize(firsts, "first-spellings")
+    pairs = one_edit_pairs(firsts, "node", text, within=within)
+    links = materialize(pairs.selectExpr("id_a AS source", "id_b AS target"), "spelling-pairs")
+    linked = links.selectExpr("explode(array(source, target)) AS node").distinct()
+    groups = firsts.join(connected_components(linked, links), "node", "left")
+    return lookup(members, groups, same, spread_by=key).selectExpr(
+        f"{identifier(key)} AS id", "nvl(component, node) AS lowest_id"
+    )
+
+
 def _is_one_edit(a: str, b: str) -> str:
     """Whether two different texts agree after one edit at their first difference.
 
@@ -69,9 +91,11 @@ def _linked_spellings(members: DataFrame) -> DataFrame:
         .where("is_shared")
     )
     met = variants.join(materialize(shared, "shared-variants"), "variant", "left_semi").distinct()
-    near = met.join(met.toDF("variant", "other"), "variant").where("spelling != other")
+    met = materialize(met, "met-variants")
+    pairs = all_matches(met, met.toDF("variant", "other"), ["variant"], spread_by=_LINK)
+    near = pairs.where("spelling != other")
     copies = spellings.where("count > 1").select("spelling", "spelling")
-    return near.select("spelling", "other").distinct().union(copies)
+    return near.select(*_LINK).distinct().union(copies)
 
 
 def _deletion_variants(spellings: DataFrame) -> DataFrame:

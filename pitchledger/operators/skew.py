@@ -43,22 +43,35 @@ class HotKeys:
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     """Estimate the hot keys from a sample. There are fewer of them than shuffle partitions."""
+    return _sample_keys(rows, [columns])[0]
+
+
+def find_hot_ids(rows: DataFrame, *columns: str) -> dict[str, HotKeys]:
+    """The hot keys of each of several single columns, from one pass over the rows."""
+    return dict(zip(columns, _sample_keys(rows, [[column] for column in columns])))
+
+
+def _sample_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[HotKeys]:
+    """A constant goes before the keys, so that the count of all sampled rows comes with them."""
     partitions = partition_count(rows.sparkSession)
-    sample = rows.selectExpr(f"{_key_hash(columns)} AS key").sample(SAMPLE_FRACTION, SAMPLE_SEED)
-    counts = sample.groupBy("key").count()
-    share = F.col("count") / counts.selectExpr("sum(count)").scalar()
-    hot = (
-        counts.where(f"count > {MIN_HOT_ROWS * SAMPLE_FRACTION}D")
-        .withColumn("share", share)
-        .where(f"share * {partitions} > 1")
-        .collect()
-    )
-    return HotKeys(
-        columns=tuple(columns),
-        hashes=tuple(sorted(row.key for row in hot)),
-        estimated_rows=round(sum(row["count"] for row in hot) / SAMPLE_FRACTION),
-        pieces=math.ceil(sum(row.share for row in hot) * partitions * PIECES_PER_PARTITION),
-    )
+    hashes = rows.selectExpr(f"array(0L, {', '.join(map(_key_hash, keys))}) AS hashes")
+    sample = hashes.sample(SAMPLE_FRACTION, SAMPLE_SEED).selectExpr("posexplode(hashes)")
+    counts = sample.groupBy("pos", "col").agg(F.count("*").alias("rows"))
+    frequent = counts.where(f"rows > {MIN_HOT_ROWS * SAMPLE_FRACTION}D").orderBy(F.desc("rows"))
+    largest = frequent.limit(len(keys) * partitions + 1).collect()
+    sampled = largest[0].rows if largest else 1
+
+    def hot_keys(position: int, columns: Sequence[str]) -> HotKeys:
+        hot = [key for key in largest if key.pos == position and key.rows * partitions > sampled]
+        hot_rows = sum(key.rows for key in hot)
+        return HotKeys(
+            columns=tuple(columns),
+            hashes=tuple(sorted(key.col for key in hot)),
+            estimated_rows=round(hot_rows / SAMPLE_FRACTION),
+            pieces=math.ceil(hot_rows / sampled * partitions * PIECES_PER_PARTITION),
+        )
+
+    return [hot_keys(position, columns) for position, columns in enumerate(keys, start=1)]
 
 
 def lookup(

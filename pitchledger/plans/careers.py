@@ -13,7 +13,7 @@ from pitchledger.functions.literals import literal
 from pitchledger.functions.numbers import flag
 from pitchledger.operators.as_of import as_of_join
 from pitchledger.operators.ordered import OrderedGroups
-from pitchledger.operators.skew import find_hot_keys, lookup
+from pitchledger.operators.skew import HotKeys, find_hot_ids, find_hot_keys, lookup
 from pitchledger.plans.cleaning import of_known_players
 from pitchledger.schema import STATS, TRANSFERS
 
@@ -22,16 +22,17 @@ FORM_APPEARANCES = 5
 SKETCH_PRECISION = 14
 
 
-def dated_stats(stats: DataFrame, matches: DataFrame) -> DataFrame:
+def dated_stats(stats: DataFrame, matches: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The stats whose match is known and has a date, with that ``match_date``."""
     dates = matches.select("match_id", "match_date").where("match_date IS NOT NULL")
-    return lookup(stats, dates, "match_id", spread_by="stat_id")
+    return lookup(stats, dates, "match_id", spread_by="stat_id", hot=hot)
 
 
 def running_totals(stats: DataFrame, players: DataFrame, matches: DataFrame) -> DataFrame:
     """Career goals and minutes after each appearance, and the goals of the last five."""
-    hot = find_hot_keys(stats, ["player_id"])
-    appearances = of_known_players(dated_stats(stats, matches), players, STATS, hot).select(
+    hot, hot_matches = find_hot_ids(stats, "player_id", "match_id").values()
+    dated = dated_stats(stats, matches, hot_matches)
+    appearances = of_known_players(dated, players, STATS, hot).select(
         "stat_id", "player_id", "match_date", "goals", "mins_played"
     )
     recent_goals = F.expr("sum(nvl(goals, 0))")
@@ -110,13 +111,15 @@ def totals_by_club_at_match(
     transfer_days = transfers.groupBy("player_id", "trans_date").agg(
         *named(seller="min_by(from_team_id, trans_id)", buyer="max_by(to_team_id, trans_id)")
     )
+    hot = find_hot_ids(stats, "player_id", "match_id")
     appearances = as_of_join(
-        dated_stats(stats, matches),
+        dated_stats(stats, matches, hot["match_id"]),
         transfer_days,
         "player_id",
         row_day="match_date",
         event_day="trans_date",
         spread_by="stat_id",
+        hot=hot["player_id"],
     )
     club = named(
         has_moved="nvl(latest, next) IS NOT NULL",

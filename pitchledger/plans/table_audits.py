@@ -25,6 +25,9 @@ UNCHECKED_REFERENCES = {
     MATCHES: {STATS: ["match_id"]},
 }
 
+# Two records can be of one person only if they agree in these columns.
+SAME_PERSON = ("birthdate", "nationality")
+
 # The columns in which an office might use one id for everything it cannot identify.
 CATCH_ALL_CANDIDATES = {
     STATS: ["player_id", "match_id"],
@@ -93,15 +96,15 @@ def score_reconciliation(matches: DataFrame, stats: DataFrame, players: DataFram
     return compared.where("difference != 0")
 
 
+def comparable_names(players: DataFrame) -> DataFrame:
+    """The players that have a ``name``, in lower case and without surrounding spaces."""
+    people = players.selectExpr("player_id", *SAME_PERSON, "lower(trim(player_name)) AS name")
+    return people.where("name != ''")
+
+
 def duplicate_players(players: DataFrame) -> DataFrame:
-    """Pairs of players with one birthdate and nationality, and names at most one edit apart.
-
-    Names are compared in lower case and without surrounding spaces.
-    """
-    people = players.selectExpr(
-        "player_id", "birthdate", "nationality", "lower(trim(player_name)) AS name"
-    ).where("name != ''")
-    pairs = one_edit_pairs(people, "player_id", "name", within=["birthdate", "nationality"])
+    """Pairs of players with one birthdate and nationality, and names at most one edit apart."""
+    pairs = one_edit_pairs(comparable_names(players), "player_id", "name", within=SAME_PERSON)
     return pairs.toDF("player_id_a", "player_id_b", "name_distance")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitchledger.functions.aggregates import named
 from pitchledger.operators.graph import connected_components, page_rank
 from pitchledger.operators.joins import role_join
-from pitchledger.operators.skew import lookup
+from pitchledger.operators.skew import HotKeys, find_hot_ids, lookup
 from pitchledger.plans.cleaning import of_known_players
 from pitchledger.schema import MONEY, MONEY_TOTAL, TRANSFERS
 
@@ -43,7 +43,9 @@ def team_balance(transfers: DataFrame, players: DataFrame, teams: DataFrame) ->
 
 def country_flows(transfers: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
     """Transfers, players and money per year, selling country and buying country."""
-    moves = _with_countries(of_known_players(transfers, players, TRANSFERS), teams, ["from", "to"])
+    hot = find_hot_ids(transfers, "player_id", "from_team_id", "to_team_id")
+    valid = of_known_players(transfers, players, TRANSFERS, hot["player_id"])
+    moves = _with_countries(valid, teams, ["from", "to"], hot)
     year = F.expr("year(trans_date) AS transfer_year")
     return moves.groupBy(year, "from_country", "to_country").agg(
         *named(
@@ -108,15 +110,17 @@ def club_rank(
     return scores.withColumnRenamed("node", "team_id")
 
 
-def _with_countries(transfers: DataFrame, teams: DataFrame, roles: list[str]) -> DataFrame:
+def _with_countries(
+    transfers: DataFrame, teams: DataFrame, roles: list[str], hot: dict[str, HotKeys] | None = None
+) -> DataFrame:
     countries = teams.select("team_id", "country")
-    return role_join(transfers, countries, "team_id", roles, spread_by="trans_id")
+    return role_join(transfers, countries, "team_id", roles, spread_by="trans_id", hot=hot)
 
 
 def _club_edges(transfers: DataFrame, teams: DataFrame) -> DataFrame:
     """The transfers between two different known clubs, as (source, target)."""
     moves = transfers.where("from_team_id != to_team_id")
-    for end in ("from_team_id", "to_team_id"):
+    for end, hot in find_hot_ids(transfers, "from_team_id", "to_team_id").items():
         known = teams.selectExpr(f"team_id AS {end}")
-        moves = lookup(moves, known, end, "left_semi", spread_by="trans_id", hot=transfers)
+        moves = lookup(moves, known, end, "left_semi", spread_by="trans_id", hot=hot)
     return moves.selectExpr("from_team_id AS source", "to_team_id AS target")

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from pitchledger.operators.joins import union_all
+from pitchledger.operators.pairs import all_matches
 from pitchledger.operators.quality import mark_orphans, rule_violations
-from pitchledger.operators.skew import lookup
 from pitchledger.plans.cleaning import ROW_RULES, repair_cards
 from pitchledger.schema import MATCHES, STATS
 from pitchledger.sources.feeds import typed_lines
@@ -89,5 +89,6 @@ class StatsWithMatches:
             (new_stats, seen_matches.where(in_reach).union(new_matches)),
             (seen_stats.where(in_reach), new_matches),
         )
-        pairs = (lookup(*sides, self._KEYS, spread_by="stat_line_id") for sides in pairings)
+        line_ids = ("stat_line_id", "match_line_id")
+        pairs = (all_matches(*sides, self._KEYS, spread_by=line_ids) for sides in pairings)
         changes.append(self.name, union_all(pairs))

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pitchledger.operators import pairs
 from pitchledger.operators.as_of import as_of_join
 from pitchledger.operators.frequent import frequent_values
+from pitchledger.operators.near_duplicates import one_edit_pairs
 from pitchledger.operators.ordered import OrderedGroups
 from pitchledger.operators.ranking import rank_descending, top_with_ties
 from pitchledger.operators.skew import find_hot_keys, lookup
@@ -125,3 +127,22 @@ def test_an_as_of_join_finds_the_events_around_each_day(spark):
         "if(key = 7 AND day < 2995, day - day % 5 + 5, NULL)",
     )
     assert bag(joined.selectExpr("id", "latest.since AS a", "next.since AS b")) == bag(expected)
+
+
+@pytest.mark.parametrize(("left_rows", "right_rows"), [(300, 300), (3, 3000), (3000, 3)])
+def test_the_pairs_of_a_crowded_key_are_spread(spark, monkeypatch, as_if_large, left_rows, right_rows):
+    monkeypatch.setattr(pairs, "TILE_ROWS", 10)
+    left = skewed(spark, rows=left_rows).select("key", "id")
+    right = skewed(spark, rows=right_rows).selectExpr("key", "id AS other")
+    joined = pairs.all_matches(left, right, ["key"], spread_by=("id", "other"))
+    assert bag(joined) == bag(left.join(right, "key"))
+    assert largest_share(joined) < 0.25
+
+
+def test_a_crowded_name_and_its_variants_are_spread(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(pairs, "TILE_ROWS", 10)
+    name = "if(id < 60, 'ana' || chr(id + 40), 'ana') AS name"
+    people = spark.range(160).selectExpr("id", name, "2000 AS born")
+    found = one_edit_pairs(people, "id", "name", within=["born"])
+    assert found.distinct().count() == found.count() == 160 * 159 // 2
+    assert largest_share(found) < 0.25
