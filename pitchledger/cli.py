@@ -3,34 +3,53 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from pitchledger.jobs.adhoc import run_statements
 from pitchledger.jobs.catalog import all_jobs
-from pitchledger.jobs.database import mirror_refresh
 from pitchledger.jobs.reports import save_reports
 from pitchledger.plans.reports import REPORTS
 from pitchledger.refresh import Refresh, StrictRefresh
+from pitchledger.refresh.mirror import mirror_refresh, start_from_database
+from pitchledger.refresh.publish import export_output
+from pitchledger.schema import TABLES
 from pitchledger.session import build_session
+from pitchledger.sources.applied import LateDelivery
 from pitchledger.sources.database import Database
-from pitchledger.sources.deliveries import CsvInbox, DataFolder
+from pitchledger.sources.deliveries import CsvInbox, DataFolder, IncompleteDelivery
+from pitchledger.sources.published import PublishedFolder
 from pitchledger.sources.store import TableStore
-from pitchledger.sources.views import register_views
 from pitchledger.streaming.markers import refresh_on_markers
-from pitchledger.streaming.runner import POLL_SECONDS
+from pitchledger.streaming.runner import POLL_SECONDS, keep_current
+from pitchledger.streaming.upserts import DeliveredRows
+
+_TABLES = {table.name: table for table in TABLES}
+# The options of ``run``, and the parameters of a job that they stand for.
+_JOB_PARAMETERS = {
+    "store": "store_dir",
+    "output": "out_dir",
+    "publish": "target_dir",
+    "url": "url",
+    "as_of": "as_of",
+}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    options.command(spark or build_session(options.master), options)
+    try:
+        options.command(spark or build_session(options.master), options)
+    except (IncompleteDelivery, LateDelivery) as refusal:
+        raise SystemExit(str(refusal)) from refusal
 
 
 def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -41,13 +60,27 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
         raise SystemExit("Give --inbox or --data; --watch needs --inbox")
     kind = StrictRefresh if options.strict else Refresh
     store, output = TableStore(spark, options.store), TableStore(spark, options.output)
-    job = kind(source, store, output, options.as_of, patch_output=options.patch_output)
+    if options.from_database:
+        start_from_database(_database(spark, options), store)
+    settings = {
+        "patch_output": not options.plain_output,
+        "after_publish": partial(_export, spark, options),
+    }
+    job = kind(source, store, output, options.as_of, **settings)
     if options.watch:
         refresh_on_markers(job, source.marker_stream(), options.watch).awaitTermination()
     else:
         print(f"Deliveries taken: {job.catch_up()}")
 
 
+def follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep one table current as its CSV files land in the inbox, without waiting for markers."""
+    table, inbox = _TABLES[options.table], CsvInbox(spark, options.inbox)
+    opening = DataFolder(spark, options.data).opening_table(table) if options.data else None
+    live, store = DeliveredRows(table, opening), TableStore(spark, options.store)
+    keep_current(live, inbox.text_stream(table), store, options.watch).awaitTermination()
+
+
 def mark(spark: SparkSession, options: argparse.Namespace) -> None:
     """Announce that all files of a delivery are in the inbox."""
     CsvInbox(spark, options.inbox).mark_complete(options.delivery, datetime.now())
@@ -55,23 +88,24 @@ def mark(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def reports(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run all or some of the league reports over the published tables."""
-    register_views(TableStore(spark, options.output).read_all())
+    cleaned = TableStore(spark, options.output).read_all(table.cleaned_name for table in TABLES)
+    read = dict(zip(TABLES, cleaned.values())).get
     results, names = TableStore(spark, options.results), options.names or list(REPORTS)
-    save_reports(results, names, options.as_of or date.today()).show(truncate=False)
+    save_reports(read, results, names, options.as_of or date.today()).show(truncate=False)
 
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run SQL files over the store and the published tables; each result takes its file's name."""
+    """Run SQL scripts over the store and the published tables; results take their file's name."""
     statements = {path.stem: path.read_text(encoding="utf-8") for path in options.files}
     stores = (TableStore(spark, each) for each in (options.store, options.output, options.results))
     run_statements(statements, *stores, options.as_of or date.today()).show(truncate=False)
 
 
 def export(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Copy the store and the published tables into a relational database."""
-    properties = json.loads(options.properties.read_text()) if options.properties else {}
-    store, output = TableStore(spark, options.store), TableStore(spark, options.output)
-    mirror_refresh(Database(spark, options.url, properties), store, output)
+    """Copy the outputs to a folder under fixed names, or all tables to a relational database."""
+    if not (options.publish or options.url):
+        raise SystemExit("Give --publish or --url")
+    _export(spark, options)
 
 
 def tables(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -87,13 +121,31 @@ def tables(spark: SparkSession, options: argparse.Namespace) -> None:
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one job over a data folder, and show or save its result."""
     name, job = options.job, all_jobs()[options.job]
-    given = {"store_dir": options.store, "out_dir": options.output, "as_of": options.as_of}
-    result = job(spark, options.data, **{key: value for key, value in given.items() if value})
+    given = {option: value for option in _JOB_PARAMETERS if (value := getattr(options, option))}
+    for option in given:
+        if _JOB_PARAMETERS[option] not in inspect.signature(job).parameters:
+            raise SystemExit(f"{name} does not take --{option.replace('_', '-')}")
+    result = job(spark, options.data, **{_JOB_PARAMETERS[key]: given[key] for key in given})
     if options.results:
         result = TableStore(spark, options.results).replace(**{name: result}).read(name)
     result.show()
 
 
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    output = TableStore(spark, options.output)
+    if options.publish:
+        export_output(output, PublishedFolder(spark, options.publish))
+    if options.url:
+        mirror_refresh(_database(spark, options), TableStore(spark, options.store), output)
+
+
+def _database(spark: SparkSession, options: argparse.Namespace) -> Database:
+    if not options.url:
+        raise SystemExit("Give the database as --url")
+    properties = json.loads(options.properties.read_text()) if options.properties else {}
+    return Database(spark, options.url, properties)
+
+
 _SHARED_OPTIONS = {
     "data": {"help": "folder of Parquet tables: stored tables, feeds and markers"},
     "inbox": {"help": "folder with one subfolder of CSV files per delivery"},
@@ -101,6 +153,16 @@ _SHARED_OPTIONS = {
     "output": {"help": "table store of the cleaned tables and final_view"},
     "results": {"help": "table store in which results are saved"},
     "as-of": {"help": "day on which ages are measured, as yyyy-mm-dd", "type": date.fromisoformat},
+    "publish": {"help": "folder that gets the outputs as plain Parquet and CSV under fixed names"},
+    "url": {"help": "JDBC URL of a database that gets all tables"},
+    "properties": {"help": "JSON file of connection properties", "type": Path},
+    "watch": {
+        "help": f"keep running, and look for new files this often (default {POLL_SECONDS})",
+        "nargs": "?",
+        "type": float,
+        "const": POLL_SECONDS,
+        "metavar": "SECONDS",
+    },
 }
 
 
@@ -118,27 +180,21 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{name}", required=name in required, **_SHARED_OPTIONS[name])
         return sub
 
-    sub = add(refresh, ["store", "output"], ["inbox", "data", "as-of"])
-    sub.add_argument("--strict", action="store_true", help="turn down unreadable deliveries")
-    sub.add_argument(
-        "--patch-output", action="store_true", help="patch the cleaned tables, do not rewrite them"
-    )
-    sub.add_argument(
-        "--watch",
-        nargs="?",
-        type=float,
-        const=POLL_SECONDS,
-        metavar="SECONDS",
-        help=f"keep running, and look for new markers this often (default {POLL_SECONDS})",
-    )
+    exports = ["publish", "url", "properties"]
+    sub = add(refresh, ["store", "output"], ["inbox", "data", "as-of", "watch", *exports])
+    for flag, purpose in {
+        "--strict": "turn down unreadable deliveries",
+        "--plain-output": "rewrite the cleaned tables in each run, do not patch them",
+        "--from-database": "start a new store from the tables at --url",
+    }.items():
+        sub.add_argument(flag, action="store_true", help=purpose)
+    add(follow, ["inbox", "store"], ["data", "watch"]).add_argument("table", choices=_TABLES)
     add(mark, ["inbox"]).add_argument("delivery", type=int)
     add(reports, ["output", "results"], ["as-of"]).add_argument("names", nargs="*")
     add(sql, ["store", "output", "results"], ["as-of"]).add_argument("files", nargs="+", type=Path)
-    sub = add(export, ["store", "output"])
-    sub.add_argument("--url", required=True, help="JDBC URL")
-    sub.add_argument("--properties", type=Path, help="JSON file of connection properties")
+    add(export, ["store", "output"], exports)
     add(tables, ["store"]).add_argument("--unused", action="store_true")
-    sub = add(run, ["data"], ["store", "output", "results", "as-of"])
+    sub = add(run, ["data"], ["store", "output", "results", "as-of", "publish", "url"])
     jobs = all_jobs()
     sub.add_argument("job", choices=jobs, metavar="job")
     sub.formatter_class = argparse.RawDescriptionHelpFormatter

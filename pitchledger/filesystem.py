@@ -29,6 +29,23 @@ class Folder:
         prefix = self.path("")
         return sorted(status.getPath().toString().removeprefix(prefix) for status in found)
 
+    def file_names(self) -> set[str]:
+        """The last parts of the names of all files in and below the folder that are not empty."""
+        names: set[str] = set()
+        found = self.exists(".") and self._files.listFiles(self._resolve("."), True)
+        while found and found.hasNext():
+            status = found.next()
+            if status.getLen():
+                names.add(status.getPath().getName())
+        return names
+
+    def move(self, name: str, location: str) -> None:
+        """Rename a file or folder to a free location on the same file system."""
+        target = self._new_path(location)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._resolve(name), target):
+            raise OSError(f"Cannot move {self.path(name)} to {location}")
+
     def size_in_bytes(self) -> int:
         return self._files.getContentSummary(self._new_path(self.location)).getLength()
 

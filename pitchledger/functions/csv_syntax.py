@@ -16,6 +16,7 @@ _FIELD = rf'(?>"{_INSIDE_QUOTES}"|[^",\r\n]*+)'
 _WHOLE_LINE = literal(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 _OPENING_LINE = literal(rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z')
 _CLOSING_LINE = literal(rf'\A{_INSIDE_QUOTES}"(?:,{_FIELD})*+\r?\z')
+_INNER_LINE = literal(rf'\A{_INSIDE_QUOTES}(?:",(?:{_FIELD},)*+"{_INSIDE_QUOTES})?+\z')
 # Group 2 is a field without its outer quotes.
 _FIELD_AND_COMMA = literal(rf'\G("?+)((?<="){_INSIDE_QUOTES}|[^",]*+)\1,')
 
@@ -42,6 +43,11 @@ def opens_quoted_field(line: str) -> str:
     return f"{line} RLIKE {_OPENING_LINE}"
 
 
+def stays_in_quoted_field(line: str) -> str:
+    """True if the line, read from inside a quoted field, ends inside that field or a later one."""
+    return f"{line} RLIKE {_INNER_LINE}"
+
+
 def closes_quoted_field(line: str) -> str:
     """True if the line, read from inside a quoted field, ends that field and its record."""
     return f"{line} RLIKE {_CLOSING_LINE}"

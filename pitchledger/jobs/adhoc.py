@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from datetime import date
+from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchledger.functions.literals import literal
+from pitchledger.functions.aggregates import total
+from pitchledger.functions.literals import identifier, literal
 from pitchledger.operators.joins import union_all
-from pitchledger.plans.cleaning import cleaned_tables
+from pitchledger.plans.cleaning import cleaned_table
 from pitchledger.plans.rules import DEFAULT_AS_OF
 from pitchledger.refresh import Refresh
 from pitchledger.schema import MATCHES, TABLES
 from pitchledger.sources.deliveries import DataFolder
+from pitchledger.sources.sql_scripts import SavedResult, run_scripts
 from pitchledger.sources.store import TableStore
-from pitchledger.sources.views import register_age_function, register_views
+from pitchledger.sources.table_files import empty_frame
+from pitchledger.sources.views import register_views, sql_session
+
+STARTER_SCRIPT = Path(__file__).with_name("starter_script.sql")
 
 # Run when the caller brings no statements: a first look at each kind of table.
 STARTER_STATEMENTS = {
@@ -71,9 +78,30 @@ def query_cleaned_tables(
     as_of: date = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Run one statement over the stored tables, cleaned on the fly. Nothing is written."""
-    register_views(cleaned_tables(DataFolder(spark, data_dir).all_stored()))
-    register_age_function(spark, as_of)
-    return spark.sql(statement)
+    return _cleaned_session(spark, data_dir, statement, as_of).sql(statement)
+
+
+def sql_script_results(
+    spark: SparkSession,
+    data_dir: str,
+    script: str | Path = STARTER_SCRIPT,
+    out_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Run a script file over the stored tables, cleaned on the fly, and save every result.
+
+    Returns one row per statement and column: its name as the statement gives it, and the saved
+    result's rows, non-null values and different values. A repeated name is saved with a number.
+    """
+    text, results = Path(script).read_text(encoding="utf-8"), TableStore(spark, out_dir)
+    session = _cleaned_session(spark, data_dir, text, as_of)
+    saved = run_scripts(session, {Path(script).stem: text}, results)
+    schema = (
+        "statement_no int, column_no int, column_name string,"
+        " row_count bigint, filled bigint, distinct_values bigint"
+    )
+    profiles = (column for result in saved for column in _column_profiles(results, result))
+    return union_all([empty_frame(spark, schema), *profiles])
 
 
 def read_stored_table(spark: SparkSession, data_dir: str, name: str = MATCHES.name) -> DataFrame:
@@ -88,18 +116,43 @@ def run_statements(
     results: TableStore,
     as_of: date,
 ) -> DataFrame:
-    """Save each statement's result in ``results`` under the statement's name.
+    """Save the results of named statements, or scripts of several, as ``run_scripts`` does.
 
     Statements see the cleaned tables, ``final_view`` and the audit trail by name, and the raw
     tables as ``raw_<name>``. Returns all saved rows as (statement, result_row), the row as JSON.
     """
-    raw = {table.name for table in TABLES}
-    tables = store.read_all() | output.read_all()
-    register_views({f"raw_{name}" if name in raw else name: rows for name, rows in tables.items()})
-    register_age_function(store.spark, as_of)
-    results.replace(**{name: store.spark.sql(sql) for name, sql in statements.items()})
-    as_json = "to_json(struct(*), map('ignoreNullFields', 'false'))"
-    return union_all(
-        rows.selectExpr(f"{literal(name)} AS statement", f"{as_json} AS result_row")
-        for name, rows in results.read_all(statements).items()
+    session, raw = sql_session(store.spark, as_of), {table.name for table in TABLES}
+    tables = {
+        f"raw_{name}" if name in raw else name: partial(files.read, session)
+        for name, files in {**store.latest().tables, **output.latest().tables}.items()
+    }
+    register_views(tables, " ".join(statements.values()))
+    as_json = "to_json(struct(*), map('ignoreNullFields', 'false')) AS result_row"
+    saved = (
+        results.read(result.table).selectExpr(f"{literal(result.table)} AS statement", as_json)
+        for result in run_scripts(session, statements, results)
     )
+    return union_all([empty_frame(results.spark, "statement string, result_row string"), *saved])
+
+
+def _cleaned_session(spark: SparkSession, data_dir: str, sql: str, as_of: date) -> SparkSession:
+    session = sql_session(spark, as_of)
+    read = DataFolder(session, data_dir).stored
+    register_views({t.cleaned_name: partial(cleaned_table, read, t) for t in TABLES}, sql)
+    return session
+
+
+def _column_profiles(results: TableStore, result: SavedResult) -> Iterator[DataFrame]:
+    """One row per column. Each reads only its column; maps are compared as text."""
+    rows = results.read(result.table)
+    for number, (given, (name, kind)) in enumerate(zip(result.columns, rows.dtypes), start=1):
+        value = f"string({identifier(name)})" if "map<" in kind else identifier(name)
+        counts = rows.selectExpr(f"{value} AS value").groupBy("value").count()
+        yield counts.selectExpr(
+            f"{result.statement_no} AS statement_no",
+            f"{number} AS column_no",
+            f"{literal(given)} AS column_name",
+            f"{total('count')} AS row_count",
+            f"{total('if(value IS NULL, 0, count)')} AS filled",
+            "count(value) AS distinct_values",
+        )

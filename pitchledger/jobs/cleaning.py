@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchledger.functions.literals import literal
 from pitchledger.operators.quality import mark_orphans
-from pitchledger.plans import cleaning
+from pitchledger.plans import cleaning, merges
 from pitchledger.plans.rules import ORPHAN_REASON, SQUAD_LIMIT
-from pitchledger.schema import PLAYER_CHILDREN, STATS, TEAMS, TRANSFERS
+from pitchledger.schema import PLAYER_CHILDREN, PLAYERS, STATS, TEAMS, TRANSFERS
 from pitchledger.sources.deliveries import DataFolder
 from pitchledger.sources.store import TableStore
 
@@ -78,3 +78,24 @@ def publish_cleaned_tables(
     stored = DataFolder(spark, data_dir).all_stored()
     output = TableStore(spark, out_dir).replace(**cleaning.cleaned_tables(stored))
     return cleaning.row_counts(stored, output.read_all())
+
+
+def merge_duplicate_players(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Give each person one record, and return the persons with what they now hold.
+
+    Players are one person if a chain of ``duplicate_players`` links them. The row with the lowest
+    id stays as it is, and all their stats and transfers move to it. The three tables are saved
+    together with ``merged_ids``, the map from each dropped id to the kept one.
+    """
+    data, output = DataFolder(spark, data_dir), TableStore(spark, out_dir)
+    with output.transaction() as changes:
+        changes.replace("merged_ids", merges.merged_ids(data.players))
+        ids = changes.read("merged_ids")
+        dropped = ids.selectExpr("dropped_id AS player_id")
+        changes.replace(PLAYERS.name, data.players.join(dropped, "player_id", "left_anti"))
+        for table in PLAYER_CHILDREN:
+            changes.replace(table.name, merges.with_kept_ids(data.stored(table), ids, table))
+    names = [PLAYERS.name, "merged_ids", STATS.name, TRANSFERS.name]
+    return merges.persons(*output.read_all(names).values())

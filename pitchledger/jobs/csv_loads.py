@@ -37,7 +37,7 @@ def csv_scan_stats(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def scan_csv(spark: SparkSession, data_dir: str, table: Table, out_dir: str | None) -> DataFrame:
     """The ``folder`` and typed fields of each record in the files of any declared table."""
-    scan = CsvScan.of(DataFolder(spark, data_dir).csv_lines(), [table])
+    scan = CsvScan.of(DataFolder(spark, data_dir).csv_lines(), [table]).materialized()
     TableStore(spark, out_dir).replace(broken_lines=scan.broken_lines())
     return typed_lines(scan.records(table), table).drop("line_id")
 
@@ -69,17 +69,31 @@ def refresh_from_csv(
     store_dir: str | None = None,
     out_dir: str | None = None,
     as_of: date = DEFAULT_AS_OF,
+    delivery_id: int | None = None,
+    received_at: datetime | None = None,
 ) -> DataFrame:
-    """Apply the CSV files as the store's next delivery, publish, and return ``final_view``.
+    """Apply the CSV files as one delivery, publish, and return ``final_view``.
 
     This suits extracts that are overwritten in place and come without markers. A new store starts
-    from the stored tables in ``data_dir``, if it has any.
+    from the stored tables in ``data_dir``, if it has any. A ``delivery_id`` is applied only once.
+    Without one the files are the store's next delivery, unless they are its last one and have yet
+    to reach ``out_dir``: a run that was stopped is finished, and not repeated.
     """
     data = DataFolder(spark, data_dir)
     store, output = TableStore(spark, store_dir), TableStore(spark, out_dir)
-    delivery_id = (store.latest().position or 0) + 1
-    delivery = CsvDelivery(data.csv_lines(), delivery_id, datetime.now(), opening=data)
-    Refresh(delivery, store, output, as_of).catch_up()
+    lines, last = data.csv_lines(), store.latest()
+    notes = {"files": str(lines.selectExpr("bit_xor(xxhash64(*))").first()[0])}
+
+    def refresh_as(number: int) -> Refresh:
+        delivery = CsvDelivery(lines, number, received_at or datetime.now(), opening=data)
+        return Refresh(delivery, store, output, as_of, notes=notes)
+
+    if delivery_id is None:
+        delivery_id = last.position or 0
+        is_stored = notes.items() <= last.notes.items()
+        if not (is_stored and out_dir) or refresh_as(delivery_id).output_is_current():
+            delivery_id += 1
+    refresh_as(delivery_id).catch_up()
     return output.read("final_view")
 
 

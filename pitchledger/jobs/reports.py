@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchledger.operators.joins import union_all
-from pitchledger.plans.cleaning import cleaned_tables
-from pitchledger.plans.reports import REPORTS, run_report, run_report_over
+from pitchledger.plans.reports import REPORTS, run_report_over
 from pitchledger.plans.rules import DEFAULT_AS_OF
+from pitchledger.schema import Table
 from pitchledger.sources.deliveries import DataFolder
 from pitchledger.sources.store import TableStore
-from pitchledger.sources.views import register_views
 
 
 def top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,18 +87,19 @@ def league_reports(
     names: Sequence[str] = tuple(REPORTS),
     as_of: date = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Clean the stored tables, give them their names in SQL, and save all or some reports."""
-    register_views(cleaned_tables(DataFolder(spark, data_dir).all_stored()))
-    return save_reports(TableStore(spark, out_dir), names, as_of)
+    """Run all or some reports over the stored tables, and save them."""
+    return save_reports(DataFolder(spark, data_dir).stored, TableStore(spark, out_dir), names, as_of)
 
 
-def save_reports(output: TableStore, names: Sequence[str], as_of: date) -> DataFrame:
-    """Run reports over the session's ``cleaned_*`` views, and save each under its name.
+def save_reports(
+    read: Callable[[Table], DataFrame], output: TableStore, names: Sequence[str], as_of: date
+) -> DataFrame:
+    """Run reports over the raw or cleaned tables that ``read`` gives, and save each by its name.
 
     A sorted report keeps its order across its files, taken by name. Returns each report's number
     of rows and its highest headline figure.
     """
-    output.replace(**{name: run_report(output.spark, name, as_of) for name in names})
+    output.replace(**{name: run_report_over(read, name, as_of) for name in names})
     return union_all(
         rows.selectExpr(
             f"'{name}' AS report",

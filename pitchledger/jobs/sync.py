@@ -13,6 +13,7 @@ from pitchledger.plans.cleaning import oversized_teams
 from pitchledger.plans.runs import Run
 from pitchledger.refresh import Audit, Refresh
 from pitchledger.schema import MATCHES, PLAYERS, STATS, TEAMS, TRANSFERS, Table
+from pitchledger.sources.applied import record_applied, runs_in_order
 from pitchledger.sources.deliveries import DataFolder
 from pitchledger.sources.feeds import ARRIVAL_ORDER, typed_lines
 from pitchledger.sources.store import TableStore
@@ -90,8 +91,9 @@ def archive_transfer_lines(
     data, store = DataFolder(spark, data_dir), TableStore(spark, store_dir)
     with store.transaction() as changes:
         changes.declare("transfer_lines", f"line_id bigint, delivery_id bigint, {TRANSFERS.schema}")
-    for run in Run.waiting(data.markers(), store.latest().position):
+    for run in runs_in_order(data.markers(), store):
         with store.transaction(run.last) as changes:
+            record_applied(changes, run)
             changes.append("transfer_lines", _typed_lines_of(data, run, TRANSFERS).drop("folder"))
     return store.read("transfer_lines")
 
@@ -124,8 +126,11 @@ def incremental_player_totals(
         with store.transaction() as changes:
             changes.declare(STATS.name, STATS.schema, data.opening_table(STATS))
             changes.declare("player_total_changes", incremental.CHANGED_TOTALS_SCHEMA)
-            changes.replace("player_totals", incremental.opening_totals(changes.read(STATS.name)))
-    for run in Run.waiting(data.markers(), store.latest().position):
+            stats = changes.read(STATS.name)
+            totals = incremental.opening_totals(stats)
+            changes.replace_in_ranges(STATS.name, stats, [STATS.key])
+            changes.replace_in_ranges("player_totals", totals, ["player_id"])
+    for run in runs_in_order(data.markers(), store):
         _merge_totals(store, _typed_lines_of(data, run, STATS), run)
     return store.read("player_total_changes")
 
@@ -139,11 +144,13 @@ def _merge_totals(store: TableStore, lines: DataFrame, run: Run) -> None:
     """Work out the whole run's changes in one pass, then commit them delivery by delivery."""
     touched = store.read(STATS.name, only=lines.select(STATS.key))
     stats = materialize(incremental.stat_changes(touched, lines), "stat-changes", ["delivery_id"])
-    totals = incremental.changed_totals(store.read("player_totals"), stats)
+    moved = stats.selectExpr("explode(array(player_id, previous.player_id)) AS player_id")
+    totals = incremental.changed_totals(store.read("player_totals", only=moved), stats)
     totals = materialize(totals, "changed-totals", ["delivery_id"])
-    for delivery_id in run.delivery_ids:
-        own = f"delivery_id = {literal(delivery_id)}"
-        with store.transaction(delivery_id) as changes:
+    for delivery in run.one_by_one():
+        own = f"delivery_id = {literal(delivery.last)}"
+        with store.transaction(delivery.last) as changes:
+            record_applied(changes, delivery)
             changes.merge(STATS.name, stats.where(own).drop("previous"), [STATS.key])
             changes.merge("player_totals", totals.where(own), ["player_id"])
             changes.append("player_total_changes", totals.where(own))

@@ -51,14 +51,19 @@ def errors(table: Table, timeline_of: TableReader, run: Run, squad_limit: int) -
 def record_counts(
     timeline_of: TableReader, lines: Mapping[Table, DataFrame], run: Run
 ) -> DataFrame:
-    """Per delivery and table, the lines delivered and the rows stored afterwards."""
+    """Per delivery and table, the lines delivered and the rows stored afterwards.
+
+    If a timeline has the column ``weight``, each of its rows counts as that many.
+    """
 
     def counted(read: TableReader, *columns: str) -> DataFrame:
-        stacked = union_all(
-            read(table).selectExpr(f"{literal(table.label)} AS table_name", *columns)
-            for table in lines
-        )
-        return stacked.groupBy("table_name", *columns).count()
+        def labelled(table: Table) -> DataFrame:
+            rows = read(table)
+            weight = "weight" if "weight" in rows.columns else "1L AS weight"
+            return rows.selectExpr(f"{literal(table.label)} AS table_name", *columns, weight)
+
+        stacked = union_all(map(labelled, lines))
+        return stacked.groupBy("table_name", *columns).agg(*named(count="sum(weight)"))
 
     delivered = counted(lines.get, "delivery_id").withColumnRenamed("count", "old_count")
     spans = counted(timeline_of, "valid_from", "valid_to", "is_orphan").where("NOT is_orphan")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -94,10 +94,14 @@ def repaired(rows: DataFrame, table: Table) -> DataFrame:
     return repair_cards(rows) if table is STATS else rows
 
 
+def cleaned_table(read: Callable[[Table], DataFrame], table: Table) -> DataFrame:
+    """A stored table without orphans and with cards repaired."""
+    rows = read(table)
+    if table in PLAYER_CHILDREN:
+        rows = of_known_players(rows, read(PLAYERS), table)
+    return repaired(rows, table)
+
+
 def cleaned_tables(stored: Mapping[Table, DataFrame]) -> dict[str, DataFrame]:
-    """Stored tables without orphans and with cards repaired, under their cleaned names."""
-    admitted = {
-        table: of_known_players(rows, stored[PLAYERS], table) if table in PLAYER_CHILDREN else rows
-        for table, rows in stored.items()
-    }
-    return {table.cleaned_name: repaired(rows, table) for table, rows in admitted.items()}
+    """Stored tables in their cleaned form, under their cleaned names."""
+    return {table.cleaned_name: cleaned_table(stored.get, table) for table in stored}

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from datetime import date
 from importlib.resources import files
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from pitchledger.plans.rules import DEFAULT_AS_OF, REGULAR_PLAYER_MINUTES
 from pitchledger.schema import TABLES, Table
@@ -36,15 +36,10 @@ def report_sql(name: str) -> str:
     return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def run_report(spark: SparkSession, name: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Run a report over the session's ``cleaned_*`` views or tables."""
-    return spark.sql(report_sql(name), _parameters(as_of))
-
-
 def run_report_over(
     read: Callable[[Table], DataFrame], name: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Run a report over the frames that ``read`` gives, leaving the session's views alone."""
+    """Run a report, with the frames that ``read`` gives bound to the ``cleaned_*`` names in it."""
     sql = report_sql(name)
     inputs = {table.cleaned_name: read(table) for table in TABLES if table.cleaned_name in sql}
     bindings = ", ".join(f"{view} AS (SELECT * FROM {{{view}}})" for view in inputs)

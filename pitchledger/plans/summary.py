@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from pitchledger.functions.aggregates import any_at_least, named, sum_exceeds, total
+from pitchledger.functions.aggregates import named, total
 from pitchledger.functions.dates import age_band
 from pitchledger.functions.literals import literal, literals
 from pitchledger.functions.numbers import flag, matches_label
@@ -48,21 +48,42 @@ SUMMARY_COLUMNS = (
     "DateJoinedItalianTeam",
 )
 
+# What one stat row adds to its player's sums. Each can be taken back by subtracting it.
+_SUMS = {
+    "stat_rows": "1",
+    "goals": "goals",
+    "assists": "assists",
+    "minutes": "mins_played",
+    "timed_rows": flag("mins_played IS NOT NULL"),
+    "hat_tricks": flag(f"goals >= {HAT_TRICK_GOALS}"),
+}
 _TOTALS = {
-    "TotalGoals": total("goals"),
-    "TotalAssists": total("assists"),
-    "TotalMinutesPlayed": total("mins_played"),
-    "AverageMinutesPlayed": "try_divide(sum(mins_played), count(mins_played))",
-    "PlayedOver300Min": sum_exceeds("mins_played", REGULAR_PLAYER_MINUTES),
-    "Scored3PlusGoalsInMatch": any_at_least("goals", HAT_TRICK_GOALS),
-    "EstimatedMatchesPlayed": matches_label(total("mins_played")),
+    "TotalGoals": "goals",
+    "TotalAssists": "assists",
+    "TotalMinutesPlayed": "minutes",
+    "AverageMinutesPlayed": "try_divide(minutes, timed_rows)",
+    "PlayedOver300Min": flag(f"minutes > {REGULAR_PLAYER_MINUTES}"),
+    "Scored3PlusGoalsInMatch": flag("hat_tricks > 0"),
+    "EstimatedMatchesPlayed": matches_label("minutes"),
 }
 _WITHOUT_STATS = dict.fromkeys(_TOTALS, "0") | {"EstimatedMatchesPlayed": "'0'"}
 
 
+def stat_sums(stats: DataFrame, sign: str = "1L") -> DataFrame:
+    """Per player, the sums that the totals and flags are made from."""
+    sums = {name: total(f"{sign} * {value}") for name, value in _SUMS.items()}
+    return stats.groupBy("player_id").agg(*named(**sums))
+
+
+def add_to_sums(sums: DataFrame, signed_stats: DataFrame) -> DataFrame:
+    """``stat_sums`` after the stats with the ``sign`` 1 have come and those with -1 have gone."""
+    both = sums.unionByName(stat_sums(signed_stats, "sign")).groupBy("player_id")
+    return both.agg(*named(**{name: total(name) for name in _SUMS})).where("stat_rows > 0")
+
+
 def player_totals(stats: DataFrame, players: DataFrame) -> DataFrame:
     """Goals, assists, playing time and flags of each known player who has stats."""
-    return _totals(stats).join(players, "player_id", "left_semi")
+    return _totals(stat_sums(stats)).join(players, "player_id", "left_semi")
 
 
 def complete_roster(players: DataFrame, stats: DataFrame, as_of: date) -> DataFrame:
@@ -70,13 +91,7 @@ def complete_roster(players: DataFrame, stats: DataFrame, as_of: date) -> DataFr
 
     Players without stats get zeros. A player whose minutes are all null keeps a null mean.
     """
-    totals = _totals(stats).selectExpr("*", "true AS has_stats")
-    return players.join(totals, "player_id", "left").selectExpr(
-        *players.columns,
-        f"{flag('has_stats')} AS has_stats",
-        *(f"if(has_stats, {name}, {zero}) AS {name}" for name, zero in _WITHOUT_STATS.items()),
-        f"{age_band('birthdate', as_of)} AS AgeBetween25And30",
-    )
+    return _roster(players, stat_sums(stats), as_of)
 
 
 def country_experience(
@@ -120,9 +135,26 @@ def player_summary(
     Stats and transfers are reduced to one row per player before they meet the players, so a
     player with very many rows loads no single task.
     """
+    return summary_from_sums(players, stat_sums(stats), transfers, teams, as_of)
+
+
+def summary_from_sums(
+    players: DataFrame, sums: DataFrame, transfers: DataFrame, teams: DataFrame, as_of: date
+) -> DataFrame:
+    """``player_summary``, given the ``stat_sums`` in place of the stats."""
     travelled = country_experience(players, transfers, teams)
-    return complete_roster(travelled, stats, as_of).selectExpr(*SUMMARY_COLUMNS)
+    return _roster(travelled, sums, as_of).selectExpr(*SUMMARY_COLUMNS)
+
+
+def _roster(players: DataFrame, sums: DataFrame, as_of: date) -> DataFrame:
+    totals = _totals(sums).selectExpr("*", "true AS has_stats")
+    return players.join(totals, "player_id", "left").selectExpr(
+        *players.columns,
+        f"{flag('has_stats')} AS has_stats",
+        *(f"if(has_stats, {name}, {zero}) AS {name}" for name, zero in _WITHOUT_STATS.items()),
+        f"{age_band('birthdate', as_of)} AS AgeBetween25And30",
+    )
 
 
-def _totals(stats: DataFrame) -> DataFrame:
-    return stats.groupBy("player_id").agg(*named(**_TOTALS))
+def _totals(sums: DataFrame) -> DataFrame:
+    return sums.select("player_id", *named(**_TOTALS))

@@ -5,18 +5,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import Future
 from enum import Flag, auto
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from pitchledger.functions.literals import literal
+from pitchledger.operators.joins import union_all
+from pitchledger.operators.keyed import join_on_keys
 from pitchledger.plans import audit_trail
 from pitchledger.plans.cleaning import cleaning_log
 from pitchledger.plans.feed_audits import unreadable_report
+from pitchledger.plans.rules import ORPHAN_REASON
 from pitchledger.plans.runs import Run
 from pitchledger.refresh.raw import RawWrites
 from pitchledger.schema import CHECKED_TABLES, CSV_LINES_SCHEMA, PLAYERS, Table
 from pitchledger.sources.deliveries import Extracts
-from pitchledger.sources.store import Rows, Transaction
+from pitchledger.sources.store import Commit, Rows, Transaction
 
 
 class Audit(Flag):
@@ -65,11 +69,13 @@ class AuditTrail:
     def declare(self, changes: Transaction) -> None:
         for table in self._checked:
             changes.declare(table.errors_name, table.errors_schema)
+            changes.declare(table.error_history_name, f"delivery_id bigint, {table.errors_schema}")
         for name, schema in self._appended.values():
             changes.declare(name, schema)
 
     def write(self, changes: Transaction, run: Run, extracts: Extracts, raw: RawWrites) -> None:
         errors = {table: self._write_errors(changes, run, raw, table) for table in self._checked}
+        counted = partial(_counted_timeline, changes.base, raw)
 
         def log() -> DataFrame:
             written = {table: write.result() for table, write in errors.items()}
@@ -78,7 +84,7 @@ class AuditTrail:
         rows: dict[Audit, Rows | None] = {
             Audit.HISTORY: lambda: audit_trail.players_history(raw.timeline(PLAYERS), run),
             Audit.LOG: log,
-            Audit.COUNTS: lambda: audit_trail.record_counts(raw.timeline, extracts.lines, run),
+            Audit.COUNTS: lambda: audit_trail.record_counts(counted, extracts.lines, run),
             Audit.UNREADABLE: lambda: _in_few_files(unreadable_report(extracts.lines)),
             Audit.BROKEN_LINES: extracts.broken_lines,
         }
@@ -89,15 +95,46 @@ class AuditTrail:
     def _write_errors(
         self, changes: Transaction, run: Run, raw: RawWrites, table: Table
     ) -> Future[DataFrame]:
-        """Write each delivery's errors to a folder; the last one becomes the error table."""
+        """Append every delivery's errors to their history; the last one's are the error table."""
 
         def in_parts() -> DataFrame:
-            rows = audit_trail.errors(table, raw.timeline, run, self._squad_limit)
+            suspects = partial(_suspect_timeline, changes.base, raw)
+            rows = audit_trail.errors(table, suspects, run, self._squad_limit)
             is_last = f"delivery_id = {literal(run.last)}"
-            part = f"if({is_last}, '{table.errors_name}', 'delivery_' || delivery_id) AS part"
+            part = f"if({is_last}, '{table.errors_name}', 'earlier') AS part"
             return _in_few_files(rows.selectExpr("*", part))
 
-        return changes.split(in_parts, "part", {table.errors_name: table.errors_schema})
+        errors = {table.errors_name: table.errors_schema}
+        return changes.split(in_parts, "part", errors, append_to=table.error_history_name)
+
+
+def _suspect_timeline(before: Commit, raw: RawWrites, table: Table) -> DataFrame:
+    """The timeline of the rows that may break a rule.
+
+    Beside a patch, these are only the stored rows that broke one in the run before.
+    """
+    if table not in raw.patches or not before.were_written_together(table.name, table.errors_name):
+        return raw.timeline(table)
+    patch = raw.patches[table].rows()
+    errors = before.tables[table.errors_name].read(patch.sparkSession)
+    faulty = errors.where(errors.reason != ORPHAN_REASON).drop("reason").distinct()
+    untouched = join_on_keys(faulty, patch.select(table.key), [table.key], "left_anti")
+    return union_all([patch, untouched.selectExpr("*", "false AS is_orphan")])
+
+
+def _counted_timeline(before: Commit, raw: RawWrites, table: Table) -> DataFrame:
+    """A timeline whose ``weight`` adds up to the table's rows.
+
+    For a patched table it holds the count of the run before, and the rows that come and go.
+    """
+    if table not in raw.patches or not before.were_written_together(table.name, "record_counts"):
+        return raw.timeline(table)
+    moves = raw.patches[table].signed_rows().selectExpr("sign AS weight")
+    counts = before.tables["record_counts"].read(moves.sparkSession)
+    last_run = counts.delivery_id == before.tables[table.name].position
+    earlier = counts.where(last_run & (counts.table_name == table.label)).select("new_count")
+    unbounded = ("bigint(NULL) AS valid_from", "bigint(NULL) AS valid_to", "false AS is_orphan")
+    return moves.union(earlier).selectExpr("weight", *unbounded)
 
 
 def _in_few_files(faults: DataFrame) -> DataFrame:

@@ -9,39 +9,61 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from pitchledger.plans.cleaning import repaired
-from pitchledger.plans.summary import player_summary
+from pitchledger.plans.summary import add_to_sums, stat_sums, summary_from_sums
 from pitchledger.refresh.raw import Patches
-from pitchledger.schema import PLAYERS, STATS, TEAMS, TRANSFERS, Table
-from pitchledger.sources.store import Rows, Transaction
+from pitchledger.schema import PLAYERS, STATS, TABLES, TEAMS, TRANSFERS, Table
+from pitchledger.sources.published import PublishedFolder
+from pitchledger.sources.store import Rows, TableStore, Transaction
 
-SUMMARY_INPUTS = (PLAYERS, STATS, TRANSFERS, TEAMS)
+SUMMARY_INPUTS = {PLAYERS, STATS, TRANSFERS, TEAMS}
+# Each player's sums over the stats, from which ``final_view`` is made without reading them.
+STAT_SUMS = "stat_sums"
+
+RawReader = Callable[[str], DataFrame]
 
 
 def publish(
     changes: Transaction,
     tables: Sequence[Table],
-    read_raw: Callable[[str], DataFrame],
+    read_raw: RawReader,
     as_of: date,
     patches: Patches,
+    patch_cleaned: bool,
 ) -> None:
     """Bring the cleaned tables, and the summary if ``tables`` suffice for it, up to date.
 
-    A table in ``patches`` gets the same patch as its raw table, repaired; any other is replaced.
+    ``patches`` must be all that their raw tables have gained since the last publication.
     """
+    patched = patches if patch_cleaned else {}
 
     def cleaned(table: Table) -> DataFrame:
-        raw = patches[table].result() if table in patches else read_raw(table.name)
-        return repaired(raw, table)
-
-    def summary() -> DataFrame:
-        return player_summary(*(read_raw(table.name) for table in SUMMARY_INPUTS), as_of)
+        return repaired(patched[table].rows() if table in patched else read_raw(table.name), table)
 
     for table in tables:
-        if table in patches:
+        if table in patched:
             changes.merge(table.cleaned_name, partial(cleaned, table), [table.key], "is_orphan")
         else:
             changes.replace(table.cleaned_name, partial(cleaned, table))
-    if set(SUMMARY_INPUTS) <= set(tables):
+    if not SUMMARY_INPUTS <= set(tables):
+        return
+    if STATS in patches:
+        before = changes.read(STAT_SUMS)
+        changes.replace(STAT_SUMS, lambda: add_to_sums(before, patches[STATS].signed_rows()))
+    else:
+        changes.replace(STAT_SUMS, lambda: stat_sums(read_raw(STATS.name)))
+    publish_ages(changes, tables, read_raw, as_of)
+
+
+def publish_ages(
+    changes: Transaction, tables: Sequence[Table], read_raw: RawReader, as_of: date
+) -> None:
+    """Replace the summary, which is the only output that depends on the day."""
+
+    def summary() -> DataFrame:
+        players, transfers, teams = (read_raw(each.name) for each in (PLAYERS, TRANSFERS, TEAMS))
+        return summary_from_sums(players, changes.read(STAT_SUMS), transfers, teams, as_of)
+
+    if SUMMARY_INPUTS <= set(tables):
         publish_summary(changes, summary)
 
 
@@ -49,3 +71,9 @@ def publish_summary(changes: Transaction, summary: Rows) -> None:
     """Replace ``final_view``, and its copy as headed CSV, ``final_view_csv``."""
     changes.replace("final_view", summary)
     changes.export_csv("final_view_csv", lambda: changes.read("final_view"))
+
+
+def export_output(output: TableStore, target: PublishedFolder) -> None:
+    """Copy the cleaned tables, ``final_view`` and ``final_view.csv`` to their fixed paths."""
+    tables = output.read_all([*(table.cleaned_name for table in TABLES), "final_view"])
+    target.publish(tables | {"final_view.csv": tables["final_view"]})

@@ -13,17 +13,10 @@ from pitchledger.plans.runs import Run
 from pitchledger.refresh.audit import AUDIT_TABLES, Audit
 from pitchledger.refresh.job import Refresh
 from pitchledger.refresh.raw import Patches
-from pitchledger.schema import MATCHES, PLAYERS, STATS, TEAMS, TRANSFERS
+from pitchledger.schema import SIZE_COLUMNS
 from pitchledger.sources.store import Transaction
 
 _FAULTS, _FAULTS_SCHEMA = AUDIT_TABLES[Audit.UNREADABLE]
-_SIZE_COLUMNS = {
-    TEAMS: "team_rows",
-    PLAYERS: "player_rows",
-    MATCHES: "match_rows",
-    STATS: "stat_rows",
-    TRANSFERS: "transfer_rows",
-}
 
 
 class StrictRefresh(Refresh):
@@ -56,7 +49,7 @@ class StrictRefresh(Refresh):
 
     def _declare_tables(self, changes: Transaction) -> None:
         super()._declare_tables(changes)
-        sizes = ", ".join(f"{_SIZE_COLUMNS[table]} bigint" for table in self.tables)
+        sizes = ", ".join(f"{SIZE_COLUMNS[table]} bigint" for table in self.tables)
         changes.declare(_FAULTS, _FAULTS_SCHEMA)
         changes.declare(
             self.VERDICTS, f"delivery_id bigint, unreadable_fields bigint, applied int, {sizes}"
@@ -70,5 +63,5 @@ class StrictRefresh(Refresh):
             f"{literal(delivery_id)} AS delivery_id",
             f"{literal(faults)} AS unreadable_fields",
             f"{int(faults == 0)} AS applied",
-            *(f"count_if(name = '{t.name}') AS {_SIZE_COLUMNS[t]}" for t in self.tables),
+            *(f"count_if(name = '{t.name}') AS {SIZE_COLUMNS[t]}" for t in self.tables),
         )

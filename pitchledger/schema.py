@@ -66,6 +66,10 @@ class Table:
     def errors_name(self) -> str:
         return f"{self.name}_errors"
 
+    @property
+    def error_history_name(self) -> str:
+        return f"{self.name}_error_history"
+
     @property
     def errors_schema(self) -> str:
         return f"{self.schema}, reason string"
@@ -174,3 +178,14 @@ CHECKED_TABLES = (TEAMS, STATS, TRANSFERS)
 
 MARKERS_SCHEMA = "delivery_id bigint, received_at timestamp_ntz"
 CSV_LINES_SCHEMA = "line_id bigint, folder string, file_name string, line_text string"
+INBOX_FILES_SCHEMA = "file_id bigint, delivery_id bigint, file_name string, content string"
+INBOX_MARKERS_SCHEMA = f"marker_id bigint, {MARKERS_SCHEMA}"
+
+# What a report calls the number of rows of each table.
+SIZE_COLUMNS = {
+    TEAMS: "team_rows",
+    PLAYERS: "player_rows",
+    MATCHES: "match_rows",
+    STATS: "stat_rows",
+    TRANSFERS: "transfer_rows",
+}

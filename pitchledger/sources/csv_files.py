@@ -13,17 +13,21 @@ from pyspark.sql import functions as F
 
 from pitchledger.filesystem import Folder
 from pitchledger.functions.aggregates import named
-from pitchledger.functions.csv_syntax import closes_quoted_field, is_well_formed, opens_quoted_field
+from pitchledger.functions.csv_syntax import (
+    closes_quoted_field,
+    opens_quoted_field,
+    stays_in_quoted_field,
+)
 from pitchledger.functions.literals import literal
 from pitchledger.operators.ordered import OrderedGroups
-from pitchledger.operators.skew import lookup
 from pitchledger.schema import CSV_LINES_SCHEMA
 from pitchledger.sources.table_files import empty_frame
 from pitchledger.workspace import materialize
 
-# A quote that stays open for more lines than this is taken for a stray one: its line is reported
-# as broken, and the lines after it are read on their own.
-MAX_LINES_PER_RECORD = 1_000_000
+# Lines meet the spans that they lie in by blocks of this many, so a span may be of any length.
+BLOCK_LINES = 256
+
+_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
 def read_csv_lines(
@@ -41,8 +45,20 @@ def read_csv_lines(
     if not paths:
         return empty_frame(spark, CSV_LINES_SCHEMA)
 
-    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    lines = _join_quoted_breaks(_number_lines(text, root))
+    text = spark.read.text(paths, pathGlobFilter="*.csv", **_TEXT_OPTIONS)
+    return cut_into_lines(_with_origin(text, root))
+
+
+def stream_csv_text(spark: SparkSession, location: str, file_name: str) -> DataFrame:
+    """The files of one name as they land below ``location``. A batch holds whole files."""
+    root = Folder(spark, location)
+    text = spark.readStream.text(root.path("*"), pathGlobFilter=file_name, **_TEXT_OPTIONS)
+    return _with_origin(text, root)
+
+
+def cut_into_lines(text: DataFrame) -> DataFrame:
+    """The lines of ``read_csv_lines``, from a batch of ``stream_csv_text`` just as it was read."""
+    lines = _join_quoted_breaks(_number_lines(text))
     return lines.selectExpr(
         "line_id",
         "substr(file, 1, length(file) - length(substring_index(file, '/', -1)) - 1) AS folder",
@@ -51,16 +67,20 @@ def read_csv_lines(
     )
 
 
-def _number_lines(text: DataFrame, root: Folder) -> DataFrame:
-    """Number each file's lines from the sizes of its splits, without moving the lines."""
-    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    scanned = text.selectExpr(
-        f"substr({path}, length({literal(root.path(''))}) + 1) AS file",
+def _with_origin(text: DataFrame, root: Folder) -> DataFrame:
+    """Batch and streaming reads spell a URI differently, so only the paths are compared."""
+    uris = ("url_decode(replace(_metadata.file_path, '+', '%2B'))", literal(root.path("")))
+    path, prefix = (f"regexp_replace({uri}, '^[^/]*(//[^/]*)?', '')" for uri in uris)
+    return text.selectExpr(
+        f"substr({path}, length({prefix}) + 1) AS file",
         "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS scan_no",
         "value AS text",
     )
-    scanned = materialize(scanned, "csv-text")
+
+
+def _number_lines(text: DataFrame) -> DataFrame:
+    """Number each file's lines from the sizes of its splits, without moving the lines."""
+    scanned = materialize(text.withColumn("scan_no", F.monotonically_increasing_id()), "csv-text")
     splits = scanned.groupBy("file", "split_start").agg(
         *named(last_scan_no="max(scan_no)", lines="count(*)")
     )
@@ -75,28 +95,22 @@ def _number_lines(text: DataFrame, root: Folder) -> DataFrame:
 
 def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
     """Replace each run of lines that together form one well-formed record by that record."""
-    members = _quoted_spans(lines).selectExpr(
-        "file", "first_line", "last_line", "explode(sequence(first_line, last_line)) AS line_id"
-    )
-    pieces = lookup(lines, materialize(members, "csv-spans"), ["file", "line_id"], spread_by="text")
-    joined = pieces.groupBy("file", "first_line", "last_line").agg(
-        *named(text="array_join(sort_array(collect_list(struct(line_id, text))).text, chr(10))")
-    )
-    well_formed = joined.where(is_well_formed(_without_carriage_return("text")))
-    records = materialize(well_formed, "csv-records")
-    absorbed = records.selectExpr("file", "explode(sequence(first_line, last_line)) AS line_id")
-    return lines.join(absorbed, ["file", "line_id"], "left_anti").unionByName(
-        records.selectExpr("file", "first_line AS line_id", "text")
-    )
+    spans = materialize(_quoted_spans(lines), "csv-spans")
+    if spans.isEmpty():
+        return lines
+    records = materialize(_whole_records(lines, spans), "csv-records")
+    in_order = "sort_array(collect_list(struct(line_id, text))).text"
+    joined = _join_spans(lines, records, "inner").groupBy("file", "first_line")
+    single = _join_spans(lines, records, "left_anti").select(*lines.columns)
+    return single.union(joined.agg(*named(text=f"array_join({in_order}, chr(10))")))
 
 
 def _quoted_spans(lines: DataFrame) -> DataFrame:
-    """Pair each line that leaves a quote open with the line that closes it.
+    """Pair each line that leaves a quote open with the line that may close it.
 
-    Only a line with an odd number of quotes can do either. Such a line is linked to the next one
+    Only a line with an odd number of quotes can do either. Such a line is paired with the next one
     if it reads as an opening and that one as a closing, so a stray quote spoils its own line and
-    not the rest of the file. A line like ``",x`` reads as both; along a chain of links, every
-    other link is therefore a record.
+    not the rest of the file.
     """
     quotes = "octet_length(text) - octet_length(replace(text, '\"'))"
     odd = lines.where(f"({quotes}) % 2 = 1").selectExpr(
@@ -105,21 +119,43 @@ def _quoted_spans(lines: DataFrame) -> DataFrame:
         f"{opens_quoted_field('text')} AS opens",
         f"{closes_quoted_field('text')} AS closes",
     )
-    linked = OrderedGroups.of(materialize(odd, "csv-quotes"), ["file"], ["line_id"]).with_nearby(
-        1,
-        lambda window: {
-            "opened_at": F.lag(F.expr("if(opens, line_id, NULL)")).over(window),
-            "closed_at": F.lead(F.expr("if(closes, line_id, NULL)")).over(window),
-        },
+    paired = OrderedGroups.of(materialize(odd, "csv-quotes"), ["file"], ["line_id"]).with_nearby(
+        1, lambda window: {"last_line": F.lead(F.expr("if(closes, line_id, NULL)")).over(window)}
     )
-    continues_chain = f"closes AND line_id - opened_at < {MAX_LINES_PER_RECORD}"
-    links = linked.with_running_sums(chain=f"if({continues_chain}, 0, 1)").rows.where(
-        f"opens AND closed_at - line_id < {MAX_LINES_PER_RECORD}"
+    spans = paired.rows.where("opens AND last_line IS NOT NULL")
+    return spans.selectExpr("file", "line_id AS first_line", "last_line")
+
+
+def _whole_records(lines: DataFrame, spans: DataFrame) -> DataFrame:
+    """The spans that a reader who starts at the top of the file takes as one record.
+
+    A span fails if a line within it misuses a quote. A line like ``",x`` can end one span and
+    start the next; along such a chain, every other span is a record.
+    """
+    misquoted = lines.where(f"contains(text, '\"') AND NOT {stays_in_quoted_field('text')}")
+    failed = (
+        _join_spans(misquoted.drop("text"), spans, "inner")
+        .where("line_id NOT IN (first_line, last_line)")
+        .select("file", "first_line")
+        .distinct()
     )
-    counted = OrderedGroups.of(links, ["file", "chain"], ["line_id"]).with_running_sums(link_no="1")
-    return counted.rows.where("link_no % 2 = 1").selectExpr(
-        "file", "line_id AS first_line", "closed_at AS last_line"
+    sound = materialize(spans.join(failed, failed.columns, "left_anti"), "csv-spans")
+    chained = (
+        OrderedGroups.of(sound, ["file"], ["first_line"])
+        .with_nearby(1, lambda window: {"previous_end": F.lag("last_line").over(window)})
+        .with_running_sums(chain="if(previous_end = first_line, 0, 1)")
     )
+    chains = OrderedGroups.of(chained.rows, ["file", "chain"], ["first_line"])
+    return chains.with_running_sums(link_no="1").rows.where("link_no % 2 = 1").select(*spans.columns)
+
+
+def _join_spans(lines: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    """Join each line to the spans of its file that it lies in."""
+    blocks = f"explode(sequence(first_line div {BLOCK_LINES}, last_line div {BLOCK_LINES}))"
+    covered = spans.selectExpr("file AS span_file", "first_line", "last_line", f"{blocks} AS block")
+    same_block = f"file = span_file AND line_id div {BLOCK_LINES} = block"
+    inside = "line_id >= first_line AND line_id <= last_line"
+    return lines.join(covered, F.expr(f"{same_block} AND {inside}"), how)
 
 
 def _without_carriage_return(text: str) -> str:

@@ -35,7 +35,7 @@ class CsvScan:
     def of(cls, csv_lines: DataFrame, tables: Sequence[Table] = TABLES) -> CsvScan:
         """Scan lines given as (line_id, folder, file_name, line_text). Other files are ignored."""
         wanted = csv_lines.where(f"file_name IN ({literals(t.file_name for t in tables)})")
-        headers = materialize(_read_headers(wanted, tables), "csv-headers")
+        headers = materialize(_read_headers(wanted, tables).hint("rebalance"), "csv-headers")
         return cls(tables, headers, _bind_lines(wanted, headers, tables))
 
     def materialized(self) -> CsvScan:
@@ -76,12 +76,10 @@ class CsvScan:
 
 def _read_headers(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """Each file's first line: its ``names``, and the position of every expected name or -1."""
-    first_lines = lines.groupBy(*_FILE).agg(
-        *named(header_id="min(line_id)", line_text="min_by(line_text, line_id)")
-    )
-    headers = first_lines.selectExpr(
+    firsts = materialize(lines.groupBy(*_FILE).agg(*named(line_id="min(line_id)")), "csv-firsts")
+    headers = lines.join(firsts, firsts.columns, "left_semi").selectExpr(
         *_FILE,
-        "header_id",
+        "line_id AS header_id",
         f"coalesce({split_fields('line_text')}, array()) AS names",
         f"{_by_file_name(tables, lambda table: f'array({literals(table.headers)})')} AS expected",
     )

@@ -28,11 +28,23 @@ from pitchledger.schema import (
     TRANSFERS,
     Table,
 )
-from pitchledger.sources.csv_files import read_csv_lines
+from pitchledger.sources.csv_files import read_csv_lines, stream_csv_text
 from pitchledger.sources.csv_records import CsvScan
 from pitchledger.sources.feeds import typed_lines
 from pitchledger.sources.table_files import empty_frame
 
+# In an inbox, a file belongs to the delivery whose folder it lies in or below.
+DELIVERY_OF_FOLDER = "substring_index(folder, '/', 1)"
+
+
+class IncompleteDelivery(ValueError):
+    """Marked deliveries were turned down. ``missing`` has the files that each one lacks."""
+
+    def __init__(self, missing: Mapping[int, Sequence[str]]):
+        faults = (f"delivery {each} lacks {', '.join(names)}" for each, names in missing.items())
+        super().__init__(f"Not applied: {'; '.join(faults)}")
+        self.missing = missing
+
 
 @dataclass(frozen=True)
 class Extracts:
@@ -62,12 +74,16 @@ class DeliverySource(Protocol):
     def extracts(self, delivery_ids: Sequence[int], tables: Sequence[Table]) -> Extracts:
         """The lines of these deliveries."""
 
+    def missing_extracts(self, markers: DataFrame, tables: Sequence[Table]) -> dict[int, list[str]]:
+        """The marked deliveries that lack extracts, with their names. Having no lines is no lack."""
+        return {}
+
     def opening_table(self, table: Table) -> str | None:
         """The location of the Parquet table that a new store starts from, if there is one."""
 
 
 @dataclass(frozen=True)
-class DataFolder:
+class DataFolder(DeliverySource):
     """Parquet tables named ``<name>.parquet``: stored tables, feeds, markers and CSV lines."""
 
     spark: SparkSession
@@ -141,7 +157,7 @@ class DataFolder:
 
 
 @dataclass(frozen=True)
-class CsvInbox:
+class CsvInbox(DeliverySource):
     """Deliveries as CSV files in or below ``<inbox>/<delivery_id>/``.
 
     A delivery's marker is the file ``<inbox>/markers/<delivery_id>.json``. ``opening`` is a data
@@ -157,16 +173,23 @@ class CsvInbox:
         return f"{self.location}/markers"
 
     def mark_complete(self, delivery_id: int, received_at: datetime) -> None:
-        """Announce a delivery, once its last file is in place.
-
-        Deliveries apply in ascending order, so one below a marked delivery would never be taken.
-        """
-        if not self.markers().where(f"delivery_id > {literal(delivery_id)}").isEmpty():
-            raise ValueError(f"A later delivery is marked; send {delivery_id} under a new number")
+        """Announce a delivery, once its last file is in place."""
         wall_clock = received_at.replace(tzinfo=None).isoformat(timespec="milliseconds")
         marker = json.dumps({"delivery_id": delivery_id, "received_at": wall_clock})
         Folder(self.spark, self.markers_location).create_text(f"{delivery_id}.json", marker)
 
+    def is_marked(self, delivery_id: int) -> bool:
+        return Folder(self.spark, self.markers_location).exists(f"{delivery_id}.json")
+
+    def missing_files(self, delivery_id: int, tables: Sequence[Table] = TABLES) -> list[str]:
+        """The extracts of which the delivery has no file, or only empty ones."""
+        present = Folder(self.spark, f"{self.location}/{delivery_id}").file_names()
+        return [table.file_name for table in tables if table.file_name not in present]
+
+    def missing_extracts(self, markers: DataFrame, tables: Sequence[Table]) -> dict[int, list[str]]:
+        marked = markers.select("delivery_id").distinct().toLocalIterator()
+        return {each: names for (each,) in marked if (names := self.missing_files(each, tables))}
+
     def markers(self) -> DataFrame:
         if not Folder(self.spark, self.location).exists("markers"):
             return empty_frame(self.spark, MARKERS_SCHEMA)
@@ -176,16 +199,21 @@ class CsvInbox:
         pattern = f"{self.markers_location}/*.json"
         return self.spark.readStream.json(pattern, MARKERS_SCHEMA, mode="FAILFAST")
 
+    def text_stream(self, table: Table) -> DataFrame:
+        """The text of the table's files as they land in any delivery's folder, marked or not."""
+        text = stream_csv_text(self.spark, self.location, table.file_name)
+        return text.where("try_cast(substring_index(file, '/', 1) AS bigint) IS NOT NULL")
+
     def extracts(self, delivery_ids: Sequence[int], tables: Sequence[Table]) -> Extracts:
         lines = read_csv_lines(self.spark, self.location, [str(each) for each in delivery_ids])
-        return Extracts.from_csv(lines, "substring_index(folder, '/', 1)", tables)
+        return Extracts.from_csv(lines, DELIVERY_OF_FOLDER, tables)
 
     def opening_table(self, table: Table) -> str | None:
         return self.opening.opening_table(table) if self.opening else None
 
 
 @dataclass(frozen=True)
-class CsvDelivery:
+class CsvDelivery(DeliverySource):
     """CSV lines, from any number of folders, taken as one complete delivery."""
 
     csv_lines: DataFrame

@@ -23,11 +23,12 @@ from dataclasses import asdict, dataclass, field, replace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchledger.filesystem import Folder, OwnedFolder
 from pitchledger.operators.keyed import keep_last
 from pitchledger.sources.csv_export import write_csv
-from pitchledger.sources.table_files import IS_DELETED, PATCH_NO, TableFiles, empty_frame
+from pitchledger.sources.table_files import IS_DELETED, KEY_RANGE, PATCH_NO, TableFiles, empty_frame
 from pitchledger.workspace import scratch_folder
 
 # A table with this many patches, or appended folders, has some of them folded into one.
@@ -35,6 +36,9 @@ MAX_FOLDERS = 16
 # Patches above this share of a table's size are folded into the table, unless they are small.
 MAX_PATCH_SHARE = 0.25
 SMALL_BYTES = 64 * 2**20
+# A keyed table is partitioned into ranges of about this many rows, but not into more than this.
+ROWS_PER_RANGE = 2**18
+MAX_RANGES = 4096
 
 # The rows to write, or a function that builds them and may wait for earlier writes.
 Rows = DataFrame | Callable[[], DataFrame]
@@ -42,11 +46,17 @@ Rows = DataFrame | Callable[[], DataFrame]
 
 @dataclass(frozen=True)
 class Commit:
-    """The state of a store. ``position`` is the last delivery or batch that it includes."""
+    """The state of a store.
+
+    ``position`` is the last delivery or batch that it includes, ``parent`` the version that it was
+    made from, and ``notes`` what its writer wants to know when it comes back.
+    """
 
     version: int = 0
     position: int | None = None
     tables: Mapping[str, TableFiles] = field(default_factory=dict)
+    parent: int = 0
+    notes: Mapping[str, str | int] = field(default_factory=dict)
 
     @classmethod
     def from_json(cls, text: str) -> Commit:
@@ -61,6 +71,12 @@ class Commit:
         """Whether the table is as a delivery or batch left it, and not seeded or edited by hand."""
         return name in self.tables and self.tables[name].position is not None
 
+    def were_written_together(self, *names: str) -> bool:
+        """Whether one and the same run wrote all these tables last."""
+        if not all(map(self.was_written_by_run, names)):
+            return False
+        return len({self.tables[name].position for name in names}) == 1
+
     def uses(self, location: str) -> bool:
         """Whether any table has files in the folder or below it."""
         folders = (path for t in self.tables.values() for path in (*t.folders, *t.patches))
@@ -90,9 +106,16 @@ class TableStore:
         self._concurrent_writes = concurrent_writes
         self._retained: deque[Commit] = deque(maxlen=retained_commits)
         self._written: list[OwnedFolder] = []
+        self._revision: Commit | None = None
+
+    @property
+    def is_revising(self) -> bool:
+        return self._revision is not None
 
     def latest(self) -> Commit:
         """The newest commit. Versions have no gaps, so it is found without listing them."""
+        if self._revision:
+            return self._revision
 
         def is_absent(version: int) -> bool:
             return not self.folder.exists(_commit_name(version))
@@ -138,11 +161,32 @@ class TableStore:
             changes = Transaction(self, base, pool)
             yield changes
             tables = changes.finish(position)
-        commit = Commit(base.version + 1, base.position if position is None else position, tables)
-        self.folder.create_text(_commit_name(commit.version), json.dumps(asdict(commit), indent=1))
-        self._retained.append(commit)
+        position = base.position if position is None else position
+        commit = Commit(changes.version, position, tables, base.version, changes.notes)
         self._written += changes.written_folders
-        self._remove_expired()
+        if self._revision:
+            self._revision = commit
+        else:
+            self._add(commit)
+
+    @contextmanager
+    def revising(self, start: Commit) -> Iterator[None]:
+        """Make the block's transactions on an earlier state, and commit their outcome as one.
+
+        Other readers see the newest commit until then, and still do if the block fails.
+        """
+        version, self._revision = self.latest().version + 1, start
+        try:
+            yield
+            revised = self._revision
+        finally:
+            self._revision = None
+        self._add(replace(revised, version=version, parent=start.version))
+
+    def is_intact(self, commit: Commit) -> bool:
+        """Whether all folders of an earlier commit are still there."""
+        folders = (path for t in commit.tables.values() for path in (*t.folders, *t.patches))
+        return all(Folder(self.spark, path).exists(".") for path in folders)
 
     def unused_folders(self) -> list[str]:
         """Table folders that no retained commit uses. They can go while no writer is running."""
@@ -152,6 +196,11 @@ class TableStore:
         locations = map(self.folder.path, self.folder.matching("tables/*/*"))
         return [path for path in locations if not any(commit.uses(path) for commit in commits)]
 
+    def _add(self, commit: Commit) -> None:
+        self.folder.create_text(_commit_name(commit.version), json.dumps(asdict(commit), indent=1))
+        self._retained.append(commit)
+        self._remove_expired()
+
     def _remove_expired(self) -> None:
         for folder in list(self._written):
             if not any(commit.uses(folder.location) for commit in reversed(self._retained)):
@@ -168,43 +217,58 @@ class Transaction:
 
     def __init__(self, store: TableStore, base: Commit, pool: ThreadPoolExecutor):
         self.base = base
+        self.spark = store.spark
+        self.version = base.version + 1
+        self.notes: dict[str, str | int] = {}
         self.written_folders: list[OwnedFolder] = []
         self._store = store
-        self._spark = store.spark
-        self._version = base.version + 1
         self._tables = dict(base.tables)
         self._pool = pool
         self._writes: dict[str, Future] = {}
 
-    def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
+    def files(self, name: str) -> TableFiles:
         if name in self._writes:
             self._writes[name].result()
-        return self._tables[name].read(self._spark, only)
+        return self._tables[name]
+
+    def read(
+        self, name: str, only: DataFrame | None = None, having: str | None = None
+    ) -> DataFrame:
+        return self.files(name).read(self.spark, only, having)
 
     def declare(self, name: str, schema: str, starting_from: str | None = None) -> None:
         """Create the table if it is absent: empty, or as existing Parquet files, not copied."""
-        folders = [Folder(self._spark, starting_from).location] if starting_from else []
-        self._tables.setdefault(name, TableFiles(schema, folders))
+        folders = [Folder(self.spark, starting_from).location] if starting_from else []
+        self._tables.setdefault(name, TableFiles(schema, folders, is_borrowed=bool(folders)))
 
-    def replace(self, name: str, rows: Rows, partition_by: str | None = None) -> None:
+    def replace(self, name: str, rows: Rows, partition_by: str | None = None) -> Future:
         """Replace or create the table. A ``partition_by`` column is read back as the last one."""
 
         def write(frame: DataFrame) -> None:
             location = self._save(name, frame, partition_by)
             self._tables[name] = TableFiles(frame.schema.toDDL(), [location])
 
-        self._start([name], rows, write)
+        return self._start([name], rows, write)
 
-    def append(self, name: str, rows: Rows) -> None:
-        """Add rows, creating the table if it is absent."""
+    def replace_in_ranges(self, name: str, rows: Rows, keys: Sequence[str]) -> None:
+        """Replace a table that will be read by key, partitioned by ranges of the first key."""
 
         def write(frame: DataFrame) -> None:
-            files = self._tables.get(name) or TableFiles(frame.schema.toDDL())
-            files = replace(files, folders=[*files.folders, self._save(name, frame)])
-            self._tables[name] = self._fold_folders(name, files)
+            self._tables[name] = self._save_in_ranges(name, frame, keys)
 
         self._start([name], rows, write)
 
+    def append(self, name: str, rows: Rows) -> Future[DataFrame]:
+        """Add rows, creating the table if it is absent. The future gives them as written."""
+
+        def write(frame: DataFrame) -> DataFrame:
+            location = self._save(name, frame)
+            self.declare(name, frame.schema.toDDL())
+            self._add_folders(name, [location])
+            return self.spark.read.schema(frame.schema).parquet(location)
+
+        return self._start([name], rows, write)
+
     def export_csv(self, name: str, rows: Rows) -> None:
         """Replace the table with headed CSV files."""
 
@@ -215,24 +279,29 @@ class Transaction:
 
         self._start([name], rows, write)
 
-    def split(self, rows: Rows, by: str, tables: Mapping[str, str]) -> Future[DataFrame]:
+    def split(
+        self, rows: Rows, by: str, tables: Mapping[str, str], append_to: str | None = None
+    ) -> Future[DataFrame]:
         """Replace several tables in one pass over ``rows``.
 
         The string column ``by`` names each row's part. ``tables`` maps the parts that become
-        tables to their schemas. The future gives all written rows, whatever their part.
+        tables to their schemas. The future gives all written rows, whatever their part, and the
+        declared table ``append_to`` gains them all, without another copy.
         """
 
         def write(frame: DataFrame) -> DataFrame:
-            target = Folder(self._spark, self._new_location(next(iter(tables))))
+            target = Folder(self.spark, self._new_location(next(iter(tables))))
             frame.write.parquet(target.location, partitionBy=by)
             for name, schema in tables.items():
                 part = f"{by}={name}"
                 if not target.exists(part):
-                    empty_frame(self._spark, schema).write.parquet(target.path(part))
+                    empty_frame(self.spark, schema).write.parquet(target.path(part))
                 self._tables[name] = TableFiles(schema, [target.path(part)])
-            return self._spark.read.schema(frame.schema).parquet(target.location)
+            if append_to:
+                self._add_folders(append_to, list(map(target.path, target.matching(f"{by}=*"))))
+            return self.spark.read.schema(frame.schema).parquet(target.location)
 
-        return self._start(list(tables), rows, write)
+        return self._start([*tables, *filter(None, [append_to])], rows, write)
 
     def merge(
         self, name: str, rows: Rows, keys: Sequence[str], delete_if: str = "false"
@@ -244,12 +313,14 @@ class Transaction:
         """
 
         def write(frame: DataFrame) -> DataFrame:
-            marks = (f"{delete_if} AS {IS_DELETED}", f"{self._version}L AS {PATCH_NO}")
-            patch = self._save(name, frame.selectExpr("*", *marks))
             files = self._tables[name]
-            files = replace(files, keys=list(keys), patches=[*files.patches, patch])
+            number = max(self.version, files.last_patch + 1)
+            marks = (f"{delete_if} AS {IS_DELETED}", f"{number}L AS {PATCH_NO}")
+            patch = self._save(name, frame.selectExpr("*", *marks).sortWithinPartitions(*keys))
+            patches = [*files.patches, patch]
+            files = replace(files, keys=list(keys), patches=patches, last_patch=number)
             self._tables[name] = self._fold_patches(name, files)
-            return self._spark.read.schema(frame.schema).parquet(patch)
+            return self.spark.read.schema(frame.schema).parquet(patch)
 
         return self._start([name], rows, write)
 
@@ -260,22 +331,27 @@ class Transaction:
             self._tables[name] = replace(self._tables[name], position=position)
         return self._tables
 
+    def _add_folders(self, name: str, locations: Sequence[str]) -> None:
+        files = self._tables[name]
+        files = replace(files, folders=[*files.folders, *locations], is_borrowed=False)
+        self._tables[name] = self._fold_folders(name, files)
+
     def _fold_folders(self, name: str, files: TableFiles) -> TableFiles:
         """Fold the smaller half of the folders, so that a large one is seldom copied."""
         if len(files.folders) < MAX_FOLDERS:
             return files
         by_size = sorted(files.folders, key=lambda folder: self._size([folder]))
         small, large = by_size[: MAX_FOLDERS // 2], by_size[MAX_FOLDERS // 2 :]
-        folded = self._save(name, TableFiles(files.schema, small).read(self._spark))
+        folded = self._save(name, TableFiles(files.schema, small).read(self.spark))
         return replace(files, folders=[*large, folded])
 
     def _fold_patches(self, name: str, files: TableFiles) -> TableFiles:
         patch_bytes = self._size(files.patches)
         if patch_bytes > SMALL_BYTES and patch_bytes > MAX_PATCH_SHARE * self._size(files.folders):
-            return TableFiles(files.schema, [self._save(name, files.read(self._spark))])
+            return self._save_in_ranges(name, files.read(self.spark), files.keys)
         if len(files.patches) < MAX_FOLDERS:
             return files
-        newest = keep_last(files.read_patches(self._spark), files.keys, [PATCH_NO])
+        newest = keep_last(files.read_patches(self.spark), files.keys, [PATCH_NO])
         return replace(files, patches=[self._save(name, newest)])
 
     def _start(self, names: Sequence[str], rows: Rows, write: Callable) -> Future:
@@ -294,7 +370,7 @@ class Transaction:
                     self._store.after_write(name)
             return result
 
-        future = self._pool.submit(inheritable_thread_target(self._spark)(run))
+        future = self._pool.submit(inheritable_thread_target(self.spark)(run))
         self._writes.update(dict.fromkeys(names, future))
         return future
 
@@ -303,15 +379,27 @@ class Transaction:
         rows.write.parquet(location, partitionBy=partition_by)
         return location
 
+    def _save_in_ranges(self, name: str, rows: DataFrame, keys: Sequence[str]) -> TableFiles:
+        """Tasks write sorted stretches of equal size, however unevenly the ranges are filled."""
+        key, schema = keys[0], rows.schema.toNullable().toDDL()
+        if dict(rows.dtypes)[key] != "bigint":
+            return TableFiles(schema, [self._save(name, rows)])
+        count, lowest, highest = rows.agg(F.count(key), F.min(key), F.max(key)).first()
+        ranges = min(count // ROWS_PER_RANGE + 1, MAX_RANGES)
+        bits = min(((highest - lowest) // ranges).bit_length(), 63) if count else 63
+        ranged = rows.withColumn(KEY_RANGE, F.shiftright(key, bits)).repartitionByRange(*keys)
+        location = self._save(name, ranged.sortWithinPartitions(KEY_RANGE, key), KEY_RANGE)
+        return TableFiles(schema, [location], keys=list(keys), range_bits=bits)
+
     def _new_location(self, name: str) -> str:
         if not name.isidentifier():
             raise ValueError(f"Not a valid table name: {name!r}")
-        folder = self._store.folder.new_folder(f"tables/{name}/{self._version:012d}")
+        folder = self._store.folder.new_folder(f"tables/{name}/{self.version:012d}")
         self.written_folders.append(folder)
         return folder.location
 
     def _size(self, locations: Sequence[str]) -> int:
-        return sum(Folder(self._spark, location).size_in_bytes() for location in locations)
+        return sum(Folder(self.spark, location).size_in_bytes() for location in locations)
 
 
 def _commit_name(version: int) -> str:

@@ -9,17 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchledger.operators.keyed import join_on_keys, keep_last
 from pitchledger.sources.csv_export import read_csv
+from pitchledger.sources.key_spans import KeySpans
 
 IS_DELETED = "_is_deleted"
 PATCH_NO = "_patch_no"
 PATCH_FIELDS = f"{IS_DELETED} boolean, {PATCH_NO} bigint"
+KEY_RANGE = "key_range"
+
+# How many spans of keys a filter may list: one on folders, and one that every row is put to.
+FOLDER_FILTER_TERMS = 256
+ROW_FILTER_TERMS = 32
 
 
 @dataclass(frozen=True)
 class TableFiles:
     """Folders of rows and, for a table that is merged into, patches that replace rows by key.
 
-    ``position`` is the delivery or batch that last wrote the table; None if none did.
+    Attributes:
+        position: The delivery or batch that last wrote the table; None if none did.
+        last_patch: The number that the rows of the newest patch carry.
+        range_bits: If set, the one folder is partitioned by the first key, shifted right this far.
+        is_borrowed: The folders are the opening table, which lies outside the store.
     """
 
     schema: str
@@ -28,27 +38,54 @@ class TableFiles:
     keys: Sequence[str] = ()
     patches: Sequence[str] = ()
     position: int | None = None
-
-    def read(self, spark: SparkSession, only: DataFrame | None = None) -> DataFrame:
-        """The table's rows; with ``only``, a frame of key columns, just the rows of those keys."""
+    last_patch: int = 0
+    range_bits: int | None = None
+    is_borrowed: bool = False
+
+    def read(
+        self, spark: SparkSession, only: DataFrame | None = None, having: str | None = None
+    ) -> DataFrame:
+        """The table's rows; with ``only``, a frame of key columns, just the rows of those keys.
+
+        If its first column is a BIGINT, Spark skips the folders, row groups and pages that cannot
+        hold these keys. With ``only``, ``having`` may name a column that merged rows fill and the
+        opening table lacks; rows without it are then skipped as well.
+        """
         if self.format == "csv":
             return _narrow(read_csv(spark, self.folders, self.schema), only)
-        if not self.patches:
-            return _narrow(_scan(spark, self.schema, self.folders), only)
-
-        patch_schema = f"{self.schema}, {PATCH_FIELDS}"
-        if only is None:
-            base, patches = _scan(spark, patch_schema, self.folders), self.read_patches(spark)
+        if only is not None:
+            versions = _narrow(self._scan_around(spark, only, having), only)
+            merged = keep_last(versions, self.keys, [PATCH_NO]) if self.patches else versions
+        elif self.patches:
+            patches = self.read_patches(spark)
             newest = keep_last(patches, self.keys, [PATCH_NO]) if self.patches[1:] else patches
+            base = self._scan_folders(spark).drop(KEY_RANGE)
             merged = join_on_keys(base, patches, self.keys, "left_anti").union(newest)
         else:
-            versions = _narrow(_scan(spark, patch_schema, [*self.folders, *self.patches]), only)
-            merged = keep_last(versions, self.keys, [PATCH_NO])
+            return _scan(spark, self.schema, self.folders).drop(KEY_RANGE)
         return merged.where(f"{IS_DELETED} IS NOT TRUE").drop(IS_DELETED, PATCH_NO)
 
     def read_patches(self, spark: SparkSession) -> DataFrame:
         return _scan(spark, f"{self.schema}, {PATCH_FIELDS}", self.patches)
 
+    def _scan_folders(self, spark: SparkSession) -> DataFrame:
+        key_range = "" if self.range_bits is None else f", {KEY_RANGE} bigint"
+        return _scan(spark, f"{self.schema}, {PATCH_FIELDS}{key_range}", self.folders)
+
+    def _scan_around(self, spark: SparkSession, only: DataFrame, having: str | None) -> DataFrame:
+        """Every version of the wanted rows, and of as few others as filters allow."""
+        column, kind = only.dtypes[0]
+        spans = KeySpans.of(only, column) if kind == "bigint" else None
+        versions = self.read_patches(spark)
+        if not (having and self.is_borrowed):
+            base = self._scan_folders(spark)
+            if spans and self.range_bits is not None and column == self.keys[0]:
+                base = base.where(spans.condition(KEY_RANGE, FOLDER_FILTER_TERMS, self.range_bits))
+            versions = versions.unionByName(base.drop(KEY_RANGE))
+        if spans:
+            versions = versions.where(spans.condition(column, ROW_FILTER_TERMS))
+        return versions.where(f"{having} IS NOT NULL") if having else versions
+
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame without rows. Unlike ``createDataFrame``, this starts no Python workers."""

@@ -1,8 +1,9 @@
-"""Tables and helper functions under their names in a session's SQL."""
+"""Tables and helper functions under their names, in a SQL session of a job's own."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchledger.functions.literals import literal
 
 
-def register_views(tables: Mapping[str, DataFrame]) -> None:
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
+def sql_session(spark: SparkSession, as_of: date) -> SparkSession:
+    """A session with the caller's settings, whose views no other job sees or replaces.
 
+    Statements written for PostgreSQL feel at home in it: double quotes stand around names, and
+    ``extract(YEAR FROM age(day))`` gives an age on ``as_of``.
+    """
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in spark.conf.getAll.items():
+        if inherited.get(name) != value and spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    for name in ("spark.sql.ansi.enabled", "spark.sql.ansi.doubleQuotedIdentifiers"):
+        session.conf.set(name, True)
+    register_age_function(session, as_of)
+    return session
 
-def register_age_function(spark: SparkSession, as_of: date) -> None:
-    """Define ``age(day)``, the completed years and months from a day to ``as_of``.
 
-    With it, statements that use PostgreSQL's ``extract(YEAR FROM age(day))`` run unchanged.
-    """
+def register_age_function(spark: SparkSession, as_of: date) -> None:
+    """Define ``age(day)``, the completed years and months from a day to ``as_of``."""
     today = literal(as_of)
     months = f"(year({today}) - year(born)) * 12 + month({today}) - month(born)"
     completed = f"(({months}) * 100 + day({today}) - day(born)) div 100"
@@ -27,3 +37,10 @@ def register_age_function(spark: SparkSession, as_of: date) -> None:
         "CREATE OR REPLACE TEMPORARY FUNCTION age(born DATE) RETURNS INTERVAL YEAR TO MONTH"
         f" RETURN make_ym_interval(0, int({completed}))"
     )
+
+
+def register_views(tables: Mapping[str, Callable[[], DataFrame]], sql: str) -> None:
+    """Build and name only the tables that ``sql`` mentions; the others are not even listed."""
+    mentioned = set(re.findall(r"\w+", sql.lower()))
+    for name in tables.keys() & mentioned:
+        tables[name]().createOrReplaceTempView(name)

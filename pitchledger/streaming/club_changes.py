@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from pitchledger.operators.keyed import keep_last
 from pitchledger.schema import PLAYERS
-from pitchledger.sources.feeds import typed_lines
+from pitchledger.sources.feeds import ARRIVAL_ORDER, typed_lines
 from pitchledger.sources.store import Transaction
+from pitchledger.workspace import materialize
 
 _KEYS = ["player_id", "delivery_id"]
 _SNAPSHOT = [*_KEYS, "line_id", "team_id"]
@@ -17,31 +18,47 @@ _IN_DELIVERY_ORDER = "OVER (PARTITION BY player_id ORDER BY delivery_id)"
 class ClubChanges:
     """One row per player and delivery whose club differs from that of the delivery before.
 
-    A late snapshot falls between two earlier ones, and can add or withdraw a change. Each batch
-    therefore derives the changes of its players anew from their club in every delivery.
+    A line that comes in order is compared with its player's latest snapshot alone. A late one
+    falls between two earlier snapshots, and can add or withdraw a change; only for its player are
+    the older snapshots read.
     """
 
     name = "club_changes"
     snapshots_name = "club_snapshots"
+    latest_name = "latest_clubs"
 
     def prepare(self, changes: Transaction) -> None:
         for name, columns in (
             (self.snapshots_name, _SNAPSHOT),
+            (self.latest_name, _SNAPSHOT),
             (self.name, [*_KEYS, "old_team_id", "new_team_id"]),
         ):
             changes.declare(name, ", ".join(f"{column} bigint" for column in columns))
 
     def apply(self, changes: Transaction, lines: DataFrame) -> None:
-        arrived = typed_lines(lines, PLAYERS).where("player_id IS NOT NULL").select(*_SNAPSHOT)
-        held = changes.read(self.snapshots_name, only=arrived.select("player_id"))
-        both = held.selectExpr("*", "false AS is_new").union(arrived.selectExpr("*", "true"))
-        compared = keep_last(both, _KEYS, ["line_id"]).selectExpr(
-            *_SNAPSHOT,
+        typed = typed_lines(lines, PLAYERS).where("player_id IS NOT NULL").select(*_SNAPSHOT)
+        winners = keep_last(typed, _KEYS, ["line_id"])
+        archive = changes.files(self.snapshots_name)
+        arrived = changes.append(self.snapshots_name, winners).result()
+        latest = changes.read(self.latest_name, only=arrived.select("player_id"))
+        held = latest.selectExpr("player_id", "struct(*) AS held")
+        met = materialize(arrived.join(held, "player_id", "left"), "arrived-snapshots")
+        latest = met.where("held IS NOT NULL").select("held.*")
+        newest = keep_last(latest.union(arrived), ["player_id"], ARRIVAL_ORDER)
+        changes.merge(self.latest_name, newest, ["player_id"])
+
+        new = met.selectExpr(*_SNAPSHOT, "(delivery_id <= held.delivery_id) IS TRUE AS is_late")
+        older = archive.read(changes.spark, only=new.where("is_late").select("player_id"))
+        both = new.unionByName(latest.union(older), allowMissingColumns=True)
+        # ``is_late`` is null for a stored snapshot, and so for a pair that this batch leaves alone.
+        pairs = keep_last(both, _KEYS, ["line_id"]).selectExpr(
+            *_KEYS,
             f"lag(struct(team_id)) {_IN_DELIVERY_ORDER} AS before",
-            f"is_new OR lag(is_new) {_IN_DELIVERY_ORDER} AS is_affected",
+            "team_id AS new_team_id",
+            f"greatest(is_late, lag(is_late) {_IN_DELIVERY_ORDER}) AS is_late",
         )
-        affected = changes.merge(self.snapshots_name, compared.where("is_affected"), _KEYS).result()
-        moves = affected.where("before IS NOT NULL").selectExpr(
-            *_KEYS, "before.team_id AS old_team_id", "team_id AS new_team_id"
+        moves = pairs.where("before IS NOT NULL AND is_late IS NOT NULL").selectExpr(
+            *_KEYS, "before.team_id AS old_team_id", "new_team_id", "is_late"
         )
-        changes.merge(self.name, moves, _KEYS, delete_if="old_team_id <=> new_team_id")
+        stayed = "old_team_id <=> new_team_id"
+        changes.merge(self.name, moves.where(f"is_late OR NOT {stayed}"), _KEYS, delete_if=stayed)

@@ -57,13 +57,13 @@ def replay(
     for each wave, and so resumes from its checkpoint as it would after an outage.
     """
     unsent = (landing.lacking(rows, order) for landing, rows in tables.items())
-    for wave in zip(*(_cut_into_waves(rows, order, waves) for rows in unsent)):
+    for wave in zip(*(cut_into_waves(rows, order, waves) for rows in unsent)):
         for landing, rows in zip(tables, wave):
             landing.add(rows)
         start(*(landing.stream() for landing in tables)).awaitTermination()
 
 
-def _cut_into_waves(rows: DataFrame, order: str, waves: int) -> list[DataFrame]:
+def cut_into_waves(rows: DataFrame, order: str, waves: int) -> list[DataFrame]:
     """Consecutive ranges of about equal size that together hold every row."""
     ranks = ", ".join(f"{wave / waves}D" for wave in range(waves))
     quantiles = rows.selectExpr(f"approx_percentile({order}, array({ranks}), 100)").first()[0]

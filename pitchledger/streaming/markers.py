@@ -2,27 +2,35 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchledger.refresh import Refresh
+from pitchledger.sources.deliveries import IncompleteDelivery
 from pitchledger.streaming.runner import POLL_SECONDS, start_batches
 
+logger = logging.getLogger(__name__)
+
 
 def refresh_on_markers(
     refresh: Refresh, markers: DataFrame, poll_seconds: float | None = POLL_SECONDS
 ) -> StreamingQuery:
     """Give each newly marked delivery a run of its own, and publish after each.
 
-    Batches run one after the other, so runs never overlap. The store knows its last delivery,
+    Batches run one after the other, so runs never overlap. The store knows its deliveries,
     so a repeated marker or a repeated batch changes nothing, and after a stop the stream goes on
-    with the first unfinished delivery.
+    with the first unfinished delivery. One that lacks an extract is logged as an error and does
+    not end the stream; a plain refresh takes it once its files are there.
     """
     one_at_a_time = replace(refresh, deliveries_per_run=1)
 
     def apply_marked(batch: DataFrame, _batch_id: int) -> None:
-        one_at_a_time.catch_up(batch)
+        try:
+            one_at_a_time.catch_up(batch)
+        except IncompleteDelivery as refusal:
+            logger.error("%s", refusal)
 
     return start_batches(markers, apply_marked, refresh.store, poll_seconds)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchledger.sources.store import TableStore, Transaction
+from pitchledger.workspace import scratch_scope
 
 POLL_SECONDS = 10
 
@@ -42,7 +43,7 @@ def keep_current(
 
     def apply_once(lines: DataFrame, batch_id: int) -> None:
         if not store.latest().includes(batch_id):
-            with store.transaction(batch_id) as changes:
+            with scratch_scope(), store.transaction(batch_id) as changes:
                 table.apply(changes, lines)
 
     return start_batches(stream, apply_once, store, poll_seconds)

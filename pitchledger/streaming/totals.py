@@ -43,7 +43,7 @@ class LiveTotals:
     def prepare(self, changes: Transaction) -> None:
         self._rows.prepare(changes)
         opening = changes.read(self._rows.name).selectExpr("*", "1L AS sign")
-        changes.replace(self.name, self._signed_totals(opening))
+        changes.replace_in_ranges(self.name, self._signed_totals(opening), [self.group])
 
     def apply(self, changes: Transaction, lines: DataFrame) -> Future[DataFrame]:
         """The future gives the new totals of the groups that changed; zeros for removed ones."""

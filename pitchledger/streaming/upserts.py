@@ -1,7 +1,8 @@
-"""A keyed table that follows its feed."""
+"""A keyed table that follows its feed, or the CSV files that are delivered for it."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
 
@@ -10,49 +11,81 @@ from pyspark.sql import DataFrame
 from pitchledger.functions.aggregates import named
 from pitchledger.functions.literals import struct_of
 from pitchledger.operators.joins import union_all
-from pitchledger.schema import Table
-from pitchledger.sources.feeds import ARRIVAL_ORDER, typed_lines
+from pitchledger.schema import CSV_LINES_SCHEMA, Table
+from pitchledger.sources.csv_files import cut_into_lines
+from pitchledger.sources.deliveries import DELIVERY_OF_FOLDER, Extracts
+from pitchledger.sources.feeds import ARRIVAL_ORDER, LINE_ORDER, typed_lines
 from pitchledger.sources.store import Transaction
 
+_ORDER_TYPES = {"delivery_id": "bigint", "folder": "string", "line_id": "bigint"}
+
 
 @dataclass(frozen=True)
 class LatestRows:
-    """Per key, the row of the line with the highest ``delivery_id``, then ``line_id``.
+    """Per key, the row of the line that comes last by ``order``.
 
-    Both are stored with the row, so a late line of an older delivery replaces nothing. The table
-    starts as the Parquet table at ``opening``, whose rows are older than any line, or else empty.
-    A batch reads only the stored keys and their arrival, unless ``returns_replaced`` is set.
+    These columns are stored with the row, so a late line of an older delivery replaces nothing.
+    The table starts as the Parquet table at ``opening``, whose rows are older than any line, or
+    else empty. A batch never reads those rows, unless ``returns_replaced`` is set; they are then
+    copied once into ranges of the key, of which a batch reads the ones that it touches.
     """
 
     table: Table
     opening: str | None = None
     returns_replaced: bool = False
+    order: Sequence[str] = ARRIVAL_ORDER
 
     @property
     def name(self) -> str:
         return self.table.name
 
     def prepare(self, changes: Transaction) -> None:
-        schema = f"{self.table.schema}, delivery_id bigint, line_id bigint"
+        schema = ", ".join([self.table.schema, *(f"{n} {_ORDER_TYPES[n]}" for n in self.order)])
         changes.declare(self.name, schema, self.opening)
+        if self.opening and self.returns_replaced:
+            changes.replace_in_ranges(self.name, changes.read(self.name), [self.table.key])
 
     def apply(self, changes: Transaction, lines: DataFrame) -> Future[DataFrame]:
         """The future gives the rows that were merged, each with the row it ``replaced``, if any."""
-        key, columns = self.table.key, [*self.table.columns, *ARRIVAL_ORDER]
+        key, columns = self.table.key, [*self.table.columns, *self.order]
         typed = typed_lines(lines, self.table)
-        held = changes.read(self.name, only=typed.select(key))
-        if not self.returns_replaced:
-            held = held.select(key, *ARRIVAL_ORDER).where("line_id IS NOT NULL")
+        if self.returns_replaced:
+            held = changes.read(self.name, only=typed.select(key))
+        else:
+            held = changes.read(self.name, only=typed.select(key), having="line_id")
+            held = held.select(key, *self.order)
         row = struct_of(columns)
         contest = (
             union_all([typed, held.selectExpr("*", "true AS is_held")])
             .groupBy(key)
             .agg(
                 *named(
-                    winner=f"max_by({row}, {struct_of(ARRIVAL_ORDER)})",
+                    winner=f"max_by({row}, {struct_of(self.order)})",
                     replaced=f"any_value({row}) FILTER (WHERE is_held)",
                 )
             )
         )
         newer = contest.where("NOT winner <=> replaced").selectExpr("winner.*", "replaced")
         return changes.merge(self.name, newer, [key])
+
+
+class DeliveredRows:
+    """``LatestRows`` over a table's CSV files as their senders wrote them.
+
+    Its stream is ``CsvInbox.text_stream``. Each file is bound to its own header, and lines that
+    cannot be split are appended to ``broken_lines``.
+    """
+
+    def __init__(self, table: Table, opening: str | None = None):
+        self.name = table.name
+        self._rows = LatestRows(table, opening, order=("delivery_id", *LINE_ORDER))
+
+    def prepare(self, changes: Transaction) -> None:
+        self._rows.prepare(changes)
+        changes.declare("broken_lines", f"delivery_id bigint, {CSV_LINES_SCHEMA}")
+
+    def apply(self, changes: Transaction, lines: DataFrame) -> None:
+        table = self._rows.table
+        extracts = Extracts.from_csv(cut_into_lines(lines), DELIVERY_OF_FOLDER, [table])
+        changes.append("broken_lines", extracts.broken_lines)
+        self._rows.apply(changes, extracts.lines[table])

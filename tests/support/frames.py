@@ -10,15 +10,25 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
 from pitchledger.operators import skew
-from pitchledger.schema import CSV_LINES_SCHEMA, MARKERS_SCHEMA, MONEY, TABLES
+from pitchledger.schema import (
+    CSV_LINES_SCHEMA,
+    INBOX_FILES_SCHEMA,
+    INBOX_MARKERS_SCHEMA,
+    MARKERS_SCHEMA,
+    MONEY,
+    TABLES,
+)
 
 FOLDER_SCHEMAS = {
     **{table.name: table.schema for table in TABLES},
     **{table.feed_name: table.feed_schema for table in TABLES},
     "deliveries": MARKERS_SCHEMA,
     "csv_lines": CSV_LINES_SCHEMA,
+    "inbox_files": INBOX_FILES_SCHEMA,
+    "inbox_markers": INBOX_MARKERS_SCHEMA,
 }
 
 _ARROW_TYPES = {
@@ -77,6 +87,19 @@ def physical_plan(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def watching_writes(look_at):
+    """Show every frame that any thread is about to write to ``look_at``."""
+    start = DataFrameWriter.__init__
+
+    def start_watched(writer, rows) -> None:
+        look_at(rows)
+        start(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", start_watched):
+        yield
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     before = {name: spark.conf.get(name) for name in values}

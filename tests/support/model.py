@@ -44,6 +44,7 @@ def typed(text, kind: str):
 class League:
     tables: dict
     errors: dict = field(default_factory=dict)
+    error_history: list = field(default_factory=list)
     history: list = field(default_factory=list)
     log: list = field(default_factory=list)
     counts: list = field(default_factory=list)
@@ -88,5 +89,6 @@ class League:
         ]
 
         for table, errors in self.errors.items():
+            self.error_history += [(table, delivery, *row) for row in errors]
             self.log += [(delivery, row[0], table.label, row[-1]) for row in errors]
         self.counts += [(delivery, t.label, len(lines[t]), len(self.tables[t])) for t in TABLES]

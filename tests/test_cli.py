@@ -6,7 +6,7 @@ from pitchledger.cli import main
 from pitchledger.sources.database import Database
 from pitchledger.sources.store import TableStore
 from tests.support.frames import bag
-from tests.support.small_league import FIRST_DELIVERY, write_files
+from tests.support.small_league import FIRST_DELIVERY, SECOND_DELIVERY, write_files
 
 
 def test_from_the_inbox_to_reports_own_sql_and_a_database(spark, tmp_path, capsys):
@@ -32,6 +32,25 @@ def test_from_the_inbox_to_reports_own_sql_and_a_database(spark, tmp_path, capsy
     assert {name: database.read_table(name).count() for name in sizes} == sizes
 
 
+def test_one_path_gives_the_current_table_after_every_run(spark, tmp_path):
+    site, inbox = tmp_path / "site", f"--inbox={tmp_path}/inbox"
+    locations = [inbox, f"--store={tmp_path}/store", f"--output={tmp_path}/out", f"--publish={site}"]
+    write_files(site, {"notes.txt": "not ours"})
+    for delivery_id, (files, players) in enumerate([(FIRST_DELIVERY, 6), (SECOND_DELIVERY, 7)]):
+        write_files(tmp_path / f"inbox/{delivery_id}", files)
+        main(["mark", inbox, str(delivery_id)], spark)
+        main(["refresh", *locations], spark)
+        assert spark.read.parquet(str(site / "final_view")).count() == players
+        assert spark.read.csv(str(site / "final_view.csv"), header=True).count() == players
+        assert spark.read.parquet(str(site / "cleaned_player_stats")).count() == 6
+    assert len(list(site.iterdir())) == 8 and (site / "notes.txt").exists()
+
+
+def test_a_job_turns_down_an_option_that_it_lacks(spark):
+    with pytest.raises(SystemExit, match="top_scorers does not take --as-of"):
+        main(["run", "top_scorers", "--data", "a", "--as-of", "2025-01-01"], spark)
+
+
 def test_any_job_can_be_run_by_name(spark, dirty_folder, tmp_path):
     locations = ["--data", dirty_folder, "--results", str(tmp_path)]
     main(["run", "stored_table_sizes", *locations], spark)

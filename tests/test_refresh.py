@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 
 import pytest
 
@@ -11,6 +12,7 @@ from pitchledger.jobs.cross_checks import cross_check_sql
 from pitchledger.plans import runs
 from pitchledger.refresh import Audit, Refresh, StrictRefresh
 from pitchledger.schema import MATCHES, PLAYERS, STATS, TABLES
+from pitchledger.sources.applied import LateDelivery
 from pitchledger.sources.deliveries import DataFolder
 from pitchledger.sources.store import TableStore
 from tests.support.frames import bag, duckdb_query, frame, write_folder
@@ -39,6 +41,8 @@ def assert_store_equals(store: TableStore, league: League) -> None:
         assert bag(store.read(table.name)) == bag(league.tables[table].values())
     for table, errors in league.errors.items():
         assert bag(store.read(table.errors_name)) == bag(errors)
+        all_errors = [row for each, *row in league.error_history if each is table]
+        assert bag(store.read(table.error_history_name)) == bag(all_errors)
     assert bag(store.read("players_history")) == bag(league.history)
     assert bag(store.read("cleaning_log")) == bag(league.log)
     assert bag(store.read("record_counts")) == bag(league.counts)
@@ -88,6 +92,56 @@ def test_a_crash_while_publishing_is_made_good_without_redoing_the_run(spark, re
     assert bag(job.output.read(MATCHES.cleaned_name)) == bag(job.store.read(MATCHES.name))
 
 
+def test_a_new_day_updates_the_ages_without_a_new_delivery(spark, tmp_path):
+    folder = write_folder(tmp_path / "data", players=[(1, 1, "Ana", None, date(2003, 1, 1))])
+    store, output = str(tmp_path / "store"), TableStore(spark, str(tmp_path / "out"))
+    for year, flag in ((2025, 0), (2030, 1), (2030, 1)):
+        refreshes.league_refresh(spark, folder, store, output.folder.location, date(year, 1, 1))
+        for name in ("final_view", "final_view_csv"):
+            assert output.read(name).first().AgeBetween25And30 == flag
+    first, last = output.commit_at(1), output.latest()
+    assert last.version == 2 and last.tables["cleaned_players"] == first.tables["cleaned_players"]
+
+
+@pytest.mark.parametrize(
+    ("arrivals", "retained_commits", "deliveries_per_run", "replayed"),
+    [([[-1], [7, 9], [3]], 10, 1, [3, 7, 9]), ([[3], [9], [-1], [7]], 1, 64, [-1, 3, 7, 9])],
+)
+def test_a_late_delivery_is_fitted_into_its_place(
+    spark, refresh, dirty_tables, arrivals, retained_commits, deliveries_per_run, replayed
+):
+    store, output = TableStore(spark, retained_commits=retained_commits), TableStore(spark)
+    job = replace(refresh, store=store, output=output, deliveries_per_run=deliveries_per_run)
+    markers = job.source.markers()
+    for ids in arrivals:
+        before = store.latest().version
+        taken = job.catch_up(markers.where(markers.delivery_id.isin(ids)))
+    assert taken == replayed and store.latest().version == before + 1
+    assert_store_equals(store, League.after_all_deliveries(dirty_tables))
+    summary = duckdb_query(job.source.location, cross_check_sql("league_refresh")).fetchall()
+    assert bag(output.read("final_view")) == bag(summary)
+    assert job.catch_up() == []
+
+
+def test_a_late_delivery_that_cannot_be_fitted_in_is_named(spark, refresh, dirty_tables, tmp_path):
+    def folder_with(delivery_id: int) -> str:
+        markers = [marker for marker in dirty_tables["deliveries"] if marker[0] == delivery_id]
+        return write_folder(tmp_path / str(delivery_id), **dirty_tables | {"deliveries": markers})
+
+    high, low = (DataFolder(spark, folder_with(delivery_id)) for delivery_id in (7, 3))
+    job = replace(refresh, tables=[MATCHES], audit=Audit.NONE)
+    replace(job, source=high).catch_up()
+    with pytest.raises(LateDelivery, match="Delivery 3 .* no longer there"):
+        replace(job, source=low).catch_up()
+    job.store.replace(league_matches=frame(spark, MATCHES.schema, []))
+    with pytest.raises(LateDelivery, match="Delivery -1 .* no refresh wrote"):
+        job.catch_up()
+
+    sync.archive_transfer_lines(spark, high.location, str(tmp_path / "archive"))
+    with pytest.raises(LateDelivery, match="Delivery 3"):
+        sync.archive_transfer_lines(spark, low.location, str(tmp_path / "archive"))
+
+
 def test_strict_mode_skips_an_unreadable_delivery_as_a_whole(refresh, dirty_tables):
     StrictRefresh(refresh.source, refresh.store).catch_up()
     accepted = [marker for marker in dirty_tables["deliveries"] if marker[0] != 3]

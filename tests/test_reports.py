@@ -9,6 +9,7 @@ import pytest
 from pitchledger.jobs import adhoc, reports
 from pitchledger.jobs.cross_checks import cross_check_sql
 from pitchledger.jobs.listings.players import players_by_value
+from pitchledger.sources.sql_scripts import split_statements
 from pitchledger.sources.store import TableStore
 from tests.support.frames import bag, duckdb_query, ordered, physical_plan, settings, write_folder
 
@@ -81,3 +82,33 @@ def test_own_statements_see_every_kind_of_table(spark, dirty_folder, tmp_path):
     errors = ordered(returned.where("statement = 'open_errors_by_reason'"))
     assert bag(json.loads(row).values() for _, row in errors) == bag(saved["open_errors_by_reason"])
     assert returned.count() == sum(rows.count() for rows in saved.values())
+
+
+def test_only_a_semicolon_outside_comments_and_quotes_ends_a_statement():
+    statements = [
+        "-- it's; a comment\nSELECT ';', 'it''s;', 'a\\';', r'\\'",
+        'SELECT /* one; /* two; */ still; */ 1 AS "a;b", 2 AS `c;`',
+    ]
+    script = ";\n".join(["", statements[0], "/* only a comment */", statements[1]])
+    assert list(split_statements(script)) == list(split_statements(f"{script}; -- end")) == statements
+
+
+def test_a_script_saves_every_result_whatever_its_columns_are_called(spark, tmp_path):
+    script = tmp_path / "2025 league report.sql"
+    script.write_text(
+        """
+        CREATE TEMPORARY VIEW ids AS SELECT team_id FROM cleaned_teams;
+        SELECT team_id, -team_id AS Team_Id, 0 AS team_id_2, NULL AS "a. b" FROM ids;
+        SELECT count(*) FROM ids WHERE false
+        """
+    )
+    folder, output = write_folder(tmp_path / "data", teams=[(1,), (2,)]), TableStore(spark)
+    profile = adhoc.sql_script_results(spark, folder, script, output.folder.location)
+    assert sorted(ordered(profile)) == [
+        (2, 1, "team_id", 2, 2, 2),
+        (2, 2, "Team_Id", 2, 2, 2),
+        (2, 3, "team_id_2", 2, 2, 1),
+        (2, 4, "a. b", 2, 0, 0),
+        (3, 1, "count(1)", 1, 1, 1),
+    ]
+    assert bag(output.read("_2025_league_report_2")) == bag([(1, -1, 0, None), (2, -2, 0, None)])

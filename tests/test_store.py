@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
+from pitchledger.sources import key_spans
 from pitchledger.sources import store as store_module
 from pitchledger.sources.store import TableStore
 from pitchledger.workspace import LoopState, materialize, scratch_scope
@@ -86,6 +88,31 @@ def test_merges_survive_the_folding_of_their_patches(spark, store, monkeypatch,
     assert bag(store.read("totals", only=wanted)) == bag([(2, 7), (None, 8)])
 
 
+@pytest.mark.parametrize("max_blocks", [4, 8192])
+def test_a_read_by_key_finds_scattered_and_extreme_keys(spark, store, monkeypatch, max_blocks):
+    monkeypatch.setattr(store_module, "ROWS_PER_RANGE", 20)
+    monkeypatch.setattr(key_spans, "MAX_BLOCKS", max_blocks)
+    keys = [(key,) for key in (None, -(2**63), 2**63 - 1, *(n**9 for n in range(-60, 60)))]
+    with store.transaction() as changes:
+        changes.replace_in_ranges("numbers", frame(spark, "id bigint", keys), ["id"])
+    assert bag(store.read("numbers")) == bag(keys)
+    for wanted in ([], keys[:1], keys[1:3], keys[::2]):
+        assert bag(store.read("numbers", only=frame(spark, "id bigint", wanted))) == bag(wanted)
+
+
+def test_a_revision_is_seen_whole_or_not_at_all(spark, store):
+    first = store.replace(numbers=spark.range(1)).latest()
+    reader = TableStore(spark, store.replace(numbers=spark.range(9)).folder.location)
+    for fails in (True, False):
+        with suppress(OSError), store.revising(first):
+            for _ in range(2):
+                store.replace(numbers=store.read("numbers").selectExpr("id + 1 AS id"))
+            assert reader.latest().version == 2
+            if fails:
+                raise OSError("stopped for the test")
+    assert (reader.latest().version, ids(reader.read("numbers"))) == (3, [2])
+
+
 def test_many_appends_leave_few_folders(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_FOLDERS", 4)
     for number in range(7):
