@@ -41,10 +41,13 @@ def find_leaks(
     the code points around all its passages that were found, right to within the edits allowed;
     the fewest ``edits`` of any of them; and ``coverage``, their share of the item's passages.
     A repeated item counts once, one without a text is ignored, and a null ``item_id`` is reported
-    as null. A clean text has an empty array.
+    as null. A clean, empty or null text has an empty array.
 
     An index holds at most ``block_chars`` characters, plus one item. A larger benchmark costs one
     more pass over the documents for each block, and gives the same result.
+
+    Every row gives one row, also a repeated one or one with nulls, and no rows give none. A column
+    with the name of an added one is replaced.
     """
     return unpacked(_with_leaks(docs, benchmark, rule, block_chars), "leaks")
 

@@ -80,6 +80,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``lang_share`` is the share of bytes whose own label is that language, and is low in a mixed
     text. A tie goes to the first language by name. A text without a letter is 'und' with zeros.
+
+    Every row gives one row, also a repeated one or one with nulls, and no rows give none. A column
+    with the name of an added one is replaced.
     """
     text = document_text()
     encoded = F.when(text.rlike(_LETTER), text).otherwise("").cast("binary")

@@ -58,6 +58,9 @@ def mix_sources(
     A document's draw is a hash of the seed, its id and its text, so reruns agree, and rows that
     repeat both are taken equally often. A text without words gets only the whole copies. Texts
     are read twice, and meet only the plan, which has one row per source and stratum.
+
+    Every row gives one row, also a repeated one or one with nulls, and no rows give none. A column
+    with the name of an added one is replaced.
     """
     counted = _with_copies(docs, weights, budget_share, max_copies, size_exponent, seed)
     return unpacked(counted, "size", "source_size", "target", "copies")

@@ -122,7 +122,12 @@ def fit_discriminant(
 
 
 def score_quality(measured: DataFrame, model: Discriminant) -> DataFrame:
-    """Add ``score`` to rows with ``statistics``: the probability of label 1, from 0 to 1."""
+    """Add ``score`` to rows with ``statistics``: the probability of label 1, from 0 to 1.
+
+    A null text is scored as the empty one.
+    Every row gives one row, also a repeated one or one with nulls, and no rows give none. A column
+    with the name of an added one is replaced.
+    """
     score = in_batches(model.probabilities, "double", F.col("statistics"))
     return measured.withColumn("score", score)
 

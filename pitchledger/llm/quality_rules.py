@@ -84,6 +84,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     too short or too repetitive. From the line rules: ``n_<rule>_lines``, where a line counts for
     the first rule that it fails; ``clean_text``, without those lines; and ``lost_share``. Blank
     lines stay. ``kept`` is the verdict, which is false for a null or empty text.
+
+    Every row gives one row, also a repeated one or one with nulls, and no rows give none. A column
+    with the name of an added one is replaced.
     """
     return with_fields(docs, _judgement(rules))
 

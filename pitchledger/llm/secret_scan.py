@@ -83,6 +83,9 @@ def scan_secrets(
 
     ``owner`` and ``repository`` name columns, in which null is one more value. Repositories of
     different owners are different. A text without candidates has an empty array.
+
+    Every row gives one row, also a repeated one or one with nulls, and no rows give none. A null
+    text is the empty text, and other columns are not read.
     """
     scanned = docs.select(
         F.monotonically_increasing_id().alias("row_id"),

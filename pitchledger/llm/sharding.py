@@ -21,6 +21,9 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = DEFAULT_SEED) -> Dat
     Rows are numbered by ``doc_id``, null first, and then by a hash of all their columns, so the
     result does not depend on how the input is laid out. Equal rows each get a place of their own.
     Shards differ by at most one row, and the slots of each are gapless from 0.
+
+    Every row gives one row, also a repeated one or one with nulls, and no rows give none. A column
+    with the name of an added one is replaced.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

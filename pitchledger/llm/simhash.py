@@ -49,6 +49,9 @@ def group_near_duplicates(
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and a group
     is all that links connect. Texts without words thus share a group. ``component_id`` is null
     only if all ids of the group are. Copies are reduced to one fingerprint before the search.
+
+    Every row gives one row, also a repeated one or one with nulls, and no rows give none. A null
+    text is the empty text, and other columns are not read.
     """
     grouped = _with_keepers(_fingerprinted(docs, shingle_words), max_distance)
     return grouped.selectExpr("identity.doc_id", "fingerprint", "keeper.doc_id AS component_id")

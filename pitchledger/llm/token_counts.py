@@ -72,7 +72,10 @@ class TokenLedger:
         * 'delete' takes back all that earlier batches hold under the id, and needs nothing else.
         * 'revise' does both. An id that is not held has nothing to take back.
 
-        Null is an id like any other. Any other change fails the batch, which then leaves no trace.
+        Null is an id like any other, and a null or empty text is a document without tokens. Other
+        columns are not read. A batch without rows changes no total. Any other change fails the
+        batch, which then leaves no trace.
+
         Batch ids may come in any order, and this method can be given to ``foreachBatch``.
         """
         batch_name = f"{literal(str(batch_id))} AS batch_id"

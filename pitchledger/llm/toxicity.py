@@ -86,6 +86,9 @@ def score_toxicity(
     The score rises with the ratio from 0 to 1. A text without words has no ratio and the score 0.
     Tasks hold about ``terms_per_pass`` terms. The ratio is a sum over terms, so a larger model is
     applied in several passes, with the same result.
+
+    Every row gives one row, also a repeated one or one with nulls, and no rows give none. A column
+    with the name of an added one is replaced.
     """
     passes = max(1, -(-model.terms.count() // terms_per_pass))
     rows = packed(docs, log_ratio=F.lit(model.constant))

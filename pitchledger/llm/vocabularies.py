@@ -79,7 +79,7 @@ def _json_encoder(content: bytes) -> Callable[[str, bool], list[int]]:
 
 
 def _sentencepiece_encoder(content: bytes) -> Callable[[str, bool], list[int]]:
-    """SentencePiece puts a space before its input, so a piece that continues a text drops its own."""
+    """SentencePiece puts a space before its input, so a later piece drops its own."""
     processor = sentencepiece.SentencePieceProcessor(model_proto=content)
     return lambda piece, continues: processor.encode(piece.removeprefix(" " * continues))
 

@@ -43,7 +43,8 @@ def numbered(spark, texts):
 
 
 def with_clashing_columns(docs):
-    return docs.select("*", *(F.create_map(F.lit(1), F.lit(name)).alias(name) for name in _CLASHING))
+    unhashable = F.create_map(F.lit(1), F.lit("one"))
+    return docs.select("*", *map(unhashable.alias, _CLASHING))
 
 
 ODD_ROWS = [

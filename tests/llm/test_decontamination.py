@@ -76,7 +76,8 @@ def test_a_span_ignores_case_and_punctuation_and_never_crosses_two_texts(spark):
     shouted = item.upper().replace(" ", " ## ")
     texts = [f"😀 ... intro:  {shouted}!! outro", item[:36], item[36:]]
     docs = numbered(spark, texts).coalesce(1).sortWithinPartitions("doc_id")
-    leaks = dict(find_leaks(docs, frame(spark, BENCHMARK, [(7, item)]))["doc_id", "leaks"].collect())
+    benchmark = frame(spark, BENCHMARK, [(7, item)])
+    leaks = dict(find_leaks(docs, benchmark)["doc_id", "leaks"].collect())
     (leak,) = leaks[0]
     assert texts[0][leak.start : leak.end] == shouted
     assert (leak.item_id, leak.edits, leak.coverage, leaks[1], leaks[2]) == (7, 0, 1, [], [])
@@ -98,7 +99,8 @@ def test_odd_rows(spark, odd_docs, no_docs):
     clean = drop_contaminated(odd_docs, benchmark)
     assert clean.dtypes == odd_docs.dtypes and clean.count() == len(ODD_ROWS) - 3
     for useless in ([], [(2, None)]):
-        assert drop_contaminated(odd_docs, frame(spark, BENCHMARK, useless)).count() == len(ODD_ROWS)
+        untouched = drop_contaminated(odd_docs, frame(spark, BENCHMARK, useless))
+        assert untouched.count() == len(ODD_ROWS)
     assert find_leaks(no_docs, benchmark).count() == 0
 
 

@@ -49,7 +49,9 @@ def test_each_stage_takes_odd_rows_and_no_rows(spark, folder, odd_docs, no_docs,
         (jobs.document_languages, "documents", "lang", 4, 2),
     ],
 )
-def test_held_out_labels_change_no_score(spark, data_root, tmp_path, job, table, column, folds, fold):
+def test_held_out_labels_change_no_score(
+    spark, data_root, tmp_path, job, table, column, folds, fold
+):
     corpus = str(data_root / "sf0.001")
     for name in ("documents", "labels"):
         rows = jobs.read_table(spark, corpus, name)

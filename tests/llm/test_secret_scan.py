@@ -88,7 +88,8 @@ def test_further_kinds_and_opaque_tokens_only_under_one_owner(spark):
         "private_key": "bWFkZSB1cA/bWFkZSB1cA\nbWFkZSB1cA/bWFkZQ==",
         "opaque": OPAQUE,
     }
-    text = "{} db://me:{}@host -----BEGIN PRIVATE KEY-----\n{}\n-----END {}".format(*values.values())
+    template = "{} db://me:{}@host -----BEGIN PRIVATE KEY-----\n{}\n-----END {}"
+    text = template.format(*values.values())
     copied = [(n, OPAQUE[::-1], "x", f"owner{n}") for n in (1, 2, 3)]
     found = findings(documents(spark, [(0, text, "x", "ann"), *copied]))
     assert {each.kind: text[each.start : each.end] for each in found[0]} == values

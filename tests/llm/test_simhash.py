@@ -79,7 +79,8 @@ def test_links_connect_what_comparing_all_pairs_would(spark, distance, bucket_si
 @pytest.mark.parametrize("width", [1, 3, 5])
 def test_a_text_gives_the_same_fingerprint_in_pieces(spark, monkeypatch, width):
     monkeypatch.setattr(simhash, "PIECE_BYTES", 7)
-    texts = ["", "One", "Ä  b", "   a        B  ", "a b\x1cc d", *(prose(n, n) for n in range(1, 30))]
+    texts = ["", "One", "Ä  b", "   a        B  ", "a b\x1cc d"]
+    texts += [prose(n, n) for n in range(1, 30)]
     docs = numbered(spark, texts)
     rows = docs.select("text", simhash.fingerprint(docs.text, width)).collect()
     assert all(value % 2**64 == fingerprint_by_hand(text, width) for text, value in rows)

@@ -49,9 +49,12 @@ def test_two_files_of_one_vocabulary_count_as_its_library_does(tokenizer_dir, ra
     assert ranks.counter()(" " * 2_000_000 + "x") == 2_000_001
 
 
-@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "word_bpe_49k.json", "piece_bpe_32k.model"])
+@pytest.mark.parametrize(
+    "name", ["byte_bpe_50k.tiktoken", "word_bpe_49k.json", "piece_bpe_32k.model"]
+)
 def test_a_text_counts_the_same_in_pieces(tokenizer_dir, monkeypatch, name):
-    count, text = Vocabulary.read(tokenizer_dir / name).counter(), prose(2, 500).replace("a ", "a  ")
+    count = Vocabulary.read(tokenizer_dir / name).counter()
+    text = prose(2, 500).replace("a ", "a  ")
     whole = count(text)
     monkeypatch.setattr(vocabularies, "PIECE_CHARS", 70)
     assert count(text) == whole
@@ -99,7 +102,8 @@ def test_a_batch_counts_once_whether_it_fails_or_is_sent_again(spark, ranks, tmp
 
 def test_odd_rows_and_a_second_tokenizer_version(spark, odd_docs, no_docs, ranks, tokenizer_dir):
     store, pieces = TableStore(spark), Vocabulary.read(tokenizer_dir / "piece_bpe_32k.model")
-    for number, (docs, used) in enumerate([(no_docs, ranks), (odd_docs, ranks), (odd_docs, pieces)]):
+    batches = [(no_docs, ranks), (odd_docs, ranks), (odd_docs, pieces)]
+    for number, (docs, used) in enumerate(batches):
         TokenLedger(store, [used]).apply(docs.selectExpr("*", "'insert' AS change"), number)
     assert bag(store.read("token_totals")) == recounted(ODD_ROWS, ranks, pieces)
 

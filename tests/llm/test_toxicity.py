@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from statistics import fmean
 
 import pytest
 
@@ -18,7 +19,7 @@ INSULTS = ("grobnik", "snarfle")
 
 
 class TextbookModel:
-    """An interpolated Kneser-Ney bigram model, in which only ``telling`` words keep their counts."""
+    """An interpolated Kneser-Ney bigram model in which only ``telling`` words keep counts."""
 
     def __init__(self, own: list[str], both: list[str], telling):
         self.bigrams, self.telling = self._count(own), telling
@@ -37,12 +38,13 @@ class TextbookModel:
         chance = 1 / (len(self.shared) + 1)
         for counts in filter(None, (self.shared, self.continuations, followers)):
             own = counts if counts is self.shared else self.telling
-            kept = {w: (count - 0.75) / sum(counts.values()) for w, count in counts.items() if w in own}
+            total = sum(counts.values())
+            kept = {w: (count - 0.75) / total for w, count in counts.items() if w in own}
             chance = kept.get(word, 0) + (1 - sum(kept.values())) * chance
         return chance
 
     def log_likelihood_per_word(self, text: str) -> float:
-        return sum(math.log(self.probability(*pair)) for pair in self.pairs(text)) / len(text.split())
+        return fmean(math.log(self.probability(*pair)) for pair in self.pairs(text))
 
 
 def toxic_labels(spark, values):
@@ -97,6 +99,7 @@ def test_without_both_classes_the_evidence_is_even(spark, odd_docs, values):
 def test_the_job_finds_held_out_toxic_documents(spark, data_root):
     corpus = str(data_root / "sf0.1")
     held_out = jobs.toxicity_scores(spark, corpus).where("held_out")
-    outcomes = bag(held_out.join(jobs.read_table(spark, corpus, "labels"), "doc_id")["toxic", "predicted"])
+    labels = jobs.read_table(spark, corpus, "labels")
+    outcomes = bag(held_out.join(labels, "doc_id")["toxic", "predicted"])
     assert outcomes[1, 1] > 0.9 * (outcomes[1, 1] + outcomes[1, 0])
     assert outcomes[0, 1] < 0.01 * outcomes[0, 0]
