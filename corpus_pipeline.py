@@ -1,44 +1,67 @@
 """From raw documents to shuffled training shards.
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever those are called; the last
+replaces any ``row_number``, ``shard`` or ``slot``. Texts are taken whole, and no rows give no rows.
+
+    spark-submit corpus_pipeline.py <corpus folder> <new folder for the shards>
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchledger.llm.decontamination import drop_contaminated
 from pitchledger.llm.jobs import SHARDS, SOURCE_WEIGHTS, read_table
 from pitchledger.llm.mixing import cyclic_weights, draw_mix
 from pitchledger.llm.quality_rules import clean_documents
-from pitchledger.llm.sharding import assign_shards
+from pitchledger.llm.sharding import assign_shards, write_shards
 from pitchledger.llm.simhash import drop_near_duplicates
+from pitchledger.session import build_session
 from pitchledger.workspace import LoopState, scratch_scope
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that are not prose, and the documents that the rules reject."""
+    """Remove the lines that are not prose, and the documents that the rules reject.
+
+    Null and empty texts are rejected. Repeated rows are judged alike.
+    """
     return clean_documents(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose fingerprints are linked within three bits."""
+    """Keep one document of each group whose fingerprints are linked within three bits.
+
+    It is one with the lowest id, null last. A repeated row stays once, and all texts without words
+    are one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that hold a passage of the folder's benchmark."""
+    """Remove the documents that hold a passage of the folder's benchmark.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, so that the sources weigh 1, 2 and 3 in turn."""
+    """Take each document up to three times, so that the sources weigh 1, 2 and 3 in turn.
+
+    Null is the last source. Repeated rows are taken equally often, and a text without words as
+    often as all of its source.
+    """
     return draw_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, and so every copy of a document, a ``shard`` and a ``slot``."""
+    """Give every row, and so every copy of a document, a ``shard`` and a ``slot``.
+
+    Rows with nulls or without text get theirs too.
+    """
     return assign_shards(docs, SHARDS)
 
 
@@ -63,3 +86,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope():
             docs = results.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus into shuffled training shards.")
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("shards", help="new folder that gets one subfolder per shard")
+    options = parser.parse_args()
+    write_shards(run(build_session(), options.corpus), options.shards)
+
+
+if __name__ == "__main__":
+    main()
