@@ -88,7 +88,8 @@ def league_reports(
     as_of: date = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Run all or some reports over the stored tables, and save them."""
-    return save_reports(DataFolder(spark, data_dir).stored, TableStore(spark, out_dir), names, as_of)
+    data, output = DataFolder(spark, data_dir), TableStore(spark, out_dir)
+    return save_reports(data.stored, output, names, as_of)
 
 
 def save_reports(

@@ -3,6 +3,7 @@
 The *store* holds the raw tables and the audit trail, and is the record of what has been applied.
 The *output* holds the cleaned tables and ``final_view``, which follow from the raw tables alone.
 Each is committed atomically, the store first, so a refresh can stop anywhere and be run again.
+The output notes the state and the day that it was made from, and is renewed if either has moved.
 """
 
 from pitchledger.refresh.audit import AUDIT_TABLES, Audit

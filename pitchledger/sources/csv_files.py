@@ -146,7 +146,8 @@ def _whole_records(lines: DataFrame, spans: DataFrame) -> DataFrame:
         .with_running_sums(chain="if(previous_end = first_line, 0, 1)")
     )
     chains = OrderedGroups.of(chained.rows, ["file", "chain"], ["first_line"])
-    return chains.with_running_sums(link_no="1").rows.where("link_no % 2 = 1").select(*spans.columns)
+    counted = chains.with_running_sums(span_no="1").rows
+    return counted.where("span_no % 2 = 1").select(*spans.columns)
 
 
 def _join_spans(lines: DataFrame, spans: DataFrame, how: str) -> DataFrame:

@@ -75,7 +75,7 @@ class DeliverySource(Protocol):
         """The lines of these deliveries."""
 
     def missing_extracts(self, markers: DataFrame, tables: Sequence[Table]) -> dict[int, list[str]]:
-        """The marked deliveries that lack extracts, with their names. Having no lines is no lack."""
+        """The marked deliveries that lack files, with their names. Feeds may be empty."""
         return {}
 
     def opening_table(self, table: Table) -> str | None:

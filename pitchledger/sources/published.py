@@ -35,8 +35,9 @@ class PublishedFolder:
             else:
                 outputs[name].write.parquet(edition.path(f"new-{name}"))
 
+        in_this_session = inheritable_thread_target(self._spark)
         with ThreadPoolExecutor(thread_name_prefix="publish") as pool:
-            writes = [pool.submit(inheritable_thread_target(self._spark)(write), n) for n in outputs]
+            writes = [pool.submit(in_this_session(write), name) for name in outputs]
         for each in writes:
             each.result()
         for name in outputs:

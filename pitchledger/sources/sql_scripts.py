@@ -21,7 +21,7 @@ _TOKEN = re.compile(
 
 @dataclass(frozen=True)
 class SavedResult:
-    """The ``table`` that holds a statement's rows, and its ``columns`` as the statement names them."""
+    """The ``table`` with a statement's rows, and its ``columns`` as the statement names them."""
 
     statement_no: int
     table: str

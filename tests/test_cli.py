@@ -34,12 +34,12 @@ def test_from_the_inbox_to_reports_own_sql_and_a_database(spark, tmp_path, capsy
 
 def test_one_path_gives_the_current_table_after_every_run(spark, tmp_path):
     site, inbox = tmp_path / "site", f"--inbox={tmp_path}/inbox"
-    locations = [inbox, f"--store={tmp_path}/store", f"--output={tmp_path}/out", f"--publish={site}"]
+    locations = [inbox, f"--store={tmp_path}/store", f"--output={tmp_path}/out"]
     write_files(site, {"notes.txt": "not ours"})
     for delivery_id, (files, players) in enumerate([(FIRST_DELIVERY, 6), (SECOND_DELIVERY, 7)]):
         write_files(tmp_path / f"inbox/{delivery_id}", files)
         main(["mark", inbox, str(delivery_id)], spark)
-        main(["refresh", *locations], spark)
+        main(["refresh", *locations, f"--publish={site}"], spark)
         assert spark.read.parquet(str(site / "final_view")).count() == players
         assert spark.read.csv(str(site / "final_view.csv"), header=True).count() == players
         assert spark.read.parquet(str(site / "cleaned_player_stats")).count() == 6

@@ -144,7 +144,7 @@ def test_values_beat_a_linear_fit_on_seen_and_on_held_out_players(sample, figure
 def test_each_of_forty_positions_gets_its_own_value(spark):
     values = {f"position {n}": 1000 * 1.2**n for n in range(40)}
     holders = [name for n, name in enumerate(values) for _ in range(60 - n)]
-    players = [(n, None, None, p, None, None, None, round(values[p])) for n, p in enumerate(holders)]
+    players = [(n, 1, "", p, None, None, None, round(values[p])) for n, p in enumerate(holders)]
     tables = frame(spark, PLAYERS.schema, players), frame(spark, STATS.schema, [])
     estimates = scouting.estimated_values(*tables, date(2025, 1, 1)).drop("player_id").distinct()
     known, estimated = zip(*sorted(estimates.collect()))

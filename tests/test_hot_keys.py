@@ -130,7 +130,9 @@ def test_an_as_of_join_finds_the_events_around_each_day(spark):
 
 
 @pytest.mark.parametrize(("left_rows", "right_rows"), [(300, 300), (3, 3000), (3000, 3)])
-def test_the_pairs_of_a_crowded_key_are_spread(spark, monkeypatch, as_if_large, left_rows, right_rows):
+def test_the_pairs_of_a_crowded_key_are_spread(
+    spark, monkeypatch, as_if_large, left_rows, right_rows
+):
     monkeypatch.setattr(pairs, "TILE_ROWS", 10)
     left = skewed(spark, rows=left_rows).select("key", "id")
     right = skewed(spark, rows=right_rows).selectExpr("key", "id AS other")

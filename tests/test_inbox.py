@@ -14,6 +14,7 @@ from pitchledger.refresh import Audit, Refresh
 from pitchledger.refresh.ledger import OUTCOMES
 from pitchledger.schema import MATCHES, TABLES, TEAMS
 from pitchledger.sources import csv_files
+from pitchledger.sources.applied import LateDelivery
 from pitchledger.sources.deliveries import CsvInbox, IncompleteDelivery
 from pitchledger.sources.inbox_archive import restore_files
 from pitchledger.sources.store import TableStore
@@ -72,7 +73,8 @@ def test_every_marker_is_accounted_for(spark, data_root, tmp_path):
     store = TableStore(spark, str(tmp_path))
     assert all(bag(store.read(t.name)) == bag(league.tables[t].values()) for t in TABLES)
     assert bag(store.read("players_history")) == bag(league.history)
-    refused = TableStore(spark, str(tmp_path / "ledger")).read(OUTCOMES).where("outcome = 'refused'")
+    ledger = TableStore(spark, str(tmp_path / "ledger"))
+    refused = ledger.read(OUTCOMES).where("outcome = 'refused'")
     assert all(row.missing_files.count(".csv") == row.missing_extracts for row in refused.collect())
 
 
@@ -119,6 +121,10 @@ def test_a_delivery_that_lacks_an_extract_waits_and_holds_up_no_other(spark, tmp
     assert job.store.latest().position == 2 and job.store.read("players_history").isEmpty()
 
     write_files(tmp_path / "1", FIRST_DELIVERY)
+    write_files(tmp_path / "2", {TEAMS.file_name: ""})
+    with pytest.raises(LateDelivery, match="no longer there"):
+        job.catch_up()
+    write_files(tmp_path / "2", SECOND_DELIVERY)
     assert job.catch_up() == [1, 2]
     assert job.store.read("players_history").count() == 2
 

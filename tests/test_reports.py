@@ -90,7 +90,8 @@ def test_only_a_semicolon_outside_comments_and_quotes_ends_a_statement():
         'SELECT /* one; /* two; */ still; */ 1 AS "a;b", 2 AS `c;`',
     ]
     script = ";\n".join(["", statements[0], "/* only a comment */", statements[1]])
-    assert list(split_statements(script)) == list(split_statements(f"{script}; -- end")) == statements
+    for ending in ("", "; -- the end"):
+        assert list(split_statements(script + ending)) == statements
 
 
 def test_a_script_saves_every_result_whatever_its_columns_are_called(spark, tmp_path):

@@ -166,7 +166,7 @@ def test_a_chain_of_spellings_is_one_person_and_merging_again_changes_nothing(sp
     assert bag(persons) == bag([(3, " ana ", 3, 4, 2, 1, 3), (1, "Bo", 1, 1, 0, 0, 0)])
     assert bag(outputs[0].read("merged_ids")) == bag([(7, 3), (8, 3), (9, 3)])
     merged = {name: ordered(outputs[0].read(name)) for name in tables}
-    assert sorted(row[:2] for row in merged["player_stats"]) == [(1, 3), (2, 3), (3, 404), (4, None)]
+    assert dict(row[:2] for row in merged["player_stats"]) == {1: 3, 2: 3, 3: 404, 4: None}
 
     folder = write_folder(tmp_path / "second", **merged)
     cleaning.merge_duplicate_players(spark, folder, outputs[1].folder.location)
