@@ -34,6 +34,8 @@ SOURCE_WEIGHTS = (1, 2, 3)
 SHARDS = 24
 TOXIC_FROM = 0.7
 GOOD_FROM = 0.5
+# What ``quality_verdicts`` returns, stated for DuckDB apart from the Spark plan.
+QUALITY_VERDICTS_SQL = Path(__file__).with_name("quality_verdicts.sql")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -2,7 +2,6 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from importlib.resources import files
 
 import duckdb
 
@@ -84,5 +83,5 @@ def test_the_job_equals_its_statement_and_needs_no_shuffle_or_python(spark, samp
     assert not any(node in physical_plan(result) for node in ("Exchange", "Python", "Arrow"))
     database = duckdb.connect()
     database.read_parquet(f"{sample_corpus}/documents.parquet").create_view("documents")
-    statement = files("pitchledger.llm").joinpath("quality_verdicts.sql").read_text("utf-8")
+    statement = jobs.QUALITY_VERDICTS_SQL.read_text("utf-8")
     assert bag(result) == bag(database.sql(statement).fetchall())
