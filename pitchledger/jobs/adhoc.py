@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from datetime import date
 from functools import partial
+from importlib.resources import files
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from pitchledger.sources.store import TableStore
 from pitchledger.sources.table_files import empty_frame
 from pitchledger.sources.views import register_views, sql_session
 
-STARTER_SCRIPT = Path(__file__).with_name("starter_script.sql")
+STARTER_SCRIPT = files(__package__).joinpath("starter_script.sql")
 
 # Run when the caller brings no statements: a first look at each kind of table.
 STARTER_STATEMENTS = {
@@ -84,7 +85,7 @@ def query_cleaned_tables(
 def sql_script_results(
     spark: SparkSession,
     data_dir: str,
-    script: str | Path = STARTER_SCRIPT,
+    script: str | Path | None = None,
     out_dir: str | None = None,
     as_of: date = DEFAULT_AS_OF,
 ) -> DataFrame:
@@ -92,10 +93,12 @@ def sql_script_results(
 
     Returns one row per statement and column: its name as the statement gives it, and the saved
     result's rows, non-null values and different values. A repeated name is saved with a number.
+    Without a ``script``, the starter script beside this module is run.
     """
-    text, results = Path(script).read_text(encoding="utf-8"), TableStore(spark, out_dir)
+    file = Path(script) if script else STARTER_SCRIPT
+    text, results = file.read_text(encoding="utf-8"), TableStore(spark, out_dir)
     session = _cleaned_session(spark, data_dir, text, as_of)
-    saved = run_scripts(session, {Path(script).stem: text}, results)
+    saved = run_scripts(session, {Path(file.name).stem: text}, results)
     schema = (
         "statement_no int, column_no int, column_name string,"
         " row_count bigint, filled bigint, distinct_values bigint"
@@ -123,8 +126,8 @@ def run_statements(
     """
     session, raw = sql_session(store.spark, as_of), {table.name for table in TABLES}
     tables = {
-        f"raw_{name}" if name in raw else name: partial(files.read, session)
-        for name, files in {**store.latest().tables, **output.latest().tables}.items()
+        f"raw_{name}" if name in raw else name: partial(table.read, session)
+        for name, table in {**store.latest().tables, **output.latest().tables}.items()
     }
     register_views(tables, " ".join(statements.values()))
     as_json = "to_json(struct(*), map('ignoreNullFields', 'false')) AS result_row"

@@ -11,7 +11,7 @@ from pitchledger.functions.aggregates import named, total
 from pitchledger.functions.dates import season_of
 from pitchledger.operators.ordered import OrderedGroups
 from pitchledger.operators.ranking import rank_descending
-from pitchledger.operators.skew import HotKeys, find_hot_keys, lookup
+from pitchledger.operators.skew import HotKeys, find_hot_ids, lookup
 from pitchledger.plans.cleaning import of_known_players, repair_cards
 from pitchledger.schema import STATS
 from pitchledger.workspace import LoopState, materialize
@@ -122,9 +122,9 @@ def elo_ratings(matches: DataFrame, teams: DataFrame) -> DataFrame:
         f"{home_result} AS home_result",
         "year(match_date) * 12 + month(match_date) AS month",
     )
-    fixtures = materialize(fixtures, "fixtures", partition_by=["month"])
+    fixtures = materialize(fixtures.hint("rebalance", "month"), "fixtures", partition_by=["month"])
     months = sorted(row.month for row in fixtures.select("month").distinct().collect())
-    hot = {side: find_hot_keys(fixtures, [f"{side}_team_id"]) for side in ("home", "away")}
+    hot = find_hot_ids(fixtures, "home_team_id", "away_team_id")
 
     state = LoopState("elo-ratings")
     ratings = teams.selectExpr("team_id", f"{ELO_START}D AS rating", "0L AS match_count")
@@ -135,8 +135,9 @@ def elo_ratings(matches: DataFrame, teams: DataFrame) -> DataFrame:
 
 def _rate_month(ratings: DataFrame, fixtures: DataFrame, hot: Mapping[str, HotKeys]) -> DataFrame:
     for side in ("home", "away"):
-        rated = ratings.selectExpr(f"team_id AS {side}_team_id", f"rating AS {side}_rating")
-        fixtures = lookup(fixtures, rated, f"{side}_team_id", spread_by="match_id", hot=hot[side])
+        team = f"{side}_team_id"
+        rated = ratings.selectExpr(f"team_id AS {team}", f"rating AS {side}_rating")
+        fixtures = lookup(fixtures, rated, team, spread_by="match_id", hot=hot[team])
     expected = f"1 / (1 + pow(10, (away_rating - home_rating) / {ELO_SCALE}))"
     gain = f"{ELO_K_FACTOR} * (home_result - {expected})"
     moves = fixtures.selectExpr(f"stack(2, home_team_id, {gain}, 1L, away_team_id, -{gain}, 1L)")

@@ -78,8 +78,9 @@ def bag(result) -> Counter:
 
 def duckdb_query(folder: str, sql: str):
     connection = duckdb.connect()
-    for name in FOLDER_SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+    for path in Path(folder).glob("*.parquet"):
+        if path.stem in sql:
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
     return connection.sql(sql)
 
 
