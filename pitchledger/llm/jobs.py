@@ -120,8 +120,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its secrets as ``kind:start:end``, and how many are live or copied examples.
 
-    The source stands for the owner and each document for a repository. A span covers the secret
-    itself, without the name that it is assigned to. ``base_sha256`` is a digest of the spans of
+    The source stands for the owner and each document for a repository. A span covers a whole
+    match, with the name that a secret is assigned to. ``base_sha256`` is a digest of the spans of
     the three basic kinds, by which two scans can be compared.
     """
     docs = read_table(spark, data_dir, "documents")

@@ -72,9 +72,9 @@ def scan_secrets(
 ) -> DataFrame:
     """Per row, ``doc_id`` and its ``findings``, ordered by start and then by detector.
 
-    A finding has ``start`` and ``end`` (code points from 0, end exclusive), ``kind``, the value's
-    SHA-256 as ``digest``, the distinct ``owners`` and ``repositories`` that hold this value in all
-    of ``docs``, and a ``verdict``:
+    A finding has the ``start`` and ``end`` of its match (code points from 0, end exclusive), the
+    ``value_start`` from which to redact, its ``kind``, the value's SHA-256 as ``digest``, the
+    distinct ``owners`` and ``repositories`` with this value in all of ``docs``, and a ``verdict``:
 
     * 'example' under ``example_owners`` owners or more, or under several owners and in
       ``example_repositories`` repositories or more;
@@ -110,7 +110,8 @@ def scan_secrets(
     )
     kind = F.lit([detector.kind for detector in detectors])[F.col("detector")]
     is_speculative = F.lit([detector.speculative for detector in detectors])[F.col("detector")]
-    finding = F.struct("start", "end", "kind", "digest", "owners", "repositories", "verdict")
+    span = ("start", "end", "value_start")
+    finding = F.struct(*span, "kind", "digest", "owners", "repositories", "verdict")
     in_order = F.sort_array(F.collect_list(F.struct("start", "detector", finding.alias("finding"))))
     findings = (
         counted.withColumns({"kind": kind, "verdict": verdict})
@@ -138,7 +139,8 @@ def _matches(text: Column, detector: Detector, number: int) -> Column:
             F.lit(number).alias("detector"),
             ordinal.alias("ordinal"),
             (F.length(gap) + F.length(match)).alias("advance"),
-            F.length(value).alias("chars"),
+            F.length(match).alias("match_chars"),
+            F.length(value).alias("value_chars"),
             (F.length(value) >= detector.min_chars).alias("is_long_enough"),
             F.sha2(value, 256).alias("digest"),
             (is_varied & ~is_word & ~value.rlike(PLACEHOLDER)).alias("looks_random"),
@@ -162,9 +164,10 @@ def _located(scanned: DataFrame) -> DataFrame:
     return (
         scanned.select("row_id", "owner", "repository", F.inline("matches"))
         .withColumn("end", F.sum("advance").over(so_far))
-        .withColumn("start", F.col("end") - F.col("chars"))
+        .withColumn("start", F.col("end") - F.col("match_chars"))
+        .withColumn("value_start", F.col("end") - F.col("value_chars"))
         .where("is_long_enough")
-        .drop("ordinal", "advance", "chars", "is_long_enough")
+        .drop("ordinal", "advance", "match_chars", "value_chars", "is_long_enough")
     )
 
 

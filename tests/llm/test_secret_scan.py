@@ -27,7 +27,7 @@ BASE_KINDS = (
 
 def base_spans_by_hand(text: str) -> list[str]:
     found = sorted(
-        (match.start(group), number, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), number, f"{kind}:{match.start()}:{match.end()}")
         for number, (kind, pattern, group, least) in enumerate(BASE_KINDS)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -92,7 +92,7 @@ def test_further_kinds_and_opaque_tokens_only_under_one_owner(spark):
     text = template.format(*values.values())
     copied = [(n, OPAQUE[::-1], "x", f"owner{n}") for n in (1, 2, 3)]
     found = findings(documents(spark, [(0, text, "x", "ann"), *copied]))
-    assert {each.kind: text[each.start : each.end] for each in found[0]} == values
+    assert {each.kind: text[each.value_start : each.end] for each in found[0]} == values
     assert found[1] == []
 
 
