@@ -73,24 +73,37 @@ def _with_origin(text: DataFrame, root: Folder) -> DataFrame:
     path, prefix = (f"regexp_replace({uri}, '^[^/]*(//[^/]*)?', '')" for uri in uris)
     return text.selectExpr(
         f"substr({path}, length({prefix}) + 1) AS file",
+        "_metadata.file_size AS file_bytes",
         "_metadata.file_block_start AS split_start",
         "value AS text",
     )
 
 
 def _number_lines(text: DataFrame) -> DataFrame:
-    """Number each file's lines from the sizes of its splits, without moving the lines."""
-    scanned = materialize(text.withColumn("scan_no", F.monotonically_increasing_id()), "csv-text")
-    splits = scanned.groupBy("file", "split_start").agg(
-        *named(last_scan_no="max(scan_no)", lines="count(*)")
+    """Number each file's lines from the sizes of its splits, without moving the lines.
+
+    A last line without a line feed is given the carriage return that is later taken off every
+    line, so that it keeps any of its own.
+    """
+    places = ("monotonically_increasing_id() AS scan_no", "octet_length(text) + 1 AS bytes")
+    scanned = materialize(text.selectExpr("*", *places), "csv-text")
+    splits = scanned.groupBy("file", "file_bytes", "split_start").agg(
+        *named(last_scan_no="max(scan_no)", lines="count(*)", bytes="sum(bytes)")
     )
+    # The reader has dropped the three bytes of a byte order mark, if there was one.
+    is_ended = "file_bytes - sum(bytes) OVER (PARTITION BY file) IN (0, 3)"
     offsets = splits.selectExpr(
         "file",
         "split_start",
         "sum(lines) OVER (PARTITION BY file ORDER BY split_start) - last_scan_no AS offset",
+        f"if({is_ended}, NULL, sum(lines) OVER (PARTITION BY file)) AS unended_line",
     )
     numbered = scanned.join(materialize(offsets, "csv-splits"), ["file", "split_start"])
-    return numbered.selectExpr("file", "scan_no + offset AS line_id", "text")
+    return numbered.selectExpr(
+        "file",
+        "scan_no + offset AS line_id",
+        "if(scan_no + offset = unended_line, text || chr(13), text) AS text",
+    )
 
 
 def _join_quoted_breaks(lines: DataFrame) -> DataFrame:

@@ -41,6 +41,15 @@ def test_any_jumble_of_quotes_is_cut_as_a_reader_from_the_top_cuts_it(spark, tmp
     assert [line for (line,) in ordered(lines.orderBy("line_id")[["line_text"]])] == cut_lines(text)
 
 
+def test_a_carriage_return_alone_ends_no_file(spark, tmp_path):
+    endings = ["a\r", "a\r\n", "a", '"a\nb"\r', '"a\nb"', "a\n\r"]
+    texts = [mark + ending for mark in ("", "\ufeff") for ending in endings]
+    files = {f"{number}.csv": text for number, text in enumerate(texts)}
+    lines = csv_files.read_csv_lines(spark, write_files(tmp_path, files))
+    expected = [(name, line) for name, text in files.items() for line in cut_lines(text)]
+    assert bag(lines["file_name", "line_text"]) == bag(expected)
+
+
 def test_files_are_restored_byte_for_byte(spark, tmp_path):
     contents = ["\ufeffa\r\n", "no ending é", "\n", 'quote"', ""]
     files = [(n - 2, -1, "teams.csv", content) for n, content in enumerate(contents)]
