@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +57,7 @@ class Commit:
     position: int | None = None
     tables: Mapping[str, TableFiles] = field(default_factory=dict)
     parent: int = 0
-    notes: Mapping[str, str | int] = field(default_factory=dict)
+    notes: Mapping[str, Any] = field(default_factory=dict)
 
     @classmethod
     def from_json(cls, text: str) -> Commit:
@@ -219,7 +220,7 @@ class Transaction:
         self.base = base
         self.spark = store.spark
         self.version = base.version + 1
-        self.notes: dict[str, str | int] = {}
+        self.notes: dict[str, Any] = {}
         self.written_folders: list[OwnedFolder] = []
         self._store = store
         self._tables = dict(base.tables)

@@ -123,6 +123,15 @@ def test_a_late_delivery_is_fitted_into_its_place(
     assert job.catch_up() == []
 
 
+def test_going_back_to_the_start_keeps_the_opening_rows(spark, refresh, dirty_tables, tmp_path):
+    job = replace(refresh, tables=[MATCHES], audit=Audit.NONE)
+    job.catch_up(job.source.markers().where("delivery_id > 0"))
+    feeds_only = write_folder(tmp_path, **dirty_tables | {MATCHES.name: []})
+    assert replace(job, source=DataFolder(spark, feeds_only)).catch_up() == [-1, 3, 7, 9]
+    expected = League.after_all_deliveries(dirty_tables).tables[MATCHES]
+    assert bag(job.store.read(MATCHES.name)) == bag(expected.values())
+
+
 def test_a_late_delivery_that_cannot_be_fitted_in_is_named(spark, refresh, dirty_tables, tmp_path):
     def folder_with(delivery_id: int) -> str:
         markers = [marker for marker in dirty_tables["deliveries"] if marker[0] == delivery_id]
