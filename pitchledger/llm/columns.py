@@ -6,13 +6,17 @@ import json
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchledger.functions.literals import identifier
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+# Spark's default lets a batch of texts grow to tens of megabytes, which every task then holds
+# several times over, outside the heap and in its Python worker.
+BATCH_BYTES = 4 * 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def document_text(column: str = "text") -> Column:
@@ -43,12 +47,19 @@ def long_array(values: Sequence[int]) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Keep the session's Arrow batches small, unless its owner has chosen their size."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def in_batches(function: Callable[[pa.Array], pa.Array], result_type: str, value: Column) -> Column:
     """Apply a function to a column's values, one Arrow batch at a time."""
 
     def of_batch(values: pa.Array) -> pa.Array:
         return function(values)
 
+    bound_batches(SparkSession.active())
     return F.arrow_udf(of_batch, result_type)(value)
 
 

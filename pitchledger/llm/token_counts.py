@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.functions.literals import literal
-from pitchledger.llm.columns import document_text
+from pitchledger.llm.columns import bound_batches, document_text
 from pitchledger.llm.vocabularies import Vocabulary
 from pitchledger.sources.store import TableStore, Transaction
 from pitchledger.workspace import materialize, scratch_scope
@@ -29,6 +29,7 @@ _TABLES = {
 
 def count_tokens(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFrame:
     """Per row and vocabulary: doc_id, source, lang, ``tokenizer``, ``tokens`` and ``bytes``."""
+    bound_batches(docs.sparkSession)
     text = document_text()
     keys = docs.select(
         F.col("doc_id").cast("long"),

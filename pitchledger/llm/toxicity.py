@@ -9,6 +9,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -17,15 +18,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.llm.columns import document_text, in_batches, packed, unpacked
+from pitchledger.llm.columns import bound_batches, document_text, in_batches, packed, unpacked
 from pitchledger.llm.kneser_ney import CLASSES, Smoothing, log_ratio_terms
 from pitchledger.llm.labels import binary_labels, bounded_sample
 from pitchledger.workspace import LoopState, materialize
 
 MAX_LABELS = 1_000_000
 TERMS_PER_PASS = 2_000_000
-# Texts are turned into bigrams together, in groups of about this many words.
+# A task sums the bigrams of about this many words at a time, and hands them on in smaller batches.
 GROUP_WORDS = 1_000_000
+BATCH_BIGRAMS = 50_000
 
 _WORD = re.compile(r"[^\W_]+")
 # The context of a text's first word, and the stand-in for any word in a term.
@@ -59,12 +61,13 @@ def fit_toxicity_model(
     broadcast, so no text is shuffled. Both classes weigh the same in the calibration, so a score
     of 0.5 means that the evidence is even. If a class has no example, that is every text's score.
     """
+    bound_batches(docs.sparkSession)
     known = materialize(binary_labels(labels, column), "toxicity-labels")
     known = F.broadcast(bounded_sample(known, "doc_id", max_labels))
     examples = docs.select("doc_id", document_text().alias("text")).join(known, "doc_id")
     bigrams = (
         examples.select("text", "label")
-        .mapInArrow(_count_bigrams, "word long, context long, toxic long, ordinary long")
+        .mapInArrow(_count_bigrams, "word long, context long, toxic int, ordinary int")
         .groupBy("word", "context")
         .agg(*(F.sum(name).alias(name) for name in CLASSES))
     )
@@ -98,7 +101,7 @@ def score_toxicity(
             rows = state.advance(rows)
         block = model.terms.where(F.pmod(F.xxhash64("context", "word"), F.lit(passes)) == number)
         context, word, weight = map(np.asarray, block.fillna(_ANY).toArrow().columns)
-        mean_weights = partial(_mean_weights, _keys(context, word), weight)
+        mean_weights = partial(_mean_weights, pd.Index(_keys(context, word)), np.append(weight, 0))
         part = in_batches(mean_weights, "double", document_text("doc.text"))
         rows = rows.select("doc", F.explode(F.array(F.col("log_ratio") + part)).alias("log_ratio"))
     logit = model.slope * _compressed("log_ratio") + model.intercept
@@ -127,49 +130,58 @@ def _logistic_curve(histogram: np.ndarray) -> tuple[float, float]:
     return (float(curve[0]), float(curve[1])) if curve[0] > 0 else (0.0, 0.0)
 
 
-def _bigram_groups(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every word of the texts, as the arrays (text's row, context, word)."""
-    first_row, sizes, hashes = 0, [], []
-    for row, text in enumerate(texts):
-        words = _WORD.findall(text.as_py().lower())
-        sizes.append(len(words) + 1)
-        hashes.append(_START)
-        hashes.extend(map(xxhash.xxh3_64_intdigest, map(str.encode, words)))
-        if len(hashes) >= GROUP_WORDS or row == len(texts) - 1:
-            codes = np.array(hashes, np.uint64).view(np.int64)
-            rows = np.repeat(np.arange(first_row, row + 1), sizes)
-            at = np.flatnonzero(codes != _START)
-            first_row, sizes, hashes = row + 1, [], []
-            yield rows[at], codes[at - 1], codes[at]
+
+    def hashed(text: pa.Scalar) -> np.ndarray:
+        words = map(str.encode, _WORD.findall(text.as_py().lower()))
+        return np.fromiter(chain([_START], map(xxhash.xxh3_64_intdigest, words)), np.uint64)
+
+    by_text = list(map(hashed, texts))
+    codes = np.concatenate([np.empty(0, np.uint64), *by_text]).view(np.int64)
+    at = np.flatnonzero(codes != _START)
+    return np.cumsum(codes == _START, dtype=np.int32)[at] - 1, codes[at - 1], codes[at]
 
 
 def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per group of texts, the documents of each class that hold each bigram."""
+    group, texts_so_far = [], 0
     for batch in batches:
-        labels = batch["label"].to_numpy()
-        for row, context, word in _bigram_groups(batch["text"]):
-            order = np.lexsort((context, word))
-            row, context, word = row[order], context[order], word[order]
-            is_new = np.ones(len(row), bool)
-            is_new[1:] = (word[1:] != word[:-1]) | (context[1:] != context[:-1])
-            counts = is_new | (row != np.roll(row, 1))
-            bigram, is_toxic = np.cumsum(is_new) - 1, labels[row] == 1
-            columns = {"word": word[is_new], "context": context[is_new]}
-            for name, is_member in zip(CLASSES, (is_toxic, ~is_toxic)):
-                columns[name] = np.bincount(bigram[counts & is_member], minlength=is_new.sum())
-            yield pa.record_batch(columns)
-
-
-def _mean_weights(keys: np.ndarray, weights: np.ndarray, texts: pa.Array) -> pa.Array:
-    """Per text, the mean over its words of the terms that apply; null without words."""
-    index, weights = pd.Index(keys), np.append(weights, 0.0)
-    sums, sizes = np.zeros((2, len(texts)))
-    for row, context, word in _bigram_groups(texts):
-        anything = np.full_like(word, _ANY)
-        for term in ((anything, word), (context, anything), (context, word)):
-            sums += np.bincount(row, weights[index.get_indexer(_keys(*term))], len(texts))
-        sizes += np.bincount(row, minlength=len(texts))
-    return pa.array(sums / np.maximum(sizes, 1), mask=sizes == 0)
+        row, context, word = _bigrams(batch["text"])
+        group.append((word, context, row + texts_so_far, batch["label"].to_numpy()[row] == 1))
+        texts_so_far += len(batch)
+        if sum(len(part[0]) for part in group) >= GROUP_WORDS:
+            yield from _count_group(group)
+            group, texts_so_far = [], 0
+    if group:
+        yield from _count_group(group)
+
+
+def _count_group(group: list[tuple[np.ndarray, ...]]) -> list[pa.RecordBatch]:
+    word, context, row, is_toxic = map(np.concatenate, zip(*group))
+    order = np.lexsort((context, word))
+    for column in (word, context, row, is_toxic):
+        column[:] = column[order]
+    is_new = np.ones(len(row), bool)
+    is_new[1:] = (word[1:] != word[:-1]) | (context[1:] != context[:-1])
+    is_first_in_text, starts = is_new | (row != np.roll(row, 1)), np.flatnonzero(is_new)
+    columns = {"word": word[starts], "context": context[starts]}
+    for name, is_member in zip(CLASSES, (is_toxic, ~is_toxic)):
+        columns[name] = np.add.reduceat(is_first_in_text & is_member, starts, dtype=np.int32)
+    return pa.table(columns).to_batches(BATCH_BIGRAMS)
+
+
+def _mean_weights(index: pd.Index, weights: np.ndarray, texts: pa.Array) -> pa.Array:
+    """Per text, the mean over its words of the terms that apply; null without words.
+
+    ``weights`` ends with a zero, which is what a key that the index lacks finds.
+    """
+    row, context, word = _bigrams(texts)
+    anything = np.full_like(word, _ANY)
+    terms = ((anything, word), (context, anything), (context, word))
+    by_word = sum(weights[index.get_indexer(_keys(*term))] for term in terms)
+    sizes = np.bincount(row, minlength=len(texts))
+    return pa.array(np.bincount(row, by_word, len(texts)) / np.maximum(sizes, 1), mask=sizes == 0)
 
 
 def _keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
