@@ -13,9 +13,10 @@ from pitchledger.plans.cleaning import oversized_teams
 from pitchledger.plans.runs import Run
 from pitchledger.refresh import Audit, Refresh
 from pitchledger.schema import MATCHES, PLAYERS, STATS, TEAMS, TRANSFERS, Table
-from pitchledger.sources.applied import record_applied, runs_in_order
-from pitchledger.sources.deliveries import DataFolder
+from pitchledger.sources.applied import record_applied, unapplied
+from pitchledger.sources.deliveries import DataFolder, DeliverySource
 from pitchledger.sources.feeds import ARRIVAL_ORDER, typed_lines
+from pitchledger.sources.replay import Replayable
 from pitchledger.sources.store import TableStore
 from pitchledger.workspace import materialize, scratch_scope
 
@@ -87,12 +88,13 @@ def archive_transfer_lines(
     """Append the typed transfer lines of new complete deliveries to an archive, and return it.
 
     The raw table keeps only a deal's last version; the archive keeps every one that was sent.
+    Deliveries may be marked in any order, and each is appended once.
     """
     data, store = DataFolder(spark, data_dir), TableStore(spark, store_dir)
     with store.transaction() as changes:
         changes.declare("transfer_lines", f"line_id bigint, delivery_id bigint, {TRANSFERS.schema}")
-    for run in runs_in_order(data.markers(), store):
-        with store.transaction(run.last) as changes:
+    for run in Run.waiting(unapplied(data.markers(), store), position=None):
+        with store.transaction() as changes:
             record_applied(changes, run)
             changes.append("transfer_lines", _typed_lines_of(data, run, TRANSFERS).drop("folder"))
     return store.read("transfer_lines")
@@ -120,28 +122,42 @@ def player_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_player_totals(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Merge each new delivery into ``player_totals``; return the totals that each one changed."""
+    """Merge each new delivery into ``player_totals``; return the totals that each one changed.
+
+    A delivery that is marked after a higher one is fitted into its place: the deliveries from
+    there on are merged again, in one commit.
+    """
     data, store = DataFolder(spark, data_dir), TableStore(spark, store_dir)
-    if not store.latest().version:
-        with store.transaction() as changes:
-            changes.declare(STATS.name, STATS.schema, data.opening_table(STATS))
+    job = Replayable("update of the totals", data, store, [STATS])
+    with scratch_scope():
+        if replay := job.replay_for(data.markers()):
+            with store.revising(replay.start):
+                _update_totals(job, replay.markers)
+    _update_totals(job, data.markers())
+    return store.read("player_total_changes")
+
+
+def _typed_lines_of(source: DeliverySource, run: Run, table: Table) -> DataFrame:
+    return typed_lines(source.extracts(run.delivery_ids, [table]).lines[table], table)
+
+
+def _update_totals(job: Replayable, markers: DataFrame) -> None:
+    if not job.store.latest().version:
+        with job.store.transaction() as changes:
+            job.declare(changes)
             changes.declare("player_total_changes", incremental.CHANGED_TOTALS_SCHEMA)
             stats = changes.read(STATS.name)
             totals = incremental.opening_totals(stats)
             changes.replace_in_ranges(STATS.name, stats, [STATS.key])
             changes.replace_in_ranges("player_totals", totals, ["player_id"])
-    for run in runs_in_order(data.markers(), store):
-        _merge_totals(store, _typed_lines_of(data, run, STATS), run)
-    return store.read("player_total_changes")
-
-
-def _typed_lines_of(data: DataFolder, run: Run, table: Table) -> DataFrame:
-    return typed_lines(data.extracts(run.delivery_ids, [table]).lines[table], table)
+    for run in Run.waiting(markers, job.store.latest().position):
+        _merge_totals(job, run)
 
 
 @scratch_scope()
-def _merge_totals(store: TableStore, lines: DataFrame, run: Run) -> None:
+def _merge_totals(job: Replayable, run: Run) -> None:
     """Work out the whole run's changes in one pass, then commit them delivery by delivery."""
+    store, lines = job.store, _typed_lines_of(job.source, run, STATS)
     touched = store.read(STATS.name, only=lines.select(STATS.key))
     stats = materialize(incremental.stat_changes(touched, lines), "stat-changes", ["delivery_id"])
     moved = stats.selectExpr("explode(array(player_id, previous.player_id)) AS player_id")
@@ -150,6 +166,7 @@ def _merge_totals(store: TableStore, lines: DataFrame, run: Run) -> None:
     for delivery in run.one_by_one():
         own = f"delivery_id = {literal(delivery.last)}"
         with store.transaction(delivery.last) as changes:
+            job.declare(changes)
             record_applied(changes, delivery)
             changes.merge(STATS.name, stats.where(own).drop("previous"), [STATS.key])
             changes.merge("player_totals", totals.where(own), ["player_id"])

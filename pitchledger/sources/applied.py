@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 
-from pitchledger.plans.runs import DELIVERIES_PER_RUN, Run
+from pitchledger.plans.runs import Run
 from pitchledger.sources.store import TableStore, Transaction
 from pitchledger.sources.table_files import TableFiles
 
@@ -31,14 +29,10 @@ def first_late_delivery(markers: DataFrame, store: TableStore) -> int | None:
     position = store.latest().position
     if position is None:
         return None
-    passed = markers.where(markers.delivery_id <= position)
-    late = passed.join(applied_deliveries(store), "delivery_id", "left_anti")
+    late = unapplied(markers.where(markers.delivery_id <= position), store)
     return late.selectExpr("min(delivery_id)").first()[0]
 
 
-def runs_in_order(markers: DataFrame, store: TableStore) -> Iterator[Run]:
-    """The waiting runs of a job that cannot go back. A late marker is an error."""
-    late = first_late_delivery(markers, store)
-    if late is not None:
-        raise LateDelivery(f"Delivery {late} was marked after a higher one; use a new store")
-    return Run.waiting(markers, store.latest().position, DELIVERIES_PER_RUN)
+def unapplied(markers: DataFrame, store: TableStore) -> DataFrame:
+    """The markers of the deliveries that the store lacks, whether they are late or not."""
+    return markers.join(applied_deliveries(store), "delivery_id", "left_anti")

@@ -146,9 +146,22 @@ def test_a_late_delivery_that_cannot_be_fitted_in_is_named(spark, refresh, dirty
     with pytest.raises(LateDelivery, match="Delivery -1 .* no refresh wrote"):
         job.catch_up()
 
-    sync.archive_transfer_lines(spark, high.location, str(tmp_path / "archive"))
-    with pytest.raises(LateDelivery, match="Delivery 3"):
-        sync.archive_transfer_lines(spark, low.location, str(tmp_path / "archive"))
+    sync.incremental_player_totals(spark, high.location, str(tmp_path / "totals"))
+    with pytest.raises(LateDelivery, match="Delivery 3 .* no longer there"):
+        sync.incremental_player_totals(spark, low.location, str(tmp_path / "totals"))
+
+
+@pytest.mark.parametrize("job", [sync.archive_transfer_lines, sync.incremental_player_totals])
+def test_the_order_of_markers_changes_no_result(spark, dirty_folder, dirty_tables, tmp_path, job):
+    store = TableStore(spark, str(tmp_path / "store"))
+    for marked in ({3, 9}, {3, 7, 9}):
+        markers = [marker for marker in dirty_tables["deliveries"] if marker[0] in marked]
+        folder = write_folder(tmp_path / str(len(marked)), **dirty_tables | {"deliveries": markers})
+        job(spark, folder, store.folder.location)
+    expected = duckdb_query(dirty_folder, cross_check_sql(job.__name__)).fetchall()
+    for _ in range(2):
+        assert bag(job(spark, dirty_folder, store.folder.location)) == bag(expected)
+    assert bag(store.read("applied_deliveries")) == bag([(-1,), (3,), (7,), (9,)])
 
 
 def test_strict_mode_skips_an_unreadable_delivery_as_a_whole(refresh, dirty_tables):
