@@ -1,7 +1,7 @@
 """Finding documents that hold a passage of a benchmark, even one that was lightly edited.
 
 The benchmark is the query set. It is indexed in blocks of bounded size, and each block is held
-against all documents where they lie, so no text is shuffled and no frequent q-gram is a hot key.
+against all documents where they lie, so no q-gram is shuffled and no frequent one is a hot key.
 """
 
 from __future__ import annotations
@@ -12,12 +12,14 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pitchledger.llm.columns import document_text, in_batches, packed, unpacked
 from pitchledger.llm.qgram_index import MatchRule, PassageIndex
-from pitchledger.workspace import LoopState
+from pitchledger.operators.joins import union_all
+from pitchledger.operators.skew import lookup
+from pitchledger.workspace import materialize
 
 BLOCK_CHARS = 1_000_000
 # Short texts are searched together, in groups of about this size.
@@ -43,8 +45,8 @@ def find_leaks(
     A repeated item counts once, one without a text is ignored, and a null ``item_id`` is reported
     as null. A clean, empty or null text has an empty array.
 
-    An index holds at most ``block_chars`` characters, plus one item. A larger benchmark costs one
-    more pass over the documents for each block, and gives the same result.
+    An index holds at most ``block_chars`` characters, plus one item. A larger benchmark gives the
+    same result: each further block reads the texts once more, and writes only what it finds.
 
     Every row gives one row, also a repeated one or one with nulls, and no rows give none. A column
     with the name of an added one is replaced.
@@ -66,18 +68,36 @@ def _with_leaks(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule, block_chars: int
 ) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("long"), document_text().alias("text"))
-    rows = packed(docs, leaks=F.array().cast(_LEAKS_TYPE))
-    passes = LoopState("leak-search")
-    for number, block in enumerate(_in_groups(items.toLocalIterator(), block_chars)):
-        if number:
-            rows = passes.advance(rows)
-        item_ids, texts = zip(*block)
-        search = partial(_leaks_of_batch, PassageIndex(texts, rule), item_ids)
-        found = in_batches(search, _LEAKS_TYPE, document_text("doc.text"))
-        # A generator, so that a filter on the result does not search each text a second time.
-        leaks = F.explode(F.array(F.sort_array(F.array_union("leaks", found))))
-        rows = rows.select("doc", leaks.alias("leaks"))
-    return rows
+    searches = (_search(block, rule) for block in _in_groups(items.toLocalIterator(), block_chars))
+    first = next(searches, F.array().cast(_LEAKS_TYPE))
+    # A generator, so that a filter on the result does not search each text a second time.
+    rows = packed(docs, leaks=F.explode(F.array(F.sort_array(F.array_distinct(first)))))
+    further = [
+        materialize(docs.select(_digest("text"), F.explode(search).alias("leak")), "block-leaks")
+        for search in searches
+    ]
+    return _with_further_leaks(rows, docs, union_all(further)) if further else rows
+
+
+def _with_further_leaks(rows: DataFrame, docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Add to ``leaks`` those ``found`` (digest, leak). A text has at most one for each item."""
+    by_text = materialize(found.groupBy("digest").agg(F.collect_set("leak").alias("more")), "leaks")
+    keyed = rows.select("*", _digest("doc.text"), F.spark_partition_id().alias("task"))
+    digests = docs.select(_digest("text"))
+    joined = lookup(keyed, by_text, "digest", "left", spread_by="task", hot=digests)
+    return joined.selectExpr("doc", "sort_array(array_union(leaks, nvl(more, leaks))) AS leaks")
+
+
+def _digest(column: str) -> Column:
+    """Leaks depend on the text alone, so this finds their rows even without usable ids."""
+    return F.sha2(document_text(column), 256).alias("digest")
+
+
+def _search(block: Sequence[tuple], rule: MatchRule) -> Column:
+    """The leaks in ``text`` of a block of (item_id, text) pairs."""
+    item_ids, texts = zip(*block)
+    of_batch = partial(_leaks_of_batch, PassageIndex(texts, rule), item_ids)
+    return in_batches(of_batch, _LEAKS_TYPE, document_text())
 
 
 def _in_groups(rows: Iterable[Row | tuple], chars: int) -> Iterator[list[tuple]]:

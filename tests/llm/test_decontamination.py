@@ -6,9 +6,10 @@ import re
 import numpy as np
 import pytest
 
-from pitchledger.llm import jobs, qgram_index
+from pitchledger.llm import decontamination, jobs, qgram_index
 from pitchledger.llm.decontamination import drop_contaminated, find_leaks
 from pitchledger.llm.qgram_index import MatchRule
+from pitchledger.workspace import materialize
 from tests.llm.corpus import BENCHMARK, ODD_ROWS, numbered, prose
 from tests.support.frames import bag, frame, ordered, physical_plan
 
@@ -104,6 +105,33 @@ def test_odd_rows(spark, odd_docs, no_docs):
     assert find_leaks(no_docs, benchmark).count() == 0
 
 
+def test_further_blocks_write_only_what_they_find(spark, monkeypatch, odd_docs, as_if_large):
+    written = []
+
+    def noted(rows, label):
+        written.append(materialize(rows, label))
+        return written[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", noted)
+    items = [(1, prose(3, 40)), (None, prose(1, 40)), (1, prose(3, 40)), (2, prose(3, 20))]
+    benchmark = frame(spark, BENCHMARK, items)
+    whole, in_blocks = (find_leaks(odd_docs, benchmark, block_chars=n) for n in (10**6, 1))
+    assert in_blocks.dtypes == whole.dtypes
+    columns = ("doc_id", "string(leaks)")
+    assert bag(in_blocks.selectExpr(*columns)) == bag(whole.selectExpr(*columns))
+    assert sorted(table.count() for table in written) == [2, 2, 2, 3]
+    assert drop_contaminated(odd_docs.limit(0), benchmark, block_chars=1).count() == 0
+
+
+def test_copies_that_fill_a_third_of_the_corpus_all_go(spark, as_if_large):
+    leaked, clean = prose("leaked", 10), prose("clean", 10)
+    docs = numbered(spark, [(leaked, clean, str(n))[n % 3] for n in range(6000)])
+    benchmark = frame(spark, BENCHMARK, [(1, prose("absent", 10)), (2, leaked)]).orderBy("item_id")
+    kept = drop_contaminated(docs, benchmark, block_chars=1)
+    assert "_salt" in physical_plan(kept)
+    assert bag(kept.select("doc_id")) == bag((n,) for n in range(6000) if n % 3)
+
+
 def test_the_job_finds_the_copied_items_in_one_pass(spark, sample_corpus):
     docs, benchmark = (jobs.read_table(spark, sample_corpus, n) for n in ("documents", "benchmark"))
     items = [folded(row.text) for row in benchmark.collect()]
