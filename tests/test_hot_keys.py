@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -13,7 +15,9 @@ from pitchledger.operators.near_duplicates import one_edit_pairs
 from pitchledger.operators.ordered import OrderedGroups
 from pitchledger.operators.ranking import rank_descending, top_with_ties
 from pitchledger.operators.skew import find_hot_keys, lookup
-from tests.support.frames import bag, physical_plan, settings
+from pitchledger.plans.reports import run_report_over
+from pitchledger.schema import PLAYERS, TEAMS, TRANSFERS
+from tests.support.frames import bag, frame, physical_plan, settings
 
 ROWS = 12_000
 
@@ -148,3 +152,31 @@ def test_a_crowded_name_and_its_variants_are_spread(spark, monkeypatch, as_if_la
     found = one_edit_pairs(people, "id", "name", within=["born"])
     assert found.distinct().count() == found.count() == 160 * 159 // 2
     assert largest_share(found) < 0.25
+
+
+@pytest.mark.usefixtures("shuffled_joins")
+def test_deals_tied_for_the_record_are_split_where_one_player_or_club_has_a_third(spark):
+    def crowded(n: int, turn: int) -> int:
+        return 7 if n % 3 == turn else n % 1000
+
+    rows = {
+        TEAMS: [(n, f"club {n}") for n in range(1000)],
+        PLAYERS: [(n, n, f"player {n}") for n in range(1000)],
+        TRANSFERS: [
+            (n, crowded(n, 0), crowded(n, 1), crowded(n, 2), None, Decimal(5)) for n in range(ROWS)
+        ],
+    }
+
+    def read(table):
+        return frame(spark, table.schema, rows.get(table, [])).repartition(4)
+
+    small_partitions = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings(spark, small_partitions):
+        deals = run_report_over(read, "record_transfers")
+        assert len(deals.collect()) == ROWS
+    assert physical_plan(deals).count("skew=true") == 3
