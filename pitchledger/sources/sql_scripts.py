@@ -15,7 +15,8 @@ from pitchledger.sources.store import TableStore
 _COMMENT_MARK = re.compile(r"/\*|\*/|\Z")
 # Quoted text, a comment or its start, a semicolon, or any other character that is not a space.
 _TOKEN = re.compile(
-    r"""\b[rR]'[^']*'|'(?:[^'\\]|\\.)*'|"[^"]*"|`[^`]*`|--[^\r\n]*|/\*|\S""", re.DOTALL
+    r"""\b[rR](?:'[^']*'|"[^"]*")|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\r\n]*|/\*|\S""",
+    re.DOTALL,
 )
 
 

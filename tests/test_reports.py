@@ -94,6 +94,12 @@ def test_only_a_semicolon_outside_comments_and_quotes_ends_a_statement():
         assert list(split_statements(script + ending)) == statements
 
 
+def test_double_quotes_end_where_spark_ends_them(spark):
+    statements = [r'SELECT "a\";b"', r'SELECT r"c\"', 'SELECT "d;"']
+    assert [spark.sql(each).first()[0] for each in statements] == ['a";b', "c\\", "d;"]
+    assert list(split_statements(";".join(statements))) == statements
+
+
 def test_a_script_saves_every_result_whatever_its_columns_are_called(spark, tmp_path):
     script = tmp_path / "2025 league report.sql"
     script.write_text(
