@@ -12,6 +12,7 @@ strata together meet the target.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,7 +53,7 @@ def mix_sources(
 
     The sources share ``budget_share`` of all words by their ``weights`` (source, weight). A target
     stops at ``max_copies`` times its source's size, and the excess is shared again. A source
-    without a positive weight gets nothing; null is a source like any other. Inclusion
+    without a finite, positive weight gets nothing; null is a source like any other. Inclusion
     probabilities are proportional to ``size ** size_exponent``.
 
     A document's draw is a hash of the seed, its id and its text, so reruns agree, and rows that
@@ -118,12 +119,14 @@ def _targets(
     sized: DataFrame, weights: DataFrame, budget_share: float, max_copies: int
 ) -> DataFrame:
     """Per source: ``source_size``, ``target`` and the ``whole_copies`` that fit into it."""
-    weighted = weights.groupBy(F.struct(F.col("source").cast("string").alias("source")))
+    given = F.col("weight").cast("double")
+    usable = weights.where((given > 0) & (given < math.inf))
+    weighted = usable.groupBy(F.struct(F.col("source").cast("string").alias("source")))
     sources = (
         sized.groupBy("origin")
         .agg(*named(source_size="sum(size)"))
-        .join(weighted.agg(F.max("weight")).toDF("origin", "weight"), "origin", "left")
-        .withColumn("weight", F.expr("greatest(double(weight), 0)"))
+        .join(weighted.agg(F.max(given)).toDF("origin", "weight"), "origin", "left")
+        .fillna({"weight": 0.0})
     )
     sources = materialize(sources.hint("rebalance"), "mix-sources")
     size, weight = F.col("source_size"), F.col("weight")

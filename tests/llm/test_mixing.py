@@ -79,6 +79,13 @@ def test_a_budget_beyond_all_ceilings_and_a_source_without_weight(spark):
     assert Counter(row.doc_id for row in mix.collect()) == {1: 2, 2: 2}
 
 
+def test_a_weight_that_is_no_positive_number_counts_as_none(spark):
+    weights = [1.0, float("nan"), float("inf"), -1.0, None]
+    docs = documents(spark, [(n, "a b", "en", str(weight)) for n, weight in enumerate(weights)])
+    mix = draw_mix(docs, frame(spark, WEIGHTS, [(str(weight), weight) for weight in weights]))
+    assert Counter(row.doc_id for row in mix.collect()) == {0: 3}
+
+
 def test_odd_rows(odd_docs, no_docs):
     weights = cyclic_weights(odd_docs, (1, 2, 3))
     mixed = mix_sources(odd_docs, weights).collect()
