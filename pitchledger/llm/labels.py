@@ -18,9 +18,10 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
 
     Null ids and any other values are ignored, and so is an id that is labelled both ways.
     """
-    label = F.col(column).cast("int")
+    value = F.col(column).try_cast("double")
+    label = value.cast("int")
     return (
-        labels.where(F.col("doc_id").isNotNull() & label.isin(0, 1))
+        labels.where(F.col("doc_id").isNotNull() & value.isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min(label).alias("label"), F.max(label).alias("highest"))
         .where("label = highest")
