@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from pitchledger.llm.by_text import join_by_text, text_digest
 from pitchledger.llm.columns import document_text, in_batches, packed, unpacked
 from pitchledger.llm.qgram_index import MatchRule, PassageIndex
 from pitchledger.operators.joins import union_all
-from pitchledger.operators.skew import lookup
 from pitchledger.workspace import materialize
 
 BLOCK_CHARS = 1_000_000
@@ -73,7 +73,7 @@ def _with_leaks(
     # A generator, so that a filter on the result does not search each text a second time.
     rows = packed(docs, leaks=F.explode(F.array(F.sort_array(F.array_distinct(first)))))
     further = [
-        materialize(docs.select(_digest("text"), F.explode(search).alias("leak")), "block-leaks")
+        materialize(docs.select(text_digest(), F.explode(search).alias("leak")), "block-leaks")
         for search in searches
     ]
     return _with_further_leaks(rows, docs, union_all(further)) if further else rows
@@ -82,17 +82,10 @@ def _with_leaks(
 def _with_further_leaks(rows: DataFrame, docs: DataFrame, found: DataFrame) -> DataFrame:
     """Add to ``leaks`` those ``found`` (digest, leak). A text has at most one for each item."""
     by_text = materialize(found.groupBy("digest").agg(F.collect_set("leak").alias("more")), "leaks")
-    keyed = rows.select("*", _digest("doc.text"), F.spark_partition_id().alias("task"))
-    digests = docs.select(_digest("text"))
-    joined = lookup(keyed, by_text, "digest", "left", spread_by="task", hot=digests)
+    joined = join_by_text(rows, docs, by_text)
     return joined.selectExpr("doc", "sort_array(array_union(leaks, nvl(more, leaks))) AS leaks")
 
 
-def _digest(column: str) -> Column:
-    """Leaks depend on the text alone, so this finds their rows even without usable ids."""
-    return F.sha2(document_text(column), 256).alias("digest")
-
-
 def _search(block: Sequence[tuple], rule: MatchRule) -> Column:
     """The leaks in ``text`` of a block of (item_id, text) pairs."""
     item_ids, texts = zip(*block)

@@ -18,10 +18,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchledger.llm.by_text import join_by_text, text_digest
 from pitchledger.llm.columns import bound_batches, document_text, in_batches, packed, unpacked
 from pitchledger.llm.kneser_ney import CLASSES, Smoothing, log_ratio_terms
 from pitchledger.llm.labels import binary_labels, bounded_sample
-from pitchledger.workspace import LoopState, materialize
+from pitchledger.operators.joins import union_all
+from pitchledger.workspace import materialize
 
 MAX_LABELS = 1_000_000
 TERMS_PER_PASS = 2_000_000
@@ -88,27 +90,42 @@ def score_toxicity(
 
     The score rises with the ratio from 0 to 1. A text without words has no ratio and the score 0.
     Tasks hold about ``terms_per_pass`` terms. The ratio is a sum over terms, so a larger model is
-    applied in several passes, with the same result.
+    applied in several passes, with the same result. Each further pass reads the texts once more,
+    and writes one number for each distinct text.
 
     Every row gives one row, also a repeated one or one with nulls, and no rows give none. A column
     with the name of an added one is replaced.
     """
     passes = max(1, -(-model.terms.count() // terms_per_pass))
-    rows = packed(docs, log_ratio=F.lit(model.constant))
-    state = LoopState("toxicity-ratios")
-    for number in range(passes):
-        if number:
-            rows = state.advance(rows)
-        block = model.terms.where(F.pmod(F.xxhash64("context", "word"), F.lit(passes)) == number)
-        context, word, weight = map(np.asarray, block.fillna(_ANY).toArrow().columns)
-        mean_weights = partial(_mean_weights, pd.Index(_keys(context, word)), np.append(weight, 0))
-        part = in_batches(mean_weights, "double", document_text("doc.text"))
-        rows = rows.select("doc", F.explode(F.array(F.col("log_ratio") + part)).alias("log_ratio"))
+    block = F.pmod(F.xxhash64("context", "word"), F.lit(passes))
+    parts = (_ratio_part(model.terms.where(block == number)) for number in range(passes))
+    rows = packed(docs, log_ratio=F.explode(F.array(model.constant + next(parts))))
+    further = [
+        materialize(docs.select(text_digest(), part.alias("part")).distinct(), "toxicity-parts")
+        for part in parts
+    ]
+    if further:
+        rows = _with_further_parts(rows, docs, union_all(further))
     logit = model.slope * _compressed("log_ratio") + model.intercept
     score = F.coalesce(1 / (1 + F.exp(-logit)), F.lit(0.0))
     return unpacked(rows.withColumn("score", score), "log_ratio", "score")
 
 
+def _ratio_part(terms: DataFrame) -> Column:
+    """What a block of terms adds to the log ratio of ``text``."""
+    context, word, weight = map(np.asarray, terms.fillna(_ANY).toArrow().columns)
+    mean_weights = partial(_mean_weights, pd.Index(_keys(context, word)), np.append(weight, 0))
+    return in_batches(mean_weights, "double", document_text())
+
+
+def _with_further_parts(rows: DataFrame, docs: DataFrame, parts: DataFrame) -> DataFrame:
+    """Add to ``log_ratio`` the ``parts`` (digest, part), of which a text has one for each pass."""
+    # Sorted, so that the last bits of the sum do not depend on the order in which rows arrive.
+    total = F.expr("aggregate(sort_array(collect_list(part)), 0D, (total, part) -> total + part)")
+    joined = join_by_text(rows, docs, parts.groupBy("digest").agg(total.alias("more")))
+    return joined.selectExpr("doc", "log_ratio + more AS log_ratio")
+
+
 def _compressed(ratio: str) -> Column:
     return F.asinh(F.col(ratio) / _RATIO_SCALE)
 

@@ -12,7 +12,7 @@ from pitchledger.llm.kneser_ney import Smoothing
 from pitchledger.llm.labels import binary_labels, bounded_sample
 from pitchledger.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.llm.corpus import LABELS, ODD_ROWS, numbered, prose
-from tests.support.frames import bag, frame
+from tests.support.frames import bag, frame, physical_plan, watching_writes
 
 # Made-up words that stand for insults.
 INSULTS = ("grobnik", "snarfle")
@@ -51,6 +51,11 @@ def toxic_labels(spark, values):
     return frame(spark, LABELS, [(doc_id, None, value) for doc_id, value in enumerate(values)])
 
 
+def labelled_prose(spark):
+    texts = [prose(n, 30).replace(". ", " GROBNIK! " if n < 8 else ". ") for n in range(40)]
+    return numbered(spark, texts), toxic_labels(spark, [1] * 8 + [0] * 32)
+
+
 @pytest.mark.parametrize("is_pruned", [False, True])
 def test_ratios_equal_those_of_two_textbook_models(spark, as_if_large, is_pruned):
     draw, common = random.Random(7), list("abcdefghijklmnop")
@@ -78,9 +83,34 @@ def test_odd_labels_are_ignored_and_the_sample_is_bounded(spark):
     assert bag(sample) == bag(bounded_sample(spark.range(5000, numPartitions=3), "id", 200))
 
 
+@pytest.mark.parametrize(
+    ("kind", "values"),
+    [
+        ("double", [0.0, 1.0, 0.9, 1.5, float("nan"), 1e30]),
+        ("string", ["0", "1", "unsure", ""]),
+        ("boolean", [False, True, None]),
+    ],
+)
+def test_only_an_exact_zero_or_one_is_a_label(spark, kind, values):
+    labels = frame(spark, f"doc_id bigint, toxic {kind}", list(enumerate(values)))
+    assert bag(binary_labels(labels, "toxic")) == bag([(0, 0), (1, 1)])
+
+
+def test_further_passes_write_no_text_and_spread_copies(spark, odd_docs, as_if_large):
+    model = fit_toxicity_model(*labelled_prose(spark), smoothing=Smoothing(min_bigram_count=1))
+    copies = numbered(spark, ["so grobnik"] * 50)
+    docs = odd_docs.unionByName(copies, allowMissingColumns=True)
+    written = []
+    with watching_writes(lambda rows: written.append(rows.schema.simpleString())):
+        in_passes = score_toxicity(docs, model, terms_per_pass=-(-model.terms.count() // 3))
+    assert written and not any("text" in schema for schema in written)
+    assert "_salt" in physical_plan(in_passes)
+    whole, columns = score_toxicity(docs, model), ["doc_id", "log_ratio", "score"]
+    assert in_passes.dtypes == whole.dtypes and bag(in_passes[columns]) == bag(whole[columns])
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
-    texts = [prose(n, 30).replace(". ", " GROBNIK! " if n < 8 else ". ") for n in range(40)]
-    model = fit_toxicity_model(numbered(spark, texts), toxic_labels(spark, [1] * 8 + [0] * 32))
+    model = fit_toxicity_model(*labelled_prose(spark))
     scored = score_toxicity(odd_docs, model)["doc_id", "text", "log_ratio", "score"].collect()
     assert bag([row[:2] for row in scored]) == bag([row[:2] for row in ODD_ROWS])
     assert all(row.score < 0.5 for row in scored)
