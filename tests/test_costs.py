@@ -17,19 +17,14 @@ from pitchledger.streaming.club_changes import ClubChanges
 from pitchledger.streaming.totals import PlayerTotals
 from pitchledger.streaming.upserts import LatestRows
 from tests.support.frames import bag, frame, physical_plan, settings, watching_writes, write_folder
+from tests.support.stages import stages_run_by
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
 def rows_read_by(spark, action) -> int:
     """The rows that tasks read from files while the action runs."""
-    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
-    first = context.dagScheduler().nextJobId()
-    action()
-    context.listenerBus().waitUntilEmpty()
-    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().nextJobId()))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return sum(stage.inputRecords() for stage in stages_run_by(spark, action))
 
 
 def prepared(spark, live) -> TableStore:
