@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.functions.literals import identifier, literal
-from pitchledger.operators.skew import lookup
+from pitchledger.operators.skew import SAMPLE_FRACTION, SAMPLE_SEED, fits_broadcast, lookup
+from pitchledger.operators.sparse import MAX_BROADCAST_ROWS
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,25 @@ def mark_orphans(child: DataFrame, parent: DataFrame, key: str, *, spread_by: st
     return joined.selectExpr(*map(identifier, child.columns), "_known IS NULL AS is_orphan")
 
 
+def few_unknown_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame | None:
+    """The non-null keys of ``child`` that ``parent`` lacks, as a table to broadcast in its place.
+
+    Finding them shuffles distinct keys only, and the child's rows can then stay where they are.
+    None if the parent's keys can be broadcast themselves, or if the unknown ones are too many.
+    """
+    known = parent.select(key)
+    if fits_broadcast(known):
+        return None
+
+    def unknown(keys: DataFrame) -> DataFrame:
+        return keys.distinct().join(known, key, "left_anti")
+
+    # A key is at least as likely to be sampled as a row is, so this estimate errs on the high side.
+    used = child.select(key).dropna()
+    estimate = unknown(used.sample(SAMPLE_FRACTION, SAMPLE_SEED)).count() / SAMPLE_FRACTION
+    return F.broadcast(unknown(used)) if estimate <= MAX_BROADCAST_ROWS else None
+
+
 def quarantine_orphans(
     child: DataFrame, parent: DataFrame, key: str, reason: str, *, spread_by: str
 ) -> tuple[DataFrame, DataFrame]:

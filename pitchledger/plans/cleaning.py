@@ -10,6 +10,7 @@ from pitchledger.functions.literals import literal
 from pitchledger.operators.joins import union_all
 from pitchledger.operators.quality import (
     Rule,
+    few_unknown_keys,
     mark_orphans,
     oversized_groups,
     repair_values,
@@ -40,9 +41,16 @@ ROW_RULES = {
 def of_known_players(
     rows: DataFrame, players: DataFrame, table: Table, hot: HotKeys | None = None
 ) -> DataFrame:
-    """The stats or transfers whose player is in ``players``."""
+    """The stats or transfers whose player is in ``players``.
+
+    Without ``hot``, the rows are first searched for unknown players, which mostly spares a shuffle.
+    """
     known = players.select("player_id")
-    kept = lookup(rows, known, "player_id", "left_semi", spread_by=table.key, hot=hot)
+    unknown = few_unknown_keys(rows, known, "player_id") if hot is None else None
+    if unknown is None:
+        kept = lookup(rows, known, "player_id", "left_semi", spread_by=table.key, hot=hot)
+    else:
+        kept = rows.where("player_id IS NOT NULL").join(unknown, "player_id", "left_anti")
     return kept.selectExpr(*rows.columns)
 
 

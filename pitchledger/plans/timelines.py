@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pitchledger.functions.aggregates import named
 from pitchledger.functions.literals import literal
 from pitchledger.operators.joins import union_all
+from pitchledger.operators.quality import few_unknown_keys
 from pitchledger.operators.skew import lookup
 from pitchledger.operators.timeline import delivered_spans, snapshot_spans, stored_spans
 from pitchledger.plans.runs import Run
@@ -47,8 +48,12 @@ class RunTimelines:
             return _admitted(snapshot_spans(stored, typed, table.key, LINE_ORDER))
         if stored_is_checked:
             return self.checked_stored(table).union(self.delivered(table))
-        spans = stored_spans(stored, typed, table.key).union(self._delivered_spans(table))
-        return self._checked(table, spans, stored, typed)
+        spans, unknown = stored_spans(stored, typed, table.key), self._unknown_players(table)
+        if unknown is None:
+            return self._checked(table, spans.union(self._delivered_spans(table)), stored, typed)
+        joined = spans.join(unknown.selectExpr("*", "true AS is_unknown"), "player_id", "left")
+        is_orphan = "player_id IS NULL OR is_unknown IS NOT NULL AS is_orphan"
+        return joined.selectExpr(*spans.columns, is_orphan).union(self.delivered(table))
 
     def checked_stored(self, table: Table) -> DataFrame:
         """The spans of the stored rows, given that none of them is an orphan."""
@@ -66,6 +71,14 @@ class RunTimelines:
         typed, single = self._typed[table], self.run.is_single
         return delivered_spans(typed, table.columns, table.key, LINE_ORDER, single_delivery=single)
 
+    def _unknown_players(self, table: Table) -> DataFrame | None:
+        """The ``few_unknown_keys`` of the stored rows, as the first delivery finds them."""
+        if table not in PLAYER_CHILDREN:
+            return None
+        first = self._typed[PLAYERS].where(f"delivery_id <= {literal(self.run.delivery_ids[0])}")
+        known = union_all(rows.select("player_id") for rows in (self.stored[PLAYERS], first))
+        return few_unknown_keys(self.stored[table], known, "player_id")
+
     def _checked(self, table: Table, spans: DataFrame, *sources: DataFrame) -> DataFrame:
         """Add ``is_orphan``. The ``sources`` of the spans are sampled for hot players."""
         if table not in PLAYER_CHILDREN:
